@@ -1,0 +1,30 @@
+"""Partial aggregation for the stateful operators that Spark gives none."""
+
+from collections.abc import Iterator, Sequence
+from itertools import islice
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+# Arrow batches, of 10,000 rows by default, that a task combines at a time.
+_BATCHES_AT_A_TIME = 32
+
+
+def combine_in_tasks(
+    rows: DataFrame, keys: list[str], aggregates: Sequence[tuple[str, str]], schema: str | StructType
+) -> DataFrame:
+    """Group rows within each task, without a shuffle or state; a key may still come out repeatedly.
+
+    `aggregates` are pairs of a column and an Arrow aggregation, whose result replaces the column.
+    """
+    names = keys + [column for column, _ in aggregates]
+    results = keys + [f"{column}_{function}" for column, function in aggregates]
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, _BATCHES_AT_A_TIME)):
+            groups = pa.Table.from_batches(some).group_by(keys, use_threads=False)
+            combined = groups.aggregate(list(aggregates)).select(results).rename_columns(names)
+            yield from combined.to_batches()
+
+    return rows.mapInArrow(combine, schema)

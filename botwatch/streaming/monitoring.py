@@ -1,0 +1,105 @@
+"""Jobs for the people who watch the site: totals per window, and alerts as early as possible."""
+
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from botwatch.rules import EVENT_TIME_RULE, Rule
+from botwatch.storage.tables import AppendTable, SnapshotTable, UpsertTable
+from botwatch.streaming.hold_back import HoldBack
+from botwatch.streaming.job import FINAL_BATCH, StreamJob, cached
+from botwatch.streaming.tallies import tally_changes
+
+_ALERT = "ip string, utime_start bigint, alert_time bigint, alert_cnt bigint"
+_WINDOW_KEY = ["ip", "utime_start"]
+
+# Each total, and the column of `tally_changes` that adds to it.
+_TOTALS = {
+    "request_cnt": "added_cnt",
+    "clicks": "added_clicks",
+    "views": "added_views",
+    "ips": "added_ips",
+    "suspects": "added_suspects",
+}
+
+
+@dataclass(kw_only=True)
+class WindowTotalsJob(StreamJob):
+    """Keeps `totals` current: requests, clicks, views, active ips and suspects of every window.
+
+    Late requests always count. A batch adds its differences, so its cost does not depend on how
+    much traffic came before. `buckets` is that of `tally_changes` and must not change on a restart.
+    """
+
+    rule: Rule = EVENT_TIME_RULE
+    buckets: int = 256
+
+    @cached_property
+    def totals(self) -> SnapshotTable:
+        """One row per window that holds a request."""
+        schema = ", ".join(f"{name} bigint" for name in ("utime_start", *_TOTALS))
+        return SnapshotTable(self.spark, f"{self.output}/totals", schema)
+
+    def writers(self) -> dict[str, DataStreamWriter]:
+        changes = tally_changes(self.stream, self.rule, self.buckets)
+        return {"totals": changes.writeStream.outputMode("update").foreachBatch(self._handle)}
+
+    def _handle(self, changes: DataFrame, batch_id: int) -> None:
+        parts = self.totals.read(before=batch_id).union(changes.select("utime_start", *_TOTALS.values()))
+        sums = [F.sum(name).alias(name) for name in _TOTALS]
+        self.totals.replace(parts.groupBy("utime_start").agg(*sums), batch_id)
+
+
+@dataclass(kw_only=True)
+class EarlyAlertJob(StreamJob):
+    """Appends an alert for the first whole minute of arrival time at which a window is suspect.
+
+    Every minute is judged, however many a batch spans. An alert waits until its minute is over, so
+    it does not depend on where batches are cut; then it is written once and never withdrawn.
+    `buckets` is that of `tally_changes` and must not change on a restart.
+    """
+
+    rule: Rule = EVENT_TIME_RULE
+    buckets: int = 256
+
+    @cached_property
+    def alerts(self) -> AppendTable:
+        """The alerts raised so far."""
+        return AppendTable(self.spark, f"{self.output}/alerts", _ALERT)
+
+    @cached_property
+    def _standings(self) -> UpsertTable:
+        schema = "ip string, utime_start bigint, final_cnt bigint, upheld boolean"
+        return UpsertTable(self.spark, f"{self.output}/standings", schema, _WINDOW_KEY)
+
+    @cached_property
+    def _pending(self) -> HoldBack:
+        path = f"{self.checkpoint}/pending-alerts"
+        return HoldBack(self.spark, path, _ALERT, _WINDOW_KEY, "alert_time")
+
+    def in_hindsight(self) -> DataFrame:
+        """The alerts, each with its window's count by now and whether it is still suspect."""
+        alerts, standings = self.alerts.read(), self._standings.read()
+        same_window = [alerts[name].eqNullSafe(standings[name]) for name in _WINDOW_KEY]
+        return alerts.join(standings, same_window).select(alerts["*"], "final_cnt", "upheld")
+
+    def writers(self) -> dict[str, DataStreamWriter]:
+        changes = tally_changes(self.stream, self.rule, self.buckets).drop(*_TOTALS.values())
+        return {"alerts": changes.writeStream.outputMode("update").foreachBatch(self._handle)}
+
+    def flush(self) -> None:
+        self.alerts.append(self._pending.held(), FINAL_BATCH)
+
+    def _handle(self, changes: DataFrame, batch_id: int) -> None:
+        with cached(changes):
+            current_minute = changes.agg(F.max("minute")).first()[0]
+            if current_minute is None:
+                return
+            busy = changes.where(self.rule.rate_sign())
+            standings = busy.withColumnsRenamed({"cnt": "final_cnt", "suspect": "upheld"})
+            self._standings.upsert(standings, batch_id)
+            due = self._pending.advance(busy.where("alert_open"), current_minute, batch_id)
+        self.alerts.append(due, batch_id)

@@ -1,0 +1,154 @@
+"""A stateful operator that reports how each batch changed each ip's window.
+
+A streaming aggregation tells only where a group stands now. Totals need the difference from where
+it stood before, and alerts need the minute within a batch at which it crossed the thresholds. Both
+come from one tally per ip and window, whose size is fixed however many requests it has counted.
+"""
+
+import json
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+from functools import partial
+from math import gcd
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from botwatch.functions.epoch import FIRST_CALENDAR_SECOND, MINUTE, floor_to, period_start
+from botwatch.functions.metrics import is_click, is_view
+from botwatch.operators.windows import in_windows
+from botwatch.rules import Rule
+from botwatch.streaming.combining import combine_in_tasks
+
+# The code below travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_SLICE = (
+    "ip string, pane bigint, minute bigint, cnt bigint, clicks bigint, views bigint,"
+    " categories array<int>"
+)
+_CHANGE = (
+    "ip string, minute bigint, cnt bigint, suspect boolean, alert_open boolean, alert_time bigint,"
+    " alert_cnt bigint, added_cnt bigint, added_clicks bigint, added_views bigint,"
+    " added_ips bigint, added_suspects bigint, utime_start bigint"
+)
+
+
+def tally_changes(requests: DataFrame, rule: Rule, buckets: int) -> DataFrame:
+    """Per batch, one row for each ip and window that got requests.
+
+    `cnt` and `suspect` are its standing now and `minute` the start of its newest arrival minute.
+    The `added_...` columns are its effect on the window's totals. `alert_time` is the end of the
+    first arrival minute after which it was suspect and `alert_cnt` its count then, both null if
+    there is none. `alert_open` says that this batch has set or revised the alert, which later
+    requests of the same minute may do again.
+
+    The ips of a window are spread over `buckets` state rows; aim at a few thousand ips in each.
+    Requests are summed up in the task that reads them, so a hot ip reaches its bucket as few rows.
+    """
+    pane = gcd(rule.windows.length, rule.windows.slide)
+    rows = requests.where(F.col("unix_time").isNotNull()).select(
+        "ip",
+        floor_to("unix_time", pane).alias("pane"),
+        period_start("arrived_at", MINUTE).alias("minute"),
+        F.lit(1).alias("cnt"),
+        F.when(is_click(), 1).otherwise(0).alias("clicks"),
+        F.when(is_view(), 1).otherwise(0).alias("views"),
+        F.col("category_id").alias("categories"),
+    )
+    sums = [("cnt", "sum"), ("clicks", "sum"), ("views", "sum"), ("categories", "distinct")]
+    slices = combine_in_tasks(rows, ["ip", "pane", "minute"], sums, _SLICE).withColumns(
+        {
+            "categories": F.slice("categories", 1, rule.categories_over + 1),
+            "bucket": F.pmod(F.xxhash64("ip"), buckets),
+            "clock": F.timestamp_seconds("minute"),
+        }
+    )
+    limits = _Limits(rule.count_over, rule.categories_over, rule.ratio_over, rule.nan_passes)
+    groups = in_windows(slices.withWatermark("clock", "0 seconds"), rule.windows, "pane")
+    changes = groups.groupBy("utime_start", "bucket").applyInPandasWithState(
+        partial(_update_bucket, limits), _CHANGE, "tallies string", "update", GroupStateTimeout.NoTimeout
+    )
+    alerted = F.col("alert_cnt") > 0
+    return changes.withColumns({n: F.when(alerted, F.col(n)) for n in ("alert_time", "alert_cnt")})
+
+
+@dataclass(frozen=True)
+class _Limits:
+    count_over: int
+    categories_over: int
+    ratio_over: float
+    nan_passes: bool
+
+
+@dataclass
+class _Tally:
+    """One ip in one window. Categories are remembered only until there are too many."""
+
+    cnt: int = 0
+    clicks: int = 0
+    views: int = 0
+    categories: list[int] = field(default_factory=list)
+    suspect: bool = False
+    minute: int = 0
+    alert_time: int = 0
+    alert_cnt: int = 0
+
+    def totals(self) -> tuple[int, ...]:
+        """What it contributes to its window: requests, clicks, views, ips and suspects."""
+        return self.cnt, self.clicks, self.views, self.cnt > 0, self.suspect
+
+    def add(self, limits: _Limits, cnt: int, clicks: int, views: int, categories: list[int]) -> None:
+        """Count further requests and judge again."""
+        self.cnt += cnt
+        self.clicks += clicks
+        self.views += views
+        if len(self.categories) <= limits.categories_over:
+            self.categories = list({*self.categories, *categories})
+        if self.cnt > limits.count_over and len(self.categories) > limits.categories_over:
+            if self.views:
+                self.suspect = self.clicks / self.views > limits.ratio_over
+            else:
+                self.suspect = limits.nan_passes or self.clicks > 0
+
+    def end_minute(self, minute: int) -> bool:
+        """Decide on an alert as if this minute were over. False if an earlier minute decided."""
+        self.minute = minute
+        if self.alert_cnt and self.alert_time <= minute:
+            return False
+        self.alert_time, self.alert_cnt = minute + MINUTE, self.cnt if self.suspect else 0
+        return True
+
+
+def _update_bucket(
+    limits: _Limits, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    stored = dict(json.loads(state.get[0])) if state.exists else {}
+    # Earlier minutes have been judged for good, so a straggler counts as arriving in this one.
+    current_minute = state.getCurrentWatermarkMs() // 1000 or FIRST_CALENDAR_SECOND
+
+    slices = pd.concat(chunks).sort_values("minute")
+    columns = (slices[name].tolist() for name in ("ip", "minute", "cnt", "clicks", "views", "categories"))
+    tallies, before, alert_open = {}, {}, set()
+    for ip, minute, cnt, clicks, views, categories in zip(*columns):
+        if ip not in tallies:
+            tallies[ip] = _Tally(*stored.get(ip, ()))
+            before[ip] = tallies[ip].totals()
+        tallies[ip].add(limits, cnt, clicks, views, categories.tolist())
+        if tallies[ip].end_minute(max(minute, current_minute)):
+            alert_open.add(ip)
+
+    stored.update((ip, list(vars(tally).values())) for ip, tally in tallies.items())
+    state.update((json.dumps(list(stored.items())),))
+    yield pd.DataFrame(
+        [
+            (ip, tally.minute, tally.cnt, tally.suspect, ip in alert_open, tally.alert_time)
+            + (tally.alert_cnt, *(now - then for now, then in zip(tally.totals(), before[ip])), key[0])
+            for ip, tally in tallies.items()
+        ],
+        columns=[column.split()[0] for column in _CHANGE.split(",")],
+    )
