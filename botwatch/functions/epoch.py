@@ -16,7 +16,8 @@ DAY = 86_400
 FIRST_CALENDAR_SECOND = -62_135_596_800
 LAST_CALENDAR_SECOND = 253_402_300_799
 
-_LAST_TIMESTAMP_SECOND = (2**63 - 1) // MICROS
+_GREATEST_LONG = 2**63 - 1
+_LAST_TIMESTAMP_SECOND = _GREATEST_LONG // MICROS
 
 
 def floor_to(time: Column | str, step: int | Column) -> Column:
@@ -29,6 +30,11 @@ def ceil_to(time: Column, step: int) -> Column:
     return floor_to(time + (step - 1), step)
 
 
+def elapsed(earlier: Column, later: Column) -> Column:
+    """The difference of two epoch seconds; the greatest 64-bit integer if it is too large."""
+    return F.coalesce(F.try_subtract(later, earlier), F.lit(_GREATEST_LONG))
+
+
 def period_start(timestamp: Column | str, seconds: int) -> Column:
     """Epoch second at which the minute, hour or other period around a timestamp starts."""
     return floor_to(F.unix_seconds(timestamp), seconds)

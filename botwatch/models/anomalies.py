@@ -52,11 +52,13 @@ def _rate_cells(cells: DataFrame) -> DataFrame:
     its own cell, from passing as normal.
     """
     everything = F.sum("count").over(Window.partitionBy())
-    shares = {t: F.sum("count").over(Window.partitionBy(t)) / everything for t in TRAITS}
-    rarest = F.least(*[F.struct(s.alias("share"), F.lit(t).alias("trait")) for t, s in shares.items()])
+    shares = {name: F.sum("count").over(Window.partitionBy(name)) / everything for name in TRAITS}
+    rarest = F.least(
+        *[F.struct(shares[name].alias("share"), F.lit(name).alias("trait")) for name in TRAITS]
+    )
     score = -F.log(reduce(mul, shares.values(), F.col("count") / everything)) / 2
     rated = cells.withColumns({"anomaly_score": score, "oddest_trait": rarest["trait"]})
 
-    ties = Window.partitionBy("anomaly_score")
+    just_as_odd = F.sum("count").over(Window.partitionBy("anomaly_score"))
     at_least_as_odd = F.sum("count").over(Window.orderBy(F.desc("anomaly_score")))
-    return rated.withColumn("rank_no", at_least_as_odd - F.sum("count").over(ties) + 1).drop("count")
+    return rated.withColumn("rank_no", at_least_as_odd - just_as_odd + 1).drop("count")

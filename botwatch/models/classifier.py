@@ -20,7 +20,7 @@ _SCORE_LEVELS = 100_000
 
 
 def behaviour(requests: DataFrame) -> DataFrame:
-    """Each ip's `request_cnt` and `features`: its volume, its peaks and its mix of request types."""
+    """Each ip's `request_cnt` and `features`: its volume, its peaks and its mix of types."""
     minutes = addressed(requests).withColumn("minute", floor_to("unix_time", MINUTE))
     per_ip = measure(minutes, ["ip", "minute"]).groupBy("ip")
     return per_ip.agg(F.sum("cnt").alias("request_cnt"), F.array(_features()).alias("features"))
@@ -37,8 +37,9 @@ def train(profiles: DataFrame, labels: DataFrame) -> LogisticRegressionModel:
     prior = profiles.sparkSession.range(0, 2, 1, 1).select(
         F.array_repeat(F.lit(0.0), len(_features())), F.col("id") == 1, F.lit(0.01)
     )
-    examples = _vectorized(examples.union(prior)).withColumn("label", F.col("is_bot").cast("double"))
-    return LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4, weightCol="weight").fit(examples)
+    examples = examples.union(prior).withColumn("label", F.col("is_bot").cast("double"))
+    regression = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4, weightCol="weight")
+    return regression.fit(_vectorized(examples))
 
 
 def score(model: LogisticRegressionModel, profiles: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def score(model: LogisticRegressionModel, profiles: DataFrame) -> DataFrame:
 
 
 def holdout_quality(scores: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row on the held-out ips: their number, area under the ROC curve and mean squared error."""
+    """One row: the held-out ips, their area under the ROC curve and their mean squared error."""
     bot = F.col("is_bot")
     judged = scores.join(labels.where(F.col("holdout") & bot.isNotNull()), "ip")
     levels = judged.groupBy(F.floor(F.col("bot_score") * _SCORE_LEVELS).alias("level")).agg(

@@ -52,8 +52,8 @@ def _best_fit(weighted_points: DataFrame, clusters: int) -> KMeansModel:
 
     @inheritable_thread_target(weighted_points.sparkSession)
     def fit(seed: int) -> KMeansModel:
-        kmeans = KMeans(k=clusters, seed=seed, tol=0.01, weightCol="count", predictionCol="cluster_no")
-        return kmeans.fit(weighted_points)
+        kmeans = KMeans(k=clusters, seed=seed, tol=0.01, weightCol="count")
+        return kmeans.setPredictionCol("cluster_no").fit(weighted_points)
 
     weighted_points.persist().count()
     try:

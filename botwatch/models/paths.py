@@ -21,8 +21,8 @@ def score_paths(requests: DataFrame, model_path: str) -> DataFrame:
 
     categories = visits.select("category_id").distinct().count()
     departures = model.groupBy("before").agg(F.sum("moves").alias("departures"))
-    surprise = F.log((F.col("departures") + categories) / (F.col("moves") + 1))
-    surprises = model.join(departures, "before").select("before", "after", surprise.alias("surprise"))
+    surprise = F.log((F.col("departures") + categories) / (F.col("moves") + 1)).alias("surprise")
+    surprises = model.join(departures, "before").select("before", "after", surprise)
     scored = moves.join(surprises, ["before", "after"]).groupBy("ip")
     return scored.agg(
         F.sum("times").alias("moves"),

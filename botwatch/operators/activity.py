@@ -3,11 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from botwatch.functions.epoch import HOUR, MINUTE, floor_to
-from botwatch.functions.metrics import count_ratio
-from botwatch.operators.detection import addressed
+from botwatch.functions.bits import WORD_BITS, bit_of, word_of
+from botwatch.functions.epoch import MINUTE, elapsed
+from botwatch.operators.detection import addressed, timed
 from botwatch.operators.ordering import top_per_group
-from botwatch.operators.windows import in_windows, pane_totals, panes, window_end
+from botwatch.operators.windows import (
+    in_windows,
+    pane_totals,
+    panes,
+    window_end,
+    with_end_and_ratio,
+)
 from botwatch.rules import EVENT_TIME_RULE, Windows
 
 
@@ -22,8 +28,7 @@ def rollup_metrics(rollup: DataFrame, windows: Windows = Windows()) -> DataFrame
         raise ValueError(f"a minute rollup only yields windows of whole minutes, got {windows}")
     minutes = rollup.withColumnRenamed("utime_start", "minute")
     totals = in_windows(minutes, windows, "minute").groupBy("ip", "utime_start").agg(*pane_totals())
-    ratio = count_ratio(F.col("clicks"), F.col("views"))
-    return totals.withColumns({"utime_end": window_end(windows), "ratio": ratio})
+    return with_end_and_ratio(totals, windows)
 
 
 def activity_lists(requests: DataFrame, windows: Windows = Windows()) -> DataFrame:
@@ -32,14 +37,13 @@ def activity_lists(requests: DataFrame, windows: Windows = Windows()) -> DataFra
     Equal requests travel as one row with a count and are spelled out only in the result. A result
     row is as long as its window is busy, so detection itself never goes through these lists.
     """
-    alike = in_windows(requests, windows).groupBy("ip", "utime_start", "type", "category_id").count()
-    runs = alike.groupBy("ip", "utime_start").agg(
-        F.sum("count").alias("cnt"),
-        F.collect_list(F.struct("type", "category_id", "count")).alias("runs"),
-    )
+    keys = ["ip", "utime_start"]
+    alike = in_windows(requests, windows).groupBy(*keys, "type", "category_id").count()
+    run = F.struct("type", "category_id", F.col("count").cast("int").alias("times"))
+    runs = alike.groupBy(keys).agg(F.sum("count").alias("cnt"), F.collect_list(run).alias("runs"))
 
     def spelled_out(field: str) -> Column:
-        repeats = F.transform("runs", lambda run: F.array_repeat(run[field], run["count"].cast("int")))
+        repeats = F.transform("runs", lambda run: F.array_repeat(run[field], run["times"]))
         return F.sort_array(F.array_compact(F.flatten(repeats)))
 
     return runs.select(
@@ -53,8 +57,8 @@ def activity_lists(requests: DataFrame, windows: Windows = Windows()) -> DataFra
 
 def activity_spans(requests: DataFrame) -> DataFrame:
     """Each ip's first and last event time and its last request; ties go to the later arrival."""
-    spans = requests.where(F.col("unix_time").isNotNull()).groupBy("ip")
-    spans = spans.agg(
+    by_ip = timed(requests).groupBy("ip")
+    spans = by_ip.agg(
         F.count("*").alias("cnt"),
         F.min("unix_time").alias("first_time"),
         F.max(F.struct("unix_time", "arrived_at", "category_id", "type")).alias("last"),
@@ -107,26 +111,29 @@ def cadence(requests: DataFrame, count_over: int = EVENT_TIME_RULE.count_over) -
 def _gap_histogram(requests: DataFrame) -> DataFrame:
     """How many `times` each `gap` in seconds lies between an ip's consecutive requests.
 
-    An ip's hour shrinks to at most 3,600 distinct seconds before the shuffle. Gaps within the hour
-    come from that list, and only its two ends are needed for the gaps between hours.
+    Before the shuffle, an ip's requests shrink to one word per 64 seconds, with a bit for each
+    second in which it was active. So even the hottest ip has no more than 1,350 rows a day.
     """
-    hours = (
-        addressed(requests)
-        .where(F.col("unix_time").isNotNull())
-        .groupBy("ip", floor_to("unix_time", HOUR))
-        .agg(F.count("*").alias("cnt"), F.sort_array(F.collect_set("unix_time")).alias("seconds"))
-    )
-    seconds, steps = F.col("seconds"), F.size("seconds") - 1
-    differences = F.zip_with(
-        F.slice(seconds, 1, steps), F.slice(seconds, 2, steps), lambda early, late: late - early
+    time = F.col("unix_time")
+    words = (
+        timed(addressed(requests))
+        .groupBy("ip", (word_of(time) * WORD_BITS).alias("start"))
+        .agg(F.count("*").alias("cnt"), F.bit_or(bit_of(time)).alias("bits"))
     )
-    within = hours.select("ip", F.explode(differences).alias("gap"), F.lit(1).alias("times"))
-    repeats = hours.select("ip", F.lit(0), F.col("cnt") - F.size(seconds))
-
-    ends = hours.select("ip", F.array_min(seconds).alias("first"), F.array_max(seconds).alias("last"))
-    ends = ends.withColumn("last", F.lag("last").over(Window.partitionBy("ip").orderBy("first")))
-    pause = F.coalesce(F.try_subtract("first", "last"), F.lit(2**63 - 1))
-    between = ends.where(F.col("last").isNotNull()).select("ip", pause, F.lit(1))
-
-    gaps = within.union(repeats).union(between).groupBy("ip", "gap")
-    return gaps.agg(F.sum("times").alias("times")).where(F.col("times") > 0)
+    # In binary digits, from the last active second down to the first, a gap is a run of zeros.
+    digits = F.btrim(F.bin("bits"), F.lit("0"))
+    active = F.bit_count("bits")
+    last = F.col("start") + (F.length(F.bin("bits")) - 1)
+    first = last - (F.length(digits) - 1)
+    in_order = Window.partitionBy("ip").orderBy("start")
+    words = words.withColumn("previous", F.lag(last).over(in_order))
+
+    def entry(gap: Column, times: Column) -> Column:
+        return F.struct(gap.cast("long").alias("gap"), times.cast("long").alias("times"))
+
+    zero_runs = F.slice(F.split(digits, "1"), 2, active - 1)
+    within = F.transform(zero_runs, lambda zeros: entry(F.length(zeros) + 1, F.lit(1)))
+    same_second = entry(F.lit(0), F.col("cnt") - active)
+    since_previous = entry(elapsed(F.col("previous"), first), F.col("previous").isNotNull())
+    entries = words.select("ip", F.inline(F.concat(within, F.array(same_second, since_previous))))
+    return entries.where(F.col("times") > 0).groupBy("ip", "gap").agg(F.sum("times").alias("times"))

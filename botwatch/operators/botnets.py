@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botwatch.operators.detection import addressed, suspect_windows
+from botwatch.operators.detection import addressed, suspect_windows, timed
 from botwatch.operators.similarity import rarest_first, similar_groups, similar_pairs
 from botwatch.rules import EVENT_TIME_RULE, Rule
 from botwatch.storage.folders import materialize
@@ -13,7 +13,7 @@ BROADCAST_CATEGORIES = 1_000_000
 
 
 def similar_bots(requests: DataFrame, rule: Rule = EVENT_TIME_RULE) -> DataFrame:
-    """Every pair of suspect ips whose sets of categories have a Jaccard similarity of 0.5 or more."""
+    """Every pair of suspect ips whose categories have a Jaccard similarity of 0.5 or more."""
     return similar_pairs(_targets(requests, rule)).withColumnsRenamed({"a": "ip_a", "b": "ip_b"})
 
 
@@ -52,9 +52,10 @@ def spread_suspicion(
 
 
 def _targets(requests: DataFrame, rule: Rule) -> DataFrame:
-    counted = addressed(requests).where(F.col("unix_time").isNotNull())
+    counted = timed(addressed(requests))
     bots = materialize(suspect_windows(counted, rule).select("ip").distinct(), "bots")
-    return rarest_first(counted.join(bots, "ip", "semi").select("ip", "category_id").toDF("id", "item"))
+    visits = counted.join(bots, "ip", "semi").select("ip", "category_id")
+    return rarest_first(visits.toDF("id", "item"))
 
 
 def _category_scores(scored_links: DataFrame) -> DataFrame:
@@ -62,8 +63,8 @@ def _category_scores(scored_links: DataFrame) -> DataFrame:
 
 
 def _ip_scores(links: DataFrame, category_scores: DataFrame) -> DataFrame:
-    score = (F.col("prior") + F.avg("category_score")) / 2
-    return links.join(category_scores, "category_id").groupBy("ip", "prior").agg(score.alias("score"))
+    score = ((F.col("prior") + F.avg("category_score")) / 2).alias("score")
+    return links.join(category_scores, "category_id").groupBy("ip", "prior").agg(score)
 
 
 def _spread_by_broadcast(links: DataFrame, iterations: int) -> DataFrame:

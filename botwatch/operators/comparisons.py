@@ -7,7 +7,8 @@ from operator import add, or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botwatch.operators.detection import is_complete
+from botwatch.operators.bursts import near_bursts
+from botwatch.operators.detection import is_complete, timed
 from botwatch.operators.windows import in_windows, measure
 from botwatch.rules import ARRIVAL_TIME_RULE, EVENT_TIME_RULE, Rule
 
@@ -19,14 +20,16 @@ def compare_clocks(
     if by_event.windows != by_arrival.windows:
         raise ValueError("verdicts can be compared only between rules with the same windows")
     arrival = F.col("by_arrival")
+    time = F.when(arrival, F.unix_seconds("arrived_at")).otherwise(F.col("unix_time"))
     readings = (
-        requests.where(F.col("unix_time").isNotNull())
+        timed(requests)
         .withColumn("by_arrival", F.explode(F.lit([False, True])))
         .where(~arrival | is_complete())
-        .withColumn("time", F.when(arrival, F.unix_seconds("arrived_at")).otherwise(F.col("unix_time")))
+        .withColumn("time", time)
     )
+    eager = min(by_event, by_arrival, key=lambda rule: rule.count_over)
     metrics = measure(
-        in_windows(readings, by_event.windows, "time"),
+        in_windows(near_bursts(readings, eager, time="time"), by_event.windows, "time"),
         ["ip", "utime_start"],
         subsets={"event_": ~arrival, "arrival_": arrival},
     )
@@ -58,5 +61,9 @@ def pool_feeds(feeds: Mapping[str, DataFrame], rule: Rule = EVENT_TIME_RULE) ->
     contributors = reduce(add, [(F.col(f"{prefix}cnt") > 0).cast("int") for prefix in alone])
     flagged_alone = reduce(or_, [rule.matches(prefix) for prefix in alone])
     return metrics.where(rule.matches()).select(
-        "ip", "utime_start", "cnt", contributors.alias("feeds"), (~flagged_alone).alias("pooled_only")
+        "ip",
+        "utime_start",
+        "cnt",
+        contributors.alias("feeds"),
+        (~flagged_alone).alias("pooled_only"),
     )

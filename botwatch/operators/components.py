@@ -1,7 +1,5 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,22 +14,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithmic number of steps, each on a smaller graph. No step gathers a component or a node's
     neighbours in one place.
     """
-    a, b = F.col("a"), F.col("b")
     merges = []
-    remaining = edges.select(a, b).where(a != b)
-    for step in count():
-        if remaining.isEmpty():
-            break
-        ends = [F.struct(F.xxhash64(F.lit(step), end).alias("hash"), end.alias("node")) for end in (a, b)]
-        offers = remaining.select(F.explode(F.array(a, b)).alias("node"), F.least(*ends).alias("offer"))
-        merge = offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
-        merges.append(materialize(merge, "merges"))
-        for end in ("a", "b"):
-            remaining = relabel(remaining, end, merges[-1])
-        remaining = remaining.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-        remaining = materialize(remaining.distinct(), "edges")
-
-    labels = merges.pop() if merges else edges.select(a.alias("node"), b.alias("component")).limit(0)
+    remaining = edges.select("a", "b").where(F.col("a") != F.col("b"))
+    while not remaining.isEmpty():
+        merges.append(materialize(_lowest_neighbours(remaining, seed=len(merges)), "merges"))
+        remaining = materialize(_contract(remaining, merges[-1]), "edges")
+
+    labels = merges.pop() if merges else remaining.toDF("node", "component")
     for merge in reversed(merges):
         labels = relabel(merge, "component", labels)
     return labels
@@ -40,5 +29,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their components; nodes without a label stay."""
     labels = labels.select(F.col("node").alias(column), F.col("component").alias("new_label"))
-    relabelled = rows.join(labels, column, "left").withColumn(column, F.coalesce("new_label", column))
-    return relabelled.select(rows.columns)
+    matched = rows.join(labels, column, "left")
+    return matched.withColumn(column, F.coalesce("new_label", column)).select(rows.columns)
+
+
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    ends = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
+        for end in ("a", "b")
+    ]
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
+    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+
+
+def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The distinct edges that remain between different components."""
+    between = relabel(relabel(edges, "a", labels), "b", labels).where(F.col("a") != F.col("b"))
+    return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

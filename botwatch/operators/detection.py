@@ -4,19 +4,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botwatch.functions.epoch import instant
-from botwatch.operators.windows import in_windows, measure, pane_totals, panes, window_metrics
+from botwatch.operators.bursts import near_bursts
+from botwatch.operators.windows import in_windows, measure, window_metrics
 from botwatch.rules import ARRIVAL_TIME_RULE, EVENT_TIME_RULE, WATERMARK_SECONDS, Rule, Windows
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _IPV4 = rf"\A(?:{_OCTET}\.){{3}}{_OCTET}\z"
 
-# A rolling scan cuts each client's time into stretches of this many window lengths.
-_WINDOWS_PER_STRETCH = 10
-
 
 def suspect_windows(requests: DataFrame, rule: Rule = EVENT_TIME_RULE) -> DataFrame:
     """The rows of `window_metrics` that show all three signs of a bot."""
-    return window_metrics(requests, rule.windows).where(rule.matches())
+    return window_metrics(near_bursts(requests, rule), rule.windows).where(rule.matches())
 
 
 def find_bots(
@@ -32,7 +30,8 @@ def find_bots(
     epoch seconds. A stream can be written in append mode (final verdicts), update mode (verdicts
     so far) or complete mode (all verdicts, ignoring the watermark).
     """
-    metrics = window_metrics(requests, rule.windows, [key], time, watermark_seconds)
+    busy = near_bursts(requests, rule, key, time)
+    metrics = window_metrics(busy, rule.windows, [key], time, watermark_seconds)
     return metrics.where(rule.matches()).select(
         instant(F.col("utime_end")).alias("window_end"),
         instant(F.col("utime_start")).alias("window_start"),
@@ -46,7 +45,7 @@ def find_bots(
 
 
 def busiest_first(key: str = "ip") -> list[Column]:
-    """The order in which to look at suspect windows: most requests, then newest, then by client."""
+    """The order in which to look at suspect windows: busiest, then newest, then by client."""
     return [F.desc("cnt"), F.desc("utime_end"), F.asc_nulls_first(key)]
 
 
@@ -55,6 +54,11 @@ def addressed(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("ip").isNotNull())
 
 
+def timed(requests: DataFrame) -> DataFrame:
+    """The rows that have an event time. The others lie in no event-time window."""
+    return requests.where(F.col("unix_time").isNotNull())
+
+
 def is_complete() -> Column:
     """Whether a request has the time and the category that arrival-time detection insists on."""
     return F.col("unix_time").isNotNull() & F.col("category_id").isNotNull()
@@ -67,9 +71,8 @@ def arrival_metrics(
     watermark_seconds: int | None = None,
 ) -> DataFrame:
     """`window_metrics` over `arrived_at`, with the least and greatest event time of each row."""
-    arrivals = requests.where(is_complete()).withColumn("arrival", F.unix_seconds("arrived_at"))
     span = {"first_time": (F.min, "unix_time"), "last_time": (F.max, "unix_time")}
-    return window_metrics(arrivals, windows, keys, "arrival", watermark_seconds, span)
+    return window_metrics(_arrivals(requests), windows, keys, "arrival", watermark_seconds, span)
 
 
 def find_bots_by_arrival(
@@ -78,7 +81,8 @@ def find_bots_by_arrival(
     watermark_seconds: int | None = WATERMARK_SECONDS,
 ) -> DataFrame:
     """Suspect windows by when requests arrived, which no sender can fake; table or stream."""
-    metrics = arrival_metrics(requests, rule.windows, watermark_seconds=watermark_seconds)
+    busy = near_bursts(_arrivals(requests), rule, time="arrival")
+    metrics = arrival_metrics(busy, rule.windows, watermark_seconds=watermark_seconds)
     return metrics.where(rule.matches())
 
 
@@ -89,63 +93,17 @@ def find_bot_subnets(requests: DataFrame, rule: Rule = EVENT_TIME_RULE) -> DataF
     """
     keys = ["subnet", "utime_start"]
     subnet = F.concat(F.substring_index("ip", ".", 3), F.lit(".0/24")).alias("subnet")
-    ipv4 = requests.where(F.col("ip").rlike(_IPV4))
-    suspects = measure(in_windows(ipv4.select("*", subnet), rule.windows), keys)
+    busy = near_bursts(requests.select("*", subnet), rule, key="subnet")
+    ipv4 = in_windows(busy.where(F.col("ip").rlike(_IPV4)), rule.windows)
+    suspects = measure(ipv4, keys).where(rule.matches())
     members = (
-        in_windows(ipv4, rule.windows)
-        .groupBy("ip", "utime_start")
+        ipv4.groupBy("ip", "utime_start")
         .count()
         .groupBy(subnet, "utime_start")
         .agg(F.count("*").alias("ips"), F.max("count").alias("top_ip_cnt"))
     )
-    return suspects.where(rule.matches()).select(*keys, "cnt").join(members, keys)
+    return suspects.select(*keys, "cnt").join(members, keys)
 
 
-def find_bots_rolling(requests: DataFrame, rule: Rule = EVENT_TIME_RULE) -> DataFrame:
-    """Apply the rule to the window that ends with each second in which an ip was active.
-
-    That catches bursts which straddle the fixed windows; `missed_by_grid` marks the ips that only
-    this scan finds. Activity is summed per second and cut into overlapping stretches, so a task's
-    share of even the hottest ip is bounded by the seconds in a stretch.
-    """
-    length = rule.windows.length
-    step = length * _WINDOWS_PER_STRETCH
-    seconds = panes(addressed(requests), 1, rule.categories_over + 1)
-    seconds = seconds.withColumnRenamed("utime_start", "second")
-    stretch = Window.partitionBy("ip", "stretch").orderBy("second")
-    whole_stretch = stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    busy = (
-        in_windows(seconds, Windows(step + length - 1, step), "second", "stretch")
-        .withColumn("stretch_cnt", F.sum("cnt").over(whole_stretch))
-        .where(rule.rate_sign("stretch_"))
-    )
-
-    def starts_in_stretch(start: Column) -> Column:
-        return (start - F.col("stretch")).between(0, step - 1)
-
-    trailing = stretch.rangeBetween(1 - length, 0)
-    totals = busy.withColumns(
-        {name: F.sum(name).over(trailing) for name in ("cnt", "clicks", "views")}
-        | {"categories": F.collect_list("categories").over(trailing)}
-    )
-    hits = (
-        totals.withColumn("uniq_cnt", F.size(F.array_distinct(F.flatten("categories"))))
-        .where(starts_in_stretch(F.col("second") - length + 1) & rule.matches())
-        .groupBy("ip")
-        .agg(
-            F.count("*").alias("hits"),
-            F.min("second").alias("first_hit"),
-            F.max("second").alias("last_hit"),
-            F.max("cnt").alias("peak_cnt"),
-        )
-    )
-    on_grid = (
-        in_windows(busy, rule.windows, "second")
-        .where(starts_in_stretch(F.col("utime_start")))
-        .groupBy("ip", "stretch", "utime_start")
-        .agg(*pane_totals())
-        .where(rule.matches())
-        .select("ip", F.lit(False).alias("missed_by_grid"))
-        .distinct()
-    )
-    return hits.join(on_grid, "ip", "left").fillna({"missed_by_grid": True})
+def _arrivals(requests: DataFrame) -> DataFrame:
+    return requests.where(is_complete()).withColumn("arrival", F.unix_seconds("arrived_at"))

@@ -18,6 +18,9 @@ from botwatch.storage.folders import materialize
 # The most puts of one key that are ever held in one array.
 CROWDED_OVER = 200_000
 
+# The longest chain that is built in one array, which is copied for every link.
+_LONGEST_LISTED_CHAIN = 5_000
+
 
 def entries_from_creation(
     puts: DataFrame,
@@ -31,9 +34,9 @@ def entries_from_creation(
     """
     keys, ttl = list(keys), _micros(ttl_seconds)
     instants = puts.select(*keys, F.unix_micros("put_at").alias("at"))
-    longest_chain = F.floor((F.max("at") - F.min("at")) / ttl) + 1
-    crowded = instants.groupBy(keys).agg(F.count("*").alias("puts"), longest_chain.alias("links"))
-    crowded = crowded.where(F.col("puts") > crowded_over)
+    longest_chain = F.least(F.floor((F.max("at") - F.min("at")) / ttl) + 1, F.count("*"))
+    sizes = instants.groupBy(keys).agg(F.count("*").alias("puts"), longest_chain.alias("links"))
+    crowded = sizes.where((F.col("puts") > crowded_over) | (F.col("links") > _LONGEST_LISTED_CHAIN))
     links = crowded.agg(F.max("links")).first()[0]
 
     if links is None:
@@ -80,8 +83,12 @@ def with_live_entry(
     spread = entries.select(
         F.col("ip").alias("entry_ip"), "created_at", "expires_at", F.explode(slots).alias("slot")
     )
-    same_slot = (F.col("ip") == F.col("entry_ip")) & (floor_to(F.unix_micros(at), slot) == F.col("slot"))
-    return rows.join(spread, same_slot & is_live(F.col(at)), "left").drop("entry_ip", "slot")
+    matches = [
+        F.col("ip") == F.col("entry_ip"),
+        floor_to(F.unix_micros(at), slot) == F.col("slot"),
+        is_live(F.col(at)),
+    ]
+    return rows.join(spread, matches, "left").drop("entry_ip", "slot")
 
 
 def is_live(at: Column) -> Column:
@@ -125,14 +132,18 @@ def _double_chains(instants: DataFrame, keys: list[str], ttl: Column, links: int
     chain = materialize(pointers.groupBy(keys).agg(F.min("at").alias("at")), "chain")
     for step in range((links - 1).bit_length()):
         if step:
-            onward = pointers.select(*keys, F.col("at").alias("target"), F.col("target").alias("far"))
-            doubled = pointers.dropna(subset="target").join(onward, [*keys, "target"])
-            pointers = materialize(doubled.select(*keys, "at", F.col("far").alias("target")), "pointers")
+            pointers = materialize(_twice_as_far(pointers, keys), "pointers")
         reached = pointers.dropna(subset="target").join(chain, [*keys, "at"], "semi")
         chain = materialize(chain.union(reached.select(*keys, "target")), "chain")
     return chain
 
 
+def _twice_as_far(pointers: DataFrame, keys: list[str]) -> DataFrame:
+    onward = pointers.select(*keys, F.col("at").alias("target"), F.col("target").alias("far"))
+    doubled = pointers.dropna(subset="target").join(onward, [*keys, "target"])
+    return doubled.select(*keys, "at", F.col("far").alias("target"))
+
+
 def _successors(instants: DataFrame, keys: list[str], ttl: Column) -> DataFrame:
     """Each distinct instant with its `target`: the key's first instant a lifetime or more later.
 

@@ -75,7 +75,7 @@ def active_flags(
 
 
 def count_timeline(puts: DataFrame, ttl_seconds: int = FLAG_TTL_SECONDS) -> DataFrame:
-    """At every whole minute `as_of`: the live entries, and those created and expired since the last."""
+    """At each whole minute `as_of`: live entries, and those created and expired since the last."""
 
     def next_minute(timestamp: str) -> Column:
         micros = ceil_to(F.unix_micros(timestamp), MINUTE * MICROS)
@@ -111,14 +111,15 @@ def compare_expiry(puts: DataFrame, lifetimes: Sequence[int], short_lapse: int =
     """
     keys = ["ip", "ttl_seconds"]
     trials = with_each(puts, ttl_seconds=lifetimes)
-    by_creation, by_last_put = (
-        with_lapse(replay(trials, F.col("ttl_seconds"), keys), keys).withColumn("policy", F.lit(name))
-        for name, replay in _POLICIES.items()
-    )
+
+    def entries(policy: str) -> DataFrame:
+        replayed = _POLICIES[policy](trials, F.col("ttl_seconds"), keys)
+        return with_lapse(replayed, keys).withColumn("policy", F.lit(policy))
+
     length = (F.unix_micros("expires_at") - F.unix_micros("created_at")).cast("decimal(20,0)")
     lapse = F.col("lapse_seconds")
-    totals = by_creation.union(by_last_put).groupBy("policy", "ttl_seconds")
-    totals = totals.agg(
+    both = entries("created").union(entries("modified"))
+    totals = both.groupBy("policy", "ttl_seconds").agg(
         F.count("*").alias("entries"),
         (F.sum(length) / MICROS).cast("double").alias("flagged_seconds"),
         F.count_if((lapse > 0) & (lapse <= short_lapse)).alias("short_lapses"),
@@ -129,7 +130,7 @@ def compare_expiry(puts: DataFrame, lifetimes: Sequence[int], short_lapse: int =
 def blocked_traffic(
     puts: DataFrame, requests: DataFrame, ttl_seconds: int = FLAG_TTL_SECONDS
 ) -> DataFrame:
-    """Per flagged ip: the requests that met a live flag, came before the first, or slipped between."""
+    """Per flagged ip: requests that met a live flag, came before the first, or slipped between."""
     entries = materialize(entries_from_creation(puts, ttl_seconds), "entries")
     debuts = entries.groupBy("ip").agg(F.min("created_at").alias("debut"))
     blocked = F.col("created_at").isNotNull()
@@ -153,6 +154,10 @@ def blocked_traffic(
 
 
 def _fill(entries: DataFrame, puts: DataFrame, ttl_seconds: int) -> DataFrame:
-    during = with_live_entry(puts.select("ip", "utime_end", "put_at"), entries, "put_at", ttl_seconds)
-    during = during.where(F.col("created_at").isNotNull()).groupBy("ip", "created_at", "expires_at")
-    return during.agg(F.count("*").alias("puts"), F.max("utime_end").alias("utime_end"))
+    values = puts.select("ip", "utime_end", "put_at")
+    return (
+        with_live_entry(values, entries, "put_at", ttl_seconds)
+        .where(F.col("created_at").isNotNull())
+        .groupBy("ip", "created_at", "expires_at")
+        .agg(F.count("*").alias("puts"), F.max("utime_end").alias("utime_end"))
+    )

@@ -1,4 +1,4 @@
-"""Requests that arrive late: what a watermark would lose, and how to repair verdicts afterwards."""
+"""Requests that arrive late: what a watermark would lose, and how to repair verdicts."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from botwatch.functions.epoch import MICROS, ceil_to, floor_to, period_start
+from botwatch.operators.bursts import near_bursts
 from botwatch.operators.settings import with_each, with_zero_rows
 from botwatch.operators.windows import in_windows, measure
 from botwatch.rules import EVENT_TIME_RULE, TRIGGER_SECONDS, WATERMARK_SECONDS, Rule, Windows
 from botwatch.storage.folders import materialize
 from botwatch.storage.tables import SnapshotTable
 
-SUSPECT_TABLE = "ip string, utime_start bigint, cnt bigint, clicks bigint, views bigint, uniq_cnt int"
+SUSPECT_TABLE = (
+    "ip string, utime_start bigint, cnt bigint, clicks bigint, views bigint, uniq_cnt int"
+)
 
 _METRICS = ("cnt", "clicks", "views", "uniq_cnt")
 
@@ -22,7 +25,7 @@ _METRICS = ("cnt", "clicks", "views", "uniq_cnt")
 def not_from_the_future(requests: DataFrame, tolerance: int = WATERMARK_SECONDS) -> DataFrame:
     """The requests whose time is at most `tolerance` seconds after their arrival.
 
-    One sender with a clock that runs far ahead would otherwise drag a watermark past everyone else.
+    One sender whose clock runs far ahead would otherwise drag a watermark past everyone else.
     """
     return requests.where(F.col("unix_time") <= F.unix_seconds("arrived_at") + tolerance)
 
@@ -38,12 +41,14 @@ def watermark_losses(
     The log is reduced in one pass to counts per batch and newest window. The running greatest
     event time is then taken over one row per batch, however large the batches are.
     """
-    cells = not_from_the_future(requests).groupBy(
+    seconds_left = windows.length - F.pmod("unix_time", windows.slide)
+    by_cell = not_from_the_future(requests).groupBy(
         period_start("arrived_at", batch_seconds).alias("batch"),
         floor_to("unix_time", windows.slide).alias("newest_start"),
-        F.ceil((windows.length - F.pmod("unix_time", windows.slide)) / windows.slide).alias("held_by"),
+        F.ceil(seconds_left / windows.slide).alias("held_by"),
     )
-    cells = materialize(cells.agg(F.count("*").alias("cnt"), F.max("unix_time").alias("seen")), "lags")
+    cells = by_cell.agg(F.count("*").alias("cnt"), F.max("unix_time").alias("seen"))
+    cells = materialize(cells, "lags")
     earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     progress = cells.groupBy("batch").agg(F.max("seen").alias("seen"))
     progress = progress.select("batch", F.max("seen").over(earlier).alias("seen_before"))
@@ -75,12 +80,12 @@ def rejudge(
     arrival = F.unix_seconds(F.timestamp_micros(ceil_to(F.unix_micros("arrived_at"), MICROS)))
     on_time = F.col("unix_time") >= arrival - late_after
     metrics = measure(
-        in_windows(requests, rule.windows),
+        in_windows(near_bursts(requests, rule), rule.windows),
         ["ip", "utime_start"],
         subsets={"old_": on_time, "new_": F.lit(True)},
     )
-    verdicts = metrics.withColumns({f"{side}suspect": rule.matches(side) for side in ("old_", "new_")})
-    return verdicts.where(F.col("old_suspect") | F.col("new_suspect"))
+    verdicts = {"old_suspect": rule.matches("old_"), "new_suspect": rule.matches("new_")}
+    return metrics.withColumns(verdicts).where(F.col("old_suspect") | F.col("new_suspect"))
 
 
 def suspects_of(verdicts: DataFrame, side: str) -> DataFrame:
@@ -103,4 +108,5 @@ def apply_corrections(table: SnapshotTable, changes: DataFrame) -> None:
     """Insert, update and delete rows of a suspect table. Applying them again changes nothing."""
     stored = table.read()
     same_window = stored.ip.eqNullSafe(changes.ip) & (stored.utime_start == changes.utime_start)
-    table.replace(stored.join(changes, same_window, "anti").unionByName(suspects_of(changes, "new")))
+    untouched = stored.join(changes, same_window, "anti")
+    table.replace(untouched.unionByName(suspects_of(changes, "new")))

@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from botwatch.functions.bits import WORD_BITS, bit_of
+
 # 2.5 bytes per address, for about 0.2% false positives.
 _BITS_PER_IP = 20
 _BITS_SET_PER_IP = 7
@@ -20,7 +22,7 @@ _WORDS_PER_SHARD = 8_192
 def build_filter(addresses: DataFrame) -> DataFrame:
     """The filter of the distinct values of `ip`, sized to their number."""
     ips = addresses.select("ip").dropna().distinct()
-    word_count = ips.count() * _BITS_PER_IP // 64 + 1
+    word_count = ips.count() * _BITS_PER_IP // WORD_BITS + 1
     set_bits = ips.select(_word_no(word_count).alias("word_no"), _mask().alias("bits"))
     blank = addresses.sparkSession.range(word_count).select("id", F.lit(0))
     words = set_bits.union(blank).groupBy("word_no").agg(F.bit_or("bits").alias("bits"))
@@ -35,7 +37,8 @@ def screen(rows: DataFrame, bloom: DataFrame) -> DataFrame:
     words = bloom.select("shard", F.posexplode("words").alias("place", "bits"))
     word_no = F.col("shard") * _WORDS_PER_SHARD + F.col("place")
     all_set = F.col("bits").bitwiseAND(_mask()) == _mask()
-    return rows.dropna(subset="ip").join(words, (_word_no(word_count) == word_no) & all_set, "semi")
+    same_word = _word_no(word_count) == word_no
+    return rows.dropna(subset="ip").join(words, same_word & all_set, "semi")
 
 
 def _word_no(word_count: int) -> Column:
@@ -43,8 +46,6 @@ def _word_no(word_count: int) -> Column:
 
 
 def _mask() -> Column:
-    bits = [
-        F.expr(f"shiftleft(1L, int(shiftright(xxhash64(ip, 1), {6 * group}) & 63))")
-        for group in range(_BITS_SET_PER_IP)
-    ]
+    hashed = F.xxhash64("ip", F.lit(1))
+    bits = [bit_of(F.shiftright(hashed, 6 * group)) for group in range(_BITS_SET_PER_IP)]
     return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)

@@ -31,7 +31,8 @@ def rarest_first(members: DataFrame) -> DataFrame:
     members = materialize(members.select("id", "item").dropna().distinct(), "set-members")
     frequencies = members.groupBy("item").count()
     ordered = F.sort_array(F.collect_list(F.struct("count", "item")))["item"]
-    return materialize(members.join(frequencies, "item").groupBy("id").agg(ordered.alias("items")), "sets")
+    sets = members.join(frequencies, "item").groupBy("id").agg(ordered.alias("items"))
+    return materialize(sets, "sets")
 
 
 def similar_pairs(sets: DataFrame) -> DataFrame:
@@ -69,7 +70,8 @@ def signatures(sets: DataFrame, length: int) -> DataFrame:
     size = F.size("items")
     if length == 1:
         front = F.slice("items", 1, size - F.ceil(size / 2).cast("int") + 1)
-        return sets.select("id", F.explode(F.transform(front, lambda item: F.xxhash64(item))).alias("signature"))
+        items = sets.select("id", F.explode(front).alias("item"))
+        return items.select("id", F.xxhash64("item").alias("signature"))
 
     # A pair must agree on the classes, so it meets at the scale of its larger set: the greatest
     # power of two within that set's size. For the smaller set that is its own scale or the next.
@@ -84,7 +86,9 @@ def signatures(sets: DataFrame, length: int) -> DataFrame:
 
     rows = scaled.withColumn("class_no", F.explode(F.sequence(F.lit(0), classes - 1)))
     in_class = F.filter(front, lambda item: F.pmod(F.xxhash64(item), classes) == F.col("class_no"))
-    rows = rows.select("id", chosen.alias("chosen"), scale.alias("signature"), in_class.alias("rest"))
+    rows = rows.select(
+        "id", chosen.alias("chosen"), scale.alias("signature"), in_class.alias("rest")
+    )
     for taken in range(length):
         wanted = F.col("chosen") > taken
         picks = F.posexplode_outer(F.when(wanted, F.col("rest"))).alias("place", "item")
@@ -103,7 +107,9 @@ def _buckets(sets: DataFrame) -> DataFrame:
     trials = []
     for length in range(1, _LONGEST_SIGNATURE + 1):
         signed = signatures(sets, length)
-        sizes = signed.groupBy("signature").agg(F.count("*").alias("size"), F.min("id").alias("leader"))
+        sizes = signed.groupBy("signature").agg(
+            F.count("*").alias("size"), F.min("id").alias("leader")
+        )
         total, pairs = sizes.agg(F.sum("size"), F.sum(F.pow("size", 2))).fillna(0).first()
         trials.append((total + pairs, signed.join(sizes.where(F.col("size") > 1), "signature")))
         if pairs <= _TOLERATED_COLLISIONS * total:
@@ -137,4 +143,5 @@ def _verified(candidates: DataFrame, sets: DataFrame) -> DataFrame:
     )
     shared = F.col("shared")
     union = F.col("together") - shared
-    return sized.where(2 * shared >= union).select("a", "b", shared, (shared / union).alias("jaccard"))
+    jaccard = (shared / union).alias("jaccard")
+    return sized.where(2 * shared >= union).select("a", "b", shared, jaccard)

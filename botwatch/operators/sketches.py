@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from botwatch.functions.epoch import DAY, HOUR, floor_to, period_start
+from botwatch.functions.epoch import DAY, HOUR, elapsed, floor_to, period_start
 from botwatch.functions.metrics import request_counts
-from botwatch.operators.detection import addressed
+from botwatch.operators.bursts import near_bursts
+from botwatch.operators.detection import addressed, timed
 from botwatch.operators.windows import in_windows, window_metrics
 from botwatch.rules import EVENT_TIME_RULE, Rule, Windows
 
@@ -23,7 +24,7 @@ _LAG_SKETCH_SIZE = 8_192
 def estimate_bots(requests: DataFrame, rule: Rule = EVENT_TIME_RULE) -> DataFrame:
     """Suspect windows by exact counts and an estimate, `uniq_cnt`, of the distinct categories."""
     sketch = F.hll_sketch_agg("category_id", _CATEGORY_SKETCH_BITS)
-    windows = in_windows(requests, rule.windows).groupBy("ip", "utime_start")
+    windows = in_windows(near_bursts(requests, rule), rule.windows).groupBy("ip", "utime_start")
     metrics = windows.agg(*request_counts(), F.hll_sketch_estimate(sketch).alias("uniq_cnt"))
     return metrics.where(rule.matches())
 
@@ -49,8 +50,8 @@ def distinct_ips(hourly_sketches: DataFrame) -> DataFrame:
         F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
         for grain, start in starts.items()
     ]
-    grains = hourly_sketches.select("*", F.inline(F.array(periods))).groupBy("grain", "period_start")
-    return grains.agg(
+    grains = hourly_sketches.select("*", F.inline(F.array(periods)))
+    return grains.groupBy("grain", "period_start").agg(
         F.sum("request_cnt").alias("request_cnt"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("ips_estimate"),
     )
@@ -65,7 +66,8 @@ def heavy_ips(requests: DataFrame, one_in: int = 1_000) -> DataFrame:
     leaders = F.expr(f"approx_top_k(ip, {2 * one_in}, {10 * one_in})")
     hours = addressed(requests).groupBy(_arrival_hour())
     hours = hours.agg(F.count("*").alias("hour_requests"), leaders.alias("leaders"))
-    listed = hours.select("hour_start", F.inline("leaders").alias("ip", "cnt_estimate"), "hour_requests")
+    leader = F.inline("leaders").alias("ip", "cnt_estimate")
+    listed = hours.select("hour_start", leader, "hour_requests")
     return listed.where(F.col("cnt_estimate") * one_in >= F.col("hour_requests"))
 
 
@@ -90,14 +92,15 @@ def metric_quantiles(
 
 
 def lag_quantiles(requests: DataFrame, per_milles: Sequence[int]) -> DataFrame:
-    """Per arrival hour: quantiles of the seconds by which requests arrived after their event time.
+    """Per arrival hour: quantiles of the seconds by which requests came after their event time.
 
     The summary is a KLL sketch, which keeps 64-bit values as they are, however wild a clock is.
     """
-    lag = F.coalesce(F.try_subtract(F.unix_seconds("arrived_at"), "unix_time"), F.lit(2**63 - 1))
+    lag = elapsed(F.col("unix_time"), F.unix_seconds("arrived_at"))
+    sketch = F.kll_sketch_agg_bigint(lag, _LAG_SKETCH_SIZE)
     ranks = F.lit([per_mille / 1000 for per_mille in per_milles])
-    quantiles = F.kll_sketch_get_quantile_bigint(F.kll_sketch_agg_bigint(lag, _LAG_SKETCH_SIZE), ranks)
-    hours = requests.where(F.col("unix_time").isNotNull()).groupBy(_arrival_hour())
+    quantiles = F.kll_sketch_get_quantile_bigint(sketch, ranks)
+    hours = timed(requests).groupBy(_arrival_hour())
     hours = hours.agg(F.count("*").alias("request_cnt"), quantiles.alias("estimates"))
     return _per_quantile(hours, per_milles, "lag_estimate")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from botwatch.functions.epoch import HOUR, floor_to, utc_date
 from botwatch.functions.metrics import is_click, is_view
-from botwatch.operators.detection import addressed, suspect_windows
+from botwatch.operators.detection import addressed, suspect_windows, timed
 from botwatch.operators.ordering import top_per_group
 from botwatch.rules import EVENT_TIME_RULE, Rule
 from botwatch.storage.folders import materialize
@@ -27,9 +27,11 @@ def bot_panes(requests: DataFrame, rule: Rule = EVENT_TIME_RULE) -> DataFrame:
     """
     step = _pane_seconds(rule)
     offset = F.explode(F.sequence(F.lit(0), F.lit(rule.windows.length - 1), F.lit(step)))
-    covered = suspect_windows(requests, rule).select("ip", "utime_start", "cnt", offset.alias("offset"))
-    covered = covered.groupBy("ip", F.try_add("utime_start", "offset").alias("pane")).agg(
-        F.count_if(F.col("offset") == 0).alias("opened"), F.max("cnt").alias("peak_cnt")
+    covered = (
+        suspect_windows(requests, rule)
+        .withColumn("offset", offset)
+        .groupBy("ip", F.try_add("utime_start", "offset").alias("pane"))
+        .agg(F.count_if(F.col("offset") == 0).alias("opened"), F.max("cnt").alias("peak_cnt"))
     )
     return materialize(covered, "bot-panes")
 
@@ -78,7 +80,7 @@ def profile_offenders(
     requests: DataFrame, rule: Rule = EVENT_TIME_RULE, favourites: int = 5
 ) -> DataFrame:
     """Per ip that is ever suspect: when, how much of its traffic, and its favourite categories."""
-    counted = _with_pane(addressed(_timed(requests)), rule)
+    counted = _with_pane(addressed(timed(requests)), rule)
     bots = bot_panes(counted, rule)
     offences = bots.groupBy("ip").agg(
         F.sum("opened").alias("suspect_windows"),
@@ -100,10 +102,11 @@ def category_impact(requests: DataFrame, rule: Rule = EVENT_TIME_RULE) -> DataFr
     """Per category: clicks and views, the bots' part in them, and the ratio without that part."""
     bot = F.col("is_bot")
     # All clean traffic of a category collapses into one row; only bots keep their address.
-    senders = mark_bot_requests(_timed(requests), rule).groupBy(
-        "category_id", bot, F.when(bot, F.col("ip")).alias("bot_ip")
+    senders = (
+        mark_bot_requests(timed(requests), rule)
+        .groupBy("category_id", bot, F.when(bot, F.col("ip")).alias("bot_ip"))
+        .agg(F.count_if(is_click()).alias("clicks"), F.count_if(is_view()).alias("views"))
     )
-    senders = senders.agg(F.count_if(is_click()).alias("clicks"), F.count_if(is_view()).alias("views"))
     totals = senders.groupBy("category_id").agg(
         F.sum("clicks").alias("clicks"),
         F.sum("views").alias("views"),
@@ -119,7 +122,7 @@ def category_impact(requests: DataFrame, rule: Rule = EVENT_TIME_RULE) -> DataFr
 def hourly_share(requests: DataFrame, rule: Rule = EVENT_TIME_RULE) -> DataFrame:
     """Per hour of event time: the bots' share of requests and how many of their ips were new."""
     hour = floor_to("unix_time", HOUR).alias("hour_start")
-    counts = _with_pane(_timed(requests), rule).groupBy("ip", "pane", hour).count()
+    counts = _with_pane(timed(requests), rule).groupBy("ip", "pane", hour).count()
     ip_hours = _mark(counts, bot_panes(requests, rule)).groupBy("ip", "hour_start")
     ip_hours = ip_hours.agg(
         F.sum("count").alias("cnt"),
@@ -141,10 +144,6 @@ def _pane_seconds(rule: Rule) -> int:
     return gcd(rule.windows.length, rule.windows.slide)
 
 
-def _timed(requests: DataFrame) -> DataFrame:
-    return requests.where(F.col("unix_time").isNotNull())
-
-
 def _with_pane(requests: DataFrame, rule: Rule) -> DataFrame:
     return requests.withColumn("pane", floor_to("unix_time", _pane_seconds(rule)))
 

@@ -1,6 +1,7 @@
-"""Examining the rule itself: what each threshold does, how well it does, and what would do better."""
+"""Examining the rule itself: what each threshold does, how well, and what would do better."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 from itertools import islice
 from math import gcd
@@ -9,6 +10,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from botwatch.operators.bursts import near_bursts
 from botwatch.operators.detection import addressed, suspect_windows
 from botwatch.operators.settings import with_each, with_zero_rows
 from botwatch.operators.windows import in_windows, pane_totals, panes, window_metrics
@@ -44,7 +46,10 @@ def near_misses(requests: DataFrame, rule: Rule = EVENT_TIME_RULE) -> DataFrame:
     """The ips that show two signs at some time but never three, and which sign they lack."""
     rate, spread, ratio = (F.col(sign) for sign in _SIGNS)
     shown = rate.cast("int") + spread.cast("int") + ratio.cast("int")
-    close = window_signs(addressed(requests), rule).where(shown >= 2).groupBy("ip")
+    # Any two signs include the rate or the spread, and many categories take as many requests.
+    enough = replace(rule, count_over=min(rule.count_over, rule.categories_over))
+    busy = near_bursts(addressed(requests), enough)
+    close = window_signs(busy, rule).where(shown >= 2).groupBy("ip")
     summary = close.agg(
         F.count_if(~rate).alias("lacking_rate"),
         F.count_if(~spread).alias("lacking_spread"),
@@ -95,8 +100,14 @@ def score_thresholds(
         F.array_max(F.array([F.when(sign(Rule(**{name: v})), v) for v in values])).alias(name)
         for (name, values), sign in zip(grid.items(), signs)
     ]
-    reached = window_metrics(addressed(requests), windows).select("ip", *highest_exceeded).dropna()
-    reached = reached.groupBy("ip").agg(F.sort_array(F.collect_set(F.struct(*grid))).alias("reached"))
+    busy = near_bursts(addressed(requests), Rule(count_over=min(count_over), windows=windows))
+    reached = (
+        window_metrics(busy, windows)
+        .select("ip", *highest_exceeded)
+        .dropna()
+        .groupBy("ip")
+        .agg(F.sort_array(F.collect_set(F.struct(*grid))).alias("reached"))
+    )
     kinds = _decided(labels).join(reached, "ip", "left").groupBy("is_bot", "holdout", "reached")
 
     def suffices(level: Column) -> Column:
@@ -141,7 +152,8 @@ def backtest(requests: DataFrame, rule_sets: DataFrame) -> DataFrame:
     ]
     figures = ("suspect_windows", "suspect_ips", "peak_cnt")
     if not scans:
-        return rules.select("rule_id", "usable", *[F.lit(None).cast("long").alias(n) for n in figures])
+        unknown = [F.lit(None).cast("long").alias(name) for name in figures]
+        return rules.select("rule_id", "usable", *unknown)
 
     each_rule = Rule(F.col("count_over"), F.col("categories_over"), F.col("ratio_over"))
     suspects = reduce(DataFrame.union, scans).join(rules, shape).where(each_rule.matches())
@@ -164,8 +176,8 @@ def _busy_windows(requests: DataFrame, shapes: Sequence[Row]) -> DataFrame:
     pane = gcd(*[n for shape in shapes for n in (shape.window_sec, shape.slide_sec)])
     longest = max(shape.window_sec for shape in shapes)
     step = longest * _WINDOWS_PER_STRETCH
-    activity = panes(requests, pane, max(shape.most_categories for shape in shapes) + 1)
-    activity = activity.withColumnRenamed("utime_start", "pane")
+    enough_categories = max(shape.most_categories for shape in shapes) + 1
+    activity = panes(requests, pane, enough_categories, start="pane")
     activity = in_windows(activity, Windows(step + longest, step), "pane", "stretch")
     activity = activity.withColumn("offset", F.col("pane") - F.col("stretch"))
     stretch = Window.partitionBy("ip", "stretch").orderBy("offset")

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from botwatch.functions.bits import bit_of, word_of
 from botwatch.functions.epoch import LAST_CALENDAR_SECOND, floor_to
 from botwatch.functions.metrics import count_ratio, is_click, is_view, request_counts
 from botwatch.rules import Windows
@@ -61,18 +62,19 @@ def measure(
     direct = [count.alias(name) for name, count in counts.items()]
     direct += [pick(column).alias(name) for name, (pick, column) in extremes.items()]
 
+    category = F.col("category_id")
     if requests.isStreaming:
         sizes = [
-            F.size(F.collect_set(F.when(member, F.col("category_id")))).alias(f"{prefix}uniq_cnt")
+            F.size(F.collect_set(F.when(member, category))).alias(f"{prefix}uniq_cnt")
             for prefix, member in subsets.items()
         ]
         return requests.groupBy(*keys).agg(*direct, *sizes)
 
-    bit = F.expr("shiftleft(1L, int(category_id & 63))")
-    words = requests.groupBy(*keys, F.shiftright("category_id", 6)).agg(
-        *direct,
-        *[F.bit_or(F.when(member, bit)).alias(f"{prefix}bits") for prefix, member in subsets.items()],
-    )
+    bits = [
+        F.bit_or(F.when(member, bit_of(category))).alias(f"{prefix}bits")
+        for prefix, member in subsets.items()
+    ]
+    words = requests.groupBy(*keys, word_of(category)).agg(*direct, *bits)
     sizes = [
         F.zeroifnull(F.sum(F.bit_count(f"{prefix}bits"))).cast("int").alias(f"{prefix}uniq_cnt")
         for prefix in subsets
@@ -103,12 +105,21 @@ def window_metrics(
     if requests.isStreaming and watermark_seconds is not None:
         rows = _with_closing_time(rows, windows, watermark_seconds)
         groups.append("closes_at")
-    metrics = measure(rows, groups, extremes=extremes).drop("closes_at")
+    return with_end_and_ratio(measure(rows, groups, extremes=extremes).drop("closes_at"), windows)
+
+
+def with_end_and_ratio(measured: DataFrame, windows: Windows) -> DataFrame:
+    """Add `utime_end` and the click-to-view `ratio` to measured windows."""
     ratio = count_ratio(F.col("clicks"), F.col("views"))
-    return metrics.withColumns({"utime_end": window_end(windows), "ratio": ratio})
+    return measured.withColumns({"utime_end": window_end(windows), "ratio": ratio})
 
 
-def panes(requests: DataFrame, seconds: int, enough_categories: int | None = None) -> DataFrame:
+def panes(
+    requests: DataFrame,
+    seconds: int,
+    enough_categories: int | None = None,
+    start: str = "utime_start",
+) -> DataFrame:
     """Activity per ip in tumbling panes, from which windows of whole panes can be put together.
 
     `categories` is the sorted set of a pane's categories. Whether several panes together have at
@@ -120,7 +131,7 @@ def panes(requests: DataFrame, seconds: int, enough_categories: int | None = Non
         categories = F.slice(categories, 1, min(max(enough_categories, 0), 2**31 - 1))
     return (
         requests.where(F.col("unix_time").isNotNull())
-        .groupBy("ip", floor_to("unix_time", seconds).alias("utime_start"))
+        .groupBy("ip", floor_to("unix_time", seconds).alias(start))
         .agg(*request_counts(), categories.alias("categories"))
     )
 

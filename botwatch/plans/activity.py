@@ -27,10 +27,13 @@ IP_MINUTE_ROLLUP_SQL = f"""
     FROM requests WHERE unix_time IS NOT NULL GROUP BY ALL"""
 
 
-def slow_bots_from_rollup(spark: SparkSession, data_dir: str, rule: Rule = SLOW_BOT_RULE) -> DataFrame:
+def slow_bots_from_rollup(
+    spark: SparkSession, data_dir: str, rule: Rule = SLOW_BOT_RULE
+) -> DataFrame:
     """Judge ten-minute windows from the stored minute rollup, without the raw log."""
     metrics = activity.rollup_metrics(ip_minute_rollup(spark, data_dir), rule.windows)
-    return metrics.where(rule.matches()).select("ip", "utime_start", "utime_end", "cnt", "uniq_cnt", "ratio")
+    suspects = metrics.where(rule.matches())
+    return suspects.select("ip", "utime_start", "utime_end", "cnt", "uniq_cnt", "ratio")
 
 
 SLOW_BOTS_FROM_ROLLUP_SQL = f"""
@@ -74,10 +77,8 @@ def sql_list_unique_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LIST_UNIQUE_COUNT_SQL = """
-    SELECT list_id,
-           coalesce(list_unique(categories) + (list_count(categories) < len(categories))::INT, 0)::INT
-               AS uniq_cnt
-    FROM activity_lists"""
+    SELECT list_id, coalesce(list_unique(categories) + has_null::INT, 0)::INT AS uniq_cnt
+    FROM (SELECT *, list_count(categories) < len(categories) AS has_null FROM activity_lists)"""
 
 
 def ip_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +91,8 @@ IP_ACTIVITY_SPAN_SQL = """
            min(unix_time) OVER (PARTITION BY ip) AS first_time,
            unix_time AS last_time, type AS last_type, category_id AS last_category_id
     FROM requests WHERE unix_time IS NOT NULL
-    QUALIFY 1 = row_number() OVER (PARTITION BY ip
-        ORDER BY unix_time DESC, arrived_at DESC, category_id DESC NULLS LAST, type DESC NULLS LAST)"""
+    QUALIFY 1 = row_number() OVER (PARTITION BY ip ORDER BY
+        unix_time DESC, arrived_at DESC, category_id DESC NULLS LAST, type DESC NULLS LAST)"""
 
 
 def top_ips_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,10 +101,11 @@ def top_ips_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_IPS_PER_WINDOW_SQL = f"""
-    SELECT utime_end AS batch_time,
-           row_number() OVER (PARTITION BY utime_end ORDER BY cnt DESC, ip NULLS FIRST)::INT AS rank_no,
+    SELECT utime_end AS batch_time, (row_number() OVER busiest_first)::INT AS rank_no,
            ip, cnt, sum(cnt) OVER (PARTITION BY utime_end)::BIGINT AS window_requests
-    FROM {sql.metrics(time=sql.ARRIVAL)} QUALIFY rank_no <= 10"""
+    FROM {sql.metrics(time=sql.ARRIVAL)}
+    WINDOW busiest_first AS (PARTITION BY utime_end ORDER BY cnt DESC, ip NULLS FIRST)
+    QUALIFY rank_no <= 10"""
 
 
 def request_cadence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from botwatch.functions.epoch import DAY
 from botwatch.functions.lines import SPACED, suspect_line
-from botwatch.operators import comparisons, detection
+from botwatch.operators import comparisons, detection, rolling
 from botwatch.operators.ordering import with_rank
 from botwatch.operators.windows import window_metrics
 from botwatch.plans import sql_parts as sql
@@ -46,7 +46,9 @@ DETECT_BOTS_BY_ARRIVAL_SQL = f"""
 def ip_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, categories and click-to-view ratio of every ip in every window, unfiltered."""
     metrics = window_metrics(read_table(spark, data_dir, "requests"))
-    return metrics.select("ip", "utime_start", "utime_end", "cnt", "clicks", "views", "uniq_cnt", "ratio")
+    return metrics.select(
+        "ip", "utime_start", "utime_end", "cnt", "clicks", "views", "uniq_cnt", "ratio"
+    )
 
 
 IP_WINDOW_METRICS_SQL = f"SELECT * FROM {sql.metrics()}"
@@ -77,7 +79,8 @@ def export_suspect_lines(
 EXPORT_SUSPECT_LINES_SQL = f"""
     SELECT ip, utime_start,
            concat_ws(', ', utime_start, utime_end, coalesce(ip, 'null'), cnt, uniq_cnt,
-               CASE WHEN views > 0 THEN printf('%d.%06d', millionths // 1000000, millionths % 1000000)
+               CASE WHEN views > 0
+                    THEN printf('%d.%06d', millionths // 1000000, millionths % 1000000)
                     WHEN clicks > 0 THEN 'Infinity' ELSE 'NaN' END) AS line
     FROM (SELECT *, (2000000 * clicks + views) // nullif(2 * views, 0) AS millionths
           FROM {sql.suspects()})"""
@@ -113,14 +116,14 @@ SUBNET_SUSPECTS_SQL = f"""
         WHERE len(parts) = 4 AND list_has_all(range(256)::VARCHAR[], parts))
     SELECT subnet, utime_start, cnt, count(*) AS ips, max(ip_cnt) AS top_ip_cnt
     FROM {sql.metrics("networks", key="subnet")}
-    JOIN (SELECT subnet, utime_start, ip, count(*) AS ip_cnt FROM {sql.windowed("networks")} GROUP BY ALL)
-    USING (subnet, utime_start)
+    JOIN (SELECT subnet, utime_start, ip, count(*) AS ip_cnt
+          FROM {sql.windowed("networks")} GROUP BY ALL) USING (subnet, utime_start)
     WHERE {sql.IS_SUSPECT} GROUP BY ALL"""
 
 
 def rolling_window_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ips that look like bots in the two minutes up to any of their requests."""
-    return detection.find_bots_rolling(read_table(spark, data_dir, "requests"))
+    return rolling.find_bots_rolling(read_table(spark, data_dir, "requests"))
 
 
 ROLLING_WINDOW_SUSPECTS_SQL = f"""

@@ -16,7 +16,7 @@ def approx_detect_bots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_ips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a small summary of each hour's ips, and estimate hours, days and the total from those."""
+    """Store a summary of each hour's ips, and estimate hours, days and the total from those."""
     hourly = sketches.hourly_ip_sketches(read_table(spark, data_dir, "requests"))
     return sketches.distinct_ips(publish(hourly, output or new_folder(spark, "ip-sketches")))
 
@@ -27,7 +27,7 @@ def approx_heavy_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """High quantiles of the three window metrics, to see where the thresholds sit in real traffic."""
+    """High quantiles of the three window metrics, to see where the thresholds sit among them."""
     return sketches.metric_quantiles(read_table(spark, data_dir, "requests"), (500, 900, 990, 999))
 
 
@@ -37,7 +37,9 @@ def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return lags.select("hour_start", "per_mille", "request_cnt", "lag_estimate")
 
 
-def approx_flag_membership(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_flag_membership(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write a Bloom filter of all ips ever flagged, and screen the log with the copy read back."""
     bloom = membership.build_filter(read_table(spark, data_dir, "flag_puts"))
     stored = publish(bloom, output or new_folder(spark, "flag-filter"))

@@ -18,7 +18,9 @@ from botwatch.storage.tables import publish
 LIFETIMES = (60, 90, 180, 600)
 
 
-def list_active_flags(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+def list_active_flags(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
     """The ips that are flagged at an instant, by default that of the journal's last write."""
     flags = flag_journal.active_flags(read_table(spark, data_dir, "flag_puts"), as_of)
     return flags.select("ip", "utime_end", "expires_at", flag_journal.flag_line())
@@ -63,7 +65,9 @@ FLAG_STORE_PURGE_SQL = """
     FROM flag_store QUALIFY seconds_left > 0"""
 
 
-def flag_journal_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def flag_journal_compaction(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store one current value per ip, and show where the last write alone would have been stale."""
     compacted = flag_journal.compact(read_table(spark, data_dir, "flag_puts"))
     return publish(compacted, output or new_folder(spark, "compacted-flags"))
@@ -77,13 +81,14 @@ FLAG_JOURNAL_COMPACTION_SQL = """
 
 
 def flag_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every flag entry that the journal gave rise to, with the lapse since the ip's previous one."""
+    """Every flag entry that the journal gave rise to, with the lapse since the one before."""
     history = flag_journal.entry_history(read_table(spark, data_dir, "flag_puts"))
     return flag_journal.with_lapse(history)
 
 
 _LAPSE_SQL = """
-    (epoch_us(created_at) - epoch_us(lag(expires_at) OVER (PARTITION BY ip ORDER BY created_at))) / 1e6"""
+    (epoch_us(created_at) - epoch_us(lag(expires_at) OVER (PARTITION BY ip ORDER BY created_at)))
+    / 1e6"""
 
 FLAG_LIFETIMES_SQL = f"SELECT *, {_LAPSE_SQL} AS lapse_seconds FROM {sql.entries()}"
 
@@ -97,7 +102,8 @@ FLAG_COUNT_TIMELINE_SQL = f"""
     WITH spans AS MATERIALIZED (
         SELECT epoch(created_at) AS born, epoch(expires_at) AS gone FROM {sql.entries()}),
     ticks AS (
-        SELECT 60 * unnest(range(ceil(min(born) / 60)::BIGINT, ceil(max(gone) / 60)::BIGINT + 1)) AS as_of
+        SELECT 60 * unnest(range(ceil(min(born) / 60)::BIGINT, ceil(max(gone) / 60)::BIGINT + 1))
+               AS as_of
         FROM spans)
     SELECT as_of,
            (SELECT count(*) FROM spans WHERE born <= as_of AND as_of < gone) AS live_flags,
@@ -113,9 +119,9 @@ def flag_expiry_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _EXTENDED_ENTRIES_SQL = """(
     SELECT ip, min(put_at) AS created_at, max(put_at) + INTERVAL {ttl} SECOND AS expires_at
-    FROM (SELECT *, count(*) FILTER (pause >= {ttl} * 1000000) OVER (PARTITION BY ip ORDER BY put_at) AS run
-          FROM (SELECT *, epoch_us(put_at) - epoch_us(lag(put_at) OVER (PARTITION BY ip ORDER BY put_at))
-                              AS pause
+    FROM (SELECT *, count(*) FILTER (epoch_us(put_at) - epoch_us(previous) >= {ttl} * 1000000)
+                        OVER (PARTITION BY ip ORDER BY put_at) AS run
+          FROM (SELECT *, lag(put_at) OVER (PARTITION BY ip ORDER BY put_at) AS previous
                 FROM flag_puts))
     GROUP BY ip, run)"""
 

@@ -54,7 +54,7 @@ INGEST_LOG_FILES_SQL = f"""
 
 
 def ingest_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the broker records, each once, and report redeliveries, rejects and missing offsets."""
+    """Archive each broker record once, and report redeliveries, rejects and missing offsets."""
     feed = Feed.in_spans(read_table(spark, data_dir, "topic_records"), "arrived_at", 2)
     job = TopicIngestJob(feed.stream(), **job_folders(spark, "topic-ingest"))
     return replay(job, feed).account()

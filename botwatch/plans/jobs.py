@@ -1,7 +1,5 @@
 """The production jobs, from raw feed to flag table, replayed over archived feeds."""
 
-import sys
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +11,13 @@ from botwatch.sources.topics import decode_records
 from botwatch.streaming.arrival import ArrivalBotJob, ArrivalReportJob
 from botwatch.streaming.event_time import BotJob, LiveBotJob
 from botwatch.streaming.flagging import FlagSinkJob
-from botwatch.streaming.replay import Feed, LogFeed, job_folders, replay
+from botwatch.streaming.replay import Feed, LogFeed, job_folders, log_line, replay
 
 _SUSPECT = ("ip", "utime_start", "utime_end", "cnt", "uniq_cnt", "ratio")
 
 
 def file_stream_bot_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let the archived log files land in a watched folder, flag their bots and list the suspects."""
+    """Let the archived logs land in a watched folder, flag their bots and list the suspects."""
     feed = LogFeed.in_spans(read_table(spark, data_dir, "log_lines"), "landed_at", 2)
     job = BotJob(decode_lines(feed.stream()), **job_folders(spark, "file-bots"))
     return replay(job, feed).suspects().select(*_SUSPECT)
@@ -41,7 +39,8 @@ TOPIC_SUSPECTS_SQL = f"SELECT {', '.join(_SUSPECT)} FROM {sql.suspects(sql.TOPIC
 def arrival_window_bot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived broker records, flag their bots by arrival time and list the suspects."""
     feed = _topic_feed(spark, data_dir)
-    job = ArrivalBotJob(decode_records(feed.stream()), echo=_log, **job_folders(spark, "arrival-bots"))
+    folders = job_folders(spark, "arrival-bots")
+    job = ArrivalBotJob(decode_records(feed.stream()), echo=log_line, **folders)
     return replay(job, feed).suspects.read().withColumnRenamed("utime_end", "batch_time")
 
 
@@ -61,7 +60,7 @@ def arrival_batch_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived broker records and report each arrival window's volume and suspects."""
     feed = _topic_feed(spark, data_dir)
     folders = job_folders(spark, "arrival-report")
-    job = ArrivalReportJob(decode_records(feed.stream()), echo=_log, **folders)
+    job = ArrivalReportJob(decode_records(feed.stream()), echo=log_line, **folders)
     return replay(job, feed).report.read()
 
 
@@ -81,7 +80,8 @@ def live_flagging_job(spark: SparkSession, data_dir: str) -> DataFrame:
     real time of that trigger. `python -m botwatch live` runs the same job without stopping it.
     """
     feed = Feed(read_table(spark, data_dir, "topic_records"), delivery=F.lit(0))
-    job = LiveBotJob(decode_records(feed.stream()), echo=_log, **job_folders(spark, "live-bots"))
+    folders = job_folders(spark, "live-bots")
+    job = LiveBotJob(decode_records(feed.stream()), echo=log_line, **folders)
     try:
         feed.deliver(0)
         job.run_one_trigger()
@@ -112,8 +112,3 @@ FLAG_SINK_SQL = f"""
 
 def _topic_feed(spark: SparkSession, data_dir: str) -> Feed:
     return Feed.in_spans(read_table(spark, data_dir, "topic_records"), "arrived_at", 2)
-
-
-def _log(line: str) -> None:
-    """A replayed job prints to standard error, which leaves standard output to the plan's result."""
-    print(line, file=sys.stderr)

@@ -43,7 +43,7 @@ BOT_RINGS_SQL = f"""
 
 
 def suspicion_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread suspicion from labelled bots through shared categories, to surface slow accomplices."""
+    """Spread suspicion from labelled bots through shared categories, to find slow accomplices."""
     known_bots = read_table(spark, data_dir, "ip_labels").where(F.col("is_bot") & ~F.col("holdout"))
     return botnets.spread_suspicion(read_table(spark, data_dir, "requests"), known_bots)
 
@@ -79,7 +79,9 @@ def behaviour_clusters(spark: SparkSession, data_dir: str, output: str | None =
     return clustered.select("ip", "request_cnt", "uniq_cnt", "clicks", "cluster_no")
 
 
-def category_path_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def category_path_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Learn how visitors move between categories, and score each ip by how unlikely its path is."""
     requests = read_table(spark, data_dir, "requests")
     return paths.score_paths(requests, output or new_folder(spark, "moves"))
@@ -88,8 +90,8 @@ def category_path_scores(spark: SparkSession, data_dir: str, output: str | None
 CATEGORY_PATH_SCORES_SQL = f"""
     WITH visits AS (FROM {sql.ADDRESSED} WHERE category_id IS NOT NULL),
     steps AS (
-        SELECT ip, category_id AS b,
-               lag(category_id) OVER (PARTITION BY ip ORDER BY unix_time, arrived_at, category_id) AS a
+        SELECT ip, category_id AS b, lag(category_id) OVER (
+            PARTITION BY ip ORDER BY unix_time, arrived_at, category_id) AS a
         FROM visits QUALIFY a IS NOT NULL)
     SELECT ip, count(*) AS moves, avg(-ln(probability)) AS surprise
     FROM (SELECT ip, (count(*) OVER (PARTITION BY a, b) + 1) / (count(*) OVER (PARTITION BY a)
@@ -99,5 +101,5 @@ CATEGORY_PATH_SCORES_SQL = f"""
 
 
 def window_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank every ip's windows by how unusual they are, to find kinds of bots that nobody knows yet."""
+    """Rank every ip's windows by how unusual they are, to find unknown kinds of bots."""
     return anomalies.score_windows(read_table(spark, data_dir, "requests"))

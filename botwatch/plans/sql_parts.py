@@ -28,7 +28,9 @@ def windowed(source: str = "requests", time: str = "unix_time", slide: int = 60)
         FROM {source} WHERE {time} IS NOT NULL)"""
 
 
-def metrics(source: str = "requests", time: str = "unix_time", key: str = "ip", slide: int = 60) -> str:
+def metrics(
+    source: str = "requests", time: str = "unix_time", key: str = "ip", slide: int = 60
+) -> str:
     """The measures per key and window."""
     return f"""(
         SELECT {key}, utime_start, utime_start + {2 * slide} AS utime_end, {MEASURES}
@@ -55,7 +57,8 @@ def decoded(source: str, line: str) -> str:
                json_extract_string(body, '$.type') AS type,
                {json_integer("body", "category_id", "INT")} AS category_id
         FROM (SELECT *, CASE WHEN text LIKE '{{%' AND json_valid(text) THEN text END AS body
-              FROM (SELECT *, trim({line}, e' \\t\\n\\r\\f[],' || chr(11)) AS text FROM {source})))"""
+              FROM (SELECT *, trim({line}, e' \\t\\n\\r\\f[],' || chr(11)) AS text
+                    FROM {source})))"""
 
 
 LOG_REQUESTS = decoded("log_lines", "line")
@@ -70,7 +73,7 @@ MARKED_REQUESTS = f"""(
 
 
 def entries(puts: str = "flag_puts", ttl: int = 90) -> str:
-    """Every flag entry under expiry from creation, with the count and greatest value of its puts."""
+    """Every entry under expiry from creation, with the count and greatest value of its puts."""
     return f"""(
         WITH RECURSIVE journal AS MATERIALIZED (FROM {puts}),
         chain AS (

@@ -8,7 +8,7 @@ from botwatch.sources.tables import read_table
 from botwatch.streaming import verdicts
 from botwatch.streaming.flagging import EnforcementJob
 from botwatch.streaming.monitoring import EarlyAlertJob, WindowTotalsJob
-from botwatch.streaming.replay import Feed, equal_spans, job_folders, replay
+from botwatch.streaming.replay import Feed, equal_spans, job_folders, log_line, replay
 
 # Jobs whose result does not depend on the batches get the archive in this many deliveries.
 _DELIVERIES = 3
@@ -18,7 +18,7 @@ _REQUESTS_PER_BUCKET = 2_000_000
 
 
 def stream_restart_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ip that was suspect after some hourly delivery, from a run that is stopped and resumed."""
+    """Every ip that was suspect after some hourly delivery, in a run with a restart."""
     feed = _hourly_feed(spark, data_dir)
     job = verdicts.OffenderJob(feed.stream(), **job_folders(spark, "offenders"))
     return replay(job, feed).offenders.read()
@@ -69,11 +69,12 @@ def stream_window_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WINDOW_UPDATES_SQL = f"""
-    WITH {_IN_TIME_SQL} SELECT ip, utime_start, cnt, uniq_cnt, clicks, views, versions FROM in_time"""
+    WITH {_IN_TIME_SQL}
+    SELECT ip, utime_start, cnt, uniq_cnt, clicks, views, versions FROM in_time"""
 
 
 def stream_early_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first minute in which each window looked suspect, and whether it still does in the end."""
+    """The first minute in which each window looked suspect, and whether it does in the end."""
     requests = read_table(spark, data_dir, "requests")
     feed = Feed.in_spans(requests, "arrived_at", _DELIVERIES)
     job = EarlyAlertJob(feed.stream(), buckets=_buckets(requests), **job_folders(spark, "alerts"))
@@ -104,7 +105,8 @@ def stream_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WINDOW_TOTALS_SQL = f"""
     SELECT utime_start, sum(cnt)::BIGINT AS request_cnt, sum(clicks)::BIGINT AS clicks,
-           sum(views)::BIGINT AS views, count(*) AS ips, count(*) FILTER ({sql.IS_SUSPECT}) AS suspects
+           sum(views)::BIGINT AS views, count(*) AS ips,
+           count(*) FILTER ({sql.IS_SUSPECT}) AS suspects
     FROM {sql.metrics()} GROUP BY utime_start"""
 
 
@@ -120,6 +122,19 @@ DEDUPLICATED_SUSPECTS_SQL = f"""
     SELECT ip, utime_start, cnt, uniq_cnt, ratio FROM {sql.suspects("once")}"""
 
 
+def stream_suspect_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All suspect windows, busiest first, as a stream in complete mode last ranked them."""
+    feed = Feed.in_spans(read_table(spark, data_dir, "requests"), "arrived_at", 2)
+    job = verdicts.RankingJob(feed.stream(), echo=log_line, **job_folders(spark, "ranking"))
+    return replay(job, feed).ranking.read()
+
+
+SUSPECT_RANKING_SQL = f"""
+    SELECT row_number() OVER (ORDER BY cnt DESC, utime_end DESC, ip NULLS FIRST) AS rank_no,
+           ip, utime_start, utime_end, cnt, uniq_cnt, ratio
+    FROM {sql.suspects()}"""
+
+
 def stream_flag_enforcement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute, the requests that pass and those refused because their ip is flagged."""
     requests = read_table(spark, data_dir, "requests")

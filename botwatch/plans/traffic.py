@@ -9,20 +9,23 @@ from botwatch.storage.folders import materialize, new_folder
 from botwatch.storage.tables import SnapshotTable
 
 
-def clean_traffic_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def clean_traffic_export(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store clean traffic for analytics and bot requests for evidence; return the clean traffic."""
     requests = read_table(spark, data_dir, "requests")
     return traffic.split_traffic(requests, output or new_folder(spark, "traffic"))
 
 
 CLEAN_TRAFFIC_SQL = f"""
-    SELECT ip, unix_time, type, category_id, arrived_at FROM {sql.MARKED_REQUESTS} WHERE NOT is_bot"""
+    SELECT ip, unix_time, type, category_id, arrived_at
+    FROM {sql.MARKED_REQUESTS} WHERE NOT is_bot"""
 
 
 def late_backfill_corrections(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store the verdicts of punctual requests, fold the late ones in, and report the corrections."""
+    """Store the verdicts on punctual requests, fold late ones in, and report the corrections."""
     verdicts = materialize(lateness.rejudge(read_table(spark, data_dir, "requests")), "verdicts")
     table = SnapshotTable(spark, output or new_folder(spark, "suspects"), lateness.SUSPECT_TABLE)
     table.replace(lateness.suspects_of(verdicts, "old"))
@@ -58,7 +61,8 @@ BOT_EPISODES_SQL = f"""
     episodes AS (
         SELECT ip, min(utime_start) AS utime_start, max(utime_end) AS utime_end,
                count(*) AS suspect_windows, max(cnt) AS peak_cnt
-        FROM (SELECT *, count(*) FILTER (apart) OVER (PARTITION BY ip ORDER BY utime_start) AS episode
+        FROM (SELECT *, count(*) FILTER (apart)
+                            OVER (PARTITION BY ip ORDER BY utime_start) AS episode
               FROM breaks)
         GROUP BY ip, episode)
     SELECT e.*, count(*) AS request_cnt

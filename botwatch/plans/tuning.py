@@ -23,8 +23,8 @@ RULE_SET_BACKTEST_SQL = f"""
     WITH rules AS (SELECT *, slide_sec BETWEEN 1 AND window_sec AS usable FROM rule_sets),
     copies AS (
         SELECT rule_id, ip, type, category_id,
-               unnest(range({sql.floor_to("unix_time", "slide_sec")}, unix_time - window_sec, -slide_sec))
-                   AS utime_start
+               unnest(range({sql.floor_to("unix_time", "slide_sec")},
+                            unix_time - window_sec, -slide_sec)) AS utime_start
         FROM requests JOIN (FROM rules WHERE usable) ON unix_time IS NOT NULL),
     totals AS (
         SELECT rule_id, count(*) AS windows, count(DISTINCT ip) AS ips, max(cnt) AS peak_cnt
@@ -38,7 +38,7 @@ RULE_SET_BACKTEST_SQL = f"""
 
 
 def rule_sign_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the three signs occur alone and together, which shows the one that does the work."""
+    """How often the three signs occur alone and together, to see which one does the work."""
     return tuning.sign_overlap(read_table(spark, data_dir, "requests"))
 
 
@@ -138,7 +138,8 @@ WATERMARK_DELAY_SWEEP_SQL = f"""
     losses AS (
         SELECT delay_seconds, coalesce((minute + 60 <= seen - delay_seconds)::INT
                                        + (minute + 120 <= seen - delay_seconds)::INT, 0) AS lost
-        FROM (SELECT *, unnest({DELAYS}) AS delay_seconds FROM plausible JOIN progress USING (batch)))
+        FROM (SELECT *, unnest({DELAYS}) AS delay_seconds
+              FROM plausible JOIN progress USING (batch)))
     SELECT delay_seconds, count(*) FILTER (lost = 0) AS lost_none,
            count(*) FILTER (lost = 1) AS lost_one, count(*) FILTER (lost = 2) AS lost_both
     FROM (SELECT unnest({DELAYS}) AS delay_seconds) LEFT JOIN losses USING (delay_seconds)

@@ -52,13 +52,15 @@ class FlagTable:
         self._store(self._merged(stored, suspects, at), batch_id)
 
     def merge(self, suspects: DataFrame, at: Instant) -> DataFrame:
-        """Like `flag`, but also unite keys that differ only in padding; report each ip's outcome."""
+        """Like `flag`, but unite keys that differ only in padding and report each ip's outcome."""
         stored, suspects = (rows.withColumn("ip", F.trim("ip")) for rows in (self.read(), suspects))
         merged = materialize(self._merged(stored, suspects, at, only_news=True), "merged-flags")
         self._store(merged)
         old = F.col("old_utime_end")
         outcome = (
-            F.when(old.isNull(), "inserted").when(F.col("utime_end") > old, "updated").otherwise("kept")
+            F.when(old.isNull(), "inserted")
+            .when(F.col("utime_end") > old, "updated")
+            .otherwise("kept")
         )
         return merged.select("ip", old, "utime_end", outcome.alias("outcome"))
 

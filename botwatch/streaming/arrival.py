@@ -113,7 +113,7 @@ class ArrivalBotJob(_ArrivalJob):
         self.suspects.append(windows, batch_id)
         self.lines.append(windows.select(line), batch_id)
         busiest = top_per_group(windows, ["utime_end"], [F.desc("cnt"), F.asc("ip")], self.shown)
-        for row in sorted(busiest.select("utime_end", "rank_no", line).collect()):
+        for row in busiest.orderBy("utime_end", "rank_no").select(line).toLocalIterator():
             self.echo(row.line)
 
 
@@ -139,6 +139,7 @@ class ArrivalReportJob(_ArrivalJob):
             F.max(F.when(F.col("whole_site"), F.col("cnt"))).alias("request_cnt"),
             F.sort_array(F.collect_list(place))["ip"].alias("suspect_ips"),
         )
-        stored = self.report.append(rows.withColumn("batch_label", utc_label(F.col("batch_time"))), batch_id)
-        for label, request_cnt in sorted(stored.select("batch_label", "request_cnt").collect()):
+        labelled = rows.withColumn("batch_label", utc_label(F.col("batch_time")))
+        stored = self.report.append(labelled, batch_id).orderBy("batch_time")
+        for label, request_cnt in stored.select("batch_label", "request_cnt").toLocalIterator():
             self.echo(f"{label}: {request_cnt} requests")

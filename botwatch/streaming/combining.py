@@ -12,7 +12,10 @@ _BATCHES_AT_A_TIME = 32
 
 
 def combine_in_tasks(
-    rows: DataFrame, keys: list[str], aggregates: Sequence[tuple[str, str]], schema: str | StructType
+    rows: DataFrame,
+    keys: list[str],
+    aggregates: Sequence[tuple[str, str]],
+    schema: str | StructType,
 ) -> DataFrame:
     """Group rows within each task, without a shuffle or state; a key may still come out repeatedly.
 

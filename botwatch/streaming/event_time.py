@@ -88,8 +88,8 @@ class BotJob(SuspectJob):
         return AppendTable(self.spark, f"{self.output}/lines", "line string", file_format="text")
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        rejects = without_request(self.stream.where(~F.col("decoded")))
-        quarantine = rejects.writeStream.format("parquet").option("path", f"{self.output}/quarantine")
+        rejects = without_request(self.stream.where(~F.col("decoded"))).writeStream
+        quarantine = rejects.format("parquet").option("path", f"{self.output}/quarantine")
         return super().writers() | {"quarantine": quarantine}
 
     def _act_on(self, suspects: DataFrame, batch_id: int) -> None:

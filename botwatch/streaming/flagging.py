@@ -98,7 +98,8 @@ class EnforcementJob(StreamJob):
         is_put = F.col("put_at").isNotNull()
         with cached(batch):
             puts = batch.where(is_put).select("ip", "put_at")
-            requests = self._waiting.read(before=batch_id).union(batch.where(~is_put).drop("put_at"))
+            arrivals = batch.where(~is_put).drop("put_at")
+            requests = self._waiting.read(before=batch_id).union(arrivals)
             known = self._entries.read(before=batch_id)
             last_put, horizon = self._clocks(known, puts, requests)
 
@@ -134,4 +135,5 @@ class EnforcementJob(StreamJob):
             F.count("*").alias("refused"), F.count_distinct("ip").alias("refused_ips")
         )
         totals = requests.groupBy(minute).count().join(refusals, "minute_start", "left").fillna(0)
-        self.minutes.append(totals.withColumn("passed", F.col("count") - F.col("refused")), batch_id)
+        passed = F.col("count") - F.col("refused")
+        self.minutes.append(totals.withColumn("passed", passed), batch_id)

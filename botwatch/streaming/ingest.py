@@ -37,7 +37,7 @@ class LogIngestJob(StreamJob):
 
     @cached_property
     def quarantine(self) -> AppendTable:
-        """Lines that are `malformed`, or whose time is missing or outside the years 1970 to 9999."""
+        """Lines that are `malformed` or have no time within the years 1970 to 9999."""
         schema = "file_name string, line string, reason string"
         return AppendTable(self.spark, f"{self.output}/quarantine", schema)
 
@@ -67,17 +67,21 @@ class LogIngestJob(StreamJob):
             loaded = lines.where(status == "loaded")
             self.requests.append(loaded.withColumn("event_date", utc_date(time_loaded)), batch_id)
 
-            rejects = lines.where(status.isin("malformed", "bad_time"))
-            self.quarantine.append(rejects.select(file_name, "line", status.alias("reason")), batch_id)
+            rejects = lines.where(status.isin("malformed", "bad_time")).withColumn("reason", status)
+            self.quarantine.append(rejects.select(file_name, "line", "reason"), batch_id)
 
             parts = lines.groupBy("path", status).agg(
                 F.count("*").alias("lines"),
                 F.min(time_loaded).alias("first_time"),
                 F.max(time_loaded).alias("last_time"),
             )
+            by_status = [
+                F.sum(F.when(status == name, F.col("lines")).otherwise(0)).alias(name)
+                for name in _STATUSES
+            ]
             files = parts.groupBy(file_name).agg(
                 F.sum("lines").alias("line_count"),
-                *[F.sum(F.when(status == s, F.col("lines")).otherwise(0)).alias(s) for s in _STATUSES],
+                *by_status,
                 F.min("first_time").alias("first_time"),
                 F.max("last_time").alias("last_time"),
             )
@@ -133,9 +137,14 @@ class TopicIngestJob(StreamJob):
         known = self._stored_nearby(batch, ledger).withColumn("is_new", F.lit(False))
         records = decode_records(copies.join(known, _POSITION, "left").fillna({"is_new": True}))
         new, decoded = F.col("is_new"), F.col("decoded")
-        with cached(records.withColumn("msg_value", F.when(~decoded, F.col("msg_value")))) as records:
-            date = utc_date(F.unix_seconds("arrived_at"))
-            self.requests.append(records.where(new & decoded).withColumn("arrival_date", date), batch_id)
+        records = records.withColumns(
+            {
+                "msg_value": F.when(~decoded, F.col("msg_value")),
+                "arrival_date": utc_date(F.unix_seconds("arrived_at")),
+            }
+        )
+        with cached(records):
+            self.requests.append(records.where(new & decoded), batch_id)
             self.quarantine.append(records.where(new & ~decoded), batch_id)
             figures = records.groupBy(_PARTITION).agg(
                 F.count_if(new & decoded),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from botwatch.rules import TRIGGER_SECONDS
-from botwatch.storage.folders import Folder
+from botwatch.storage.folders import Folder, is_local
 
 # The batch number of what a job writes when its input has ended, above that of any real batch.
 FINAL_BATCH = 10**15
@@ -55,7 +55,9 @@ class StreamJob(ABC):
 
     @contextmanager
     def running(
-        self, trigger_seconds: float | None = TRIGGER_SECONDS, settings: Mapping[str, str] | None = None
+        self,
+        trigger_seconds: float | None = TRIGGER_SECONDS,
+        settings: Mapping[str, str] | None = None,
     ) -> Iterator[list[StreamingQuery]]:
         """Start or resume the job's queries, and stop them on leaving the block.
 
@@ -67,9 +69,14 @@ class StreamJob(ABC):
             trigger = {"availableNow": True}
         else:
             trigger = {"processingTime": f"{trigger_seconds} seconds"}
+        settings = {**_STREAM_DEFAULTS, **(settings or {})}
+        if is_local(self.spark):
+            # Each partition is a state store to open and commit, too dear for 200 on one machine.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings.setdefault("spark.sql.shuffle.partitions", str(cores))
         with ExitStack() as cleanup:
             queries = []
-            with _defaults(self.spark, {**_STREAM_DEFAULTS, **(settings or {})}):
+            with _defaults(self.spark, settings):
                 for name, writer in self.writers().items():
                     location = f"{self.checkpoint}/{name}"
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=location))
@@ -86,8 +93,9 @@ class StreamJob(ABC):
         """Run as `run` does, but stop as soon as every query has been triggered once."""
         with self.running(trigger_seconds) as queries:
             for query in queries:
-                while query.lastProgress is None:
-                    query.awaitTermination(0.05)
+                ended = False
+                while not ended and query.lastProgress is None:
+                    ended = query.awaitTermination(0.1)
 
     def finish(self) -> None:
         """Declare that the stopped job's input has ended for good, and settle what was waiting."""

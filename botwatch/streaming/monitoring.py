@@ -48,7 +48,8 @@ class WindowTotalsJob(StreamJob):
         return {"totals": changes.writeStream.outputMode("update").foreachBatch(self._handle)}
 
     def _handle(self, changes: DataFrame, batch_id: int) -> None:
-        parts = self.totals.read(before=batch_id).union(changes.select("utime_start", *_TOTALS.values()))
+        added = changes.select("utime_start", *_TOTALS.values())
+        parts = self.totals.read(before=batch_id).union(added)
         sums = [F.sum(name).alias(name) for name in _TOTALS]
         self.totals.replace(parts.groupBy("utime_start").agg(*sums), batch_id)
 

@@ -4,6 +4,7 @@ The archive is cut into deliveries, which are moved one by one into a folder tha
 The job is the very one that runs live, and it is stopped and resumed on the way as a live one is.
 """
 
+import sys
 from collections.abc import Callable
 from typing import Self, TypeVar
 
@@ -28,7 +29,8 @@ class Feed:
         self._inbox = Folder(self._spark, f"{self._scratch.path}/inbox")
         self._stage(rows.withColumn("delivery", delivery))
         self._inbox.make()
-        self.deliveries = {int(name.partition("=")[2]) for (name,) in self._staged.find("delivery=*")}
+        folders = self._staged.find("delivery=*")
+        self.deliveries = {int(name.removeprefix("delivery=")) for (name,) in folders}
 
     @classmethod
     def in_spans(cls, rows: DataFrame, timestamp: str, count: int) -> Self:
@@ -67,8 +69,9 @@ class LogFeed(Feed):
 
 
 def equal_spans(rows: DataFrame, timestamp: str, count: int) -> Callable[[str], Column]:
-    """Cut the time that a column covers into spans; the result numbers a timestamp column by them."""
-    first, last = rows.agg(*[F.unix_seconds(pick(timestamp)) for pick in (F.min, F.max)]).fillna(0).first()
+    """Cut the time that a column covers into spans; the result numbers timestamps by them."""
+    seconds = F.unix_seconds(timestamp)
+    first, last = rows.agg(F.min(seconds), F.max(seconds)).fillna(0).first()
     length = (last - first) // count + 1
 
     def span(column: str) -> Column:
@@ -84,13 +87,20 @@ def job_folders(spark: SparkSession, label: str) -> dict[str, str]:
     return {"output": f"{folder}/output", "checkpoint": f"{folder}/checkpoint"}
 
 
+def log_line(line: str) -> None:
+    """An `echo` for replayed jobs that leaves standard output to the result of the replay."""
+    print(line, file=sys.stderr)
+
+
 def replay(job: Job, *feeds: Feed) -> Job:
-    """Give a job all deliveries in ascending order, with a restart before the last, and finish it."""
+    """Give a job all deliveries in order, with a restart before the last, and finish it."""
     numbers = sorted(set().union(*(feed.deliveries for feed in feeds)))
     # While more deliveries follow at once, extra batches that only advance the watermark are idle.
     busy = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    runs = [(numbers[:-1], busy)] if len(numbers) > 1 else []
+    runs.append((numbers[-1:], {}))
     try:
-        for part, settings in ((numbers[:-1], busy), (numbers[-1:], {})):
+        for part, settings in runs:
             with job.running(trigger_seconds=0, settings=settings) as queries:
                 for number in part:
                     for feed in feeds:

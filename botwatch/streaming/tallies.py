@@ -11,7 +11,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
 from math import gcd
+from operator import attrgetter, sub
+from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -20,6 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from botwatch.functions.epoch import FIRST_CALENDAR_SECOND, MINUTE, floor_to, period_start
 from botwatch.functions.metrics import is_click, is_view
+from botwatch.operators.detection import timed
 from botwatch.operators.windows import in_windows
 from botwatch.rules import Rule
 from botwatch.streaming.combining import combine_in_tasks
@@ -32,9 +36,10 @@ _SLICE = (
     " categories array<int>"
 )
 _CHANGE = (
-    "ip string, minute bigint, cnt bigint, suspect boolean, alert_open boolean, alert_time bigint,"
-    " alert_cnt bigint, added_cnt bigint, added_clicks bigint, added_views bigint,"
-    " added_ips bigint, added_suspects bigint, utime_start bigint"
+    "utime_start bigint, ip string, alert_open boolean,"
+    " minute bigint, cnt bigint, suspect boolean, alert_time bigint, alert_cnt bigint,"
+    " added_cnt bigint, added_clicks bigint, added_views bigint, added_ips bigint,"
+    " added_suspects bigint"
 )
 
 
@@ -51,7 +56,7 @@ def tally_changes(requests: DataFrame, rule: Rule, buckets: int) -> DataFrame:
     Requests are summed up in the task that reads them, so a hot ip reaches its bucket as few rows.
     """
     pane = gcd(rule.windows.length, rule.windows.slide)
-    rows = requests.where(F.col("unix_time").isNotNull()).select(
+    rows = timed(requests).select(
         "ip",
         floor_to("unix_time", pane).alias("pane"),
         period_start("arrived_at", MINUTE).alias("minute"),
@@ -71,20 +76,38 @@ def tally_changes(requests: DataFrame, rule: Rule, buckets: int) -> DataFrame:
     limits = _Limits(rule.count_over, rule.categories_over, rule.ratio_over, rule.nan_passes)
     groups = in_windows(slices.withWatermark("clock", "0 seconds"), rule.windows, "pane")
     changes = groups.groupBy("utime_start", "bucket").applyInPandasWithState(
-        partial(_update_bucket, limits), _CHANGE, "tallies string", "update", GroupStateTimeout.NoTimeout
+        partial(_update_bucket, limits),
+        outputStructType=_CHANGE,
+        stateStructType="tallies string",
+        outputMode="update",
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )
     alerted = F.col("alert_cnt") > 0
-    return changes.withColumns({n: F.when(alerted, F.col(n)) for n in ("alert_time", "alert_cnt")})
+    return changes.withColumns(
+        {name: F.when(alerted, F.col(name)) for name in ("alert_time", "alert_cnt")}
+    )
+
 
+class _Limits(NamedTuple):
+    """A rule's thresholds as plain values."""
 
-@dataclass(frozen=True)
-class _Limits:
     count_over: int
     categories_over: int
     ratio_over: float
     nan_passes: bool
 
 
+class _Slice(NamedTuple):
+    """Requests of one ip that arrived in the same minute, summed up by one task."""
+
+    ip: str | None
+    minute: int
+    cnt: int
+    clicks: int
+    views: int
+    categories: np.ndarray
+
+
 @dataclass
 class _Tally:
     """One ip in one window. Categories are remembered only until there are too many."""
@@ -102,13 +125,17 @@ class _Tally:
         """What it contributes to its window: requests, clicks, views, ips and suspects."""
         return self.cnt, self.clicks, self.views, self.cnt > 0, self.suspect
 
-    def add(self, limits: _Limits, cnt: int, clicks: int, views: int, categories: list[int]) -> None:
+    def standing(self) -> tuple[int, ...]:
+        """Its newest arrival minute, its count and verdict then, and its alert."""
+        return self.minute, self.cnt, self.suspect, self.alert_time, self.alert_cnt
+
+    def add(self, limits: _Limits, requests: _Slice) -> None:
         """Count further requests and judge again."""
-        self.cnt += cnt
-        self.clicks += clicks
-        self.views += views
+        self.cnt += requests.cnt
+        self.clicks += requests.clicks
+        self.views += requests.views
         if len(self.categories) <= limits.categories_over:
-            self.categories = list({*self.categories, *categories})
+            self.categories = list({*self.categories, *requests.categories.tolist()})
         if self.cnt > limits.count_over and len(self.categories) > limits.categories_over:
             if self.views:
                 self.suspect = self.clicks / self.views > limits.ratio_over
@@ -127,28 +154,30 @@ class _Tally:
 def _update_bucket(
     limits: _Limits, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
+    utime_start, _ = key
     stored = dict(json.loads(state.get[0])) if state.exists else {}
     # Earlier minutes have been judged for good, so a straggler counts as arriving in this one.
     current_minute = state.getCurrentWatermarkMs() // 1000 or FIRST_CALENDAR_SECOND
 
-    slices = pd.concat(chunks).sort_values("minute")
-    columns = (slices[name].tolist() for name in ("ip", "minute", "cnt", "clicks", "views", "categories"))
-    tallies, before, alert_open = {}, {}, set()
-    for ip, minute, cnt, clicks, views, categories in zip(*columns):
+    tallies, totals_before, alert_open = {}, {}, set()
+    for requests in sorted(_slices(chunks), key=attrgetter("minute")):
+        ip = requests.ip
         if ip not in tallies:
             tallies[ip] = _Tally(*stored.get(ip, ()))
-            before[ip] = tallies[ip].totals()
-        tallies[ip].add(limits, cnt, clicks, views, categories.tolist())
-        if tallies[ip].end_minute(max(minute, current_minute)):
+            totals_before[ip] = tallies[ip].totals()
+        tallies[ip].add(limits, requests)
+        if tallies[ip].end_minute(max(requests.minute, current_minute)):
             alert_open.add(ip)
 
-    stored.update((ip, list(vars(tally).values())) for ip, tally in tallies.items())
+    changes = []
+    for ip, tally in tallies.items():
+        stored[ip] = list(vars(tally).values())
+        added = map(sub, tally.totals(), totals_before[ip])
+        changes.append((utime_start, ip, ip in alert_open, *tally.standing(), *added))
     state.update((json.dumps(list(stored.items())),))
-    yield pd.DataFrame(
-        [
-            (ip, tally.minute, tally.cnt, tally.suspect, ip in alert_open, tally.alert_time)
-            + (tally.alert_cnt, *(now - then for now, then in zip(tally.totals(), before[ip])), key[0])
-            for ip, tally in tallies.items()
-        ],
-        columns=[column.split()[0] for column in _CHANGE.split(",")],
-    )
+    yield pd.DataFrame(changes, columns=[column.split()[0] for column in _CHANGE.split(",")])
+
+
+def _slices(chunks: Iterator[pd.DataFrame]) -> Iterator[_Slice]:
+    for chunk in chunks:
+        yield from map(_Slice, *(chunk[name].tolist() for name in _Slice._fields))

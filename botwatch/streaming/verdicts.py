@@ -1,5 +1,6 @@
-"""Detectors for a stream of typed requests, which differ in how they treat late and repeated rows."""
+"""Detectors for typed requests, which differ in their output and in how they treat late rows."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -8,14 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from botwatch.functions.epoch import HOUR, period_start
-from botwatch.operators.detection import addressed, find_bots
+from botwatch.functions.lines import suspect_line
+from botwatch.operators.detection import addressed, busiest_first, find_bots, timed
 from botwatch.operators.lateness import not_from_the_future
+from botwatch.operators.ordering import with_rank
 from botwatch.operators.windows import window_metrics
 from botwatch.rules import EVENT_TIME_RULE, WATERMARK_SECONDS, Rule, Windows
 from botwatch.storage.tables import SnapshotTable, UpsertTable
 from botwatch.streaming.combining import combine_in_tasks
 from botwatch.streaming.event_time import SuspectJob
-from botwatch.streaming.job import StreamJob
+from botwatch.streaming.job import StreamJob, cached
 
 
 @dataclass(kw_only=True)
@@ -44,7 +47,7 @@ class FinalVerdictJob(StreamJob):
 
 @dataclass(kw_only=True)
 class WindowUpdateJob(StreamJob):
-    """Keeps `metrics` current for every ip and window, writing only the rows that a batch changed."""
+    """Keeps `metrics` current for every ip and window, writing only what a batch changed."""
 
     windows: Windows = Windows()
     watermark_seconds: int = WATERMARK_SECONDS
@@ -52,13 +55,48 @@ class WindowUpdateJob(StreamJob):
     @cached_property
     def metrics(self) -> UpsertTable:
         """The live table; `versions` counts the batches that added to a row."""
-        schema = "ip string, utime_start bigint, cnt bigint, uniq_cnt int, clicks bigint, views bigint"
+        schema = (
+            "ip string, utime_start bigint, cnt bigint, uniq_cnt int, clicks bigint, views bigint"
+        )
         return UpsertTable(self.spark, f"{self.output}/metrics", schema, ["ip", "utime_start"])
 
     def writers(self) -> dict[str, DataStreamWriter]:
         plausible = not_from_the_future(self.stream, self.watermark_seconds)
         changed = window_metrics(plausible, self.windows, watermark_seconds=self.watermark_seconds)
-        return {"metrics": changed.writeStream.outputMode("update").foreachBatch(self.metrics.upsert)}
+        writer = changed.writeStream.outputMode("update")
+        return {"metrics": writer.foreachBatch(self.metrics.upsert)}
+
+
+@dataclass(kw_only=True)
+class RankingJob(StreamJob):
+    """Rewrites `ranking`, all suspect windows so far, after each batch, and prints its top.
+
+    Late requests always count. Every batch goes through the whole state, so this suits a console
+    that follows one incident rather than a job that runs for months.
+    """
+
+    rule: Rule = EVENT_TIME_RULE
+    shown: int = 20
+    echo: Callable[[str], None] = print
+
+    @cached_property
+    def ranking(self) -> SnapshotTable:
+        """The suspect windows, numbered in `rank_no` busiest first and then newest first."""
+        schema = (
+            "rank_no bigint, ip string, utime_start bigint, utime_end bigint, cnt bigint,"
+            " uniq_cnt int, ratio double"
+        )
+        return SnapshotTable(self.spark, f"{self.output}/ranking", schema)
+
+    def writers(self) -> dict[str, DataStreamWriter]:
+        suspects = find_bots(self.stream, self.rule, watermark_seconds=None)
+        return {"ranking": suspects.writeStream.outputMode("complete").foreachBatch(self._handle)}
+
+    def _handle(self, suspects: DataFrame, batch_id: int) -> None:
+        with cached(suspects.drop("window_start", "window_end")) as windows:
+            self.ranking.replace(with_rank(windows, busiest_first()), batch_id)
+        for row in self.ranking.read().orderBy("rank_no").select(suspect_line()).take(self.shown):
+            self.echo(row.line)
 
 
 @dataclass(kw_only=True)
@@ -99,5 +137,5 @@ class DeduplicatingSuspectJob(SuspectJob):
 
     def _requests(self) -> DataFrame:
         identity = ["ip", "unix_time", "type", "category_id"]
-        timed = self.stream.where(F.col("unix_time").isNotNull()).select(identity)
-        return combine_in_tasks(timed, identity, [], timed.schema).dropDuplicates()
+        requests = timed(self.stream).select(identity)
+        return combine_in_tasks(requests, identity, [], requests.schema).dropDuplicates()
