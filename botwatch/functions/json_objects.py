@@ -1,8 +1,8 @@
 """Strict parsing of texts that should hold exactly one JSON object.
 
-`from_json` alone stops reading at the end of the first value, so it accepts trailing garbage, and
-it answers a broken text and `{}` alike. Parsing the text as the first element of an array that
-must close right after a following `null` tells these cases apart in a single pass.
+`from_json` alone stops reading at the end of the first value, so it accepts trailing garbage. It
+answers a broken text and `{}` alike, and it takes some syntax errors for fields of the wrong type.
+So the text is made the first of two elements of an array, which must be well-formed as a whole.
 """
 
 from pyspark.sql import Column
@@ -18,9 +18,4 @@ def json_object(text: Column, schema: str) -> Column:
     """
     wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
     parsed = F.from_json(wrapped, f"array<struct<{schema}>>", _STANDARD_JSON)
-
-    def sole_object(items: Column) -> Column:
-        return F.when((F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0))
-
-    # As a lambda's argument the parse runs once, however often the checks look at it.
-    return F.transform(F.array(parsed), sole_object)[0]
+    return F.when(F.json_array_length(wrapped) == 2, F.get(parsed, 0))

@@ -49,13 +49,13 @@ def describe_clusters(clustered: DataFrame) -> DataFrame:
 
 def _best_fit(weighted_points: DataFrame, clusters: int) -> KMeansModel:
     """Fit on distinct points with weights: small counts make most ips coincide with others."""
+    clusters = min(clusters, weighted_points.persist().count())
 
     @inheritable_thread_target(weighted_points.sparkSession)
     def fit(seed: int) -> KMeansModel:
         kmeans = KMeans(k=clusters, seed=seed, tol=0.01, weightCol="count")
         return kmeans.setPredictionCol("cluster_no").fit(weighted_points)
 
-    weighted_points.persist().count()
     try:
         with ThreadPoolExecutor(len(_SEEDS)) as pool:
             return min(pool.map(fit, _SEEDS), key=lambda model: model.summary.trainingCost)

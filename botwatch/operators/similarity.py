@@ -11,9 +11,10 @@ shared items `k` are in one class. A signature is `k` items of one class from th
 is raised when the measured number of collisions asks for it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from botwatch.functions.bits import bit_of
 from botwatch.operators.components import connected_components, relabel
 from botwatch.storage.folders import materialize
 
@@ -38,7 +39,7 @@ def rarest_first(members: DataFrame) -> DataFrame:
 def similar_pairs(sets: DataFrame) -> DataFrame:
     """All similar pairs of the sets of `rarest_first`: `a` before `b`, `shared` and `jaccard`."""
     buckets = _buckets(sets)
-    return _verified(_meet(buckets, buckets).where(F.col("a") < F.col("b")), sets)
+    return _verified(_candidates(buckets, buckets).where(F.col("a") < F.col("b")), sets)
 
 
 def similar_groups(sets: DataFrame) -> DataFrame:
@@ -49,8 +50,9 @@ def similar_groups(sets: DataFrame) -> DataFrame:
     the leader's component are compared with the rest of the bucket, which keeps the result exact.
     """
     buckets = _buckets(sets)
-    small, large = (buckets.where((F.col("size") > _TILE) == big) for big in (False, True))
-    first_pairs = _meet(small, small).where(F.col("a") < F.col("b")).select("a", "b")
+    crowded = F.col("members") > _TILE
+    small, large = buckets.where(~crowded), buckets.where(crowded)
+    first_pairs = _candidates(small, small).where(F.col("a") < F.col("b")).select("a", "b")
     first_pairs = first_pairs.union(large.select("leader", "id"))
     labels = connected_components(materialize(_verified(first_pairs, sets), "links"))
     groups = relabel(sets.select("id", F.col("id").alias("component")), "component", labels)
@@ -60,67 +62,83 @@ def similar_groups(sets: DataFrame) -> DataFrame:
     placed = relabel(large.withColumn("component", F.col("id")), "component", labels)
     placed = materialize(relabel(placed, "leader", labels), "placed")
     outsiders = placed.where(F.col("component") != F.col("leader"))
-    across = _meet(outsiders, placed).where(F.col("left.component") != F.col("right.component"))
-    links = relabel(relabel(_verified(across, sets), "a", labels), "b", labels)
+    apart = F.col("left.component") != F.col("right.component")
+    links = _verified(_candidates(outsiders, placed).where(apart), sets)
+    links = relabel(relabel(links, "a", labels), "b", labels)
     return relabel(groups, "component", connected_components(materialize(links, "links")))
 
 
 def signatures(sets: DataFrame, length: int) -> DataFrame:
-    """Rows of `id` and `signature`, a hash of `length` items, that no similar pair can avoid."""
-    size = F.size("items")
+    """Each set's `id` and `size` with hashes of `length` items that no similar pair can avoid."""
+    sets = sets.withColumn("size", F.size("items"))
     if length == 1:
-        front = F.slice("items", 1, size - F.ceil(size / 2).cast("int") + 1)
-        items = sets.select("id", F.explode(front).alias("item"))
-        return items.select("id", F.xxhash64("item").alias("signature"))
-
-    # A pair must agree on the classes, so it meets at the scale of its larger set: the greatest
-    # power of two within that set's size. For the smaller set that is its own scale or the next.
-    own_scale = F.expr("shiftleft(1L, length(bin(size(items))) - 1)")
-    scaled = sets.withColumn("scale", F.explode(F.array(own_scale, 2 * own_scale)))
-    scale = F.col("scale")
-    surely_shared = F.ceil(scale / 2)
-    chosen = F.least(F.lit(length), surely_shared)
-    classes = F.greatest(F.floor((surely_shared - 1) / (length - 1)), F.lit(1))
-    shared = F.when(scale > size, F.ceil((size + scale) / 3)).otherwise(F.ceil(size / 2))
-    front = F.slice("items", 1, (size - shared + (chosen - 1) * classes + 1).cast("int"))
+        front = _front(shared=F.ceil(F.col("size") / 2), wanted=F.lit(1))
+        items = sets.select("id", "size", F.explode(front).alias("item"))
+        return items.select("id", "size", F.xxhash64("item").alias("signature"))
 
-    rows = scaled.withColumn("class_no", F.explode(F.sequence(F.lit(0), classes - 1)))
-    in_class = F.filter(front, lambda item: F.pmod(F.xxhash64(item), classes) == F.col("class_no"))
-    rows = rows.select(
-        "id", chosen.alias("chosen"), scale.alias("signature"), in_class.alias("rest")
-    )
+    rows = _classes(sets, length).withColumnRenamed("scale", "signature")
     for taken in range(length):
-        wanted = F.col("chosen") > taken
-        picks = F.posexplode_outer(F.when(wanted, F.col("rest"))).alias("place", "item")
+        wanted = F.col("length") > taken
+        picks = F.posexplode_outer(F.when(wanted, F.col("items"))).alias("place", "item")
         rows = rows.select("*", picks).where(~wanted | F.col("item").isNotNull())
         rows = rows.select(
             "id",
-            "chosen",
+            "size",
+            "length",
             F.xxhash64("signature", "item").alias("signature"),
-            F.slice("rest", F.col("place") + 2, F.array_size("rest")).alias("rest"),
+            F.slice("items", F.col("place") + 2, F.array_size("items")).alias("items"),
         )
-    return rows.select("id", "signature")
+    return rows.select("id", "size", "signature")
+
+
+def _front(shared: Column, wanted: Column) -> Column:
+    """The part of a set that holds the first `wanted` of any `shared` items of it."""
+    return F.slice("items", 1, (F.col("size") - shared + wanted).cast("int"))
+
+
+def _classes(sets: DataFrame, length: int) -> DataFrame:
+    """The front `items` of each set by class, with the signature `length` that its size allows.
+
+    A pair must agree on the classes, so it meets at the `scale` of its larger set: the greatest
+    power of two within that set's size. For the smaller set that is its own scale or the next.
+    """
+    size, scale = F.col("size"), F.col("scale")
+    own_scale = bit_of(F.length(F.bin(size)) - 1)
+    surely_shared = F.ceil(scale / 2)
+    allowed = F.least(F.lit(length), surely_shared)
+    classes = F.greatest(F.floor((surely_shared - 1) / (length - 1)), F.lit(1))
+    shared = F.when(scale > size, F.ceil((size + scale) / 3)).otherwise(F.ceil(size / 2))
+    return (
+        sets.withColumn("scale", F.explode(F.array(own_scale, 2 * own_scale)))
+        .withColumn("item", F.explode(_front(shared, wanted=(allowed - 1) * classes + 1)))
+        .groupBy("id", size, scale, F.pmod(F.xxhash64("item"), classes))
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .select("id", size, scale, allowed.alias("length"), "items")
+    )
 
 
 def _buckets(sets: DataFrame) -> DataFrame:
-    """The signatures that several sets have, each with their number (`size`) and a `leader`."""
+    """The signatures that several sets have, each with the number of its `members` and a `leader`.
+
+    The leader is picked by hash, so it most likely belongs to the bucket's largest family.
+    """
+    leader = F.min_by("id", F.xxhash64("signature", "id")).alias("leader")
     trials = []
     for length in range(1, _LONGEST_SIGNATURE + 1):
         signed = signatures(sets, length)
-        sizes = signed.groupBy("signature").agg(
-            F.count("*").alias("size"), F.min("id").alias("leader")
-        )
-        total, pairs = sizes.agg(F.sum("size"), F.sum(F.pow("size", 2))).fillna(0).first()
-        trials.append((total + pairs, signed.join(sizes.where(F.col("size") > 1), "signature")))
+        buckets = signed.groupBy("signature").agg(F.count("*").alias("members"), leader)
+        total, pairs = buckets.agg(F.sum("members"), F.sum(F.pow("members", 2))).fillna(0).first()
+        shared = buckets.where(F.col("members") > 1)
+        trials.append((total + pairs, signed.join(shared, "signature")))
         if pairs <= _TOLERATED_COLLISIONS * total:
             break
     _, cheapest = min(trials, key=lambda trial: trial[0])
     return materialize(cheapest, "buckets")
 
 
-def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Pair rows that have a signature in common as `a` and `b`, a tile of a bucket per join key."""
-    tiles = F.ceil(F.col("size") / _TILE)
+def _candidates(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Sets `a` and `b` of fitting sizes with a common signature, a bucket's tile per join key."""
+    tiles = F.ceil(F.col("members") / _TILE)
 
     def tiled(rows: DataFrame, own: str, every: str) -> DataFrame:
         placed = rows.withColumn(own, F.pmod(F.xxhash64("id"), tiles))
@@ -128,7 +146,9 @@ def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
 
     across = tiled(left, "tile_row", "tile_column").withColumnRenamed("id", "a").alias("left")
     down = tiled(right, "tile_column", "tile_row").withColumnRenamed("id", "b").alias("right")
-    return across.join(down.hint("shuffle_hash"), ["signature", "tile_row", "tile_column"])
+    sizes = F.col("left.size"), F.col("right.size")
+    met = across.join(down.hint("shuffle_hash"), ["signature", "tile_row", "tile_column"])
+    return met.where(2 * F.least(*sizes) >= F.greatest(*sizes))
 
 
 def _verified(candidates: DataFrame, sets: DataFrame) -> DataFrame:

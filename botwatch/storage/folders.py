@@ -48,6 +48,11 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def scheme(self) -> str:
+        """The kind of file system, such as `hdfs`, `s3a` or `file`."""
+        return self._files.getUri().getScheme()
+
     def make(self) -> None:
         """Create the folder and its parents if they are missing."""
         self._files.mkdirs(self._hadoop_path(self.path))

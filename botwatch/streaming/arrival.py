@@ -3,7 +3,7 @@
 from abc import abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ from botwatch.sources.decoding import without_request
 from botwatch.storage.flags import FlagTable
 from botwatch.storage.tables import AppendTable
 from botwatch.streaming.hold_back import HoldBack
-from botwatch.streaming.job import FINAL_BATCH, StreamJob, cached
+from botwatch.streaming.job import FINAL_BATCH, StreamJob, cached, wall_clock
 
 _SUSPECT = (
     "ip string, utime_end bigint, first_time bigint, last_time bigint, cnt bigint, uniq_cnt int,"
@@ -40,6 +40,7 @@ class _ArrivalJob(StreamJob):
     rule: Rule = ARRIVAL_TIME_RULE
     grace_seconds: int = 60
     ttl_seconds: int = FLAG_TTL_SECONDS
+    clock: Callable[[], datetime] = wall_clock
     echo: Callable[[str], None] = print
 
     @cached_property
@@ -86,7 +87,7 @@ class _ArrivalJob(StreamJob):
         windows = complete.where(F.col("whole_site") | self.rule.matches())
         self._report(windows, batch_id)
         values = windows.select("ip", F.col("last_time").alias("utime_end"))
-        self.flags.flag(values, datetime.now(UTC), batch_id)
+        self.flags.flag(values, self.clock(), batch_id)
 
 
 @dataclass(kw_only=True)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from botwatch.rules import EVENT_TIME_RULE, FLAG_TTL_SECONDS, WATERMARK_SECONDS,
 from botwatch.sources.decoding import without_request
 from botwatch.storage.flags import FlagTable
 from botwatch.storage.tables import AppendTable, UpsertTable
-from botwatch.streaming.job import StreamJob
+from botwatch.streaming.job import StreamJob, wall_clock
 
 _WINDOW = (
     "ip string, utime_start bigint, utime_end bigint, cnt bigint, clicks bigint, views bigint,"
@@ -76,6 +76,7 @@ class BotJob(SuspectJob):
 
     ttl_seconds: int = FLAG_TTL_SECONDS
     purge_expired: bool = False
+    clock: Callable[[], datetime] = wall_clock
 
     @cached_property
     def flags(self) -> FlagTable:
@@ -94,7 +95,7 @@ class BotJob(SuspectJob):
 
     def _act_on(self, suspects: DataFrame, batch_id: int) -> None:
         self.lines.append(suspects.select(suspect_line()), batch_id)
-        self.flags.flag(suspects, datetime.now(UTC), batch_id, purge=self.purge_expired)
+        self.flags.flag(suspects, self.clock(), batch_id, purge=self.purge_expired)
 
 
 @dataclass(kw_only=True)

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import KW_ONLY, dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -26,6 +27,16 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
 }
 
+# For checkpoints on a mounted disk, where Hadoop keeps checksums of its own and the default file
+# manager starts several processes for every rename.
+_MOUNTED_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 _starting = threading.Lock()
 
 
@@ -69,14 +80,9 @@ class StreamJob(ABC):
             trigger = {"availableNow": True}
         else:
             trigger = {"processingTime": f"{trigger_seconds} seconds"}
-        settings = {**_STREAM_DEFAULTS, **(settings or {})}
-        if is_local(self.spark):
-            # Each partition is a state store to open and commit, too dear for 200 on one machine.
-            cores = self.spark.sparkContext.defaultParallelism
-            settings.setdefault("spark.sql.shuffle.partitions", str(cores))
         with ExitStack() as cleanup:
             queries = []
-            with _defaults(self.spark, settings):
+            with _defaults(self.spark, {**self._default_settings(), **(settings or {})}):
                 for name, writer in self.writers().items():
                     location = f"{self.checkpoint}/{name}"
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=location))
@@ -102,6 +108,21 @@ class StreamJob(ABC):
         Folder(self.spark, f"{self.checkpoint}/finished").make()
         self.flush()
 
+    def _default_settings(self) -> dict[str, str]:
+        settings = dict(_STREAM_DEFAULTS)
+        if is_local(self.spark):
+            # Each partition is a state store to open and commit, too dear for 200 on one machine.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
+            if Folder(self.spark, self.checkpoint).scheme == "file":
+                settings |= _MOUNTED_DISK_DEFAULTS
+        return settings
+
+
+def wall_clock() -> datetime:
+    """The present instant: the default `clock` of the jobs whose flags expire in real time."""
+    return datetime.now(UTC)
+
 
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
