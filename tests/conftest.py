@@ -9,7 +9,7 @@ from tests import odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a time zone whose clocks change during the sample data, which must not matter."""
+    """A session in a time zone whose clocks change within the data, which must not matter."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")

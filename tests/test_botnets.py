@@ -84,7 +84,8 @@ def test_components_of_a_long_chain_and_a_star(spark):
 def test_suspicion_spreads_one_category_further_per_iteration(spark, broadcast_categories):
     links = [("bot", 1), ("bot", 1), ("near", 1), ("near", 2), ("far", 2), ("apart", 3), (None, 1)]
     requests = frame(spark, [visit(ip, T0, category=category) for ip, category in links])
-    scores = spread_suspicion(requests, frame(spark, [("bot",)], "ip string"), 2, broadcast_categories)
+    known_bots = frame(spark, [("bot",)], "ip string")
+    scores = spread_suspicion(requests, known_bots, 2, broadcast_categories)
     assert rows(scores) == [
         ("apart", False, 0),
         ("bot", True, 23 / 32),

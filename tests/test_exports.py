@@ -29,7 +29,8 @@ def test_clean_and_bot_traffic_add_up_to_the_log_after_two_runs(spark, odd_dir,
     for _ in range(2):
         traffic.clean_traffic_export(spark, odd_dir, str(tmp_path))
     folder = current_folder(spark, tmp_path)
-    clean, bots = (rows(spark.read.parquet(f"{folder}/traffic={kind}")) for kind in ("clean", "bot"))
+    clean = rows(spark.read.parquet(f"{folder}/traffic=clean"))
+    bots = rows(spark.read.parquet(f"{folder}/traffic=bot"))
     assert clean and bots
     assert Counter(clean + bots) == Counter(
         (*request, request.arrived_at.date()) for request in odd_tables.requests()

@@ -37,7 +37,8 @@ def test_requests_wait_for_puts_that_lag_behind(requests, puts, folders):
     def run():
         return catch_up(EnforcementJob(requests.stream, puts.stream, **folders))
 
-    requests.put([*(visit("bot", T0 + second) for second in (29, 30, 30, 70)), visit(None, T0 + 30)])
+    requests.put([visit("bot", T0 + second) for second in (29, 30, 30, 70)])
+    requests.put([visit(None, T0 + 30)])
     assert rows(run().minutes.read()) == []
 
     puts.put([("bot", 0, at(T0 + 30)), ("bot", 0, at(T0 + 65))])

@@ -14,7 +14,8 @@ from tests.support import T0, at, frame, in_order
 LISTS = "types array<string>, categories array<int>"
 SUSPECT = "utime_start long, utime_end long, ip string, cnt long, uniq_cnt int, ratio double"
 
-type_lists = st.none() | st.lists(st.sampled_from(["click", "CLICK", "view", "View", " view", None]))
+request_types = st.sampled_from(["click", "CLICK", "view", "View", " view", None])
+type_lists = st.none() | st.lists(request_types)
 category_lists = st.none() | st.lists(st.none() | st.integers(-3, 3))
 
 
@@ -61,7 +62,8 @@ def test_suspect_lines_have_six_decimals_and_name_what_is_not_a_number(spark):
     ratios = [3.0, 321 / 128, math.inf, math.nan]
     suspects = frame(spark, [(-60, 60, None, 1_000, 16, ratio) for ratio in ratios], SUSPECT)
     assert in_order(suspects.select(suspect_line())) == [
-        (f"-60, 60, null, 1000, 16, {text}",) for text in ("3.000000", "2.507813", "Infinity", "NaN")
+        (f"-60, 60, null, 1000, 16, {text}",)
+        for text in ("3.000000", "2.507813", "Infinity", "NaN")
     ]
 
 

@@ -41,7 +41,8 @@ def test_every_line_of_a_log_is_accounted_for_once(spark, tmp_path, folders):
 def test_a_record_is_archived_once_however_late_it_is_redelivered(spark, tmp_path, folders):
     broker = Inbox(spark, tmp_path / "broker", TABLES["topic_records"])
     first = [*as_records(AROUND_MIDNIGHT, first_offset=10), ("hits", 0, 13, at(T0), None)]
-    for delivery in (first + first[:1], as_records(AROUND_MIDNIGHT[1:], first_offset=15), first[1:]):
+    same_value = as_records(AROUND_MIDNIGHT[1:], first_offset=15)
+    for delivery in (first + first[:1], same_value, first[1:]):
         broker.put(delivery)
         catch_up(TopicIngestJob(broker.stream, **folders))
     lose_last_commit(folders)

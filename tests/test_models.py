@@ -41,7 +41,8 @@ def plain_k_means_cost(points, seed):
 
 
 def test_the_classifier_holds_up_on_held_out_ips(spark, sample_dir, tmp_path):
-    scores = dict(rows(learning.bot_classifier(spark, sample_dir, str(tmp_path)), "ip", "bot_score"))
+    scored = learning.bot_classifier(spark, sample_dir, str(tmp_path))
+    scores = dict(rows(scored, "ip", "bot_score"))
     labelled = database(sample_dir).sql(f"""
         SELECT ip, is_bot, holdout, max(timed) AS peak
         FROM (SELECT ip, count(unix_time) AS timed FROM requests

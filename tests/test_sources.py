@@ -26,8 +26,8 @@ def plain_decode(line):
         return UNDECODED
 
     def integer(name, bits):
-        value = fields.get(name)
-        return value if type(value) is int and -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else None
+        value, limit = fields.get(name), 2 ** (bits - 1)
+        return value if type(value) is int and -limit <= value < limit else None
 
     time, category = integer("unix_time", 64), integer("category_id", 32)
     return True, fields.get("ip"), time, fields.get("type"), category
@@ -85,7 +85,9 @@ def test_a_topic_list_is_split_at_commas():
 
 
 def test_connector_rows_become_rows_of_the_record_table(spark):
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    schema = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
     records = topics.as_records(frame(spark, [(None, b"{}", "hits", 3, 17, at(T0))], schema))
     assert records.schema == frame(spark, [], TABLES["topic_records"]).schema
     assert in_order(records) == [("hits", 3, 17, at(T0), b"{}")]
