@@ -118,7 +118,14 @@ def _add_stream_options(options: argparse.ArgumentParser, watches_folder: bool)
     else:
         options.add_argument("brokers", help="Kafka brokers, such as host1:9092,host2:9092")
         options.add_argument("topics", help="comma-separated topics")
-        options.add_argument("--starting-offsets", default="latest", help="where a new job begins")
+        options.add_argument(
+            "--kafka-option",
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("NAME", "VALUE"),
+            help="an option of Spark's Kafka source, such as: startingOffsets earliest",
+        )
     options.add_argument("--output", required=True, help="folder of the job's tables")
     options.add_argument("--checkpoint", required=True, help="folder of the job's progress")
     options.add_argument(
@@ -149,7 +156,7 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     if command.watches_folder:
         stream = logs.read_log_folder(spark, args.folder, streaming=True, max_files=args.max_files)
     else:
-        stream = topics.subscribe(spark, args.brokers, args.topics, args.starting_offsets)
+        stream = topics.subscribe(spark, args.brokers, args.topics, dict(args.kafka_option))
     job = command.job(command.prepare(stream), **_job_settings(command.defaults, vars(args)))
     job.run(None if args.once else args.trigger_seconds)
 

@@ -1,6 +1,6 @@
 """Descriptions of what clients did, without judging them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from botwatch.functions.bits import WORD_BITS, bit_of, word_of
@@ -34,25 +34,16 @@ def rollup_metrics(rollup: DataFrame, windows: Windows = Windows()) -> DataFrame
 def activity_lists(requests: DataFrame, windows: Windows = Windows()) -> DataFrame:
     """The sorted types and categories of each ip's requests per window, repeats included.
 
-    Equal requests travel as one row with a count and are spelled out only in the result. A result
-    row is as long as its window is busy, so detection itself never goes through these lists.
+    A result row is as long as its window is busy, so detection never goes through these lists.
+    Each task hands on one partial list per ip and window, and a hot ip is spread over its windows.
     """
-    keys = ["ip", "utime_start"]
-    alike = in_windows(requests, windows).groupBy(*keys, "type", "category_id").count()
-    run = F.struct("type", "category_id", F.col("count").cast("int").alias("times"))
-    runs = alike.groupBy(keys).agg(F.sum("count").alias("cnt"), F.collect_list(run).alias("runs"))
-
-    def spelled_out(field: str) -> Column:
-        repeats = F.transform("runs", lambda run: F.array_repeat(run[field], run["times"]))
-        return F.sort_array(F.array_compact(F.flatten(repeats)))
-
-    return runs.select(
-        "ip",
-        "utime_start",
-        "cnt",
-        spelled_out("type").alias("types"),
-        spelled_out("category_id").alias("categories"),
+    by_window = in_windows(requests, windows).groupBy("utime_start", "ip")
+    lists = by_window.agg(
+        F.count("*").alias("cnt"),
+        F.sort_array(F.collect_list("type")).alias("types"),
+        F.sort_array(F.collect_list("category_id")).alias("categories"),
     )
+    return lists.select("ip", "utime_start", "cnt", "types", "categories")
 
 
 def activity_spans(requests: DataFrame) -> DataFrame:
@@ -120,20 +111,23 @@ def _gap_histogram(requests: DataFrame) -> DataFrame:
         .groupBy("ip", (word_of(time) * WORD_BITS).alias("start"))
         .agg(F.count("*").alias("cnt"), F.bit_or(bit_of(time)).alias("bits"))
     )
-    # In binary digits, from the last active second down to the first, a gap is a run of zeros.
     digits = F.btrim(F.bin("bits"), F.lit("0"))
-    active = F.bit_count("bits")
     last = F.col("start") + (F.length(F.bin("bits")) - 1)
     first = last - (F.length(digits) - 1)
-    in_order = Window.partitionBy("ip").orderBy("start")
-    words = words.withColumn("previous", F.lag(last).over(in_order))
-
-    def entry(gap: Column, times: Column) -> Column:
-        return F.struct(gap.cast("long").alias("gap"), times.cast("long").alias("times"))
-
-    zero_runs = F.slice(F.split(digits, "1"), 2, active - 1)
-    within = F.transform(zero_runs, lambda zeros: entry(F.length(zeros) + 1, F.lit(1)))
-    same_second = entry(F.lit(0), F.col("cnt") - active)
-    since_previous = entry(elapsed(F.col("previous"), first), F.col("previous").isNotNull())
-    entries = words.select("ip", F.inline(F.concat(within, F.array(same_second, since_previous))))
-    return entries.where(F.col("times") > 0).groupBy("ip", "gap").agg(F.sum("times").alias("times"))
+    previous = F.lag(last).over(Window.partitionBy("ip").orderBy("start"))
+    words = words.select(
+        "ip",
+        "cnt",
+        digits.alias("digits"),
+        F.bit_count("bits").alias("active"),
+        F.when(previous.isNotNull(), elapsed(previous, first)).alias("pause"),
+    )
+
+    # Between two ones of a word lie the zeros of a gap. The empty pieces outside the ones stand for
+    # the requests that share a second with another, and for the pause since the previous word.
+    pieces = words.select("*", F.posexplode(F.split("digits", "1")).alias("place", "zeros"))
+    is_first, is_last = F.col("place") == 0, F.col("place") == F.col("active")
+    gap = F.when(is_first, 0).when(is_last, F.col("pause")).otherwise(F.length("zeros") + 1)
+    times = F.when(is_first, F.col("cnt") - F.col("active")).otherwise(1)
+    gaps = pieces.groupBy("ip", gap.alias("gap")).agg(F.sum(times).alias("times"))
+    return gaps.where(F.col("gap").isNotNull() & (F.col("times") > 0))

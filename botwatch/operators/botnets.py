@@ -54,7 +54,9 @@ def spread_suspicion(
 def _targets(requests: DataFrame, rule: Rule) -> DataFrame:
     counted = timed(addressed(requests))
     bots = materialize(suspect_windows(counted, rule).select("ip").distinct(), "bots")
-    visits = counted.join(bots, "ip", "semi").select("ip", "category_id")
+    # Spark moves the join before `distinct` if the bots are few enough to broadcast. If not, a hot
+    # ip comes to it with one row per category.
+    visits = counted.select("ip", "category_id").distinct().join(bots, "ip", "semi")
     return rarest_first(visits.toDF("id", "item"))
 
 

@@ -1,5 +1,7 @@
 """Kafka topics whose values are log lines."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,23 +9,22 @@ from botwatch.sources.decoding import with_request
 
 
 def subscribe(
-    spark: SparkSession, brokers: str, topics: str, starting_offsets: str = "latest"
+    spark: SparkSession, brokers: str, topics: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Stream the records of a comma-separated list of topics. Needs Spark's Kafka connector."""
-    options = kafka_options(brokers, topics, starting_offsets)
+    """Stream the records of a comma-separated list of topics. Needs Spark's Kafka connector.
+
+    `options` go to the connector, such as `startingOffsets` or `kafka.security.protocol`.
+    """
+    options = {**(options or {}), **kafka_options(brokers, topics)}
     return as_records(spark.readStream.format("kafka").options(**options).load())
 
 
-def kafka_options(brokers: str, topics: str, starting_offsets: str) -> dict[str, str]:
+def kafka_options(brokers: str, topics: str) -> dict[str, str]:
     """The connector's options for reading each of the listed topics once."""
     names = sorted({name.strip() for name in topics.split(",")} - {""})
     if not names:
         raise ValueError("name at least one topic")
-    return {
-        "kafka.bootstrap.servers": brokers,
-        "subscribe": ",".join(names),
-        "startingOffsets": starting_offsets,
-    }
+    return {"kafka.bootstrap.servers": brokers, "subscribe": ",".join(names)}
 
 
 def as_records(kafka_rows: DataFrame) -> DataFrame:

@@ -19,11 +19,12 @@ def prepare(spark, tmp_path, monkeypatch, places):
     broker, prepared = Inbox(spark, tmp_path / "broker", TABLES["topic_records"]), []
 
     def subscribe(session, *subscription):
-        assert subscription == ("broker:9092", "web,app", "latest")
+        assert subscription == ("broker:9092", "web,app", {"startingOffsets": "earliest"})
         return broker.stream
 
     def run(command, *options):
-        main([command, "broker:9092", "web,app", *places, *options])
+        source = ["broker:9092", "web,app", "--kafka-option", "startingOffsets", "earliest"]
+        main([command, *source, *places, *options])
         return prepared.pop()
 
     monkeypatch.setattr(topics, "subscribe", subscribe)

@@ -75,13 +75,12 @@ def test_a_log_folder_is_read_with_the_names_of_its_files(spark, tmp_path):
 
 
 def test_a_topic_list_is_split_at_commas():
-    assert topics.kafka_options("broker:9092", "web, app,web,", "earliest") == {
+    assert topics.kafka_options("broker:9092", "web, app,web,") == {
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": "app,web",
-        "startingOffsets": "earliest",
     }
     with pytest.raises(ValueError, match="topic"):
-        topics.kafka_options("broker:9092", " , ", "latest")
+        topics.kafka_options("broker:9092", " , ")
 
 
 def test_connector_rows_become_rows_of_the_record_table(spark):
