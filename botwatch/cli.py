@@ -14,7 +14,7 @@ from botwatch.plans.catalog import PLANS
 from botwatch.rules import TRIGGER_SECONDS, Windows
 from botwatch.sources import logs, topics
 from botwatch.storage.flags import FlagTable
-from botwatch.streaming import arrival, event_time, flagging, ingest, monitoring, verdicts
+from botwatch.streaming import alerts, arrival, event_time, flagging, ingest, totals, verdicts
 from botwatch.streaming.job import StreamJob
 
 
@@ -51,8 +51,8 @@ _COMMANDS = {
     "metrics": _Command(verdicts.WindowUpdateJob),
     "offenders": _Command(verdicts.OffenderJob),
     "deduplicated": _Command(verdicts.DeduplicatingSuspectJob),
-    "alerts": _Command(monitoring.EarlyAlertJob),
-    "totals": _Command(monitoring.WindowTotalsJob),
+    "alerts": _Command(alerts.EarlyAlertJob),
+    "totals": _Command(totals.WindowTotalsJob),
     "sink": _Command(flagging.FlagSinkJob, _put_now, watches_folder=True),
     "ingest-files": _Command(ingest.LogIngestJob, _as_read, watches_folder=True),
     "ingest-topics": _Command(ingest.TopicIngestJob, _as_read),

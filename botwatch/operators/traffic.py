@@ -5,8 +5,6 @@ are first cut into disjoint panes. Matching a request is then an equi-join on ip
 at most one partner and spreads a hot ip over all its panes.
 """
 
-from math import gcd
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +23,7 @@ def bot_panes(requests: DataFrame, rule: Rule = EVENT_TIME_RULE) -> DataFrame:
     `opened` counts the suspect windows that start with the pane, and `peak_cnt` is the greatest
     request count among those that cover it.
     """
-    step = _pane_seconds(rule)
+    step = rule.windows.pane
     offset = F.explode(F.sequence(F.lit(0), F.lit(rule.windows.length - 1), F.lit(step)))
     covered = (
         suspect_windows(requests, rule)
@@ -58,7 +56,7 @@ def split_traffic(requests: DataFrame, path: str, rule: Rule = EVENT_TIME_RULE)
 
 def episodes(requests: DataFrame, rule: Rule = EVENT_TIME_RULE) -> DataFrame:
     """Merge each ip's overlapping or touching suspect windows into attacks."""
-    step = _pane_seconds(rule)
+    step = rule.windows.pane
     bots = bot_panes(requests, rule)
     counts = _with_pane(requests, rule).groupBy("ip", "pane").count()
     same_pane = bots.ip.eqNullSafe(counts.ip) & (bots.pane == counts.pane)
@@ -85,7 +83,7 @@ def profile_offenders(
     offences = bots.groupBy("ip").agg(
         F.sum("opened").alias("suspect_windows"),
         F.min("pane").alias("first_start"),
-        F.try_add(F.max("pane"), F.lit(_pane_seconds(rule))).alias("last_end"),
+        F.try_add(F.max("pane"), F.lit(rule.windows.pane)).alias("last_end"),
     )
     totals = counted.groupBy("ip").agg(F.count("*").alias("request_cnt"))
 
@@ -140,12 +138,8 @@ def hourly_share(requests: DataFrame, rule: Rule = EVENT_TIME_RULE) -> DataFrame
     )
 
 
-def _pane_seconds(rule: Rule) -> int:
-    return gcd(rule.windows.length, rule.windows.slide)
-
-
 def _with_pane(requests: DataFrame, rule: Rule) -> DataFrame:
-    return requests.withColumn("pane", floor_to("unix_time", _pane_seconds(rule)))
+    return requests.withColumn("pane", floor_to("unix_time", rule.windows.pane))
 
 
 def _mark(rows: DataFrame, bots: DataFrame) -> DataFrame:

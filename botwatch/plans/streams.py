@@ -6,9 +6,10 @@ from botwatch.functions.epoch import HOUR, period_start
 from botwatch.plans import sql_parts as sql
 from botwatch.sources.tables import read_table
 from botwatch.streaming import verdicts
+from botwatch.streaming.alerts import EarlyAlertJob
 from botwatch.streaming.flagging import EnforcementJob
-from botwatch.streaming.monitoring import EarlyAlertJob, WindowTotalsJob
 from botwatch.streaming.replay import Feed, equal_spans, job_folders, log_line, replay
+from botwatch.streaming.totals import WindowTotalsJob
 
 # Jobs whose result does not depend on the batches get the archive in this many deliveries.
 _DELIVERIES = 3
@@ -77,7 +78,8 @@ def stream_early_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first minute in which each window looked suspect, and whether it does in the end."""
     requests = read_table(spark, data_dir, "requests")
     feed = Feed.in_spans(requests, "arrived_at", _DELIVERIES)
-    job = EarlyAlertJob(feed.stream(), buckets=_buckets(requests), **job_folders(spark, "alerts"))
+    buckets = requests.count() // _REQUESTS_PER_BUCKET + 1
+    job = EarlyAlertJob(feed.stream(), buckets=buckets, **job_folders(spark, "alerts"))
     return replay(job, feed).in_hindsight()
 
 
@@ -97,9 +99,8 @@ EARLY_ALERTS_SQL = f"""
 
 def stream_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole site's requests, clicks, views, active ips and suspects per window, kept live."""
-    requests = read_table(spark, data_dir, "requests")
-    feed = Feed.in_spans(requests, "arrived_at", _DELIVERIES)
-    job = WindowTotalsJob(feed.stream(), buckets=_buckets(requests), **job_folders(spark, "totals"))
+    feed = Feed.in_spans(read_table(spark, data_dir, "requests"), "arrived_at", _DELIVERIES)
+    job = WindowTotalsJob(feed.stream(), **job_folders(spark, "totals"))
     return replay(job, feed).totals.read()
 
 
@@ -155,7 +156,3 @@ ENFORCEMENT_SQL = f"""
 
 def _hourly_feed(spark: SparkSession, data_dir: str) -> Feed:
     return Feed(read_table(spark, data_dir, "requests"), period_start("arrived_at", HOUR))
-
-
-def _buckets(requests: DataFrame) -> int:
-    return requests.count() // _REQUESTS_PER_BUCKET + 1

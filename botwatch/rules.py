@@ -1,6 +1,7 @@
 """What makes a client look like a bot: the windows it is judged in and three thresholds."""
 
 from dataclasses import dataclass
+from math import gcd
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,11 @@ class Windows:
         if not 1 <= self.slide <= self.length:
             raise ValueError(f"slide must be from 1 to the window length, got {self}")
 
+    @property
+    def pane(self) -> int:
+        """The seconds in the longest tumbling panes of which all windows are made."""
+        return gcd(self.length, self.slide)
+
 
 @dataclass(frozen=True)
 class Rule:

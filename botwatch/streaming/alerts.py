@@ -1,4 +1,4 @@
-"""Jobs for the people who watch the site: totals per window, and alerts as early as possible."""
+"""Alerts for the people who watch the site, as early as the traffic allows."""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -8,51 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from botwatch.rules import EVENT_TIME_RULE, Rule
-from botwatch.storage.tables import AppendTable, SnapshotTable, UpsertTable
+from botwatch.storage.tables import AppendTable, UpsertTable
 from botwatch.streaming.hold_back import HoldBack
 from botwatch.streaming.job import FINAL_BATCH, StreamJob, cached
-from botwatch.streaming.tallies import tally_changes
+from botwatch.streaming.tallies import judge_every_minute
 
 _ALERT = "ip string, utime_start bigint, alert_time bigint, alert_cnt bigint"
 _WINDOW_KEY = ["ip", "utime_start"]
 
-# Each total, and the column of `tally_changes` that adds to it.
-_TOTALS = {
-    "request_cnt": "added_cnt",
-    "clicks": "added_clicks",
-    "views": "added_views",
-    "ips": "added_ips",
-    "suspects": "added_suspects",
-}
-
-
-@dataclass(kw_only=True)
-class WindowTotalsJob(StreamJob):
-    """Keeps `totals` current: requests, clicks, views, active ips and suspects of every window.
-
-    Late requests always count. A batch adds its differences, so its cost does not depend on how
-    much traffic came before. `buckets` is that of `tally_changes` and must not change on a restart.
-    """
-
-    rule: Rule = EVENT_TIME_RULE
-    buckets: int = 256
-
-    @cached_property
-    def totals(self) -> SnapshotTable:
-        """One row per window that holds a request."""
-        schema = ", ".join(f"{name} bigint" for name in ("utime_start", *_TOTALS))
-        return SnapshotTable(self.spark, f"{self.output}/totals", schema)
-
-    def writers(self) -> dict[str, DataStreamWriter]:
-        changes = tally_changes(self.stream, self.rule, self.buckets)
-        return {"totals": changes.writeStream.outputMode("update").foreachBatch(self._handle)}
-
-    def _handle(self, changes: DataFrame, batch_id: int) -> None:
-        added = changes.select("utime_start", *_TOTALS.values())
-        parts = self.totals.read(before=batch_id).union(added)
-        sums = [F.sum(name).alias(name) for name in _TOTALS]
-        self.totals.replace(parts.groupBy("utime_start").agg(*sums), batch_id)
-
 
 @dataclass(kw_only=True)
 class EarlyAlertJob(StreamJob):
@@ -60,7 +23,7 @@ class EarlyAlertJob(StreamJob):
 
     Every minute is judged, however many a batch spans. An alert waits until its minute is over, so
     it does not depend on where batches are cut; then it is written once and never withdrawn.
-    `buckets` is that of `tally_changes` and must not change on a restart.
+    `buckets` is that of `judge_every_minute` and must not change on a restart.
     """
 
     rule: Rule = EVENT_TIME_RULE
@@ -88,7 +51,7 @@ class EarlyAlertJob(StreamJob):
         return alerts.join(standings, same_window).select(alerts["*"], "final_cnt", "upheld")
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        changes = tally_changes(self.stream, self.rule, self.buckets).drop(*_TOTALS.values())
+        changes = judge_every_minute(self.stream, self.rule, self.buckets)
         return {"alerts": changes.writeStream.outputMode("update").foreachBatch(self._handle)}
 
     def flush(self) -> None:

@@ -17,6 +17,11 @@ from botwatch.streaming.job import StreamJob
 
 Job = TypeVar("Job", bound=StreamJob)
 
+# An archive in time order would give each delivery one large file, and so each batch one task.
+# It is cut into about this many files per core instead, as long as they keep a worthwhile size.
+_FILES_PER_CORE = 6
+_LEAST_ROWS_PER_FILE = 15_000
+
 
 class Feed:
     """A table's rows, unchanged, as deliveries of Parquet files numbered by `delivery`."""
@@ -52,7 +57,10 @@ class Feed:
         self._scratch.remove()
 
     def _stage(self, rows: DataFrame) -> None:
-        rows.write.partitionBy("delivery").parquet(self._staged.path)
+        files = _FILES_PER_CORE * self._spark.sparkContext.defaultParallelism
+        rows_per_file = max(rows.count() // files, _LEAST_ROWS_PER_FILE)
+        writer = rows.write.option("maxRecordsPerFile", rows_per_file)
+        writer.partitionBy("delivery").parquet(self._staged.path)
 
 
 class LogFeed(Feed):

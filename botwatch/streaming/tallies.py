@@ -1,8 +1,8 @@
-"""A stateful operator that reports how each batch changed each ip's window.
+"""A stateful operator that judges each ip's window after every minute of arrival time.
 
-A streaming aggregation tells only where a group stands now. Totals need the difference from where
-it stood before, and alerts need the minute within a batch at which it crossed the thresholds. Both
-come from one tally per ip and window, whose size is fixed however many requests it has counted.
+A streaming aggregation tells only where a group stands at the end of a batch, but an alert needs
+the minute within the batch at which it crossed the thresholds. So a batch's requests are added
+minute by minute to one tally per ip and window, whose size is fixed however many it has counted.
 """
 
 import json
@@ -10,8 +10,7 @@ import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
-from math import gcd
-from operator import attrgetter, sub
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -35,59 +34,57 @@ _SLICE = (
     "ip string, pane bigint, minute bigint, cnt bigint, clicks bigint, views bigint,"
     " categories array<int>"
 )
-_CHANGE = (
-    "utime_start bigint, ip string, alert_open boolean,"
-    " minute bigint, cnt bigint, suspect boolean, alert_time bigint, alert_cnt bigint,"
-    " added_cnt bigint, added_clicks bigint, added_views bigint, added_ips bigint,"
-    " added_suspects bigint"
+_STANDING = (
+    "utime_start bigint, ip string, minute bigint, cnt bigint, suspect boolean,"
+    " alert_time bigint, alert_cnt bigint, alert_open boolean"
 )
 
 
-def tally_changes(requests: DataFrame, rule: Rule, buckets: int) -> DataFrame:
-    """Per batch, one row for each ip and window that got requests.
+def judge_every_minute(requests: DataFrame, rule: Rule, buckets: int) -> DataFrame:
+    """Per batch, the changed windows with the rate sign, and a few more that show the time.
 
-    `cnt` and `suspect` are its standing now and `minute` the start of its newest arrival minute.
-    The `added_...` columns are its effect on the window's totals. `alert_time` is the end of the
-    first arrival minute after which it was suspect and `alert_cnt` its count then, both null if
-    there is none. `alert_open` says that this batch has set or revised the alert, which later
-    requests of the same minute may do again.
+    `cnt` and `suspect` are a window's standing now and `minute` the start of its newest arrival
+    minute. `alert_time` is the end of the first arrival minute after which it was suspect and
+    `alert_cnt` its count then, both null if there is none. `alert_open` says that this batch has
+    set or revised the alert, which later requests of the same minute may do again.
 
     The ips of a window are spread over `buckets` state rows; aim at a few thousand ips in each.
-    Requests are summed up in the task that reads them, so a hot ip reaches its bucket as few rows.
     """
-    pane = gcd(rule.windows.length, rule.windows.slide)
-    rows = timed(requests).select(
-        "ip",
-        floor_to("unix_time", pane).alias("pane"),
-        period_start("arrived_at", MINUTE).alias("minute"),
-        F.lit(1).alias("cnt"),
-        F.when(is_click(), 1).otherwise(0).alias("clicks"),
-        F.when(is_view(), 1).otherwise(0).alias("views"),
-        F.col("category_id").alias("categories"),
-    )
-    sums = [("cnt", "sum"), ("clicks", "sum"), ("views", "sum"), ("categories", "distinct")]
-    slices = combine_in_tasks(rows, ["ip", "pane", "minute"], sums, _SLICE).withColumns(
-        {
-            "categories": F.slice("categories", 1, rule.categories_over + 1),
-            "bucket": F.pmod(F.xxhash64("ip"), buckets),
-            "clock": F.timestamp_seconds("minute"),
-        }
+    slices = _slices(requests, rule).withColumns(
+        {"bucket": F.pmod(F.xxhash64("ip"), buckets), "clock": F.timestamp_seconds("minute")}
     )
+    windowed = in_windows(slices.withWatermark("clock", "0 seconds"), rule.windows, "pane")
     limits = _Limits(rule.count_over, rule.categories_over, rule.ratio_over, rule.nan_passes)
-    groups = in_windows(slices.withWatermark("clock", "0 seconds"), rule.windows, "pane")
-    changes = groups.groupBy("utime_start", "bucket").applyInPandasWithState(
+    by_bucket = windowed.drop("pane").groupBy("utime_start", "bucket")
+    standings = by_bucket.applyInPandasWithState(
         partial(_update_bucket, limits),
-        outputStructType=_CHANGE,
+        outputStructType=_STANDING,
         stateStructType="tallies string",
         outputMode="update",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
     alerted = F.col("alert_cnt") > 0
-    return changes.withColumns(
+    return standings.withColumns(
         {name: F.when(alerted, F.col(name)) for name in ("alert_time", "alert_cnt")}
     )
 
 
+def _slices(requests: DataFrame, rule: Rule) -> DataFrame:
+    """Sum requests up in the task that reads them, so a hot ip reaches its bucket as few rows."""
+    rows = timed(requests).select(
+        "ip",
+        floor_to("unix_time", rule.windows.pane).alias("pane"),
+        period_start("arrived_at", MINUTE).alias("minute"),
+        F.lit(1).alias("cnt"),
+        F.when(is_click(), 1).otherwise(0).alias("clicks"),
+        F.when(is_view(), 1).otherwise(0).alias("views"),
+        F.col("category_id").alias("categories"),
+    )
+    sums = [("cnt", "sum"), ("clicks", "sum"), ("views", "sum"), ("categories", "distinct")]
+    slices = combine_in_tasks(rows, ["ip", "pane", "minute"], sums, _SLICE)
+    return slices.withColumn("categories", F.slice("categories", 1, rule.categories_over + 1))
+
+
 class _Limits(NamedTuple):
     """A rule's thresholds as plain values."""
 
@@ -121,14 +118,6 @@ class _Tally:
     alert_time: int = 0
     alert_cnt: int = 0
 
-    def totals(self) -> tuple[int, ...]:
-        """What it contributes to its window: requests, clicks, views, ips and suspects."""
-        return self.cnt, self.clicks, self.views, self.cnt > 0, self.suspect
-
-    def standing(self) -> tuple[int, ...]:
-        """Its newest arrival minute, its count and verdict then, and its alert."""
-        return self.minute, self.cnt, self.suspect, self.alert_time, self.alert_cnt
-
     def add(self, limits: _Limits, requests: _Slice) -> None:
         """Count further requests and judge again."""
         self.cnt += requests.cnt
@@ -147,9 +136,14 @@ class _Tally:
         self.minute = minute
         if self.alert_cnt and self.alert_time <= minute:
             return False
-        self.alert_time, self.alert_cnt = minute + MINUTE, self.cnt if self.suspect else 0
+        self.alert_time = minute + MINUTE
+        self.alert_cnt = self.cnt if self.suspect else 0
         return True
 
+    def standing(self) -> tuple[int, ...]:
+        """Its newest arrival minute, its count and verdict then, and its alert."""
+        return self.minute, self.cnt, self.suspect, self.alert_time, self.alert_cnt
+
 
 def _update_bucket(
     limits: _Limits, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
@@ -159,25 +153,25 @@ def _update_bucket(
     # Earlier minutes have been judged for good, so a straggler counts as arriving in this one.
     current_minute = state.getCurrentWatermarkMs() // 1000 or FIRST_CALENDAR_SECOND
 
-    tallies, totals_before, alert_open = {}, {}, set()
-    for requests in sorted(_slices(chunks), key=attrgetter("minute")):
-        ip = requests.ip
-        if ip not in tallies:
-            tallies[ip] = _Tally(*stored.get(ip, ()))
-            totals_before[ip] = tallies[ip].totals()
-        tallies[ip].add(limits, requests)
-        if tallies[ip].end_minute(max(requests.minute, current_minute)):
-            alert_open.add(ip)
-
-    changes = []
-    for ip, tally in tallies.items():
-        stored[ip] = list(vars(tally).values())
-        added = map(sub, tally.totals(), totals_before[ip])
-        changes.append((utime_start, ip, ip in alert_open, *tally.standing(), *added))
+    slices = sorted(_unpack(chunks), key=attrgetter("minute"))
+    tallies = {ip: _Tally(*stored.get(ip, ())) for ip in {requests.ip for requests in slices}}
+    alert_open = set()
+    for requests in slices:
+        tally = tallies[requests.ip]
+        tally.add(limits, requests)
+        if tally.end_minute(max(requests.minute, current_minute)):
+            alert_open.add(requests.ip)
+
+    stored.update((ip, list(vars(tally).values())) for ip, tally in tallies.items())
     state.update((json.dumps(list(stored.items())),))
-    yield pd.DataFrame(changes, columns=[column.split()[0] for column in _CHANGE.split(",")])
+    standings = [
+        (utime_start, ip, *tally.standing(), ip in alert_open)
+        for ip, tally in tallies.items()
+        if tally.cnt > limits.count_over or ip == slices[-1].ip
+    ]
+    yield pd.DataFrame(standings, columns=[column.split()[0] for column in _STANDING.split(",")])
 
 
-def _slices(chunks: Iterator[pd.DataFrame]) -> Iterator[_Slice]:
+def _unpack(chunks: Iterator[pd.DataFrame]) -> Iterator[_Slice]:
     for chunk in chunks:
         yield from map(_Slice, *(chunk[name].tolist() for name in _Slice._fields))

@@ -135,6 +135,11 @@ class DeduplicatingSuspectJob(SuspectJob):
     the shuffle, so a flood of one request does not land on a single task.
     """
 
+    def _default_settings(self) -> dict[str, str]:
+        """Do without a count of the state's rows, which would cost a lookup per request."""
+        uncounted = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+        return super()._default_settings() | uncounted
+
     def _requests(self) -> DataFrame:
         identity = ["ip", "unix_time", "type", "category_id"]
         requests = timed(self.stream).select(identity)

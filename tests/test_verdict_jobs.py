@@ -4,7 +4,8 @@ import pytest
 
 from botwatch import window_metrics
 from botwatch.streaming import verdicts
-from botwatch.streaming.monitoring import EarlyAlertJob, WindowTotalsJob
+from botwatch.streaming.alerts import EarlyAlertJob
+from botwatch.streaming.totals import WindowTotalsJob
 from tests.support import T0, Inbox, at, burst, catch_up, lose_last_commit, rows, visit
 
 
@@ -115,7 +116,7 @@ def test_requests_that_are_sent_again_after_a_restart_count_once(inbox, folders)
 
 def test_totals_are_current_after_each_batch(inbox, folders):
     def run():
-        return rows(catch_up(WindowTotalsJob(inbox.stream, buckets=3, **folders)).totals.read())
+        return rows(catch_up(WindowTotalsJob(inbox.stream, **folders)).totals.read())
 
     inbox.put([*burst("bot", T0), visit(None, T0), visit("untimed", None, arrival=T0)])
     assert run() == [(T0 - 60, 61, 45, 16, 2, 1), (T0, 61, 45, 16, 2, 1)]
