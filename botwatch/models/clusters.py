@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from botwatch.operators.detection import addressed
 from botwatch.operators.windows import measure
-from botwatch.storage.folders import materialize
+from botwatch.storage.folders import cached, materialize
 
 _AXES = ("volume", "spread", "click_share")
 
@@ -37,7 +37,9 @@ def cluster_ips(requests: DataFrame, clusters: int = 8) -> DataFrame:
     if not any(varies for _, _, varies in moments.values()):
         return points.withColumn("cluster_no", F.lit(0))
 
-    model = _best_fit(_with_vector(points.groupBy(*_AXES).count()), clusters)
+    distinct_points = materialize(points.groupBy(*_AXES).count(), "distinct-points")
+    with cached(_with_vector(distinct_points)) as weighted_points:
+        model = _best_fit(weighted_points, min(clusters, weighted_points.count()))
     return model.transform(_with_vector(points)).drop("features")
 
 
@@ -49,18 +51,14 @@ def describe_clusters(clustered: DataFrame) -> DataFrame:
 
 def _best_fit(weighted_points: DataFrame, clusters: int) -> KMeansModel:
     """Fit on distinct points with weights: small counts make most ips coincide with others."""
-    clusters = min(clusters, weighted_points.persist().count())
 
     @inheritable_thread_target(weighted_points.sparkSession)
     def fit(seed: int) -> KMeansModel:
         kmeans = KMeans(k=clusters, seed=seed, tol=0.01, weightCol="count")
         return kmeans.setPredictionCol("cluster_no").fit(weighted_points)
 
-    try:
-        with ThreadPoolExecutor(len(_SEEDS)) as pool:
-            return min(pool.map(fit, _SEEDS), key=lambda model: model.summary.trainingCost)
-    finally:
-        weighted_points.unpersist()
+    with ThreadPoolExecutor(len(_SEEDS)) as pool:
+        return min(pool.map(fit, _SEEDS), key=lambda model: model.summary.trainingCost)
 
 
 def _with_vector(points: DataFrame) -> DataFrame:

@@ -8,9 +8,6 @@ from botwatch.operators.similarity import rarest_first, similar_groups, similar_
 from botwatch.rules import EVENT_TIME_RULE, Rule
 from botwatch.storage.folders import materialize
 
-# Up to this many categories, their scores (12 bytes each) are broadcast rather than shuffled.
-BROADCAST_CATEGORIES = 1_000_000
-
 
 def similar_bots(requests: DataFrame, rule: Rule = EVENT_TIME_RULE) -> DataFrame:
     """Every pair of suspect ips whose categories have a Jaccard similarity of 0.5 or more."""
@@ -26,31 +23,6 @@ def rings(requests: DataFrame, rule: Rule = EVENT_TIME_RULE) -> DataFrame:
     return members.join(totals, "component").select(F.col("id").alias("ip"), "ring_ip", "ring_size")
 
 
-def spread_suspicion(
-    requests: DataFrame,
-    known_bots: DataFrame,
-    iterations: int = 10,
-    broadcast_categories: int = BROADCAST_CATEGORIES,
-) -> DataFrame:
-    """Score every ip from 0 to 1 by how close its categories bring it to the `known_bots`.
-
-    An ip's prior is 1 if it is a known bot, else 0. In each iteration a category takes the mean
-    score of its ips, then an ip takes half its prior plus half the mean of its categories.
-
-    When there are few categories, no ip can have many links. Then each ip's links are kept in one
-    row and never move again: an iteration broadcasts the category scores and shuffles only their
-    partial sums. With more categories, links stay rows of their own and all joins shuffle.
-    """
-    links = materialize(requests.select("ip", "category_id").dropna().distinct(), "links")
-    priors = known_bots.select("ip", F.lit(1.0).alias("prior")).distinct()
-    weighted = links.join(priors, "ip", "left").fillna({"prior": 0.0})
-    if links.select("category_id").distinct().count() <= broadcast_categories:
-        scores = _spread_by_broadcast(weighted, iterations)
-    else:
-        scores = _spread_by_shuffle(weighted, iterations)
-    return scores.select("ip", (F.col("prior") == 1).alias("known_bot"), "score")
-
-
 def _targets(requests: DataFrame, rule: Rule) -> DataFrame:
     counted = timed(addressed(requests))
     bots = materialize(suspect_windows(counted, rule).select("ip").distinct(), "bots")
@@ -58,38 +30,3 @@ def _targets(requests: DataFrame, rule: Rule) -> DataFrame:
     # ip comes to it with one row per category.
     visits = counted.select("ip", "category_id").distinct().join(bots, "ip", "semi")
     return rarest_first(visits.toDF("id", "item"))
-
-
-def _category_scores(scored_links: DataFrame) -> DataFrame:
-    return scored_links.groupBy("category_id").agg(F.avg("score").alias("category_score"))
-
-
-def _ip_scores(links: DataFrame, category_scores: DataFrame) -> DataFrame:
-    score = ((F.col("prior") + F.avg("category_score")) / 2).alias("score")
-    return links.join(category_scores, "category_id").groupBy("ip", "prior").agg(score)
-
-
-def _spread_by_broadcast(links: DataFrame, iterations: int) -> DataFrame:
-    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lists = links.repartition(tasks, "ip").groupBy("ip", "prior")
-    lists = lists.agg(F.collect_list("category_id").alias("categories")).persist()
-
-    def unfolded(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("category_id", F.explode("categories")).drop("categories")
-
-    try:
-        scores = lists.select("ip", "prior", F.col("prior").alias("score"))
-        for _ in range(iterations):
-            scored = lists.join(scores.select("ip", "score").hint("shuffle_hash"), "ip")
-            scores = _ip_scores(unfolded(lists), F.broadcast(_category_scores(unfolded(scored))))
-        return materialize(scores, "scores")
-    finally:
-        lists.unpersist()
-
-
-def _spread_by_shuffle(links: DataFrame, iterations: int) -> DataFrame:
-    scores = links.select("ip", "prior", F.col("prior").alias("score")).distinct()
-    for _ in range(iterations):
-        scored = links.drop("prior").join(materialize(scores, "scores"), "ip")
-        scores = _ip_scores(links, materialize(_category_scores(scored), "category-scores"))
-    return scores

@@ -41,20 +41,17 @@ def hourly_ip_sketches(requests: DataFrame) -> DataFrame:
 
 def distinct_ips(hourly_sketches: DataFrame) -> DataFrame:
     """Distinct ips per hour, per day and overall, from the hourly summaries alone."""
-    starts = {
-        "hour": F.col("hour_start"),
-        "day": floor_to("hour_start", DAY),
-        "all": F.lit(0).cast("long"),
-    }
-    periods = [
-        F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
-        for grain, start in starts.items()
-    ]
-    grains = hourly_sketches.select("*", F.inline(F.array(periods)))
-    return grains.groupBy("grain", "period_start").agg(
-        F.sum("request_cnt").alias("request_cnt"),
+    totals = [
+        F.zeroifnull(F.sum("request_cnt")).alias("request_cnt"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("ips_estimate"),
-    )
+    ]
+
+    def per_period(grain: str, seconds: int) -> DataFrame:
+        start = floor_to("hour_start", seconds).alias("period_start")
+        return hourly_sketches.groupBy(F.lit(grain).alias("grain"), start).agg(*totals)
+
+    overall = hourly_sketches.agg(*totals).select(F.lit("all"), F.lit(0), "*")
+    return per_period("hour", HOUR).union(per_period("day", DAY)).union(overall)
 
 
 def heavy_ips(requests: DataFrame, one_in: int = 1_000) -> DataFrame:

@@ -2,14 +2,15 @@
 
 A bot request is one that lies in a suspect window of its own ip. Suspect windows overlap, so they
 are first cut into disjoint panes. Matching a request is then an equi-join on ip and pane that finds
-at most one partner and spreads a hot ip over all its panes.
+at most one partner and spreads a hot ip over all its panes. Reports sum the requests up before
+that join. The export needs every row, and leaves a flooded pane to adaptive execution to split.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from botwatch.functions.epoch import HOUR, floor_to, utc_date
-from botwatch.functions.metrics import is_click, is_view
+from botwatch.functions.metrics import request_counts
 from botwatch.operators.detection import addressed, suspect_windows, timed
 from botwatch.operators.ordering import top_per_group
 from botwatch.rules import EVENT_TIME_RULE, Rule
@@ -78,7 +79,7 @@ def profile_offenders(
     requests: DataFrame, rule: Rule = EVENT_TIME_RULE, favourites: int = 5
 ) -> DataFrame:
     """Per ip that is ever suspect: when, how much of its traffic, and its favourite categories."""
-    counted = _with_pane(addressed(timed(requests)), rule)
+    counted = addressed(timed(requests))
     bots = bot_panes(counted, rule)
     offences = bots.groupBy("ip").agg(
         F.sum("opened").alias("suspect_windows"),
@@ -87,9 +88,9 @@ def profile_offenders(
     )
     totals = counted.groupBy("ip").agg(F.count("*").alias("request_cnt"))
 
-    hits = counted.join(bots, ["ip", "pane"], "semi").groupBy("ip", "category_id").count()
-    bot_totals = hits.groupBy("ip").agg(F.sum("count").alias("bot_requests"))
-    order = [F.isnull("category_id"), F.desc("count"), F.asc("category_id")]
+    hits = _bot_visits(counted, bots, rule)
+    bot_totals = hits.groupBy("ip").agg(F.sum("cnt").alias("bot_requests"))
+    order = [F.isnull("category_id"), F.desc("cnt"), F.asc("category_id")]
     places = F.sort_array(F.collect_list(F.struct("rank_no", "category_id")))
     targets = top_per_group(hits, ["ip"], order, favourites).groupBy("ip")
     targets = targets.agg(F.array_compact(places["category_id"]).alias("top_categories"))
@@ -98,19 +99,17 @@ def profile_offenders(
 
 def category_impact(requests: DataFrame, rule: Rule = EVENT_TIME_RULE) -> DataFrame:
     """Per category: clicks and views, the bots' part in them, and the ratio without that part."""
-    bot = F.col("is_bot")
-    # All clean traffic of a category collapses into one row; only bots keep their address.
-    senders = (
-        mark_bot_requests(timed(requests), rule)
-        .groupBy("category_id", bot, F.when(bot, F.col("ip")).alias("bot_ip"))
-        .agg(F.count_if(is_click()).alias("clicks"), F.count_if(is_view()).alias("views"))
-    )
-    totals = senders.groupBy("category_id").agg(
-        F.sum("clicks").alias("clicks"),
-        F.sum("views").alias("views"),
-        F.sum(F.col("clicks") * bot.cast("int")).alias("bot_clicks"),
-        F.sum(F.col("views") * bot.cast("int")).alias("bot_views"),
-        F.count("bot_ip").alias("bot_ips"),
+    everyone = timed(requests).groupBy("category_id").agg(*request_counts())
+    bots = _bot_visits(requests, bot_panes(requests, rule), rule)
+    bots = bots.withColumnsRenamed({"clicks": "bot_clicks", "views": "bot_views"})
+    sums = ("clicks", "views", "bot_clicks", "bot_views")
+    totals = (
+        everyone.unionByName(bots, allowMissingColumns=True)
+        .groupBy("category_id")
+        .agg(
+            *[F.zeroifnull(F.sum(name)).alias(name) for name in sums],
+            F.count("ip").alias("bot_ips"),
+        )
     )
     clean_clicks = F.col("clicks") - F.col("bot_clicks")
     clean_views = F.col("views") - F.col("bot_views")
@@ -142,8 +141,20 @@ def _with_pane(requests: DataFrame, rule: Rule) -> DataFrame:
     return requests.withColumn("pane", floor_to("unix_time", rule.windows.pane))
 
 
+def _bot_visits(requests: DataFrame, bots: DataFrame, rule: Rule) -> DataFrame:
+    """`cnt`, `clicks` and `views` of the bot requests per ip and category."""
+    by_pane = _with_pane(requests, rule).groupBy("ip", "pane", "category_id")
+    visits = _join_panes(by_pane.agg(*request_counts()), bots, "semi")
+    sums = [F.sum(name).alias(name) for name in ("cnt", "clicks", "views")]
+    return visits.groupBy("ip", "category_id").agg(*sums)
+
+
 def _mark(rows: DataFrame, bots: DataFrame) -> DataFrame:
+    is_bot = F.col("bot_pane").isNotNull().alias("is_bot")
+    return _join_panes(rows, bots, "left").select(*rows.columns, is_bot)
+
+
+def _join_panes(rows: DataFrame, bots: DataFrame, how: str) -> DataFrame:
     keys = bots.select(F.col("ip").alias("bot_ip"), F.col("pane").alias("bot_pane"))
     same_pane = F.col("ip").eqNullSafe(F.col("bot_ip")) & (F.col("pane") == F.col("bot_pane"))
-    is_bot = F.col("bot_pane").isNotNull().alias("is_bot")
-    return rows.join(keys, same_pane, "left").select(*rows.columns, is_bot)
+    return rows.join(keys, same_pane, how)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botwatch.models import anomalies, classifier, clusters, paths
+from botwatch.models import anomalies, classifier, clusters, paths, suspicion
 from botwatch.operators import botnets
 from botwatch.plans import sql_parts as sql
 from botwatch.sources.tables import read_table
@@ -45,7 +45,7 @@ BOT_RINGS_SQL = f"""
 def suspicion_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread suspicion from labelled bots through shared categories, to find slow accomplices."""
     known_bots = read_table(spark, data_dir, "ip_labels").where(F.col("is_bot") & ~F.col("holdout"))
-    return botnets.spread_suspicion(read_table(spark, data_dir, "requests"), known_bots)
+    return suspicion.spread_suspicion(read_table(spark, data_dir, "requests"), known_bots)
 
 
 _SPREAD_STEP_SQL = """

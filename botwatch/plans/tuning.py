@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from botwatch.operators import lateness, tuning
+from botwatch.operators.backtest import backtest
 from botwatch.plans import sql_parts as sql
 from botwatch.sources.tables import read_table
 
@@ -16,7 +17,7 @@ RATIO_CHOICES = [1.0, 1.5, 2.0, 2.5, 4.0]
 def rule_set_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each candidate setting of thresholds, window and slide would flag in the log."""
     requests, rule_sets = (read_table(spark, data_dir, name) for name in ("requests", "rule_sets"))
-    return tuning.backtest(requests, rule_sets)
+    return backtest(requests, rule_sets)
 
 
 RULE_SET_BACKTEST_SQL = f"""

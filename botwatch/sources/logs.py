@@ -9,7 +9,7 @@ from botwatch.sources.decoding import with_request
 def read_log_folder(
     spark: SparkSession, folder: str, streaming: bool = False, max_files: int | None = None
 ) -> DataFrame:
-    """Every `line` of every file under a folder, with the file's `path`.
+    """Every `line` of every file under a folder, with the file's `path` and its time, `arrived_at`.
 
     As a stream it picks up new files, at most `max_files` per batch. Lines are read as text
     because Spark's JSON reader loses the first element of an array file and hides broken lines.
@@ -18,7 +18,11 @@ def read_log_folder(
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
-    return lines.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+    return lines.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("value").alias("line"),
+    )
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:

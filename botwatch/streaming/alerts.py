@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from botwatch.rules import EVENT_TIME_RULE, Rule
+from botwatch.storage.folders import cached
 from botwatch.storage.tables import AppendTable, UpsertTable
 from botwatch.streaming.hold_back import HoldBack
-from botwatch.streaming.job import FINAL_BATCH, StreamJob, cached
+from botwatch.streaming.job import FINAL_BATCH, StreamJob
 from botwatch.streaming.tallies import judge_every_minute
 
 _ALERT = "ip string, utime_start bigint, alert_time bigint, alert_cnt bigint"

@@ -17,9 +17,10 @@ from botwatch.operators.ordering import top_per_group
 from botwatch.rules import ARRIVAL_TIME_RULE, FLAG_TTL_SECONDS, Rule
 from botwatch.sources.decoding import without_request
 from botwatch.storage.flags import FlagTable
+from botwatch.storage.folders import cached
 from botwatch.storage.tables import AppendTable
 from botwatch.streaming.hold_back import HoldBack
-from botwatch.streaming.job import FINAL_BATCH, StreamJob, cached, wall_clock
+from botwatch.streaming.job import FINAL_BATCH, StreamJob, wall_clock
 
 _SUSPECT = (
     "ip string, utime_end bigint, first_time bigint, last_time bigint, cnt bigint, uniq_cnt int,"

@@ -33,7 +33,8 @@ class SuspectJob(StreamJob):
     upserted whatever their ratio, so a verdict is withdrawn when later views overturn it.
 
     Without `watermark_seconds` a request counts however late it is, at the price of state for every
-    ip and window ever seen. With it, older windows are closed and forgotten.
+    ip and window ever seen. With it, older windows are closed and forgotten, and requests from
+    clocks that run further ahead than that are ignored, so that they cannot close everyone else's.
     """
 
     rule: Rule = EVENT_TIME_RULE
@@ -55,7 +56,9 @@ class SuspectJob(StreamJob):
         return {"detection": candidates.writeStream.outputMode("update").foreachBatch(self._handle)}
 
     def _requests(self) -> DataFrame:
-        return self.stream
+        if self.watermark_seconds is None:
+            return self.stream
+        return not_from_the_future(self.stream, self.watermark_seconds)
 
     def _handle(self, changed: DataFrame, batch_id: int) -> None:
         stored = self._candidates.upsert(changed, batch_id)
@@ -102,8 +105,8 @@ class BotJob(SuspectJob):
 class LiveBotJob(BotJob):
     """`BotJob` set up to run without end on broker records.
 
-    A watermark bounds the state, senders whose clocks run ahead cannot move it, lapsed flags are
-    purged, and each batch's `shown` busiest suspects are printed.
+    A watermark bounds the state, lapsed flags are purged, and each batch's `shown` busiest suspects
+    are printed.
     """
 
     watermark_seconds: int | None = WATERMARK_SECONDS
@@ -111,9 +114,6 @@ class LiveBotJob(BotJob):
     shown: int = 20
     echo: Callable[[str], None] = print
 
-    def _requests(self) -> DataFrame:
-        return not_from_the_future(self.stream)
-
     def _act_on(self, suspects: DataFrame, batch_id: int) -> None:
         super()._act_on(suspects, batch_id)
         for row in suspects.orderBy(busiest_first()).select(suspect_line()).take(self.shown):

@@ -12,8 +12,9 @@ from botwatch.functions.lines import line_end, line_ip
 from botwatch.operators.expiry import entries_from_creation, with_live_entry
 from botwatch.rules import FLAG_TTL_SECONDS
 from botwatch.storage.flags import FlagTable
+from botwatch.storage.folders import cached
 from botwatch.storage.tables import AppendTable, SnapshotTable
-from botwatch.streaming.job import FINAL_BATCH, StreamJob, cached
+from botwatch.streaming.job import FINAL_BATCH, StreamJob
 
 
 @dataclass(kw_only=True)

@@ -12,8 +12,9 @@ from botwatch.schemas import REQUEST
 from botwatch.sources.decoding import unframed
 from botwatch.sources.logs import decode_lines, log_name
 from botwatch.sources.topics import decode_records
+from botwatch.storage.folders import cached
 from botwatch.storage.tables import AppendTable, SnapshotTable
-from botwatch.streaming.job import StreamJob, cached
+from botwatch.streaming.job import StreamJob
 
 _STATUSES = ("blank", "malformed", "bad_time", "loaded")
 

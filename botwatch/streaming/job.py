@@ -124,15 +124,6 @@ def wall_clock() -> datetime:
     return datetime.now(UTC)
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that is used several times from being read and computed more than once."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings for a moment. A stream copies the session's settings as it starts."""

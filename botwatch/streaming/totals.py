@@ -10,8 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from botwatch.functions.metrics import is_click, is_view
 from botwatch.operators.windows import in_windows, window_metrics
 from botwatch.rules import EVENT_TIME_RULE, Rule
+from botwatch.storage.folders import cached
 from botwatch.storage.tables import SnapshotTable, UpsertTable
-from botwatch.streaming.job import StreamJob, cached
+from botwatch.streaming.job import StreamJob
 
 _SUMS = ("request_cnt", "clicks", "views", "ips")
 

@@ -15,10 +15,11 @@ from botwatch.operators.lateness import not_from_the_future
 from botwatch.operators.ordering import with_rank
 from botwatch.operators.windows import window_metrics
 from botwatch.rules import EVENT_TIME_RULE, WATERMARK_SECONDS, Rule, Windows
+from botwatch.storage.folders import cached
 from botwatch.storage.tables import SnapshotTable, UpsertTable
 from botwatch.streaming.combining import combine_in_tasks
 from botwatch.streaming.event_time import SuspectJob
-from botwatch.streaming.job import StreamJob, cached
+from botwatch.streaming.job import StreamJob
 
 
 @dataclass(kw_only=True)
@@ -142,5 +143,5 @@ class DeduplicatingSuspectJob(SuspectJob):
 
     def _requests(self) -> DataFrame:
         identity = ["ip", "unix_time", "type", "category_id"]
-        requests = timed(self.stream).select(identity)
+        requests = timed(super()._requests()).select(identity)
         return combine_in_tasks(requests, identity, [], requests.schema).dropDuplicates()

@@ -8,7 +8,7 @@ from botwatch.schemas import TABLES
 from botwatch.sources.logs import decode_lines, read_log_folder
 from botwatch.sources.topics import decode_records
 from botwatch.streaming.arrival import ArrivalBotJob, ArrivalReportJob
-from botwatch.streaming.event_time import BotJob, LiveBotJob
+from botwatch.streaming.event_time import BotJob, LiveBotJob, SuspectJob
 from tests.support import T0, Inbox, as_records, at, burst, catch_up, lose_last_commit, rows, visit
 
 
@@ -59,6 +59,17 @@ def test_the_file_job_counts_each_file_once_across_restarts_and_crashes(spark, t
     assert quarantined(spark, folders, "line") == [('{"ip": "a line cut off for the test',)]
 
 
+def test_a_fast_clock_in_a_log_does_not_close_the_windows_of_others(spark, tmp_path, folders):
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    lines = read_log_folder(spark, str(logs), streaming=True)
+    job = SuspectJob(decode_lines(lines), watermark_seconds=300, **folders)
+    for requests in ([visit("fast", 100 * T0, arrival=T0)], burst("bot", 1_200)):
+        (logs / f"{requests[0].ip}.json").write_text("\n".join(row.as_json() for row in requests))
+        catch_up(job)
+    assert rows(job.suspects(), "ip", "utime_start") == [("bot", 1_140), ("bot", 1_200)]
+
+
 def test_the_live_job_prints_suspects_and_lets_flags_lapse(broker, folders):
     printed, now = [], at(T0 + 60)
     records = decode_records(broker.stream)

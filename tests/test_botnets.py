@@ -4,8 +4,8 @@ from itertools import combinations
 
 import pytest
 
+from botwatch.models.suspicion import spread_suspicion
 from botwatch.operators import similarity
-from botwatch.operators.botnets import spread_suspicion
 from botwatch.operators.components import connected_components
 from tests.support import T0, frame, rows, visit
 

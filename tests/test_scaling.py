@@ -8,8 +8,12 @@ import pytest
 
 from botwatch import find_bots
 from botwatch.operators import bursts
+from botwatch.operators.flag_journal import blocked_traffic
+from botwatch.operators.traffic import mark_bot_requests
 from botwatch.plans import activity, detection, estimates, ingest, tuning
+from botwatch.schemas import TABLES
 from botwatch.sources.tables import read_table
+from tests.support import T0, at, burst, frame, visit
 
 LAZY_PLANS = [
     detection.detect_bots,
@@ -34,6 +38,24 @@ ROW_BY_ROW_PLANS = [
     activity.sql_list_unique_count,
 ]
 
+# Settings under which a few kilobytes behave as gigabytes do on a cluster.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+}
+
+
+@pytest.fixture
+def flooded_log(spark):
+    """A log that is mostly one minute of one ip, and counts as too large for a broadcast join."""
+    for key, value in AS_IF_LARGE.items():
+        spark.conf.set(key, value)
+    people = [visit(f"person {number}", T0) for number in range(40)]
+    yield frame(spark, burst("flood", T0, 40_000) + people).repartition(4)
+    for key in AS_IF_LARGE:
+        spark.conf.unset(key)
+
 
 def explained(result) -> str:
     with redirect_stdout(io.StringIO()) as text:
@@ -74,3 +96,16 @@ def test_a_very_large_log_is_read_once_and_nothing_is_broadcast(spark, sample_di
 def test_the_busiest_ips_are_picked_in_every_task_first(spark, sample_dir):
     text = explained(activity.top_ips_per_window(spark, sample_dir))
     assert re.search("WindowGroupLimit.*Partial", text)
+
+
+def test_a_flood_is_split_among_tasks_when_bot_requests_are_marked(flooded_log):
+    counts = mark_bot_requests(flooded_log).groupBy("is_bot").count()
+    assert dict(counts.collect()) == {True: 40_000, False: 40}
+    assert "skew=true" in explained(counts)
+
+
+def test_a_flood_is_split_among_tasks_when_requests_meet_flags(spark, flooded_log):
+    puts = frame(spark, [("flood", 0, at(T0 + 30))], TABLES["flag_puts"])
+    blocked = blocked_traffic(puts, flooded_log)
+    assert blocked.collect() == [("flood", 40_000, 20_000, 20_000, 0)]
+    assert "skew=true" in explained(blocked)
