@@ -45,6 +45,17 @@ def similar_pairs(sets: DataFrame) -> DataFrame:
 def similar_groups(sets: DataFrame) -> DataFrame:
     """Each set's `id` with a `component` that it shares with all sets linked to it by similarity.
 
+    Of equal sets only one takes part in the search, however many copies there are.
+    """
+    originals = sets.groupBy("items").agg(F.min("id").alias("id")).select("id", "items")
+    originals = materialize(originals, "distinct-sets")
+    components = originals.join(_groups(originals), "id").drop("id")
+    return sets.join(components, "items").select("id", "component")
+
+
+def _groups(sets: DataFrame) -> DataFrame:
+    """`similar_groups` of distinct sets.
+
     A huge group need not be compared pair by pair to be connected. In a bucket larger than a tile,
     sets are first compared only with the bucket's leader. Only those that then still are outside
     the leader's component are compared with the rest of the bucket, which keeps the result exact.

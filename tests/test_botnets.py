@@ -60,7 +60,8 @@ def test_similar_pairs_equal_brute_force(spark):
 def test_no_similar_pair_escapes_the_signatures(spark, length):
     sets = families(count=100)
     signed = defaultdict(set)
-    for name, signature in rows(similarity.signatures(as_sets(spark, sets), length)):
+    signatures = similarity.signatures(as_sets(spark, sets), length)
+    for name, signature in rows(signatures, "id", "signature"):
         signed[name].add(signature)
     assert [(a, b) for a, b, *_ in plain_pairs(sets) if not signed[a] & signed[b]] == []
 
@@ -69,6 +70,7 @@ def test_groups_stay_exact_when_one_holds_most_of_the_sets(spark):
     sets = families(count=10)
     sets |= {1_000 + member: {*range(200, 220), 300 + member} for member in range(400)}
     sets |= {2_000 + copy: set(range(200, 220)) for copy in range(100)}
+    sets |= {2_500 + copy: {*range(200, 212), *range(800, 808)} for copy in range(300)}
     sets |= {3_000: {*range(200, 211), 699}, 3_001: {*range(200, 206), 900, 901}}
     found = groups_of(similarity.similar_groups(as_sets(spark, sets)))
     assert found == plain_groups(sets, plain_pairs(sets))
