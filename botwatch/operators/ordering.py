@@ -24,6 +24,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
     )
 
 
+def updated(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with `changes` added, which replace those with the same keys. Null equals null."""
+    newer = changes.select(*rows.columns, F.lit(True))
+    both = rows.withColumn("newer", F.lit(False)).union(newer)
+    return latest_per_key(both, keys, "newer").drop("versions")
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], places: int
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botwatch.operators.ordering import latest_per_key
+from botwatch.operators.ordering import updated
 from botwatch.storage.tables import SnapshotTable
 
 
@@ -23,11 +23,7 @@ class HoldBack:
 
     def advance(self, changes: DataFrame, clock: int, batch_id: int) -> DataFrame:
         """Take in a batch's changed rows, and return those that are due at `clock`."""
-        held = self.held(before=batch_id)
-        versions = held.withColumn("newer", F.lit(False)).union(
-            changes.select(*held.columns, F.lit(True))
-        )
-        current = latest_per_key(versions, self._keys, "newer").dropna(subset=self._due)
+        current = updated(self.held(before=batch_id), changes, self._keys).dropna(subset=self._due)
         self._table.replace(current.withColumn("released", F.col(self._due) <= clock), batch_id)
         return self._table.read().where("released").drop("released")
 

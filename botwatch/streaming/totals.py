@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from botwatch.functions.metrics import is_click, is_view
+from botwatch.operators.ordering import updated
 from botwatch.operators.windows import in_windows, window_metrics
 from botwatch.rules import EVENT_TIME_RULE, Rule
 from botwatch.storage.folders import cached
-from botwatch.storage.tables import SnapshotTable, UpsertTable
+from botwatch.storage.tables import SnapshotTable
 from botwatch.streaming.job import StreamJob
 
 _SUMS = ("request_cnt", "clicks", "views", "ips")
@@ -22,7 +23,7 @@ class WindowTotalsJob(StreamJob):
     """Keeps `totals` current: requests, clicks, views, active ips and suspects of every window.
 
     Late requests always count. A batch adds its requests, and the ips that are new to a window, to
-    the stored sums. Suspects can also be cleared, so they are counted from a table of verdicts.
+    the stored sums. Suspects can also be cleared, so they are counted from a table of their own.
     """
 
     rule: Rule = EVENT_TIME_RULE
@@ -34,9 +35,9 @@ class WindowTotalsJob(StreamJob):
         return SnapshotTable(self.spark, f"{self.output}/totals", schema)
 
     @cached_property
-    def _verdicts(self) -> UpsertTable:
+    def _suspects(self) -> SnapshotTable:
         schema = "ip string, utime_start bigint, suspect boolean"
-        return UpsertTable(self.spark, f"{self.output}/verdicts", schema, ["ip", "utime_start"])
+        return SnapshotTable(self.spark, f"{self.output}/suspects", schema)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         # A stream may aggregate only once, so the requests pass by it and are summed per batch.
@@ -67,11 +68,12 @@ class WindowTotalsJob(StreamJob):
         )
         with cached(added):
             verdicts = added.dropna(subset="verdict").select("utime_start", "verdict.*")
-            self._verdicts.upsert(verdicts, batch_id)
+            current = updated(self._suspects.read(), verdicts, ["ip", "utime_start"])
+            self._suspects.replace(current.where("suspect"), batch_id)
             totals = (
                 self.totals.read(before=batch_id)
                 .unionByName(added, allowMissingColumns=True)
-                .unionByName(self._verdicts.read(), allowMissingColumns=True)
+                .unionByName(self._suspects.read(), allowMissingColumns=True)
                 .groupBy("utime_start")
                 .agg(
                     *[F.sum(name).alias(name) for name in _SUMS],

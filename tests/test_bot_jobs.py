@@ -34,6 +34,7 @@ def test_the_file_job_counts_each_file_once_across_restarts_and_crashes(spark, t
 
     requests = burst("bot", T0) + burst(None, T0)
     land("first.json", requests[::2])
+    # Deliberately broken, made up for the test.
     (logs / "cut.json").write_text('{"ip": "a line cut off for the test')
     assert rows(run().suspects()) == []
 
