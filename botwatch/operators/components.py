@@ -1,48 +1,67 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from botwatch.storage.folders import materialize
+from botwatch.operators.joins import join_spread
+from botwatch.storage.folders import materialize, scratch_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` of the undirected edges (`a`, `b`), with a node of its `component` as its label.
+    """Each `node` of the undirected edges (`a`, `b`), with the smallest node of its `component`.
 
-    In every step each node merges into its neighbour with the lowest hash, itself included. That
-    removes a constant share of the nodes whatever the graph's shape, so a long chain takes a
-    logarithmic number of steps, each on a smaller graph. No step gathers a component or a node's
-    neighbours in one place.
+    In every step each node merges into its lowest neighbour, itself included. Odd steps rank the
+    nodes by a fresh hash, which removes a constant share of them whatever the graph's shape, so a
+    long chain takes a logarithmic number of steps. Even steps rank them by value, which settles a
+    star around its smallest node at once. No step gathers a component or a node's neighbours in
+    one place. A node whose only edge leads to itself is left out.
     """
-    merges = []
-    remaining = edges.select("a", "b").where(F.col("a") != F.col("b"))
-    while not remaining.isEmpty():
-        merges.append(materialize(_lowest_neighbours(remaining, seed=len(merges)), "merges"))
-        remaining = materialize(_contract(remaining, merges[-1]), "edges")
+    with scratch_tables(edges.sparkSession, "components") as stash:
+        merges = []
+        remaining = stash(edges.select("a", "b").where(F.col("a") != F.col("b")))
+        while not merges or not remaining.isEmpty():
+            merges.append(stash(_lowest_neighbours(remaining, step=len(merges))))
+            remaining = stash(_contract(remaining, merges[-1]))
 
-    labels = merges.pop() if merges else remaining.toDF("node", "component")
-    for merge in reversed(merges):
-        labels = relabel(merge, "component", labels)
-    return labels
+        labels = merges[-1].drop("degree")
+        for merge in reversed(merges[:-1]):
+            labels = relabel(merge.drop("degree"), "component", labels)
+        if len(merges) > 1:
+            labels = _named_by_smallest(stash(labels))
+        return materialize(labels, "components")
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their components; nodes without a label stay."""
-    labels = labels.select(F.col("node").alias(column), F.col("component").alias("new_label"))
-    matched = rows.join(labels, column, "left")
+    renamed = labels.withColumnsRenamed({"component": "new_label"}).withColumnRenamed("node", column)
+    if "degree" in labels.columns:
+        matched = join_spread(rows, renamed, column, "degree", by=rows.columns, how="left")
+    else:
+        matched = rows.join(renamed, column, "left")
     return matched.withColumn(column, F.coalesce("new_label", column)).select(rows.columns)
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(F.lit(step), end) if step % 2 else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
+
+    offer = F.least(ranked("a"), ranked("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), offer.alias("offer"))
+    return offers.groupBy("node").agg(
+        F.min("offer")["node"].alias("component"), F.count("*").alias("degree")
+    )
 
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The distinct edges that remain between different components."""
     between = relabel(relabel(edges, "a", labels), "b", labels).where(F.col("a") != F.col("b"))
     return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _named_by_smallest(labels: DataFrame) -> DataFrame:
+    smallest = labels.groupBy("component").agg(
+        F.min("node").alias("smallest"), F.count("*").alias("nodes")
+    )
+    named = join_spread(labels, smallest, "component", "nodes", by=["node"])
+    return named.select("node", F.col("smallest").alias("component"))

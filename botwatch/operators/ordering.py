@@ -60,6 +60,30 @@ def with_rank(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     return ranges.select(rank.alias("rank_no"), *rows.columns)
 
 
+def with_running_total(
+    rows: DataFrame, name: str, value: str, order: Sequence[Column | str], per: Sequence[str] = ()
+) -> DataFrame:
+    """Add the sum of `value` over each row and those before it, starting anew `per` group.
+
+    The sorted rows are cut into ranges, so a hot group is shared among tasks. Only the first group
+    of a range can have begun earlier, so at most one sum per range is carried over.
+    """
+    ranges = rows.repartitionByRange(*per, *order).withColumn("range_no", F.spark_partition_id())
+    ranges = materialize(ranges, "totals").withColumn("group", F.struct(F.lit(0), *per))
+    earlier = Window.partitionBy("group").orderBy("range_no")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        ranges.groupBy("group", "range_no")
+        .agg(F.sum(F.sum(value)).over(earlier).alias("carried"))
+        .where(F.col("carried").isNotNull())
+    )
+    within = Window.partitionBy("group", "range_no").orderBy(*order)
+    within = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum(value).over(within) + F.coalesce("carried", F.lit(0))
+    matched = ranges.join(F.broadcast(carried), ["group", "range_no"], "left")
+    return matched.select(*rows.columns, total.alias(name))
+
+
 def count_neighbours(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
     """How often (`times`) each `value` (`after`) directly follows another (`before`), per key.
 

@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Nothing reads a write's shuffle files once its table exists, so they need not wait for the
+# garbage collector.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in one process on one machine."""
@@ -36,12 +40,46 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     That cuts the lineage in a way that survives lost executors. It also tells the optimizer the
     true size, so it broadcasts the rows in a join when they are small and shuffles them otherwise.
     """
+    return write_table(rows, new_folder(rows.sparkSession, label))
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a path that does not exist yet and read them back."""
     spark = rows.sparkSession
-    path = new_folder(spark, label)
-    rows.write.parquet(path)
+    with session_settings(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
+Stash = Callable[[DataFrame], DataFrame]
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Stash]:
+    """A `materialize` for tables that only one block needs. They are removed when it ends."""
+    folder = Folder(spark, f"{shared_folder(spark)}/botwatch").claim(f"{label}-")
+    try:
+        yield lambda rows: write_table(rows, f"{folder.path}/{uuid.uuid4().hex}")
+    finally:
+        folder.remove()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the duration of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a block uses them. Lost parts are computed again."""
@@ -64,6 +102,11 @@ class Folder:
         """The kind of file system, such as `hdfs`, `s3a` or `file`."""
         return self._files.getUri().getScheme()
 
+    @property
+    def uri(self) -> str:
+        """The full path with its file system, which means the same on every machine."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def make(self) -> None:
         """Create the folder and its parents if they are missing."""
         self._files.mkdirs(self._hadoop_path(self.path))
