@@ -1,12 +1,13 @@
 """Helpers for tasks that work through Arrow batches of texts."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Generic, NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -30,6 +31,17 @@ class PerWorker(Generic[T]):
         return slot["built"]
 
 
+def map_texts(text: Column | str, function: Callable[[pa.Array], np.ndarray], kind: str) -> Column:
+    """A column of one value per text, which a function computes for a few megabytes at a time."""
+
+    @F.arrow_udf(kind)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array(np.concatenate([function(texts[part]) for part in text_slices(texts)]))
+
+    return apply(text)
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Runs of whole texts with a few megabytes each, which bounds a task's temporary arrays."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
@@ -38,6 +50,11 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
+def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with a few megabytes of `text` each."""
+    return (batch[part] for batch in batches for part in text_slices(batch["text"]))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths begin, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -48,9 +65,10 @@ def owners_of(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
-def as_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
-    """An Arrow array with one list per run."""
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+def as_lists(offsets: np.ndarray, values: np.ndarray, nulls: np.ndarray | None = None) -> pa.Array:
+    """An Arrow array with one list per run, or with null where `nulls` says so."""
+    mask = None if nulls is None else pa.array(nulls)
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=mask)
 
 
 def list_offsets(lists: pa.Array) -> np.ndarray:

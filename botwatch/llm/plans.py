@@ -9,17 +9,25 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botwatch.llm.batches import list_offsets
 from botwatch.llm.decontamination import find_contamination
+from botwatch.llm.embedding_dedup import dedup_embeddings
+from botwatch.llm.jaccard_join import jaccard_components
 from botwatch.llm.line_dedup import dedup_lines
 from botwatch.llm.mixing import Mix, cycled_weights, document_sizes, mix_sources
+from botwatch.llm.quality import fit_quality_classifier
+from botwatch.llm.supervision import TextClassifier
+from botwatch.llm.token_counts import UnigramVocabulary, count_tokens
 from botwatch.llm.token_files import map_tokens, write_tokens
+from botwatch.llm.toxicity import fit_toxicity_classifier
 from botwatch.sources.tables import read_table
 from botwatch.storage.folders import new_folder
 
+MIN_QUALITY = 0.7
+MIN_TOXICITY = 0.3
 SOURCE_WEIGHTS = (5, 2, 1)
 END_ID = 1
 
@@ -34,6 +42,79 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(read_table(spark, data_dir, "documents"), max_edits=2)
 
 
+def held_out() -> Column:
+    """Whether a document is in the quarter whose labels no classifier learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def training_labels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """`doc_id` and `label` from one column of the labels, without the held-out documents."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return labels.select("doc_id", F.col(kind).alias("label"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good; it is `predicted` to be from 0.7."""
+    docs = read_table(spark, data_dir, "documents")
+    classifier = fit_quality_classifier(docs, training_labels(spark, data_dir, "quality"))
+    return _predictions(docs, classifier, MIN_QUALITY)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic; it is `predicted` to be from 0.3."""
+    docs = read_table(spark, data_dir, "documents")
+    classifier = fit_toxicity_classifier(docs, training_labels(spark, data_dir, "toxic"))
+    return _predictions(docs, classifier, MIN_TOXICITY)
+
+
+def _predictions(docs: DataFrame, classifier: TextClassifier, threshold: float) -> DataFrame:
+    score = classifier.score("text").alias("score")
+    scored = docs.select("doc_id", held_out().alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, by chains of texts that share three quarters of their 5-word runs."""
+    return jaccard_components(read_table(spark, data_dir, "documents"), width=5, percent=75)
+
+
+NEAR_DUPLICATE_DOCUMENTS_SQL = r"""
+WITH RECURSIVE words AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS w
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS s
+    FROM words WHERE len(w) > 0),
+sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),
+shared AS (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n
+    FROM shingles x JOIN shingles y USING (s) GROUP BY ALL),
+links AS (
+    SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * shared.n >= 75 * (x.n + y.n - shared.n)),
+reach AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION SELECT doc_id, b FROM reach JOIN links ON a = other)
+SELECT doc_id, coalesce(n, 0) AS n_shingles, min(other) AS component_id
+FROM reach LEFT JOIN sizes USING (doc_id) GROUP BY ALL
+"""
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.9 and its group, beside the recall of the search."""
+    found = dedup_embeddings(read_table(spark, data_dir, "embeddings"), min_cosine=0.9)
+    return found.vectors.withColumn("audited_recall", F.lit(found.recall))
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens when the 32,000 sentence pieces are read as a unigram vocabulary."""
+    vocabulary = UnigramVocabulary.from_sentencepiece(tokenizer_path("piece_bpe_32k.model"))
+    return count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 13-word windows of the benchmark, and of which items.
 
@@ -52,6 +133,34 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_OVERLAP_SQL = r"""
+WITH words AS (
+    SELECT is_item, id, coalesce(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'), []) AS w
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)),
+windows AS (
+    SELECT id AS item_id, least(len(w), 13) AS n,
+        unnest([array_to_string(w[i:i + 12], ' ') FOR i IN range(1, greatest(len(w) - 11, 2))]) AS run
+    FROM words WHERE is_item AND len(w) > 0),
+runs AS (
+    SELECT id, n, unnest(range(1, len(w) - n + 2)) AS start,
+        unnest([array_to_string(w[i:i + n - 1], ' ') FOR i IN range(1, len(w) - n + 2)]) AS run
+    FROM words, (SELECT DISTINCT n FROM windows) WHERE NOT is_item),
+hits AS (
+    SELECT id, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
+        string_agg(DISTINCT item, ',' ORDER BY item) AS items
+    FROM (SELECT id, item_id::VARCHAR AS item, unnest(range(start, start + n)) AS place
+          FROM runs JOIN windows USING (n, run))
+    GROUP BY id)
+SELECT id AS doc_id, len(w) AS n_words, coalesce(n_hit, 0) AS n_hit,
+    coalesce(n_items, 0) AS n_items, sha256(coalesce(items, '')) AS items_sha256,
+    coalesce(20 * n_hit >= len(w), false) AS contaminated
+FROM words LEFT JOIN hits USING (id) WHERE NOT is_item
+"""
+
+
 def standard_mix(docs: DataFrame) -> Mix:
     """As many words as the corpus has, from sources weighing 5, 2, 1, 5 and so on by name."""
     sizes = document_sizes(docs)
@@ -66,8 +175,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """Write token files, by default to a new shared folder, and report what they hold.
 
-    Each document is read back and given with its `start`, `n_tokens` and `ids_crc32`, the checksum
-    of its ids as little-endian 32-bit numbers.
+    Each document is read back and given with its `start`, `n_tokens`, the checksum `ids_crc32` of
+    its ids as little-endian 32-bit numbers, and the `folder`.
     """
 
     def digest(documents: pa.RecordBatch) -> pa.RecordBatch:
@@ -81,7 +190,7 @@ def export_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
     folder = folder or new_folder(spark, "token-files")
     write_tokens(docs, folder, tokenizer_path("word_bpe_49k.json"), END_ID, by_word=True)
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
-    return map_tokens(spark, folder, digest, schema)
+    return map_tokens(spark, folder, digest, schema).withColumn("folder", F.lit(folder))
 
 
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,10 +32,10 @@ from botwatch.llm.batches import (
     PerWorker,
     WordCache,
     as_lists,
+    in_slices,
     list_offsets,
     offsets_of,
     split_words,
-    text_slices,
 )
 from botwatch.storage.folders import Folder, scratch_tables
 
@@ -156,7 +156,7 @@ def _frames(docs: DataFrame, encoder: PerWorker[_Encoder]) -> DataFrame:
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = 0
-        for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+        for rows in in_slices(batches):
             ids, lengths = encoder.get()(rows["text"])
             yield pa.record_batch(
                 {
