@@ -77,7 +77,7 @@ _CC_ELEMENTS = {
 
 def _notices(name: str) -> list[str]:
     openings = ("Licensed under", "Released under", "This work is licensed under")
-    return [name, *(f"{opening} {name}" for opening in openings)]
+    return [name.removeprefix("the "), *(f"{opening} {name}" for opening in openings)]
 
 
 def _gnu(kind: str, version: str) -> list[str]:

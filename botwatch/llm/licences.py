@@ -18,6 +18,7 @@ from botwatch.storage.folders import materialize
 _LICENCE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][a-z0-9.-]+|\.(txt|md|rst|lesser|lib))?$"
 _TERM = re.compile(r"\w+(?:\.\d+)?")
 _COMMENT = re.compile(r"\s*(#|//|/\*|\*|--|;|%|<!--)")
+_MIN_COVERAGE = 0.7
 _MATCH = pa.struct({"licence": pa.string(), "cosine": pa.float64(), "line_no": pa.int32()})
 
 
@@ -52,7 +53,8 @@ class TemplateMatcher:
 
     Terms are weighted by their inverse frequency among the licences, so the result for one text
     does not depend on the corpus. A term of no template weighs as little as one that all share:
-    names and years must not hide a notice.
+    names and years must not hide a notice. One rare word, such as the German "mit", could carry a
+    short template alone, so most of a template's terms have to be there.
     """
 
     def __init__(self, templates: Sequence[tuple[str, str]], min_cosine: float):
@@ -70,6 +72,7 @@ class TemplateMatcher:
             vectors[rows, column] = weights
         self._norms = np.linalg.norm(vectors, axis=0)
         self._vectors = vectors / self._norms
+        self._least_terms = _MIN_COVERAGE * np.count_nonzero(vectors, axis=0)
 
         # A template's lightest terms cannot reach the cosine together, so one other must occur.
         lightest_first = np.argsort(self._vectors, axis=0)
@@ -81,7 +84,9 @@ class TemplateMatcher:
         best, most = None, 0.0
         for line_no, terms in self._passages(text or ""):
             rows, weights, norm = self._vector(Counter(terms))
-            cosines = weights @ self._vectors[rows] / norm
+            shared = self._vectors[rows]
+            covered = np.count_nonzero(shared, axis=0) >= self._least_terms
+            cosines = covered * (weights @ shared) / norm
             closest = cosines.argmax()
             cosine = min(cosines[closest], 1.0)
             if cosine >= self._min_cosine and cosine * self._norms[closest] > most:
