@@ -9,13 +9,17 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from botwatch.functions.lines import line_end, line_ip
 from botwatch.operators.flag_journal import flag_line
 from botwatch.plans.catalog import PLANS
 from botwatch.rules import TRIGGER_SECONDS, Windows
 from botwatch.sources import logs, topics
 from botwatch.storage.flags import FlagTable
 from botwatch.streaming import alerts, arrival, event_time, flagging, ingest, totals, verdicts
+from botwatch.streaming.change_feed import FlagChangeFeedJob
+from botwatch.streaming.clock import with_heartbeat
 from botwatch.streaming.job import StreamJob
+from botwatch.streaming.visits import VisitJob
 
 
 @dataclass(frozen=True)
@@ -40,12 +44,24 @@ def _put_now(lines: DataFrame) -> DataFrame:
     return lines.select("line", F.current_timestamp().alias("put_at"))
 
 
+def _records_by_the_clock(records: DataFrame) -> DataFrame:
+    return with_heartbeat(topics.decode_records(records))
+
+
+def _puts_by_the_clock(lines: DataFrame) -> DataFrame:
+    line = F.col("line")
+    puts = lines.select(line_ip(line).alias("ip"), line_end(line).alias("utime_end"))
+    return with_heartbeat(puts).withColumn("put_at", F.col("now"))
+
+
 _COMMANDS = {
     "files": _Command(event_time.BotJob, logs.decode_lines, watches_folder=True),
     "topics": _Command(event_time.BotJob),
     "live": _Command(event_time.LiveBotJob),
     "arrival": _Command(arrival.ArrivalBotJob),
     "arrival-report": _Command(arrival.ArrivalReportJob),
+    "changes": _Command(FlagChangeFeedJob, _records_by_the_clock),
+    "visits": _Command(VisitJob),
     "ranking": _Command(verdicts.RankingJob),
     "verdicts": _Command(verdicts.FinalVerdictJob),
     "metrics": _Command(verdicts.WindowUpdateJob),
@@ -54,6 +70,7 @@ _COMMANDS = {
     "alerts": _Command(alerts.EarlyAlertJob),
     "totals": _Command(totals.WindowTotalsJob),
     "sink": _Command(flagging.FlagSinkJob, _put_now, watches_folder=True),
+    "store": _Command(flagging.SharedFlagStoreJob, _puts_by_the_clock, watches_folder=True),
     "ingest-files": _Command(ingest.LogIngestJob, _as_read, watches_folder=True),
     "ingest-topics": _Command(ingest.TopicIngestJob, _as_read),
 }
@@ -66,9 +83,10 @@ _THRESHOLDS = {
 }
 _NUMBERS = {
     "watermark_seconds": "how late a request may be and still count",
-    "grace_seconds": "how long an arrival window waits for partitions that lag",
+    "tolerance_seconds": "how far ahead a sender's clock may run under a watermark",
+    "gap_seconds": "the pause that ends a visit",
     "ttl_seconds": "how long a flag lives after its creation",
-    "buckets": "state rows per window; must not change on a restart",
+    "flag_buckets": "files of the flag table; must not change on a restart",
     "shown": "how many suspects to print",
 }
 
@@ -132,6 +150,11 @@ def _add_stream_options(options: argparse.ArgumentParser, watches_folder: bool)
         "--trigger-seconds", type=float, default=TRIGGER_SECONDS, help="time between batches"
     )
     options.add_argument("--once", action="store_true", help="stop after the input that is there")
+    options.add_argument(
+        "--finish",
+        action="store_true",
+        help="like --once, then write what waits for later input; the job cannot be resumed",
+    )
 
 
 def _add_job_options(options: argparse.ArgumentParser, defaults: dict) -> None:
@@ -149,6 +172,13 @@ def _add_job_options(options: argparse.ArgumentParser, defaults: dict) -> None:
     for name, meaning in _NUMBERS.items():
         if name in defaults:
             add(name, int, defaults[name], meaning)
+    if "purge_expired" in defaults:
+        options.add_argument(
+            "--purge-expired",
+            action=argparse.BooleanOptionalAction,
+            default=defaults["purge_expired"],
+            help="delete expired flags in every batch",
+        )
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -158,7 +188,9 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         stream = topics.subscribe(spark, args.brokers, args.topics, dict(args.kafka_option))
     job = command.job(command.prepare(stream), **_job_settings(command.defaults, vars(args)))
-    job.run(None if args.once else args.trigger_seconds)
+    job.run(None if args.once or args.finish else args.trigger_seconds)
+    if args.finish:
+        job.finish()
 
 
 def _job_settings(defaults: dict, given: dict) -> dict:

@@ -25,6 +25,12 @@ def floor_to(time: Column | str, step: int | Column) -> Column:
     return F.try_subtract(time, F.pmod(time, F.lit(step)))
 
 
+def floor_div(time: Column | str, step: int) -> Column:
+    """The number of the step that holds `time`, which unlike its start always fits 64 bits."""
+    time = F.col(time) if isinstance(time, str) else time
+    return F.call_function("div", time, F.lit(step)) - (time % step < 0).cast("int")
+
+
 def ceil_to(time: Column, step: int) -> Column:
     """The least multiple of `step` at or above `time`."""
     return floor_to(time + (step - 1), step)

@@ -3,6 +3,8 @@
 `from_json` alone stops reading at the end of the first value, so it accepts trailing garbage. It
 answers a broken text and `{}` alike, and it takes some syntax errors for fields of the wrong type.
 So the text is made the first of two elements of an array, which must be well-formed as a whole.
+The second element is a seal with the text's own digest. No text can supply that itself, so one that
+closes the array early is found out.
 """
 
 from pyspark.sql import Column
@@ -16,6 +18,11 @@ def json_object(text: Column, schema: str) -> Column:
 
     A field whose value does not fit its type is null, and the other fields are kept.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    parsed = F.from_json(wrapped, f"array<struct<{schema}>>", _STANDARD_JSON)
-    return F.when(F.json_array_length(wrapped) == 2, F.get(parsed, 0))
+    seal = F.md5(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    parsed = F.from_json(wrapped, f"array<struct<{schema}, _seal string>>", _STANDARD_JSON)
+
+    def opened(both: Column) -> Column:
+        return F.when(F.get(both, 1)["_seal"] == seal, both[0].dropFields("_seal"))
+
+    return F.when(F.json_array_length(wrapped) == 2, F.transform(F.array(parsed), opened)[0])

@@ -1,69 +1,27 @@
 """Label propagation from known bots to other ips, through the categories that they share."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botwatch.storage.folders import cached, materialize
+from botwatch.storage.folders import materialize, scratch_tables
 
-# Up to this many categories, their scores (12 bytes each) are broadcast rather than shuffled.
-BROADCAST_CATEGORIES = 1_000_000
 
-# Every iteration starts a task per cached partition, so a partition should be worth one.
-_LEAST_LINKS_PER_TASK = 25_000
-
-
-def spread_suspicion(
-    requests: DataFrame,
-    known_bots: DataFrame,
-    iterations: int = 10,
-    broadcast_categories: int = BROADCAST_CATEGORIES,
-) -> DataFrame:
+def spread_suspicion(requests: DataFrame, known_bots: DataFrame, iterations: int = 10) -> DataFrame:
     """Score every ip from 0 to 1 by how close its categories bring it to the `known_bots`.
 
     An ip's prior is 1 if it is a known bot, else 0. In each iteration a category takes the mean
-    score of its ips, then an ip takes half its prior plus half the mean of its categories.
+    score of its ips, then an ip takes half its prior plus half the mean of its categories. Scores
+    are stored between steps, so Spark knows their size and chooses the join.
     """
-    links = materialize(requests.select("ip", "category_id").dropna().distinct(), "links")
-    link_count, categories = links.agg(F.count("*"), F.count_distinct("category_id")).first()
+    ip_score = ((F.col("prior") + F.avg("category_score")) / 2).alias("score")
     priors = known_bots.select("ip", F.lit(1.0).alias("prior")).distinct()
-    weighted = links.join(priors, "ip", "left").fillna({"prior": 0.0})
-    if categories <= broadcast_categories:
-        scores = _spread_by_broadcast(weighted, link_count, iterations)
-    else:
-        scores = _spread_by_shuffle(weighted, iterations)
-    return scores.select("ip", (F.col("prior") == 1).alias("known_bot"), "score")
-
-
-def _spread_by_broadcast(links: DataFrame, link_count: int, iterations: int) -> DataFrame:
-    """For few categories, which also bound the links of any one ip.
-
-    The links are sorted by ip once and never move again. An iteration broadcasts the category
-    scores and shuffles only their partial sums.
-    """
-    most_tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(most_tasks, link_count // _LEAST_LINKS_PER_TASK + 1)
-    ip_score = (F.col("prior") + F.avg("category_score").over(Window.partitionBy("ip"))) / 2
-    with cached(links.repartition(tasks, "ip").sortWithinPartitions("ip")) as by_ip:
-        # Once the cache is filled, the optimizer knows its partitioning and order.
-        by_ip.count()
-        scored = by_ip.withColumn("score", F.col("prior"))
+    links = requests.select("ip", "category_id").dropna().distinct()
+    with scratch_tables(requests.sparkSession, "suspicion") as stash:
+        links = stash(links.join(priors, "ip", "left").fillna({"prior": 0.0}))
+        scores = links.select("ip", "prior", F.col("prior").alias("score")).distinct()
         for _ in range(iterations):
-            categories = F.broadcast(_category_scores(scored))
-            scored = by_ip.join(categories, "category_id").withColumn("score", ip_score)
-        scores = scored.groupBy("ip", "prior").agg(F.max("score").alias("score"))
-        return materialize(scores, "scores")
-
-
-def _spread_by_shuffle(links: DataFrame, iterations: int) -> DataFrame:
-    """For any number of categories: both means are aggregations, and both joins shuffle."""
-    ip_score = ((F.col("prior") + F.avg("category_score")) / 2).alias("score")
-    scores = links.select("ip", "prior", F.col("prior").alias("score")).distinct()
-    for _ in range(iterations):
-        scored = links.drop("prior").join(materialize(scores, "scores"), "ip")
-        categories = materialize(_category_scores(scored), "category-scores")
-        scores = links.join(categories, "category_id").groupBy("ip", "prior").agg(ip_score)
-    return scores
-
-
-def _category_scores(scored_links: DataFrame) -> DataFrame:
-    return scored_links.groupBy("category_id").agg(F.avg("score").alias("category_score"))
+            scored = links.drop("prior").join(stash(scores), "ip")
+            categories = stash(scored.groupBy("category_id").agg(F.avg("score").alias("category_score")))
+            scores = links.join(categories, "category_id").groupBy("ip", "prior").agg(ip_score)
+        known_bot = (F.col("prior") == 1).alias("known_bot")
+        return materialize(scores.select("ip", known_bot, "score"), "scores")

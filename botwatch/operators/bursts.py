@@ -1,61 +1,82 @@
 """A cheap counting pass that spares the detectors most human traffic.
 
 Telling categories apart is the dear part of the rule, and it matters only in windows with too many
-requests. Time is cut into panes of which no window touches more than two. A window with too many
-requests then touches a burst, a pane with over half that many, and reaches no further than the
-burst's neighbours.
-
-Those panes are hashed into a bitmap that every task gets, so the log is filtered where it is read
-and is not shuffled for it. A collision lets a few more requests through, which changes no verdict.
+requests. Time is cut into cells of which no window touches more than two. A window with too many
+requests then touches a burst, a cell with over half that many, and reaches no further than the
+burst's neighbours. Other windows may be left incomplete, which keeps them under the threshold all
+the more.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from botwatch.functions.bits import bit_of, word_of
 from botwatch.functions.epoch import floor_to
-from botwatch.rules import Rule
-
-# The bitmap has at most this many rows of 16 bytes, whatever the input: a bound for its broadcast.
-BITMAP_WORDS = 2**21
-
-# A larger input may have enough bursts to fill the bitmap, which would make the pass a waste.
-WORTHWHILE_BYTES = 128 * 2**30
+from botwatch.functions.metrics import request_counts
+from botwatch.operators.joins import screen
+from botwatch.operators.windows import Extremes, in_windows, pane_totals, with_ratio
+from botwatch.rules import Rule, Windows
 
 
 def near_bursts(
     requests: DataFrame, rule: Rule, key: str = "ip", time: str = "unix_time"
 ) -> DataFrame:
-    """A part of the requests that holds every window with the rule's rate sign in full.
+    """A part of a table's requests that holds every window with the rule's rate sign in full.
 
-    Other windows may be left incomplete, which keeps them under the threshold all the more. Streams
-    and very large tables are returned as they are, to be measured in a single pass.
+    The log is filtered where it is read, by a bitmap of bounded size. The more bursts there are,
+    the more other requests it lets through, which changes no verdict.
     """
-    if requests.isStreaming or _estimated_bytes(requests) > WORTHWHILE_BYTES:
-        return requests
+    placed = _in_cells(requests, rule.windows, key, time)
+    return screen(placed, _busy_cells(placed, rule, key, time), "cell").drop("cell")
 
-    windows = rule.windows
-    seconds = windows.slide if windows.length <= 2 * windows.slide else windows.length
-    pane = floor_to(time, seconds)
-    counts = requests.where(F.col(time).isNotNull()).groupBy(key, pane.alias("pane")).count()
-    bursts = counts.where(2 * F.col("count") > rule.count_over)
 
-    nearby = [F.xxhash64(key, F.try_add("pane", F.lit(step))) for step in (-seconds, 0, seconds)]
-    bitmap = (
-        bursts.select(F.explode(F.array(nearby)).alias("hash"))
-        .groupBy(_word(F.col("hash")).alias("burst_word"))
-        .agg(F.bit_or(bit_of(F.col("hash"))).alias("burst_bits"))
+def busy_windows(
+    requests: DataFrame,
+    rule: Rule,
+    key: str = "ip",
+    time: str = "unix_time",
+    extremes: Extremes | None = None,
+) -> DataFrame:
+    """The rows of `window_metrics` that have the rule's rate sign, for a table.
+
+    What the bitmap lets through is shuffled once, as one row per client and pane. Only the panes
+    that really lie near a burst are repeated for their windows and have their categories counted.
+    """
+    windows, extremes = rule.windows, extremes or {}
+    placed = _in_cells(requests, windows, key, time)
+    busy = _busy_cells(placed, rule, key, time)
+    finer = [floor_to(time, windows.pane)] if windows.pane < _cell_seconds(windows) else []
+    panes = screen(placed, busy, "cell").groupBy("cell", *finer)
+    panes = panes.agg(
+        *request_counts(),
+        *[pick(column).alias(name) for name, (pick, column) in extremes.items()],
+        F.collect_set("category_id").alias("categories"),
+        F.min(time).alias("time"),
     )
-    own = F.xxhash64(key, pane)
-    same_word = _word(own) == F.col("burst_word")
-    bit_is_set = F.col("burst_bits").bitwiseAND(bit_of(own)) != 0
-    return requests.join(F.broadcast(bitmap), same_word & bit_is_set, "semi")
+    kept = panes.join(busy.hint("shuffle_hash"), "cell", "semi").withColumn(key, F.col("cell.key"))
+    metrics = in_windows(kept, windows, "time", end="utime_end")
+    metrics = metrics.groupBy(key, "utime_start", "utime_end").agg(
+        *pane_totals(), *[pick(name).alias(name) for name, (pick, _) in extremes.items()]
+    )
+    return with_ratio(metrics.where(rule.rate_sign()))
+
+
+def _cell_seconds(windows: Windows) -> int:
+    return windows.slide if windows.length <= 2 * windows.slide else windows.length
 
 
-def _word(hashed: Column) -> Column:
-    return F.pmod(word_of(hashed), BITMAP_WORDS)
+def _cell(key: str, start: Column) -> Column:
+    return F.struct(F.col(key).alias("key"), start.alias("start"))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that `explain("cost")` shows, which is known without running a job."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def _in_cells(requests: DataFrame, windows: Windows, key: str, time: str) -> DataFrame:
+    timed = requests.where(F.col(time).isNotNull())
+    return timed.withColumn("cell", _cell(key, floor_to(time, _cell_seconds(windows))))
+
+
+def _busy_cells(placed: DataFrame, rule: Rule, key: str, time: str) -> DataFrame:
+    """Each burst and its two neighbours."""
+    seconds = _cell_seconds(rule.windows)
+    counts = placed.groupBy(key, floor_to(time, seconds).alias("start")).count()
+    nearby = [_cell(key, F.try_add("start", F.lit(step))) for step in (-seconds, 0, seconds)]
+    bursts = counts.where(2 * F.col("count") > rule.count_over)
+    return bursts.select(F.explode(F.array(nearby)).alias("cell"))

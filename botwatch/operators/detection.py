@@ -4,9 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botwatch.functions.epoch import instant
-from botwatch.operators.bursts import near_bursts
+from botwatch.operators.bursts import busy_windows, near_bursts
 from botwatch.operators.windows import in_windows, measure, window_metrics
-from botwatch.rules import ARRIVAL_TIME_RULE, EVENT_TIME_RULE, WATERMARK_SECONDS, Rule, Windows
+from botwatch.rules import (
+    ARRIVAL_TIME_RULE,
+    EVENT_TIME_RULE,
+    TOLERANCE_SECONDS,
+    WATERMARK_SECONDS,
+    Rule,
+)
+
+# The least and greatest event time of the requests in an arrival window.
+EVENT_SPAN = {"first_time": (F.min, "unix_time"), "last_time": (F.max, "unix_time")}
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _IPV4 = rf"\A(?:{_OCTET}\.){{3}}{_OCTET}\z"
@@ -14,7 +23,7 @@ _IPV4 = rf"\A(?:{_OCTET}\.){{3}}{_OCTET}\z"
 
 def suspect_windows(requests: DataFrame, rule: Rule = EVENT_TIME_RULE) -> DataFrame:
     """The rows of `window_metrics` that show all three signs of a bot."""
-    return window_metrics(near_bursts(requests, rule), rule.windows).where(rule.matches())
+    return busy_windows(requests, rule).where(rule.matches())
 
 
 def find_bots(
@@ -23,15 +32,21 @@ def find_bots(
     key: str = "ip",
     time: str = "unix_time",
     watermark_seconds: int | None = WATERMARK_SECONDS,
+    tolerance_seconds: int = TOLERANCE_SECONDS,
 ) -> DataFrame:
     """One row per client and event-time window in which the client looks like a bot.
 
     `requests` is a table or a stream with `type`, `category_id`, a client `key` and a `time` in
     epoch seconds. A stream can be written in append mode (final verdicts), update mode (verdicts
-    so far) or complete mode (all verdicts, ignoring the watermark).
+    so far) or complete mode (all verdicts, ignoring the watermark). A clock that runs more than
+    `tolerance_seconds` ahead does not move the watermark, so it cannot hide anyone else.
     """
-    busy = near_bursts(requests, rule, key, time)
-    metrics = window_metrics(busy, rule.windows, [key], time, watermark_seconds)
+    if requests.isStreaming:
+        metrics = window_metrics(
+            requests, rule.windows, [key], time, watermark_seconds, tolerance_seconds
+        )
+    else:
+        metrics = busy_windows(requests, rule, key, time)
     return metrics.where(rule.matches()).select(
         instant(F.col("utime_end")).alias("window_end"),
         instant(F.col("utime_start")).alias("window_start"),
@@ -64,25 +79,26 @@ def is_complete() -> Column:
     return F.col("unix_time").isNotNull() & F.col("category_id").isNotNull()
 
 
-def arrival_metrics(
-    requests: DataFrame,
-    windows: Windows = Windows(),
-    keys: tuple[str, ...] = ("ip",),
-    watermark_seconds: int | None = None,
-) -> DataFrame:
-    """`window_metrics` over `arrived_at`, with the least and greatest event time of each row."""
-    span = {"first_time": (F.min, "unix_time"), "last_time": (F.max, "unix_time")}
-    return window_metrics(_arrivals(requests), windows, keys, "arrival", watermark_seconds, span)
+def with_arrival(requests: DataFrame) -> DataFrame:
+    """Add `arrival`, the epoch second of `arrived_at`."""
+    return requests.withColumn("arrival", F.unix_seconds("arrived_at"))
 
 
 def find_bots_by_arrival(
-    requests: DataFrame,
-    rule: Rule = ARRIVAL_TIME_RULE,
-    watermark_seconds: int | None = WATERMARK_SECONDS,
+    requests: DataFrame, rule: Rule = ARRIVAL_TIME_RULE, watermark_seconds: int | None = None
 ) -> DataFrame:
-    """Suspect windows by when requests arrived, which no sender can fake; table or stream."""
-    busy = near_bursts(_arrivals(requests), rule, time="arrival")
-    metrics = arrival_metrics(busy, rule.windows, watermark_seconds=watermark_seconds)
+    """Suspect windows by when requests arrived, which no sender can fake; table or stream.
+
+    Each has its `first_time` and `last_time` by the sender's clock. A stream has no watermark by
+    default, because one would drop the records of a partition that is read later than the others.
+    """
+    arrivals = with_arrival(requests.where(is_complete()))
+    if requests.isStreaming:
+        metrics = window_metrics(
+            arrivals, rule.windows, ["ip"], "arrival", watermark_seconds, extremes=EVENT_SPAN
+        )
+    else:
+        metrics = busy_windows(arrivals, rule, time="arrival", extremes=EVENT_SPAN)
     return metrics.where(rule.matches())
 
 
@@ -103,7 +119,3 @@ def find_bot_subnets(requests: DataFrame, rule: Rule = EVENT_TIME_RULE) -> DataF
         .agg(F.count("*").alias("ips"), F.max("count").alias("top_ip_cnt"))
     )
     return suspects.select(*keys, "cnt").join(members, keys)
-
-
-def _arrivals(requests: DataFrame) -> DataFrame:
-    return requests.where(is_complete()).withColumn("arrival", F.unix_seconds("arrived_at"))

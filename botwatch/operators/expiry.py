@@ -2,8 +2,9 @@
 
 Under expiry from creation, a put creates an entry unless one is live, and the entry ends a fixed
 time later whatever else is put. Which puts create entries is a chain: each link is the first put
-at or after the previous link's deadline. An ordinary key's chain is followed in one short array.
-A crowded key's puts are never gathered; its chain is found by pointer doubling across the cluster.
+at or after the previous link's deadline. Each key's puts are cut into blocks of time, which are
+resolved side by side. A chain can enter a block only within its first lifetime, so a block reports
+just where each way of entering it leads, and those short summaries are stitched together.
 """
 
 from collections.abc import Sequence
@@ -11,41 +12,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from botwatch.functions.bits import bit_of
 from botwatch.functions.epoch import MICROS, floor_to
 from botwatch.rules import FLAG_TTL_SECONDS
-from botwatch.storage.folders import materialize
 
-# The most puts of one key that are ever held in one array.
-CROWDED_OVER = 200_000
-
-# The longest chain that is built in one array, which is copied for every link.
-_LONGEST_LISTED_CHAIN = 5_000
+_LIFETIMES_PER_BLOCK = 16
 
 
 def entries_from_creation(
-    puts: DataFrame,
-    ttl_seconds: int | Column = FLAG_TTL_SECONDS,
-    keys: Sequence[str] = ("ip",),
-    crowded_over: int = CROWDED_OVER,
+    puts: DataFrame, ttl_seconds: int | Column = FLAG_TTL_SECONDS, keys: Sequence[str] = ("ip",)
 ) -> DataFrame:
     """One row per entry: its `keys`, `created_at` and `expires_at`, a lifetime after creation.
 
-    `ttl_seconds` may be a column among the keys, to replay several lifetimes at once.
+    `ttl_seconds` may be a column among the keys, to replay several lifetimes at once. Puts with a
+    null key make no entry.
     """
-    keys, ttl = list(keys), _micros(ttl_seconds)
-    instants = puts.select(*keys, F.unix_micros("put_at").alias("at"))
-    longest_chain = F.least(F.floor((F.max("at") - F.min("at")) / ttl) + 1, F.count("*"))
-    sizes = instants.groupBy(keys).agg(F.count("*").alias("puts"), longest_chain.alias("links"))
-    crowded = sizes.where((F.col("puts") > crowded_over) | (F.col("links") > _LONGEST_LISTED_CHAIN))
-    links = crowded.agg(F.max("links")).first()[0]
-
-    if links is None:
-        creations = _follow_chains(instants, keys, ttl)
-    else:
-        crowded = materialize(crowded.select(keys), "crowded-keys")
-        creations = _follow_chains(instants.join(crowded, keys, "anti"), keys, ttl).union(
-            _double_chains(instants.join(crowded, keys, "semi").distinct(), keys, ttl, links)
-        )
+    keys, ttl, at = list(keys), _micros(ttl_seconds), F.unix_micros("put_at")
+    blocks = puts.dropna(subset=[*keys, "put_at"])
+    blocks = blocks.groupBy(*keys, floor_to(at, ttl * _LIFETIMES_PER_BLOCK).alias("block"))
+    blocks = blocks.agg(F.sort_array(F.collect_set(at)).alias("instants"))
+
+    entered = blocks.join(_stitched(_crossings(blocks, keys, ttl), keys), [*keys, "block"])
+    chain = _chain(F.col("instants")[_count_before(F.col("free_from"))], ttl)
+    creations = entered.select(*keys, F.explode(chain).alias("at"))
     return _as_entries(creations, keys, F.col("at"), F.col("at") + ttl)
 
 
@@ -110,57 +99,57 @@ def _as_entries(rows: DataFrame, keys: list[str], created: Column, expires: Colu
     )
 
 
-def _follow_chains(instants: DataFrame, keys: list[str], ttl: Column) -> DataFrame:
-    """The instants that create entries, by one pass over each key's sorted instants."""
+def _count_before(time: Column) -> Column:
+    """How many of a block's sorted `instants` lie before a time, by binary search."""
 
-    def step(chain: Column, at: Column) -> Column:
-        expired = at >= F.element_at(chain, -1) + ttl
-        return F.when(expired, F.array_append(chain, at)).otherwise(chain)
+    def advance(count: Column, power: Column) -> Column:
+        further = (count + bit_of(power)).cast("int")
+        return F.when(F.get("instants", further - 1) < time, further).otherwise(count)
 
-    listed = instants.groupBy(keys).agg(F.sort_array(F.collect_set("at")).alias("instants"))
-    first = F.slice("instants", 1, 1).cast("array<long>")
-    return listed.select(*keys, F.explode(F.aggregate("instants", first, step)).alias("at"))
+    powers = F.sequence(F.log2(F.size("instants") + 1).cast("int"), F.lit(0))
+    return F.aggregate(powers, F.lit(0), advance)
 
 
-def _double_chains(instants: DataFrame, keys: list[str], ttl: Column, links: int) -> DataFrame:
-    """The instants that create entries, for chains of up to `links` links, in log(links) joins.
+def _chain(first: Column, ttl: Column) -> Column:
+    """The instants of a block that create entries if `first` does."""
 
-    Each instant points to the one that would follow it in a chain. A step marks the instants that
-    marked ones point to, then lets every pointer reach twice as far.
-    """
-    pointers = materialize(_successors(instants, keys, ttl), "pointers")
-    chain = materialize(pointers.groupBy(keys).agg(F.min("at").alias("at")), "chain")
-    for step in range((links - 1).bit_length()):
-        if step:
-            pointers = materialize(_twice_as_far(pointers, keys), "pointers")
-        reached = pointers.dropna(subset="target").join(chain, [*keys, "at"], "semi")
-        chain = materialize(chain.union(reached.select(*keys, "target")), "chain")
-    return chain
+    def extend(chain: Column, _: Column) -> Column:
+        deadline = F.element_at(chain, -1) + ttl
+        longer = F.array_append(chain, F.col("instants")[_count_before(deadline)])
+        return F.when(F.element_at("instants", -1) >= deadline, longer).otherwise(chain)
 
+    steps = F.slice("instants", 2, _LIFETIMES_PER_BLOCK - 1)
+    return F.aggregate(steps, F.array(first).cast("array<long>"), extend)
 
-def _twice_as_far(pointers: DataFrame, keys: list[str]) -> DataFrame:
-    onward = pointers.select(*keys, F.col("at").alias("target"), F.col("target").alias("far"))
-    doubled = pointers.dropna(subset="target").join(onward, [*keys, "target"])
-    return doubled.select(*keys, "at", F.col("far").alias("target"))
 
+def _crossings(blocks: DataFrame, keys: list[str], ttl: Column) -> DataFrame:
+    """Each `deadline` with which a chain can leave a block, and the `latest` start that has it."""
 
-def _successors(instants: DataFrame, keys: list[str], ttl: Column) -> DataFrame:
-    """Each distinct instant with its `target`: the key's first instant a lifetime or more later.
+    def crossing(first: Column) -> Column:
+        deadline = F.element_at(_chain(first, ttl), -1) + ttl
+        return F.struct(first.alias("latest"), deadline.alias("deadline"), "block")
 
-    Instants and deadlines are sorted together within each second. A deadline that no instant of
-    its own second follows takes the first instant of the next second that has one.
-    """
-    marks = instants.select(*keys, "at", F.explode(F.lit([False, True])).alias("is_put"))
-    marks = marks.withColumn("mark", F.col("at") + F.when(F.col("is_put"), 0).otherwise(ttl))
-    marks = marks.withColumn("second", floor_to("mark", MICROS))
-    put = F.when(F.col("is_put"), F.col("mark"))
-
-    later_seconds = Window.partitionBy(keys).orderBy(F.desc("second"))
-    later_seconds = later_seconds.rowsBetween(Window.unboundedPreceding, -1)
-    seconds = marks.groupBy(*keys, "second").agg(F.min(put).alias("first"))
-    seconds = seconds.select(*keys, "second", F.min("first").over(later_seconds).alias("beyond"))
-
-    later_marks = Window.partitionBy(*keys, "second").orderBy(F.desc("mark"))
-    deadlines = marks.withColumn("near", F.min(put).over(later_marks)).where(~F.col("is_put"))
-    target = F.coalesce("near", "beyond").alias("target")
-    return deadlines.join(seconds, [*keys, "second"]).select(*keys, "at", target)
+    def is_last_of_its_kind(one: Column, place: Column) -> Column:
+        return ~F.get("crossings", place + 1)["deadline"].eqNullSafe(one["deadline"])
+
+    starts = F.slice("instants", 1, _count_before(F.col("block") + ttl) + 1)
+    listed = blocks.select(*keys, F.transform(starts, crossing).alias("crossings"))
+    return listed.withColumn("crossings", F.filter("crossings", is_last_of_its_kind))
+
+
+def _stitched(crossings: DataFrame, keys: list[str]) -> DataFrame:
+    """Each `block` in which a key gets an entry, and the instant that it is `free_from` there."""
+
+    def passage(block: Column, free_from: Column, deadline: Column) -> Column:
+        return F.struct(block.alias("block"), free_from.alias("free_from"), deadline.alias("until"))
+
+    def follow(path: Column, crossing: Column) -> Column:
+        free_from = F.element_at(path, -1)["until"]
+        longer = F.array_append(path, passage(crossing["block"], free_from, crossing["deadline"]))
+        return F.when(crossing["latest"] >= free_from, longer).otherwise(path)
+
+    outset = F.array(passage(F.lit(None), F.lit(None), F.lit(-(2**63))))
+    outset = outset.cast("array<struct<block long, free_from long, until long>>")
+    in_order = F.sort_array(F.flatten(F.collect_list("crossings"))).alias("crossings")
+    listed = crossings.groupBy(keys).agg(in_order)
+    return listed.select(*keys, F.inline(F.aggregate("crossings", outset, follow)))

@@ -13,6 +13,7 @@ from botwatch.operators.expiry import (
     is_live,
     with_live_entry,
 )
+from botwatch.operators.joins import screen
 from botwatch.operators.settings import with_each, with_zero_rows
 from botwatch.rules import FLAG_TTL_SECONDS
 from botwatch.storage.folders import materialize
@@ -69,11 +70,33 @@ def active_flags(
     """The entries that are live at `as_of`, by default the instant of the last put."""
     now = latest(puts, "put_at") if as_of is None else F.lit(as_of)
     so_far = puts.where(F.col("put_at") <= now)
-    live = entries_from_creation(so_far, ttl_seconds).where(is_live(now))
     recent = so_far.where(seconds_between("put_at", now) < ttl_seconds)
+    relevant = screen(so_far, recent, "ip")
+    live = entries_from_creation(relevant, ttl_seconds).where(is_live(now))
     return _fill(live, recent, ttl_seconds)
 
 
+def flag_changes(puts: DataFrame, ttl_seconds: int = FLAG_TTL_SECONDS) -> DataFrame:
+    """Each entry's being "created", "updated" to a greater value and "expired", as its `change`.
+
+    `changed_at` says when, `utime_end` is the value then and `expires_at` the entry's deadline.
+    """
+    values = puts.groupBy("ip", "put_at").agg(F.max("utime_end").alias("utime_end"))
+    placed = with_live_entry(values, entries_from_creation(puts, ttl_seconds), "put_at", ttl_seconds)
+    in_order = Window.partitionBy("ip", "created_at").orderBy("put_at")
+    before = F.max("utime_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    placed = placed.withColumns({"before": before, "next_put": F.lead("put_at").over(in_order)})
+
+    def change(kind: Column, at: str) -> Column:
+        value = F.greatest("utime_end", "before").alias("utime_end")
+        return F.struct(F.col(at).alias("changed_at"), kind.alias("change"), value)
+
+    raised = F.col("utime_end") > F.col("before")
+    put = change(F.when(F.isnull("before"), "created").when(raised, "updated"), "put_at")
+    end = change(F.when(F.isnull("next_put"), "expired"), "expires_at")
+    return placed.select("ip", F.inline(F.array(put, end)), "expires_at").dropna(subset="change")
+
+
 def count_timeline(puts: DataFrame, ttl_seconds: int = FLAG_TTL_SECONDS) -> DataFrame:
     """At each whole minute `as_of`: live entries, and those created and expired since the last."""
 

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from botwatch.functions.bits import bit_of, word_of
+
 _HOT_KEYS = 1024
 _ROWS_PER_SLICE = 256
 _MAX_BROADCAST_CELLS = 2_000_000
-_BITMAP_WORDS = 1 << 20
+BITMAP_WORDS = 1 << 20
 
 
 def join_spread(
@@ -47,8 +49,7 @@ def screen(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     slip through, so an exact join has to follow.
     """
     hashed = F.xxhash64(key)
-    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    word, bit = F.pmod(word_of(hashed), BITMAP_WORDS), bit_of(hashed)
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
     return rows.join(F.broadcast(bitmap), marked, "left_semi")

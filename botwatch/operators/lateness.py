@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 from botwatch.functions.epoch import MICROS, ceil_to, floor_to, period_start
 from botwatch.operators.bursts import near_bursts
 from botwatch.operators.settings import with_each, with_zero_rows
-from botwatch.operators.windows import in_windows, measure
-from botwatch.rules import EVENT_TIME_RULE, TRIGGER_SECONDS, WATERMARK_SECONDS, Rule, Windows
+from botwatch.operators.windows import in_windows, is_plausible, measure
+from botwatch.rules import (
+    EVENT_TIME_RULE,
+    TOLERANCE_SECONDS,
+    TRIGGER_SECONDS,
+    WATERMARK_SECONDS,
+    Rule,
+    Windows,
+)
 from botwatch.storage.folders import materialize
 from botwatch.storage.tables import SnapshotTable
 
@@ -22,12 +29,9 @@ SUSPECT_TABLE = (
 _METRICS = ("cnt", "clicks", "views", "uniq_cnt")
 
 
-def not_from_the_future(requests: DataFrame, tolerance: int = WATERMARK_SECONDS) -> DataFrame:
-    """The requests whose time is at most `tolerance` seconds after their arrival.
-
-    One sender whose clock runs far ahead would otherwise drag a watermark past everyone else.
-    """
-    return requests.where(F.col("unix_time") <= F.unix_seconds("arrived_at") + tolerance)
+def not_from_the_future(requests: DataFrame, tolerance: int = TOLERANCE_SECONDS) -> DataFrame:
+    """The requests whose time is at most `tolerance` seconds after their arrival."""
+    return requests.where(is_plausible(requests, "unix_time", tolerance))
 
 
 def watermark_losses(

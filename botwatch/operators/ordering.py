@@ -13,14 +13,16 @@ from botwatch.storage.folders import materialize
 _CHUNK_BITS = 16
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """Each key's row with the greatest `version`, and in `versions` how many rows the key has.
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], version: str, summed: Sequence[str] = ()
+) -> DataFrame:
+    """Each key's row with the greatest `version`, but with the totals of the `summed` columns.
 
     No two rows may share both key and version.
     """
     values = [name for name in rows.columns if name not in (*keys, version)]
     return rows.groupBy(*keys).agg(
-        *[F.max_by(name, version).alias(name) for name in values], F.count("*").alias("versions")
+        *[(F.sum(name) if name in summed else F.max_by(name, version)).alias(name) for name in values]
     )
 
 
@@ -28,7 +30,7 @@ def updated(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFra
     """The rows with `changes` added, which replace those with the same keys. Null equals null."""
     newer = changes.select(*rows.columns, F.lit(True))
     both = rows.withColumn("newer", F.lit(False)).union(newer)
-    return latest_per_key(both, keys, "newer").drop("versions")
+    return latest_per_key(both, keys, "newer")
 
 
 def top_per_group(

@@ -7,8 +7,8 @@ Signatures rest on two facts (Bayardo, Ma and Srikant, WWW 2007; Wang et al., SI
 items sorted rarest first, two sets that share `o` items have their first `l` shared ones among the
 first `size - o + l` of each. And if items are hashed into `m` classes, then of `(k - 1) * m + 1`
 shared items `k` are in one class. A signature is `k` items of one class from that front part. With
-`k = 1` these are few, but collide ever more as sets multiply over a fixed universe of items, so `k`
-is raised when the measured number of collisions asks for it.
+`k = 1` these are few, but collide ever more as sets multiply over a fixed universe of items. Longer
+signatures are more to write and far less likely to be shared by chance.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +16,10 @@ from pyspark.sql import functions as F
 
 from botwatch.functions.bits import bit_of
 from botwatch.operators.components import connected_components, relabel
+from botwatch.operators.joins import join_spread
 from botwatch.storage.folders import materialize
 
-_LONGEST_SIGNATURE = 3
-
-# Longer signatures are tried while a signature collides with more sets than this on average.
-_TOLERATED_COLLISIONS = 32
+SIGNATURE_ITEMS = 3
 
 # The sets of one signature are compared in tiles of about this many by this many.
 _TILE = 256
@@ -32,51 +30,53 @@ def rarest_first(members: DataFrame) -> DataFrame:
     members = materialize(members.select("id", "item").dropna().distinct(), "set-members")
     frequencies = members.groupBy("item").count()
     ordered = F.sort_array(F.collect_list(F.struct("count", "item")))["item"]
-    sets = members.join(frequencies, "item").groupBy("id").agg(ordered.alias("items"))
-    return materialize(sets, "sets")
-
+    counted = join_spread(members, frequencies, "item", "count", by=["id"])
+    return materialize(counted.groupBy("id").agg(ordered.alias("items")), "sets")
 
-def similar_pairs(sets: DataFrame) -> DataFrame:
-    """All similar pairs of the sets of `rarest_first`: `a` before `b`, `shared` and `jaccard`."""
-    buckets = _buckets(sets)
-    return _verified(_candidates(buckets, buckets).where(F.col("a") < F.col("b")), sets)
 
+def similar_pairs(sets: DataFrame, length: int = SIGNATURE_ITEMS) -> DataFrame:
+    """All similar pairs of the sets of `rarest_first`: `a` before `b`, `shared` and `jaccard`.
 
-def similar_groups(sets: DataFrame) -> DataFrame:
-    """Each set's `id` with a `component` that it shares with all sets linked to it by similarity.
-
-    Of equal sets only one takes part in the search, however many copies there are.
+    Of equal sets only one is compared, and its pairs are then spelled out for the copies.
     """
-    originals = sets.groupBy("items").agg(F.min("id").alias("id")).select("id", "items")
-    originals = materialize(originals, "distinct-sets")
-    components = originals.join(_groups(originals), "id").drop("id")
-    return sets.join(components, "items").select("id", "component")
+    originals, copies = _originals(sets)
+    buckets = _buckets(originals, length)
+    candidates = _candidates(buckets, buckets).where(F.col("a") < F.col("b")).select("a", "b")
+    pairs = _verified(candidates.union(originals.select("id", "id")), originals)
+    for side in ("a", "b"):
+        pairs = pairs.join(copies.toDF(f"copy_{side}", side), side)
+    pairs = pairs.where((F.col("a") != F.col("b")) | (F.col("copy_a") < F.col("copy_b")))
+    a, b = F.least("copy_a", "copy_b").alias("a"), F.greatest("copy_a", "copy_b").alias("b")
+    return pairs.select(a, b, "shared", "jaccard")
 
 
-def _groups(sets: DataFrame) -> DataFrame:
-    """`similar_groups` of distinct sets.
+def similar_groups(sets: DataFrame, length: int = SIGNATURE_ITEMS) -> DataFrame:
+    """Each set's `id` with a `component` that it shares with all sets linked to it by similarity.
 
-    A huge group need not be compared pair by pair to be connected. In a bucket larger than a tile,
-    sets are first compared only with the bucket's leader. Only those that then still are outside
-    the leader's component are compared with the rest of the bucket, which keeps the result exact.
+    A huge group need not be compared pair by pair to be connected. Of equal sets only one takes
+    part, and it is first compared only with the leaders of its buckets. Only the sets that then
+    still are outside a leader's component meet the rest of its bucket, which keeps the result exact.
     """
-    buckets = _buckets(sets)
-    crowded = F.col("members") > _TILE
-    small, large = buckets.where(~crowded), buckets.where(crowded)
-    first_pairs = _candidates(small, small).where(F.col("a") < F.col("b")).select("a", "b")
-    first_pairs = first_pairs.union(large.select("leader", "id"))
-    labels = connected_components(materialize(_verified(first_pairs, sets), "links"))
-    groups = relabel(sets.select("id", F.col("id").alias("component")), "component", labels)
-    if large.isEmpty():
-        return groups
-
-    placed = relabel(large.withColumn("component", F.col("id")), "component", labels)
+    originals, copies = _originals(sets)
+    buckets = _buckets(originals, length)
+    labels = connected_components(_verified(buckets.select("leader", "id").toDF("a", "b"), originals))
+
+    placed = relabel(buckets.withColumn("component", F.col("id")), "component", labels)
     placed = materialize(relabel(placed, "leader", labels), "placed")
     outsiders = placed.where(F.col("component") != F.col("leader"))
     apart = F.col("left.component") != F.col("right.component")
-    links = _verified(_candidates(outsiders, placed).where(apart), sets)
-    links = relabel(relabel(links, "a", labels), "b", labels)
-    return relabel(groups, "component", connected_components(materialize(links, "links")))
+    links = _verified(_candidates(outsiders, placed).where(apart), originals)
+    merges = connected_components(relabel(relabel(links, "a", labels), "b", labels))
+    groups = relabel(copies.toDF("id", "component"), "component", labels)
+    return relabel(groups, "component", merges)
+
+
+def _originals(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct sets under their smallest ids, and each `id` with that of its `original`."""
+    distinct = sets.groupBy("items").agg(F.min("id").alias("original"), F.count("*").alias("copies"))
+    distinct = materialize(distinct, "distinct-sets")
+    copies = join_spread(sets, distinct, "items", "copies", by=["id"]).select("id", "original")
+    return distinct.select(F.col("original").alias("id"), "items"), materialize(copies, "copies")
 
 
 def signatures(sets: DataFrame, length: int) -> DataFrame:
@@ -128,23 +128,16 @@ def _classes(sets: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _buckets(sets: DataFrame) -> DataFrame:
+def _buckets(sets: DataFrame, length: int) -> DataFrame:
     """The signatures that several sets have, each with the number of its `members` and a `leader`.
 
     The leader is picked by hash, so it most likely belongs to the bucket's largest family.
     """
-    leader = F.min_by("id", F.xxhash64("signature", "id")).alias("leader")
-    trials = []
-    for length in range(1, _LONGEST_SIGNATURE + 1):
-        signed = signatures(sets, length)
-        buckets = signed.groupBy("signature").agg(F.count("*").alias("members"), leader)
-        total, pairs = buckets.agg(F.sum("members"), F.sum(F.pow("members", 2))).fillna(0).first()
-        shared = buckets.where(F.col("members") > 1)
-        trials.append((total + pairs, signed.join(shared, "signature")))
-        if pairs <= _TOLERATED_COLLISIONS * total:
-            break
-    _, cheapest = min(trials, key=lambda trial: trial[0])
-    return materialize(cheapest, "buckets")
+    signed = materialize(signatures(sets, length), "signatures")
+    leader = F.min_by("id", F.xxhash64("id")).alias("leader")
+    buckets = signed.groupBy("signature").agg(F.count("*").alias("members"), leader)
+    shared = buckets.where(F.col("members") > 1)
+    return materialize(join_spread(signed, shared, "signature", "members", by=["id"]), "buckets")
 
 
 def _candidates(left: DataFrame, right: DataFrame) -> DataFrame:

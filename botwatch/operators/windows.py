@@ -6,28 +6,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botwatch.functions.bits import bit_of, word_of
-from botwatch.functions.epoch import LAST_CALENDAR_SECOND, floor_to
+from botwatch.functions.epoch import LAST_CALENDAR_SECOND, calendar_instant, floor_to
 from botwatch.functions.metrics import count_ratio, is_click, is_view, request_counts
-from botwatch.rules import Windows
+from botwatch.rules import TOLERANCE_SECONDS, Windows
 
 # Output name -> (`F.min` or `F.max`, input column).
 Extremes = Mapping[str, tuple[Callable[[str], Column], str]]
 
 
 def in_windows(
-    rows: DataFrame, windows: Windows, time: str = "unix_time", start: str = "utime_start"
+    rows: DataFrame,
+    windows: Windows,
+    time: str = "unix_time",
+    start: str = "utime_start",
+    end: str | None = None,
 ) -> DataFrame:
     """Repeat each row for every window that holds its `time`, adding the window's `start`.
 
     Rows without a time are in no window. Unlike `pyspark.sql.functions.window` this works on
-    epoch seconds, so a sender that reports microseconds cannot overflow a timestamp.
+    epoch seconds, so a sender that reports microseconds cannot overflow a timestamp. A bound that
+    does not fit 64 bits is null; the `end`, if it is given a name, then tells the windows apart.
     """
     ages = F.sequence(F.lit(0), F.lit(windows.length - 1), F.lit(windows.slide))
     rows = rows.where(F.col(time).isNotNull()).withColumn("window_age", F.explode(ages))
     if windows.length % windows.slide:
         rows = rows.where(F.col("window_age") + F.pmod(time, windows.slide) < windows.length)
-    starts = F.try_subtract(floor_to(time, windows.slide), "window_age")
-    return rows.withColumn(start, starts).drop("window_age")
+    since_start = F.pmod(time, windows.slide) + F.col("window_age")
+    bounds = {start: F.try_subtract(time, since_start)}
+    if end:
+        bounds[end] = F.try_add(time, windows.length - since_start)
+    return rows.withColumns(bounds).drop("window_age")
 
 
 def window_end(windows: Windows) -> Column:
@@ -92,6 +100,7 @@ def window_metrics(
     keys: Sequence[str] = ("ip",),
     time: str = "unix_time",
     watermark_seconds: int | None = None,
+    tolerance_seconds: int = TOLERANCE_SECONDS,
     extremes: Extremes | None = None,
 ) -> DataFrame:
     """Measure every client in every window that holds one of its requests.
@@ -99,19 +108,31 @@ def window_metrics(
     The result has the `keys`, `utime_start`, `utime_end`, the columns of `measure` and `ratio`.
 
     `watermark_seconds` matters to streams only: a window is closed, and its state dropped, once
-    the stream has seen a time that far past its end. Without it late requests always count.
+    the stream has seen a time that far past its end. Without it late requests always count. A time
+    over `tolerance_seconds` ahead of its arrival counts in its own windows but closes no others.
     """
-    rows, groups = in_windows(requests, windows, time), [*keys, "utime_start"]
+    rows = in_windows(requests, windows, time, end="utime_end")
+    groups = [*keys, "utime_start", "utime_end"]
     if requests.isStreaming and watermark_seconds is not None:
-        rows = _with_closing_time(rows, windows, watermark_seconds)
+        rows = _with_closing_time(rows, time, watermark_seconds, tolerance_seconds)
         groups.append("closes_at")
-    return with_end_and_ratio(measure(rows, groups, extremes=extremes).drop("closes_at"), windows)
+    return with_ratio(measure(rows, groups, extremes=extremes).drop("closes_at"))
+
+
+def with_ratio(measured: DataFrame) -> DataFrame:
+    """Add the click-to-view `ratio` to measured windows."""
+    return measured.withColumn("ratio", count_ratio(F.col("clicks"), F.col("views")))
 
 
 def with_end_and_ratio(measured: DataFrame, windows: Windows) -> DataFrame:
-    """Add `utime_end` and the click-to-view `ratio` to measured windows."""
-    ratio = count_ratio(F.col("clicks"), F.col("views"))
-    return measured.withColumns({"utime_end": window_end(windows), "ratio": ratio})
+    """Add `utime_end` as well."""
+    return with_ratio(measured.withColumn("utime_end", window_end(windows)))
+
+
+def is_plausible(rows: DataFrame, time: str, tolerance_seconds: int) -> Column:
+    """Whether a time is at most so far ahead of `arrived_at`, or of the present if rows lack it."""
+    arrival = F.col("arrived_at") if "arrived_at" in rows.columns else F.current_timestamp()
+    return F.col(time) <= F.unix_seconds(arrival) + tolerance_seconds
 
 
 def panes(
@@ -144,14 +165,16 @@ def pane_totals() -> list[Column]:
     ]
 
 
-def _with_closing_time(rows: DataFrame, windows: Windows, delay: int) -> DataFrame:
-    """Put the watermark on the windows' ends.
+def _with_closing_time(rows: DataFrame, time: str, delay: int, tolerance: int) -> DataFrame:
+    """Let plausible event times drive the watermark, and let it act on the windows' ends.
 
-    The newest end lies one window length past the newest slide boundary, so the delay grows by
-    that length. Ends that no watermark can express, such as those before 1970, are pulled to the
+    As in `pyspark.sql.functions.window`, the end inherits the watermark with the metadata of the
+    time column. Ends that no watermark can express, such as those before 1970, are pulled to the
     nearest that it can; the window's true bounds are not touched.
     """
-    start = F.least(F.col("utime_start"), F.lit(LAST_CALENDAR_SECOND - windows.length))
-    end = F.when(F.col("utime_start") > -windows.length, start + windows.length).otherwise(1)
-    closing = rows.withColumn("closes_at", F.timestamp_seconds(end))
-    return closing.withWatermark("closes_at", f"{delay + windows.length} seconds")
+    believed = F.when(is_plausible(rows, time, tolerance), calendar_instant(F.col(time)))
+    marked = rows.withColumn("seen_at", F.coalesce(believed, F.timestamp_seconds(F.lit(0))))
+    marked = marked.withWatermark("seen_at", f"{delay} seconds")
+    end = F.greatest(F.least("utime_end", F.lit(LAST_CALENDAR_SECOND)), F.lit(1))
+    closes_at = F.timestamp_seconds(end).alias("closes_at", metadata=marked.schema["seen_at"].metadata)
+    return marked.select(*rows.columns, closes_at)

@@ -1,16 +1,24 @@
 """The production jobs, from raw feed to flag table, replayed over archived feeds."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botwatch.operators.flag_journal import latest
+from botwatch.functions.epoch import HOUR, period_start
 from botwatch.plans import sql_parts as sql
+from botwatch.rules import TRIGGER_SECONDS
 from botwatch.sources.logs import decode_lines
 from botwatch.sources.tables import read_table
 from botwatch.sources.topics import decode_records
+from botwatch.storage.flags import FLAG
+from botwatch.storage.folders import new_folder
+from botwatch.storage.tables import AppendTable
 from botwatch.streaming.arrival import ArrivalBotJob, ArrivalReportJob
+from botwatch.streaming.change_feed import FlagChangeFeedJob
 from botwatch.streaming.event_time import BotJob, LiveBotJob
-from botwatch.streaming.flagging import FlagSinkJob
+from botwatch.streaming.flagging import FlagSinkJob, SharedFlagStoreJob
+from botwatch.streaming.job import wall_clock
 from botwatch.streaming.replay import Feed, LogFeed, job_folders, log_line, replay
 
 _SUSPECT = ("ip", "utime_start", "utime_end", "cnt", "uniq_cnt", "ratio")
@@ -41,7 +49,7 @@ def arrival_window_bot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = _topic_feed(spark, data_dir)
     folders = job_folders(spark, "arrival-bots")
     job = ArrivalBotJob(decode_records(feed.stream()), echo=log_line, **folders)
-    return replay(job, feed).suspects.read().withColumnRenamed("utime_end", "batch_time")
+    return replay(job, feed).suspects().withColumnRenamed("utime_end", "batch_time")
 
 
 _ARRIVAL_METRICS_SQL = f"""(
@@ -61,7 +69,7 @@ def arrival_batch_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = _topic_feed(spark, data_dir)
     folders = job_folders(spark, "arrival-report")
     job = ArrivalReportJob(decode_records(feed.stream()), echo=log_line, **folders)
-    return replay(job, feed).report.read()
+    return replay(job, feed).report()
 
 
 ARRIVAL_REPORT_SQL = f"""
@@ -73,21 +81,51 @@ ARRIVAL_REPORT_SQL = f"""
     FROM {_ARRIVAL_METRICS_SQL} GROUP BY batch_time"""
 
 
-def live_flagging_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start the endless job on its wall-clock trigger, and list the live flags after one trigger.
-
-    The archive is the backlog that the job finds when it starts. The flags' `created_at` is the
-    real time of that trigger. `python -m botwatch live` runs the same job without stopping it.
+def flag_change_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag bots as their arrival windows end, and list each flag's creation, updates and expiry."""
+    feed = _topic_feed(spark, data_dir)
+    records = decode_records(feed.stream()).withColumn("now", F.col("arrived_at"))
+    job = FlagChangeFeedJob(records, **job_folders(spark, "flag-changes"))
+    return replay(job, feed).changes.read()
+
+
+FLAG_CHANGES_SQL = f"""
+    WITH verdicts AS MATERIALIZED (
+        SELECT ip, last_time AS utime_end, to_timestamp(batch_time) AS put_at
+        FROM {_ARRIVAL_METRICS_SQL} WHERE ip IS NOT NULL AND {sql.IS_ARRIVAL_SUSPECT}),
+    flags AS MATERIALIZED (FROM {sql.entries("verdicts")})
+    SELECT ip, epoch(put_at)::BIGINT AS change_time,
+           if(put_at = created_at, 'created', 'updated') AS change, v.utime_end AS last_time
+    FROM verdicts v JOIN flags f USING (ip)
+    WHERE created_at <= put_at AND put_at < expires_at AND NOT EXISTS (
+        FROM verdicts e WHERE e.ip = v.ip AND e.utime_end >= v.utime_end
+                          AND f.created_at <= e.put_at AND e.put_at < v.put_at)
+    UNION ALL SELECT ip, epoch(expires_at)::BIGINT, 'expired', utime_end FROM flags"""
+
+
+def live_flagging_job(spark: SparkSession, data_dir: str, triggers: int = 3) -> DataFrame:
+    """Rehearse the endless job for a few triggers, and list its flags and whether they have lapsed.
+
+    The job's clock starts at the present and moves on by a trigger interval after each part of the
+    archive, so that nobody has to wait. `python -m botwatch live` runs the same job in real time.
     """
-    feed = Feed(read_table(spark, data_dir, "topic_records"), delivery=F.lit(0))
+    now = wall_clock()
+    feed = Feed.in_spans(read_table(spark, data_dir, "topic_records"), "arrived_at", triggers)
     folders = job_folders(spark, "live-bots")
-    job = LiveBotJob(decode_records(feed.stream()), echo=log_line, **folders)
-    try:
-        feed.deliver(0)
-        job.run_one_trigger()
-    finally:
-        feed.discard()
-    return job.flags.live(latest(job.flags.read(), "created_at")).drop("entries")
+    job = LiveBotJob(decode_records(feed.stream()), clock=lambda: now, echo=log_line, **folders)
+    seen = AppendTable(spark, new_folder(spark, "listings"), FLAG)
+
+    def look_and_wait(number: int) -> None:
+        nonlocal now
+        seen.append(job.flags.read(), number)
+        now += timedelta(seconds=TRIGGER_SECONDS)
+
+    remaining = replay(job, feed, after=look_and_wait).flags.read()
+    flags = seen.read().withColumn("lapsed", F.lit(True))
+    flags = flags.union(remaining.withColumn("lapsed", F.lit(False)))
+    return flags.groupBy("ip", "created_at", "expires_at").agg(
+        F.max("utime_end").alias("utime_end"), F.min("lapsed").alias("lapsed")
+    )
 
 
 def flag_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,5 +148,31 @@ FLAG_SINK_SQL = f"""
     FROM {sql.entries("accepted")} GROUP BY ip"""
 
 
+def shared_flag_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a store of live flags from hourly deliveries, and list what a reader finds after each."""
+    hour_end = period_start("put_at", HOUR) + HOUR
+    feed = Feed(read_table(spark, data_dir, "flag_puts"), hour_end)
+    puts = feed.stream().withColumn("now", F.timestamp_seconds(hour_end))
+    job = SharedFlagStoreJob(puts, **job_folders(spark, "flag-store"))
+    listings = AppendTable(spark, new_folder(spark, "listings"), f"as_of bigint, {FLAG}")
+
+    def read_from_outside(as_of: int) -> None:
+        found = spark.read.parquet(job.flags.path)
+        listings.append(found.withColumn("as_of", F.lit(as_of).cast("long")), as_of)
+
+    replay(job, feed, after=read_from_outside)
+    return listings.read().drop("entries")
+
+
+SHARED_FLAG_STORE_SQL = f"""
+    WITH clocks AS (
+        SELECT DISTINCT {sql.floor_to("floor(epoch(put_at))::BIGINT", 3600)} + 3600 AS as_of
+        FROM flag_puts)
+    SELECT as_of, ip, max(p.utime_end) AS utime_end, created_at, expires_at
+    FROM clocks JOIN {sql.entries()} ON epoch(created_at) < as_of AND as_of < epoch(expires_at)
+    JOIN flag_puts p USING (ip)
+    WHERE created_at <= put_at AND epoch(put_at) < as_of GROUP BY ALL"""
+
+
 def _topic_feed(spark: SparkSession, data_dir: str) -> Feed:
     return Feed.in_spans(read_table(spark, data_dir, "topic_records"), "arrived_at", 2)

@@ -10,13 +10,11 @@ from botwatch.streaming.alerts import EarlyAlertJob
 from botwatch.streaming.flagging import EnforcementJob
 from botwatch.streaming.replay import Feed, equal_spans, job_folders, log_line, replay
 from botwatch.streaming.totals import WindowTotalsJob
+from botwatch.streaming.visits import VisitJob
 
 # Jobs whose result does not depend on the batches get the archive in this many deliveries.
 _DELIVERIES = 3
 
-# One state bucket per this many archived requests, which bounds what a bucket can ever hold.
-_REQUESTS_PER_BUCKET = 2_000_000
-
 
 def stream_restart_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ip that was suspect after some hourly delivery, in a run with a restart."""
@@ -76,10 +74,8 @@ WINDOW_UPDATES_SQL = f"""
 
 def stream_early_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first minute in which each window looked suspect, and whether it does in the end."""
-    requests = read_table(spark, data_dir, "requests")
-    feed = Feed.in_spans(requests, "arrived_at", _DELIVERIES)
-    buckets = requests.count() // _REQUESTS_PER_BUCKET + 1
-    job = EarlyAlertJob(feed.stream(), buckets=buckets, **job_folders(spark, "alerts"))
+    feed = Feed.in_spans(read_table(spark, data_dir, "requests"), "arrived_at", _DELIVERIES)
+    job = EarlyAlertJob(feed.stream(), **job_folders(spark, "alerts"))
     return replay(job, feed).in_hindsight()
 
 
@@ -154,5 +150,27 @@ ENFORCEMENT_SQL = f"""
     GROUP BY ALL"""
 
 
+def stream_visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ip's visits, which half an hour without requests ends, with those of bots marked."""
+    feed = Feed.in_spans(read_table(spark, data_dir, "requests"), "arrived_at", _DELIVERIES)
+    return replay(VisitJob(feed.stream(), **job_folders(spark, "visits")), feed).visits()
+
+
+VISITS_SQL = f"""
+    WITH paused AS (
+        SELECT *, unix_time::HUGEINT - lag(unix_time) OVER (PARTITION BY ip ORDER BY unix_time) AS gap
+        FROM {sql.ADDRESSED}),
+    numbered AS MATERIALIZED (
+        SELECT *, count(*) FILTER (gap >= 1800) OVER (PARTITION BY ip ORDER BY unix_time) AS visit
+        FROM paused),
+    verdicts AS (
+        SELECT ip, visit, bool_or({sql.IS_SUSPECT}) AS bot_visit
+        FROM {sql.metrics("numbered", key="ip, visit")} GROUP BY ip, visit)
+    SELECT * EXCLUDE (visit, ratio)
+    FROM (SELECT ip, visit, min(unix_time) AS first_time, max(unix_time) AS last_time, {sql.MEASURES}
+          FROM numbered GROUP BY ip, visit)
+    JOIN verdicts USING (ip, visit)"""
+
+
 def _hourly_feed(spark: SparkSession, data_dir: str) -> Feed:
     return Feed(read_table(spark, data_dir, "requests"), period_start("arrived_at", HOUR))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from botwatch.operators import lateness, traffic
+from botwatch.operators import attribution, lateness, timeliness, traffic
 from botwatch.plans import sql_parts as sql
 from botwatch.sources.tables import read_table
 from botwatch.storage.folders import materialize, new_folder
@@ -120,3 +120,47 @@ HOURLY_BOT_SHARE_SQL = f"""
     FROM (SELECT *, min(unix_time) FILTER (is_bot) OVER (PARTITION BY ip) AS debut
           FROM {sql.MARKED_REQUESTS} WHERE unix_time IS NOT NULL)
     GROUP BY hour_start"""
+
+
+def detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each attack ran, and how much it did, before a live job would have flagged it."""
+    return timeliness.attack_delays(read_table(spark, data_dir, "requests"))
+
+
+DETECTION_DELAY_SQL = f"""
+    WITH copies AS (
+        SELECT *, {sql.floor_to(sql.ARRIVAL, 60)} + 60 AS counts_from
+        FROM {sql.windowed()} SEMI JOIN {sql.suspects()} USING (ip, utime_start)),
+    judgements AS (
+        SELECT ip, utime_start AS start, judged, {sql.MEASURES}
+        FROM (SELECT DISTINCT ip, utime_start, counts_from AS judged FROM copies)
+        JOIN copies USING (ip, utime_start)
+        WHERE counts_from <= judged GROUP BY ip, utime_start, judged),
+    attacks AS (
+        SELECT ip, utime_start, utime_end, min(judged) AS flag_time
+        FROM ({BOT_EPISODES_SQL}) JOIN judgements USING (ip)
+        WHERE {sql.IS_SUSPECT} AND start BETWEEN utime_start AND utime_end - 1 GROUP BY ALL)
+    SELECT ip, utime_start, utime_end, count(*) AS request_cnt, min(unix_time) AS first_time,
+           flag_time, flag_time - first_time AS delay_seconds,
+           count(*) FILTER (unix_time < flag_time) AS made_before,
+           count(*) FILTER (epoch(arrived_at) < flag_time) AS arrived_before
+    FROM attacks JOIN requests USING (ip) WHERE unix_time BETWEEN utime_start AND utime_end - 1
+    GROUP BY ip, utime_start, utime_end, flag_time"""
+
+
+def click_view_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ip, the share of clicks on categories that it had not viewed in the last two minutes."""
+    return attribution.blind_clicks(read_table(spark, data_dir, "requests"))
+
+
+CLICK_ATTRIBUTION_SQL = f"""
+    WITH typed AS (FROM {sql.ADDRESSED} WHERE category_id IS NOT NULL),
+    waits AS (
+        SELECT c.ip, c.unix_time::HUGEINT - v.unix_time AS wait
+        FROM (FROM typed WHERE lower(type) = 'click') c
+        ASOF LEFT JOIN (FROM typed WHERE lower(type) = 'view') v
+            ON c.ip = v.ip AND c.category_id = v.category_id AND c.unix_time >= v.unix_time)
+    SELECT ip, count(*) AS clicks, count(*) FILTER (wait < 120) AS backed_clicks,
+           (clicks - backed_clicks) / clicks AS blind_share,
+           avg(wait) FILTER (wait < 120) AS mean_wait
+    FROM waits GROUP BY ip"""

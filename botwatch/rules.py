@@ -11,6 +11,9 @@ TRIGGER_SECONDS = 60
 FLAG_TTL_SECONDS = 90
 WATERMARK_SECONDS = 300
 
+# How far a sender's clock may run ahead of a request's arrival and still be believed.
+TOLERANCE_SECONDS = 300
+
 
 @dataclass(frozen=True)
 class Windows:

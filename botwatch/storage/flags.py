@@ -8,25 +8,35 @@ from pyspark.sql import functions as F
 from botwatch.functions.epoch import plus_seconds
 from botwatch.operators.expiry import is_live
 from botwatch.operators.flag_journal import entry_history
+from botwatch.operators.ordering import updated
 from botwatch.rules import FLAG_TTL_SECONDS
 from botwatch.storage.folders import materialize
-from botwatch.storage.tables import SnapshotTable
+from botwatch.storage.keyed import KeyedTable
 
 Instant = datetime | Column
 
 FLAG = "ip string, utime_end bigint, created_at timestamp, expires_at timestamp, entries bigint"
+FLAG_BUCKETS = 16
 
 
 class FlagTable:
-    """Each ip's latest entry, live or expired.
+    """Each ip's latest entry, as plain Parquet files that other programs may read directly.
 
     `utime_end` is the flag's value, the end of the newest suspect window. An entry expires
     `ttl_seconds` after its creation; a put before then may raise the value but never the deadline,
-    and a put after that creates the next entry. `entries` counts how many the ip has had.
+    and a put after that creates the next entry. `entries` counts how many the ip has had since it
+    was last purged. A write touches only the hash buckets of the ips that it changes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, ttl_seconds: int = FLAG_TTL_SECONDS):
-        self._table = SnapshotTable(spark, path, FLAG)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        ttl_seconds: int = FLAG_TTL_SECONDS,
+        buckets: int = FLAG_BUCKETS,
+    ):
+        self.path = path
+        self._table = KeyedTable(spark, path, FLAG, "ip", buckets)
         self._ttl = ttl_seconds
 
     def read(self) -> DataFrame:
@@ -38,8 +48,9 @@ class FlagTable:
         return self.read().where(is_live(F.current_timestamp() if at is None else F.lit(at)))
 
     def load(self, flags: DataFrame) -> None:
-        """Start from flags (`ip`, `utime_end`, `created_at`) that were kept elsewhere."""
-        self._store(flags.withColumn("entries", F.lit(1).cast("long")))
+        """Start over from flags (`ip`, `utime_end`, `created_at`) that were kept elsewhere."""
+        loaded = self._as_changes(flags.withColumn("entries", F.lit(1).cast("long")))
+        self._table.update(lambda stored: updated(_deleted(stored), loaded, ["ip"]))
 
     def flag(
         self, suspects: DataFrame, at: Instant, batch_id: int | None = None, purge: bool = False
@@ -48,14 +59,20 @@ class FlagTable:
 
         A flag never moves back in time. With `purge`, entries that have expired by then go first.
         """
-        stored = self._unexpired(at) if purge else self.read()
-        self._store(self._merged(stored, suspects, at), batch_id)
+
+        def change(stored: DataFrame) -> DataFrame:
+            gone = _is_expired(at if purge else None)
+            put = self._merged(stored.where(~gone), suspects, at).where("changed")
+            changes = self._as_changes(put)
+            return updated(_deleted(stored.where(gone)), changes, ["ip"]) if purge else changes
+
+        self._table.update(change, batch_id)
 
     def merge(self, suspects: DataFrame, at: Instant) -> DataFrame:
         """Like `flag`, but unite keys that differ only in padding and report each ip's outcome."""
         stored, suspects = (rows.withColumn("ip", F.trim("ip")) for rows in (self.read(), suspects))
         merged = materialize(self._merged(stored, suspects, at, only_news=True), "merged-flags")
-        self._store(merged)
+        self._table.update(lambda old: updated(_deleted(old), self._as_changes(merged), ["ip"]))
         old = F.col("old_utime_end")
         outcome = (
             F.when(old.isNull(), "inserted")
@@ -64,38 +81,41 @@ class FlagTable:
         )
         return merged.select("ip", old, "utime_end", outcome.alias("outcome"))
 
-    def replay(self, puts: DataFrame, batch_id: int | None = None) -> None:
+    def replay(
+        self, puts: DataFrame, batch_id: int | None = None, purge_at: Instant | None = None
+    ) -> None:
         """Apply puts that carry their own `put_at`, none of them earlier than those applied before.
 
         A stored entry takes part as the put that created it, which keeps its deadline. An entry's
-        value is the greatest that was put during it.
+        value is the greatest that was put during it. Entries that have expired by `purge_at` go.
         """
-        stored, touched = self._table.read(before=batch_id), puts.select("ip").distinct()
-        carried = stored.join(touched, "ip", "semi")
-        journal = puts.select("ip", "utime_end", "put_at").union(
-            carried.select("ip", "utime_end", "created_at")
-        )
-        history = entry_history(journal, self._ttl).withColumn("entries", F.lit(1))
-        earlier = carried.select("ip", (F.col("entries") - 1).alias("entries"))
-        changed = history.unionByName(earlier, allowMissingColumns=True).groupBy("ip")
-        changed = changed.agg(
-            F.max_by("utime_end", "created_at").alias("utime_end"),
-            F.max("created_at").alias("created_at"),
-            F.sum("entries").alias("entries"),
-        )
-        untouched = stored.join(touched, "ip", "anti").drop("expires_at")
-        self._store(untouched.unionByName(changed), batch_id)
+
+        def change(stored: DataFrame) -> DataFrame:
+            carried = stored.join(puts.select("ip").distinct(), "ip", "semi")
+            journal = puts.select("ip", "utime_end", "put_at").union(
+                carried.select("ip", "utime_end", "created_at")
+            )
+            history = entry_history(journal, self._ttl).withColumn("entries", F.lit(1))
+            earlier = carried.select("ip", (F.col("entries") - 1).alias("entries"))
+            lapsed = stored.where(_is_expired(purge_at)).select("ip", "utime_end", "created_at")
+            for more in (earlier, lapsed):
+                history = history.unionByName(more, allowMissingColumns=True)
+            newest = history.groupBy("ip").agg(
+                F.max(F.struct("created_at", "utime_end")).alias("last"),
+                F.sum("entries").alias("entries"),
+            )
+            changes = self._as_changes(newest.select("ip", "last.*", "entries"))
+            return changes.withColumn("deleted", _is_expired(purge_at))
+
+        self._table.update(change, batch_id)
 
     def purge(self, at: Instant) -> None:
         """Delete the entries that have expired by an instant."""
-        self._table.replace(self._unexpired(at))
+        self._table.update(lambda stored: _deleted(stored.where(_is_expired(at))))
 
-    def _unexpired(self, at: Instant) -> DataFrame:
-        return self.read().where(F.col("expires_at") > F.lit(at))
-
-    def _store(self, flags: DataFrame, batch_id: int | None = None) -> None:
+    def _as_changes(self, flags: DataFrame) -> DataFrame:
         deadline = plus_seconds("created_at", self._ttl)
-        self._table.replace(flags.withColumn("expires_at", deadline), batch_id)
+        return flags.withColumns({"expires_at": deadline, "deleted": F.lit(False)})
 
     @staticmethod
     def _merged(
@@ -114,4 +134,13 @@ class FlagTable:
             F.greatest(old, put).alias("utime_end"),
             F.when(creates, F.lit(at)).otherwise(F.col("created_at")).alias("created_at"),
             (F.zeroifnull("entries") + F.when(creates, 1).otherwise(0)).alias("entries"),
+            (creates | (put > old)).alias("changed"),
         )
+
+
+def _is_expired(at: Instant | None) -> Column:
+    return F.lit(False) if at is None else F.col("expires_at") <= F.lit(at)
+
+
+def _deleted(flags: DataFrame) -> DataFrame:
+    return flags.withColumn("deleted", F.lit(True))

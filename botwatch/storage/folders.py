@@ -1,5 +1,6 @@
 """The cluster's shared scratch folder, and the few file operations that tables need."""
 
+import copy
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -94,6 +95,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._context = spark.sparkContext
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -107,6 +109,16 @@ class Folder:
         """The full path with its file system, which means the same on every machine."""
         return self._files.makeQualified(self._hadoop_path(self.path)).toString()
 
+    def child(self, name: str) -> "Folder":
+        """A path below this folder, whether or not it exists."""
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}"
+        return child
+
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._files.exists(self._hadoop_path(self.path))
+
     def make(self) -> None:
         """Create the folder and its parents if they are missing."""
         self._files.mkdirs(self._hadoop_path(self.path))
@@ -117,26 +129,50 @@ class Folder:
         found = self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}")) or []
         return sorted(status.getPath().toString().split("/")[-depth:] for status in found)
 
-    def move(self, child: str, target: "Folder") -> None:
-        """Move a child into another folder of the same file system."""
-        source, moved = (self._hadoop_path(f"{folder.path}/{child}") for folder in (self, target))
-        if not self._files.rename(source, moved):
-            raise OSError(f"could not move {child} from {self.path} to {target.path}")
+    def move(self, child: str, target: "Folder", name: str | None = None) -> None:
+        """Move a child into a folder of the same file system, under its own name or a new one."""
+        source, moved = f"{self.path}/{child}", f"{target.path}/{name or child}"
+        _rename(self._files, self._hadoop_path, source, moved)
+
+    def move_file_over(self, child: str, target: str) -> "OwnFolder":
+        """Rename a file that this run wrote to a path, taking the place of any file there."""
+        source = f"{self.path}/{child}"
+        if self.scheme == "file":
+            # Without its checksum file, which could not be swapped in the same step.
+            _rename(self._files.getRawFileSystem(), self._hadoop_path, source, target)
+        else:
+            hadoop = self._context._jvm.org.apache.hadoop.fs
+            options = self._context._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            files = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+            files.rename(self._hadoop_path(source), self._hadoop_path(target), options)
+        return OwnFolder(target, self._files, self._hadoop_path)
 
     def claim(self, prefix: str) -> "OwnFolder":
         """Name a new child, with a random suffix, for this run to fill and perhaps remove."""
-        path = f"{self.path}/{prefix}{uuid.uuid4().hex}"
-        return OwnFolder(path, self._files, self._hadoop_path(path))
+        return OwnFolder(f"{self.path}/{prefix}{uuid.uuid4().hex}", self._files, self._hadoop_path)
 
 
 class OwnFolder:
-    """A folder that this run named and made itself: the only kind that the library removes."""
+    """A folder or file that this run made itself: the only kind that the library removes."""
 
     def __init__(self, path: str, files, hadoop_path):
         self.path = path
         self._files = files
         self._hadoop_path = hadoop_path
 
+    def move_to(self, path: str) -> None:
+        """Rename the folder to a path that does not exist."""
+        if self._files.exists(self._hadoop_path(path)):
+            raise FileExistsError(path)
+        _rename(self._files, self._hadoop_path, self.path, path)
+        self.path = path
+
     def remove(self) -> None:
         """Delete the folder and all that is in it."""
-        self._files.delete(self._hadoop_path, True)
+        self._files.delete(self._hadoop_path(self.path), True)
+
+
+def _rename(files, hadoop_path, source: str, target: str) -> None:
+    if not files.rename(hadoop_path(source), hadoop_path(target)):
+        raise OSError(f"could not rename {source} to {target}")

@@ -1,13 +1,15 @@
 """Plain Parquet folders that can be replaced, appended to and upserted safely.
 
-Every write goes to a new subfolder, `commit=<number>_<random>`, and counts once Spark has put its
-`_SUCCESS` marker there. So readers never see half a write, a failed write leaves the table as it
-was, and a streaming batch that is handled again finds its number taken and changes nothing.
-A table has one writer at a time.
+Every write goes to a hidden folder first and is renamed into place when it is complete. So readers
+never see half a write, a failed write leaves the table as it was, and a streaming batch that is
+handled again finds its number taken and changes nothing. A table has one writer at a time, which
+removes only what it wrote itself.
 """
 
+import uuid
 from collections.abc import Collection, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +18,21 @@ from pyspark.sql.types import StructType
 from botwatch.operators.ordering import latest_per_key
 from botwatch.storage.folders import Folder, OwnFolder
 
-# A superseded snapshot outlives this many newer ones, so that running readers can finish.
-_SNAPSHOTS_KEPT = 10
+# This many commits of about equal age are folded into one.
+FOLD_COMMITS = 64
+
+_PUBLISHED = "_PUBLISHED"
+
+
+class _Commit(NamedTuple):
+    """The batches that one subfolder of a table holds."""
+
+    last: int
+    first: int
+
+    @property
+    def name(self) -> str:
+        return f"commit={self.last}_{self.first}"
 
 
 class _Commits:
@@ -36,6 +51,7 @@ class _Commits:
         self._declared = schema
         self._partition_by = list(partition_by)
         self._format = file_format
+        self._written: dict[_Commit, OwnFolder] = {}
 
     @cached_property
     def schema(self) -> StructType:
@@ -43,74 +59,101 @@ class _Commits:
         declared = self._declared
         return StructType.fromDDL(declared) if isinstance(declared, str) else declared
 
-    def _commits(self, number: int | str = "*") -> dict[int, str]:
-        names = [name for name, _ in self._folder.find(f"commit={number}_*/_SUCCESS")]
-        return {
-            int(name.removeprefix("commit=").partition("_")[0]): f"{self._folder.path}/{name}"
-            for name in names
-        }
-
-    def _write_once(self, rows: DataFrame, number: int) -> OwnFolder | None:
-        """Commit rows under a number and return their folder; None if the number is taken."""
-        if self._commits(number):
-            # A stateful stream saves its state only when the batch is computed to its end.
-            rows.write.format("noop").mode("append").save()
-            return None
-        commit = self._folder.claim(f"commit={number}_")
+    @staticmethod
+    def _commits(folder: Folder) -> list[_Commit]:
+        """Newest first, without the leftovers of a fold that was interrupted."""
+        names = (name.removeprefix("commit=") for (name,) in folder.find("commit=*"))
+        listed = (_Commit(*map(int, name.split("_"))) for name in names)
+        commits = []
+        for commit in sorted(listed, key=lambda commit: (-commit.last, commit.first)):
+            if not commits or commit.last < commits[-1].first:
+                commits.append(commit)
+        return commits
+
+    def _stage(self, rows: DataFrame) -> OwnFolder:
+        staged = self._folder.claim("_staged-")
         writer = rows.select(self.schema.names).write.partitionBy(self._partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(commit.path, self._format)
-        return commit
-
-    def _add_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        self._write_once(rows, batch_id)
-        return self._read([self._commits(batch_id)[batch_id]]).drop("commit")
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("commit", "string")
-        if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self._spark.range(1).select(nulls).where(F.lit(False))
-        reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
+        writer.save(staged.path, self._format)
+        return staged
+
+    def _reveal(self, staged: OwnFolder, commit: _Commit) -> None:
+        staged.move_to(self._folder.child(commit.name).path)
+        self._written[commit] = staged
+
+    def _read(self, commits: Sequence[_Commit], folder: Folder | None = None) -> DataFrame:
+        schema, base = StructType(list(self.schema)).add("commit", "string"), folder or self._folder
+        if not commits:
+            return no_rows(self._spark, schema)
+        reader = self._spark.read.schema(schema).option("basePath", base.path)
+        paths = [f"{base.path}/{commit.name}" for commit in commits]
         return reader.load(paths, self._format).select(schema.names)
 
 
 class SnapshotTable(_Commits):
-    """A table that is replaced as a whole: its rows are those of the newest commit."""
-
-    def __init__(self, *args, **kwargs):
-        super().__init__(*args, **kwargs)
-        self._written: list[OwnFolder] = []
-
-    def location(self, before: int | None = None) -> str | None:
-        """The folder that holds the current rows, or those before a streaming batch."""
-        commits = self._commits()
-        numbers = [number for number in commits if before is None or number < before]
-        return commits[max(numbers)] if numbers else None
+    """A table that is replaced as a whole. Superseded rows move to the hidden folder `_older`."""
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the streaming batch `before`."""
-        location = self.location(before)
-        return self._read([location] if location else []).drop("commit")
+        for folder in (self._folder, self._folder.child("_older")):
+            for commit in self._commits(folder):
+                if before is None or commit.last < before:
+                    return self._read([commit], folder).drop("commit")
+        return no_rows(self._spark, self.schema)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make `rows` the table's content, unless this streaming batch has been applied already.
 
-        The rows may be derived from `read()`. Old snapshots are cleared away only if this object
-        wrote them; those of earlier runs are left to the storage's retention policy.
+        The rows may be derived from `read()`.
         """
-        newest = max(self._commits(), default=-1)
-        if batch_id is not None and batch_id < newest:
-            raise ValueError(
-                f"{self._folder.path} is at batch {newest}, ahead of the checkpoint at {batch_id}"
-            )
-        if commit := self._write_once(rows, newest + 1 if batch_id is None else batch_id):
-            self._written.append(commit)
-        if len(self._written) > _SNAPSHOTS_KEPT + 1:
-            self._written.pop(0).remove()
-
-
-class AppendTable(_Commits):
+        current, older = self._commits(self._folder), self._folder.child("_older")
+        newest = max((commit.last for commit in current or self._commits(older)), default=-1)
+        number = newest + 1 if batch_id is None else batch_id
+        if is_applied(self._folder, newest, number):
+            _compute(rows)
+            return
+        staged = self._stage(rows)
+        older.make()
+        for commit in current:
+            if commit in self._written:
+                self._written[commit].move_to(older.child(commit.name).path)
+            else:
+                self._folder.move(commit.name, older)
+        self._reveal(staged, _Commit(number, number))
+        for commit in sorted(self._written)[:-2]:
+            self._written.pop(commit).remove()
+
+
+class _Log(_Commits):
+    """A table to which every batch adds a commit, and whose commits are folded as they age."""
+
+    def _add_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        commit = _Commit(batch_id, batch_id)
+        if self._folder.find(commit.name):
+            _compute(rows)
+        else:
+            self._reveal(self._stage(rows), commit)
+            self._fold(before=commit)
+        return self._read([commit]).drop("commit")
+
+    def _fold(self, before: _Commit) -> None:
+        """Keep the number of commits logarithmic in the number of batches."""
+        while True:
+            parts = [commit for commit in sorted(self._written) if commit < before][-FOLD_COMMITS:]
+            spans = [commit.last - commit.first + 1 for commit in parts]
+            if len(parts) < FOLD_COMMITS or spans[0] > 2 * spans[-1]:
+                return
+            whole = _Commit(parts[-1].last, parts[0].first)
+            stored = self._commits(self._folder)
+            covered = [commit for commit in stored if whole.first <= commit.last <= whole.last]
+            self._reveal(self._stage(self._combined(covered).hint("rebalance")), whole)
+            for commit in parts:
+                self._written.pop(commit).remove()
+
+    def _combined(self, commits: Sequence[_Commit]) -> DataFrame:
+        return self._read(commits).drop("commit")
+
+
+class AppendTable(_Log):
     """A table that each streaming batch adds to exactly once."""
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -121,36 +164,77 @@ class AppendTable(_Commits):
         return self._add_batch(rows, batch_id)
 
     def read(self, batch_ids: Collection[int] | None = None) -> DataFrame:
-        """The rows of all batches, or of the given ones."""
-        commits = self._commits()
-        wanted = commits if batch_ids is None else commits.keys() & set(batch_ids)
-        return self._read([commits[number] for number in wanted]).drop("commit")
+        """The rows of all batches, or of the given ones and any that were folded in with them."""
+        commits = self._commits(self._folder)
+        if batch_ids is not None:
+            commits = [c for c in commits if any(c.first <= no <= c.last for no in batch_ids)]
+        return self._combined(commits)
+
+    def discard(self, before: int) -> None:
+        """Let go of the batches before this one, as far as this run has written them."""
+        for commit in [commit for commit in self._written if commit.last < before]:
+            self._written.pop(commit).remove()
 
 
-class UpsertTable(_Commits):
+class UpsertTable(_Log):
     """A keyed table to which a batch writes only the rows that it changed."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str]
-    ):
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        super().__init__(spark, path, f"{schema}, versions bigint")
         self._keys = keys
 
     def upsert(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's changes, one row per key, unless they are there already; return them."""
-        return self._add_batch(changes, batch_id)
+        counted = changes.withColumn("versions", F.lit(1).cast("long"))
+        return self._add_batch(counted, batch_id).drop("versions")
 
     def read(self) -> DataFrame:
         """The newest row of each key, and in `versions` the number of batches that wrote it."""
-        rows = self._read(list(self._commits().values()))
-        numbered = rows.withColumn("commit", F.substring_index("commit", "_", 1).cast("long"))
-        return latest_per_key(numbered, self._keys, "commit")
+        return self._combined(self._commits(self._folder))
+
+    def _combined(self, commits: Sequence[_Commit]) -> DataFrame:
+        number = F.substring_index("commit", "_", 1).cast("long")
+        numbered = self._read(commits).withColumn("commit", number)
+        return latest_per_key(numbered, self._keys, "commit", summed=["versions"])
 
 
 def publish(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
 ) -> DataFrame:
-    """Replace the snapshot table at `path` with `rows` and return what it then holds."""
-    table = SnapshotTable(rows.sparkSession, path, rows.schema, partition_by, file_format)
-    table.replace(rows)
-    return table.read()
+    """Make `rows` the content of the plain table at `path`, and return what it then holds.
+
+    The table is written beside the path and swapped in. What an earlier run published is kept as
+    `_<name>-replaced-<random>` in the same parent. A folder with other content is refused.
+    """
+    spark = rows.sparkSession
+    target = Folder(spark, path)
+    if target.find("*") and not target.find(_PUBLISHED):
+        raise FileExistsError(f"{path} holds files that are not a published table")
+    parent_path, _, name = target.uri.rpartition("/")
+    parent = Folder(spark, parent_path)
+
+    staged = parent.claim(f"_{name}-staged-")
+    rows.write.partitionBy(*partition_by).save(staged.path, file_format)
+    Folder(spark, f"{staged.path}/{_PUBLISHED}").make()
+    if target.exists():
+        parent.move(name, parent, f"_{name}-replaced-{uuid.uuid4().hex}")
+    staged.move_to(target.path)
+    return spark.read.load(target.path, file_format, rows.schema).select(rows.columns)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(nulls).where(F.lit(False))
+
+
+def is_applied(table: Folder, newest: int, batch_id: int) -> bool:
+    """Whether a table has seen this batch. Only the newest batch can rightly come again."""
+    if batch_id < newest:
+        raise ValueError(f"{table.path} is at batch {newest}, ahead of the checkpoint at {batch_id}")
+    return batch_id == newest
+
+
+def _compute(rows: DataFrame) -> None:
+    """A stateful stream saves its state only when the batch is computed to its end."""
+    rows.write.format("noop").mode("append").save()

@@ -3,20 +3,27 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from botwatch.functions.epoch import MINUTE
+from botwatch.functions.metrics import is_click, is_view
+from botwatch.operators.timeliness import first_judged, judge_every_minute
+from botwatch.operators.windows import in_windows
 from botwatch.rules import EVENT_TIME_RULE, Rule
 from botwatch.storage.folders import cached
 from botwatch.storage.tables import AppendTable, UpsertTable
 from botwatch.streaming.hold_back import HoldBack
 from botwatch.streaming.job import FINAL_BATCH, StreamJob
-from botwatch.streaming.tallies import judge_every_minute
 
 _ALERT = "ip string, utime_start bigint, alert_time bigint, alert_cnt bigint"
 _WINDOW_KEY = ["ip", "utime_start"]
 
+# A histogram stores only the bins that it uses, and is exact as long as it has one for each value.
+_BINS = 2**31 - 1
+_OTHER, _CLICK, _VIEW = range(3)
+
 
 @dataclass(kw_only=True)
 class EarlyAlertJob(StreamJob):
@@ -24,11 +31,10 @@ class EarlyAlertJob(StreamJob):
 
     Every minute is judged, however many a batch spans. An alert waits until its minute is over, so
     it does not depend on where batches are cut; then it is written once and never withdrawn.
-    `buckets` is that of `judge_every_minute` and must not change on a restart.
+    A window's state is its requests per minute and type, and its categories per minute.
     """
 
     rule: Rule = EVENT_TIME_RULE
-    buckets: int = 256
 
     @cached_property
     def alerts(self) -> AppendTable:
@@ -37,7 +43,7 @@ class EarlyAlertJob(StreamJob):
 
     @cached_property
     def _standings(self) -> UpsertTable:
-        schema = "ip string, utime_start bigint, final_cnt bigint, upheld boolean"
+        schema = f"{_ALERT}, final_cnt bigint, upheld boolean"
         return UpsertTable(self.spark, f"{self.output}/standings", schema, _WINDOW_KEY)
 
     @cached_property
@@ -48,23 +54,49 @@ class EarlyAlertJob(StreamJob):
     def in_hindsight(self) -> DataFrame:
         """The alerts, each with its window's count by now and whether it is still suspect."""
         alerts, standings = self.alerts.read(), self._standings.read()
-        same_window = [alerts[name].eqNullSafe(standings[name]) for name in _WINDOW_KEY]
-        return alerts.join(standings, same_window).select(alerts["*"], "final_cnt", "upheld")
+        both = alerts.join(standings, _same_window(alerts, standings))
+        return both.select(alerts["*"], "final_cnt", "upheld")
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        changes = judge_every_minute(self.stream, self.rule, self.buckets)
-        return {"alerts": changes.writeStream.outputMode("update").foreachBatch(self._handle)}
+        requests = in_windows(self.stream, self.rule.windows).withColumn("minute", first_judged())
+        kind = F.when(is_click(), _CLICK).when(is_view(), _VIEW).otherwise(_OTHER)
+        windows = requests.groupBy(_WINDOW_KEY).agg(
+            F.count("*").alias("cnt"),
+            F.max("minute").alias("last_minute"),
+            F.histogram_numeric(F.col("minute") + kind, F.lit(_BINS)).alias("bins"),
+            F.collect_set(F.struct("minute", "category_id")).alias("sightings"),
+        )
+        if_busy = {name: F.when(self.rule.rate_sign(), F.col(name)) for name in ("bins", "sightings")}
+        writer = windows.withColumns(if_busy).writeStream.outputMode("update")
+        return {"alerts": writer.foreachBatch(self._handle)}
 
     def flush(self) -> None:
         self.alerts.append(self._pending.held(), FINAL_BATCH)
 
-    def _handle(self, changes: DataFrame, batch_id: int) -> None:
-        with cached(changes):
-            current_minute = changes.agg(F.max("minute")).first()[0]
+    def _handle(self, changed: DataFrame, batch_id: int) -> None:
+        with cached(changed):
+            current_minute = changed.agg(F.max("last_minute") - MINUTE).first()[0]
             if current_minute is None:
                 return
-            busy = changes.where(self.rule.rate_sign())
-            standings = busy.withColumnsRenamed({"cnt": "final_cnt", "suspect": "upheld"})
-            self._standings.upsert(standings, batch_id)
-            due = self._pending.advance(busy.where("alert_open"), current_minute, batch_id)
-        self.alerts.append(due, batch_id)
+            judged = judge_every_minute(_tallies(changed), self.rule)
+            standings = self._standings.upsert(judged, batch_id)
+        alerts = self.alerts.read()
+        fresh = standings.join(alerts, _same_window(standings, alerts), "anti")
+        self.alerts.append(self._pending.advance(fresh, current_minute, batch_id), batch_id)
+
+
+def _tallies(windows: DataFrame) -> DataFrame:
+    kind, requests = F.pmod("x", MINUTE), F.col("y").cast("long")
+    counts = windows.select(*_WINDOW_KEY, F.inline("bins")).select(
+        *_WINDOW_KEY,
+        (F.col("x") - kind).alias("minute"),
+        requests.alias("cnt"),
+        F.when(kind == _CLICK, requests).alias("clicks"),
+        F.when(kind == _VIEW, requests).alias("views"),
+    )
+    sightings = windows.select(*_WINDOW_KEY, F.inline("sightings"))
+    return counts.unionByName(sightings, allowMissingColumns=True)
+
+
+def _same_window(one: DataFrame, other: DataFrame) -> list[Column]:
+    return [one[name].eqNullSafe(other[name]) for name in _WINDOW_KEY]

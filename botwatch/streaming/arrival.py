@@ -3,7 +3,6 @@
 from abc import abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -12,136 +11,129 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from botwatch.functions.epoch import utc_label
 from botwatch.functions.lines import COMPACT, suspect_line
-from botwatch.operators.detection import arrival_metrics, is_complete
+from botwatch.operators.detection import EVENT_SPAN, is_complete, with_arrival
 from botwatch.operators.ordering import top_per_group
-from botwatch.rules import ARRIVAL_TIME_RULE, FLAG_TTL_SECONDS, Rule
-from botwatch.sources.decoding import without_request
-from botwatch.storage.flags import FlagTable
+from botwatch.operators.windows import window_metrics
+from botwatch.rules import ARRIVAL_TIME_RULE, Rule
 from botwatch.storage.folders import cached
-from botwatch.storage.tables import AppendTable
-from botwatch.streaming.hold_back import HoldBack
-from botwatch.streaming.job import FINAL_BATCH, StreamJob, wall_clock
-
-_SUSPECT = (
-    "ip string, utime_end bigint, first_time bigint, last_time bigint, cnt bigint, uniq_cnt int,"
-    " ratio double"
+from botwatch.storage.tables import AppendTable, UpsertTable
+from botwatch.streaming.job import FlaggingJob
+from botwatch.streaming.rejects import is_reject, pack_rejects, quarantine_of, unpack_rejects
+
+_SUSPECT = ("ip", "utime_end", "first_time", "last_time", "cnt", "uniq_cnt", "ratio")
+_WINDOW = (
+    "whole_site boolean, ip string, utime_end bigint, first_time bigint, last_time bigint,"
+    " cnt bigint, clicks bigint, views bigint, uniq_cnt int, ratio double"
 )
 _REPORT = "batch_time bigint, batch_label string, request_cnt bigint, suspect_ips array<string>"
 
 
 @dataclass(kw_only=True)
-class _ArrivalJob(StreamJob):
-    """Judges each arrival window of decoded records once, when it is complete, and flags its bots.
+class _ArrivalJob(FlaggingJob):
+    """Judges the arrival windows of decoded records again in every batch that adds to them.
 
-    A window is complete when a record has arrived `grace_seconds` after its end, which allows for
-    partitions that are read slightly out of step. So no verdict or flag rests on half a window, and
-    only open windows have state. Records without a time or a category go to `quarantine`.
+    A broker orders records only within a partition, so no window is ever closed: a record counts
+    however far its partition lags, and a bot is flagged without waiting for later records. The
+    price is state for every ip and window. Records without a time or a category go to `quarantine`.
     """
 
     rule: Rule = ARRIVAL_TIME_RULE
-    grace_seconds: int = 60
-    ttl_seconds: int = FLAG_TTL_SECONDS
-    clock: Callable[[], datetime] = wall_clock
     echo: Callable[[str], None] = print
 
     @cached_property
-    def flags(self) -> FlagTable:
-        """The flagged ips, each with the greatest event time of its suspect windows."""
-        return FlagTable(self.spark, f"{self.output}/flags", self.ttl_seconds)
+    def quarantine(self) -> AppendTable:
+        """The invalid records."""
+        return quarantine_of(self.stream, self.output)
 
     @cached_property
-    def _open(self) -> HoldBack:
-        schema = f"{_SUSPECT}, clicks bigint, views bigint, whole_site boolean"
+    def _windows(self) -> UpsertTable:
         keys = ["whole_site", "ip", "utime_end"]
-        return HoldBack(self.spark, f"{self.checkpoint}/open-windows", schema, keys, "utime_end")
+        return UpsertTable(self.spark, f"{self.output}/windows", _WINDOW, keys)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        keys = ("whole_site", "ip")
-        metrics = arrival_metrics(self._requests(), self.rule.windows, keys, self.grace_seconds)
-        rejects = without_request(self.stream.where(~is_complete())).writeStream
-        return {
-            "detection": metrics.writeStream.outputMode("update").foreachBatch(self._handle),
-            "quarantine": rejects.format("parquet").option("path", f"{self.output}/quarantine"),
-        }
-
-    def flush(self) -> None:
-        self._settle(self._open.held(), FINAL_BATCH)
+        rows = pack_rejects(with_arrival(self.stream), is_complete(), self.quarantine, "arrival")
+        keys, windows = ("whole_site", "ip", "rejected"), self.rule.windows
+        metrics = window_metrics(self._counted(rows), windows, keys, "arrival", extremes=EVENT_SPAN)
+        relevant = metrics.where(F.col("whole_site") | self.rule.lasting_signs() | is_reject())
+        return {"detection": relevant.writeStream.outputMode("update").foreachBatch(self._handle)}
 
     @abstractmethod
-    def _requests(self) -> DataFrame:
-        """The stream with `whole_site`, which is true for rows that stand for all ips together."""
+    def _counted(self, rows: DataFrame) -> DataFrame:
+        """The rows with `whole_site`, which is true for those that stand for all ips together."""
 
     @abstractmethod
-    def _report(self, windows: DataFrame, batch_id: int) -> None:
-        """Publish complete windows: their suspects and, if any, their `whole_site` rows."""
+    def _report(self, changed: DataFrame, batch_id: int) -> None:
+        """Publish the windows that a batch has changed."""
 
-    def _handle(self, changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            newest_start = changed.agg(F.max("utime_start")).first()[0]
-            if newest_start is None:
-                return
-            relevant = changed.where(F.col("whole_site") | self.rule.lasting_signs())
-            complete = self._open.advance(relevant, newest_start - self.grace_seconds, batch_id)
-        self._settle(complete, batch_id)
+    def _handle(self, groups: DataFrame, batch_id: int) -> None:
+        with cached(groups):
+            self.quarantine.append(unpack_rejects(groups, self.rule.windows), batch_id)
+            changed = self._windows.upsert(groups.where(~is_reject()), batch_id)
+        self._report(changed, batch_id)
+        suspects = changed.where(self.rule.matches())
+        self._flag(suspects.select("ip", F.col("last_time").alias("utime_end")), batch_id)
 
-    def _settle(self, complete: DataFrame, batch_id: int) -> None:
-        windows = complete.where(F.col("whole_site") | self.rule.matches())
-        self._report(windows, batch_id)
-        values = windows.select("ip", F.col("last_time").alias("utime_end"))
-        self.flags.flag(values, self.clock(), batch_id)
+    def _standings(self, changed: DataFrame) -> DataFrame:
+        """All suspects and site rows of the changed windows, including those of earlier batches."""
+        oldest = changed.agg(F.min("utime_end")).first()[0]
+        recent = self._windows.read().where(F.col("utime_end") >= oldest)
+        current = recent.where(F.col("whole_site") | self.rule.matches())
+        return current.join(changed.select("utime_end").distinct(), "utime_end", "semi")
 
 
 @dataclass(kw_only=True)
 class ArrivalBotJob(_ArrivalJob):
-    """Writes every suspect to `suspects` and `lines`, and prints each window's `shown` busiest."""
+    """Keeps the suspects current, emits them as `lines` and prints each window's `shown` busiest."""
 
     shown: int = 10
 
-    @cached_property
-    def suspects(self) -> AppendTable:
-        """The suspects of all complete windows."""
-        return AppendTable(self.spark, f"{self.output}/suspects", _SUSPECT)
-
     @cached_property
     def lines(self) -> AppendTable:
-        """The same as lines that start with the first and the last event time."""
+        """A line, starting with the first and last event time, whenever a suspect window changes."""
         return AppendTable(self.spark, f"{self.output}/lines", "line string", file_format="text")
 
-    def _requests(self) -> DataFrame:
-        return self.stream.withColumn("whole_site", F.lit(False))
+    def suspects(self) -> DataFrame:
+        """The windows that are suspect given all input so far."""
+        return self._windows.read().where(self.rule.matches()).select(*_SUSPECT)
+
+    def _counted(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("whole_site", F.lit(False))
 
-    def _report(self, windows: DataFrame, batch_id: int) -> None:
+    def _report(self, changed: DataFrame, batch_id: int) -> None:
         line = suspect_line(COMPACT, start="first_time", end="last_time")
-        self.suspects.append(windows, batch_id)
-        self.lines.append(windows.select(line), batch_id)
-        busiest = top_per_group(windows, ["utime_end"], [F.desc("cnt"), F.asc("ip")], self.shown)
+        self.lines.append(changed.where(self.rule.matches()).select(line), batch_id)
+        order = [F.desc("cnt"), F.asc("ip")]
+        busiest = top_per_group(self._standings(changed), ["utime_end"], order, self.shown)
         for row in busiest.orderBy("utime_end", "rank_no").select(line).toLocalIterator():
             self.echo(row.line)
 
 
 @dataclass(kw_only=True)
 class ArrivalReportJob(_ArrivalJob):
-    """Logs every window's request count, and writes it to `report` with the suspects by volume."""
+    """Logs every window's request count, and keeps it in a report with the suspects by volume."""
 
     @cached_property
-    def report(self) -> AppendTable:
-        """One row per complete window."""
-        return AppendTable(self.spark, f"{self.output}/report", _REPORT)
+    def _rows(self) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.output}/report", _REPORT, ["batch_time"])
+
+    def report(self) -> DataFrame:
+        """One row per window, given all input so far."""
+        return self._rows.read().drop("versions")
 
-    def _requests(self) -> DataFrame:
+    def _counted(self, rows: DataFrame) -> DataFrame:
         """Count each request for its ip and for the site, whose row needs no ip or categories."""
-        own = ~F.col("whole_site")
-        twice = self.stream.withColumn("whole_site", F.explode(F.lit([False, True])))
-        category = F.when(own | F.isnull("category_id"), F.col("category_id")).otherwise(0)
-        return twice.withColumns({"ip": F.when(own, F.col("ip")), "category_id": category})
+        scopes = F.when(is_reject(), F.lit([False])).otherwise(F.lit([False, True]))
+        own = {name: F.when(~F.col("whole_site"), F.col(name)) for name in ("ip", "category_id")}
+        return rows.withColumn("whole_site", F.explode(scopes)).withColumns(own)
 
-    def _report(self, windows: DataFrame, batch_id: int) -> None:
+    def _report(self, changed: DataFrame, batch_id: int) -> None:
         place = F.when(F.col("ip").isNotNull(), F.struct(-F.col("cnt"), "ip"))
-        rows = windows.groupBy(F.col("utime_end").alias("batch_time")).agg(
+        windows = self._standings(changed).groupBy(F.col("utime_end").alias("batch_time"))
+        rows = windows.agg(
             F.max(F.when(F.col("whole_site"), F.col("cnt"))).alias("request_cnt"),
             F.sort_array(F.collect_list(place))["ip"].alias("suspect_ips"),
         )
         labelled = rows.withColumn("batch_label", utc_label(F.col("batch_time")))
-        stored = self.report.append(labelled, batch_id).orderBy("batch_time")
+        stored = self._rows.upsert(labelled, batch_id).orderBy("batch_time")
         for label, request_cnt in stored.select("batch_label", "request_cnt").toLocalIterator():
             self.echo(f"{label}: {request_cnt} requests")

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -11,13 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from botwatch.functions.lines import suspect_line
 from botwatch.operators.detection import busiest_first
-from botwatch.operators.lateness import not_from_the_future
-from botwatch.operators.windows import window_metrics
-from botwatch.rules import EVENT_TIME_RULE, FLAG_TTL_SECONDS, WATERMARK_SECONDS, Rule
-from botwatch.sources.decoding import without_request
-from botwatch.storage.flags import FlagTable
+from botwatch.operators.windows import is_plausible, window_metrics
+from botwatch.rules import EVENT_TIME_RULE, TOLERANCE_SECONDS, WATERMARK_SECONDS, Rule
+from botwatch.storage.folders import cached
 from botwatch.storage.tables import AppendTable, UpsertTable
-from botwatch.streaming.job import StreamJob, wall_clock
+from botwatch.streaming.job import FlaggingJob, StreamJob
+from botwatch.streaming.rejects import is_reject, pack_rejects, quarantine_of, unpack_rejects
 
 _WINDOW = (
     "ip string, utime_start bigint, utime_end bigint, cnt bigint, clicks bigint, views bigint,"
@@ -34,34 +32,49 @@ class SuspectJob(StreamJob):
 
     Without `watermark_seconds` a request counts however late it is, at the price of state for every
     ip and window ever seen. With it, older windows are closed and forgotten, and requests from
-    clocks that run further ahead than that are ignored, so that they cannot close everyone else's.
+    clocks over `tolerance_seconds` ahead go to `quarantine`, as their windows would stay open.
     """
 
     rule: Rule = EVENT_TIME_RULE
     watermark_seconds: int | None = None
+    tolerance_seconds: int = TOLERANCE_SECONDS
+
+    @cached_property
+    def quarantine(self) -> AppendTable:
+        """Input that could not be decoded or lies too far in the future."""
+        return quarantine_of(self.stream, self.output)
 
     @cached_property
     def _candidates(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.output}/windows", _WINDOW, ["ip", "utime_start"])
+        keys = ["ip", "utime_start", "utime_end"]
+        return UpsertTable(self.spark, f"{self.output}/windows", _WINDOW, keys)
 
     def suspects(self) -> DataFrame:
         """The windows that are suspect given all input so far."""
         return self._candidates.read().where(self.rule.matches()).drop("versions")
 
     def writers(self) -> dict[str, DataStreamWriter]:
+        requests, tolerance = self._requests(), self.tolerance_seconds
+        accepted = F.col("decoded") if "decoded" in requests.columns else F.lit(True)
+        if self.watermark_seconds is not None:
+            accepted &= F.isnull("unix_time") | is_plausible(requests, "unix_time", tolerance)
         metrics = window_metrics(
-            self._requests(), self.rule.windows, watermark_seconds=self.watermark_seconds
+            pack_rejects(requests, accepted, self.quarantine, "unix_time", tolerance),
+            self.rule.windows,
+            keys=("ip", "rejected"),
+            watermark_seconds=self.watermark_seconds,
+            tolerance_seconds=tolerance,
         )
-        candidates = metrics.where(self.rule.lasting_signs())
-        return {"detection": candidates.writeStream.outputMode("update").foreachBatch(self._handle)}
+        relevant = metrics.where(self.rule.lasting_signs() | is_reject())
+        return {"detection": relevant.writeStream.outputMode("update").foreachBatch(self._handle)}
 
     def _requests(self) -> DataFrame:
-        if self.watermark_seconds is None:
-            return self.stream
-        return not_from_the_future(self.stream, self.watermark_seconds)
+        return self.stream
 
-    def _handle(self, changed: DataFrame, batch_id: int) -> None:
-        stored = self._candidates.upsert(changed, batch_id)
+    def _handle(self, groups: DataFrame, batch_id: int) -> None:
+        with cached(groups):
+            self.quarantine.append(unpack_rejects(groups, self.rule.windows), batch_id)
+            stored = self._candidates.upsert(groups.where(~is_reject()), batch_id)
         self._act_on(stored.where(self.rule.matches()), batch_id)
 
     def _act_on(self, suspects: DataFrame, batch_id: int) -> None:
@@ -69,36 +82,21 @@ class SuspectJob(StreamJob):
 
 
 @dataclass(kw_only=True)
-class BotJob(SuspectJob):
+class BotJob(SuspectJob, FlaggingJob):
     """Finds bots in decoded log lines or broker records and flags them.
 
-    Besides `windows`, the output folder gets `quarantine` (input that could not be decoded),
-    `lines` (a suspect line whenever a suspect window changes) and `flags`. A flag means that the ip
-    was suspect at the end of some batch; it expires by the wall clock and is never withdrawn.
+    Besides `windows` and `quarantine`, the output folder gets `lines` (a suspect line whenever a
+    suspect window changes) and `flags`.
     """
 
-    ttl_seconds: int = FLAG_TTL_SECONDS
-    purge_expired: bool = False
-    clock: Callable[[], datetime] = wall_clock
-
-    @cached_property
-    def flags(self) -> FlagTable:
-        """The flagged ips."""
-        return FlagTable(self.spark, f"{self.output}/flags", self.ttl_seconds)
-
     @cached_property
     def lines(self) -> AppendTable:
         """The emitted suspect lines."""
         return AppendTable(self.spark, f"{self.output}/lines", "line string", file_format="text")
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        rejects = without_request(self.stream.where(~F.col("decoded"))).writeStream
-        quarantine = rejects.format("parquet").option("path", f"{self.output}/quarantine")
-        return super().writers() | {"quarantine": quarantine}
-
     def _act_on(self, suspects: DataFrame, batch_id: int) -> None:
         self.lines.append(suspects.select(suspect_line()), batch_id)
-        self.flags.flag(suspects, self.clock(), batch_id, purge=self.purge_expired)
+        self._flag(suspects, batch_id)
 
 
 @dataclass(kw_only=True)
@@ -106,7 +104,7 @@ class LiveBotJob(BotJob):
     """`BotJob` set up to run without end on broker records.
 
     A watermark bounds the state, lapsed flags are purged, and each batch's `shown` busiest suspects
-    are printed.
+    are printed with the number of the others.
     """
 
     watermark_seconds: int | None = WATERMARK_SECONDS
@@ -118,3 +116,5 @@ class LiveBotJob(BotJob):
         super()._act_on(suspects, batch_id)
         for row in suspects.orderBy(busiest_first()).select(suspect_line()).take(self.shown):
             self.echo(row.line)
+        if (others := suspects.count() - self.shown) > 0:
+            self.echo(f"and {others} more in {self.output}/lines")

@@ -1,36 +1,60 @@
-"""The two ends of the flag table: filling it from suspect lines, and enforcing it on requests."""
+"""The two ends of the flag table: filling it from lines or puts, and enforcing it on requests."""
 
 from dataclasses import KW_ONLY, dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from botwatch.functions.epoch import FIRST_CALENDAR_SECOND, MINUTE, period_start
 from botwatch.functions.lines import line_end, line_ip
 from botwatch.operators.expiry import entries_from_creation, with_live_entry
+from botwatch.operators.flag_journal import latest
 from botwatch.rules import FLAG_TTL_SECONDS
-from botwatch.storage.flags import FlagTable
+from botwatch.storage.flags import FLAG_BUCKETS, FlagTable
 from botwatch.storage.folders import cached
 from botwatch.storage.tables import AppendTable, SnapshotTable
+from botwatch.streaming.clock import Marks
 from botwatch.streaming.job import FINAL_BATCH, StreamJob
 
 
 @dataclass(kw_only=True)
-class FlagSinkJob(StreamJob):
-    """Puts a stream of suspect lines (`line`, `put_at`), in the order of `put_at`, into `flags`.
-
-    Deadlines follow `put_at` and live in the table itself, so neither the wall clock nor a restart
-    affects them. Lines that name no window end or no ip go to `quarantine`.
-    """
+class _PutJob(StreamJob):
+    """A job whose input says itself when each flag was put."""
 
     ttl_seconds: int = FLAG_TTL_SECONDS
+    flag_buckets: int = FLAG_BUCKETS
 
     @cached_property
     def flags(self) -> FlagTable:
         """Each ip's latest entry."""
-        return FlagTable(self.spark, f"{self.output}/flags", self.ttl_seconds)
+        return FlagTable(self.spark, f"{self.output}/flags", self.ttl_seconds, self.flag_buckets)
+
+
+class SharedFlagStoreJob(_PutJob):
+    """Keeps exactly the live flags in `flags`, where any program can read them without a filter.
+
+    The stream holds puts (`ip`, `utime_end`, `put_at`) in the order of `put_at`, and the clock `now`
+    (see `with_heartbeat`). Every batch deletes what has expired by then, even if it brings no put.
+    """
+
+    def writers(self) -> dict[str, DataStreamWriter]:
+        return {"flags": self.stream.writeStream.foreachBatch(self._handle)}
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            if not batch.isEmpty():
+                puts = batch.dropna(subset=["ip", "utime_end", "put_at"])
+                self.flags.replay(puts, batch_id, purge_at=latest(batch, "now"))
+
+
+class FlagSinkJob(_PutJob):
+    """Puts a stream of suspect lines (`line`, `put_at`), in the order of `put_at`, into `flags`.
+
+    Deadlines follow `put_at` and live in the table itself, so neither the wall clock nor a restart
+    affects them. Lines that name no window end or no ip go to `quarantine`.
+    """
 
     @cached_property
     def quarantine(self) -> AppendTable:
@@ -58,13 +82,15 @@ class EnforcementJob(StreamJob):
     beside the entries that may still matter. Each refused request goes to `refused` once, and each
     minute gets one row in `minutes`.
 
-    If puts can pause for long, `patience_seconds` limits how far behind they are assumed to be.
+    A batch without puts shows that their stream has caught up. It is then taken to be complete up
+    to `patience_seconds` before the last request of the previous batch, so a site without bots is
+    judged as promptly as any other.
     """
 
     puts: DataFrame
     _: KW_ONLY
     ttl_seconds: int = FLAG_TTL_SECONDS
-    patience_seconds: int | None = None
+    patience_seconds: int = MINUTE
 
     @cached_property
     def refused(self) -> AppendTable:
@@ -79,54 +105,64 @@ class EnforcementJob(StreamJob):
 
     @cached_property
     def _entries(self) -> SnapshotTable:
-        schema = (
-            "ip string, created_at timestamp, expires_at timestamp, last_put bigint, horizon bigint"
-        )
+        schema = "ip string, created_at timestamp, expires_at timestamp"
         return SnapshotTable(self.spark, f"{self.checkpoint}/entries", schema)
 
     @cached_property
-    def _waiting(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.checkpoint}/waiting", self.stream.schema)
+    def _waiting(self) -> AppendTable:
+        schema = self.stream.withColumn("batch_id", F.lit(0).cast("long")).schema
+        return AppendTable(self.spark, f"{self.checkpoint}/waiting", schema)
+
+    @cached_property
+    def _marks(self) -> Marks:
+        """Each stream's last second, the minute up to which all is judged, and where to resume."""
+        seconds = dict.fromkeys(("last_put", "last_arrival", "horizon"), FIRST_CALENDAR_SECOND)
+        return Marks(self.spark, f"{self.checkpoint}/marks", **seconds, waiting_from=0, batches=0)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         both = self.stream.unionByName(self.puts.select("ip", "put_at"), allowMissingColumns=True)
         return {"enforcement": both.writeStream.foreachBatch(self._handle)}
 
     def flush(self) -> None:
-        self._judge(self._waiting.read(), FINAL_BATCH)
+        self._judge(self._unjudged(self._marks.before(FINAL_BATCH)), FINAL_BATCH)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        is_put = F.col("put_at").isNotNull()
+        marks, is_put = self._marks.before(batch_id), F.col("put_at").isNotNull()
         with cached(batch):
-            puts = batch.where(is_put).select("ip", "put_at")
-            arrivals = batch.where(~is_put).drop("put_at")
-            requests = self._waiting.read(before=batch_id).union(arrivals)
-            known = self._entries.read(before=batch_id)
-            last_put, horizon = self._clocks(known, puts, requests)
+            clocks = self._clocks(batch, marks)
 
             # An entry that may still matter takes part as the put that created it.
-            carried = known.where(F.unix_seconds("expires_at") >= F.col("horizon"))
-            journal = carried.select("ip", F.col("created_at").alias("put_at")).union(puts)
-            entries = entries_from_creation(journal, self.ttl_seconds).withColumns(
-                {"last_put": F.lit(last_put).cast("long"), "horizon": F.lit(horizon).cast("long")}
-            )
-            self._entries.replace(entries, batch_id)
-
-            ready = F.unix_seconds("arrived_at") < horizon
+            known = self._entries.read(before=batch_id)
+            carried = known.where(F.unix_seconds("expires_at") >= marks.horizon)
+            journal = batch.where(is_put).select("ip", "put_at").union(carried.drop("expires_at"))
+            self._entries.replace(entries_from_creation(journal, self.ttl_seconds), batch_id)
+
+            arrivals = batch.where(~is_put).drop("put_at")
+            arrivals = arrivals.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            requests = self._unjudged(marks).union(arrivals)
+            ready = F.unix_seconds("arrived_at") < clocks["horizon"]
             self._judge(requests.where(ready), batch_id)
-            self._waiting.replace(requests.where(~ready), batch_id)
-
-    def _clocks(self, known: DataFrame, puts: DataFrame, requests: DataFrame) -> tuple[int, int]:
-        """The second of the last put, and the minute before which both streams are complete."""
-        put_times = known.select("last_put").union(puts.select(F.unix_seconds("put_at")))
-        arrivals = requests.select(F.unix_seconds("arrived_at").alias("last_arrival"))
-        times = put_times.unionByName(arrivals, allowMissingColumns=True)
-        newest = times.agg(*[F.max(name).alias(name) for name in times.columns])
-        last_put, last_arrival = newest.fillna(FIRST_CALENDAR_SECOND).first()
-        complete = min(last_put, last_arrival)
-        if self.patience_seconds is not None:
-            complete = max(complete, last_arrival - self.patience_seconds)
-        return last_put, complete - complete % MINUTE
+            oldest = requests.where(~ready).agg(F.min("batch_id")).fillna(batch_id).first()[0]
+            self._waiting.append(arrivals.where(~ready), batch_id)
+        self._marks.save(batch_id, **clocks, waiting_from=oldest, batches=batch_id + 1)
+        self._waiting.discard(before=marks.waiting_from)
+
+    def _unjudged(self, marks: Row) -> DataFrame:
+        waiting = self._waiting.read(range(marks.waiting_from, marks.batches))
+        return waiting.where(F.unix_seconds("arrived_at") >= marks.horizon)
+
+    def _clocks(self, batch: DataFrame, marks: Row) -> dict[str, int]:
+        """The last second of each stream, and the minute before which both are complete."""
+        puts, last_put, last_arrival = batch.agg(
+            F.count("put_at"),
+            F.greatest(F.unix_seconds(F.max("put_at")), F.lit(marks.last_put)),
+            F.greatest(F.unix_seconds(F.max("arrived_at")), F.lit(marks.last_arrival)),
+        ).first()
+        complete = max(min(last_put, last_arrival), marks.horizon)
+        if not puts:
+            complete = max(complete, marks.last_arrival - self.patience_seconds)
+        horizon = complete - complete % MINUTE
+        return {"last_put": last_put, "last_arrival": last_arrival, "horizon": horizon}
 
     def _judge(self, requests: DataFrame, batch_id: int) -> None:
         matched = with_live_entry(requests, self._entries.read(), "arrived_at", self.ttl_seconds)

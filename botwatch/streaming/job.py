@@ -2,16 +2,18 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import KW_ONLY, dataclass
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from botwatch.rules import TRIGGER_SECONDS
-from botwatch.storage.folders import Folder, is_local
+from botwatch.rules import FLAG_TTL_SECONDS, TRIGGER_SECONDS
+from botwatch.storage.flags import FLAG_BUCKETS, FlagTable
+from botwatch.storage.folders import Folder, is_local, session_settings
 
 # The batch number of what a job writes when its input has ended, above that of any real batch.
 FINAL_BATCH = 10**15
@@ -23,10 +25,12 @@ _STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A watermark takes effect in the very next batch rather than the one after.
-    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
 }
 
+# Results depend on these, so they override the session's: a watermark takes effect in the very
+# next batch rather than the one after.
+_STREAM_NEEDS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
 # For checkpoints on a mounted disk, where Hadoop keeps checksums of its own and the default file
 # manager starts several processes for every rename.
 _MOUNTED_DISK_DEFAULTS = {
@@ -95,14 +99,6 @@ class StreamJob(ABC):
             while queries:
                 queries = [query for query in queries if not query.awaitTermination(1)]
 
-    def run_one_trigger(self, trigger_seconds: float = TRIGGER_SECONDS) -> None:
-        """Run as `run` does, but stop as soon as every query has been triggered once."""
-        with self.running(trigger_seconds) as queries:
-            for query in queries:
-                ended = False
-                while not ended and query.lastProgress is None:
-                    ended = query.awaitTermination(0.1)
-
     def finish(self) -> None:
         """Declare that the stopped job's input has ended for good, and settle what was waiting."""
         Folder(self.spark, f"{self.checkpoint}/finished").make()
@@ -114,8 +110,8 @@ class StreamJob(ABC):
             # Each partition is a state store to open and commit, too dear for 200 on one machine.
             cores = self.spark.sparkContext.defaultParallelism
             settings["spark.sql.shuffle.partitions"] = str(cores)
-            if Folder(self.spark, self.checkpoint).scheme == "file":
-                settings |= _MOUNTED_DISK_DEFAULTS
+        if Folder(self.spark, self.checkpoint).scheme == "file":
+            settings |= _MOUNTED_DISK_DEFAULTS
         return settings
 
 
@@ -124,15 +120,32 @@ def wall_clock() -> datetime:
     return datetime.now(UTC)
 
 
+@dataclass(kw_only=True)
+class FlaggingJob(StreamJob):
+    """A job that puts suspects into the table `flags`.
+
+    A flag means that the ip was suspect at the end of some batch. It expires by the `clock` and is
+    never withdrawn. With `purge_expired`, every batch deletes the flags that have expired.
+    """
+
+    ttl_seconds: int = FLAG_TTL_SECONDS
+    purge_expired: bool = False
+    flag_buckets: int = FLAG_BUCKETS
+    clock: Callable[[], datetime] = wall_clock
+
+    @cached_property
+    def flags(self) -> FlagTable:
+        """The flagged ips."""
+        return FlagTable(self.spark, f"{self.output}/flags", self.ttl_seconds, self.flag_buckets)
+
+    def _flag(self, suspects: DataFrame, batch_id: int) -> None:
+        self.flags.flag(suspects, self.clock(), batch_id, purge=self.purge_expired)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings for a moment. A stream copies the session's settings as it starts."""
     with _starting:
-        missing = [key for key in settings if spark.conf.get(key, None) is None]
-        try:
-            for key in missing:
-                spark.conf.set(key, settings[key])
+        missing = {key: settings[key] for key in settings if spark.conf.get(key, None) is None}
+        with session_settings(spark, missing | _STREAM_NEEDS):
             yield
-        finally:
-            for key in missing:
-                spark.conf.unset(key)

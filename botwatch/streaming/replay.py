@@ -100,8 +100,11 @@ def log_line(line: str) -> None:
     print(line, file=sys.stderr)
 
 
-def replay(job: Job, *feeds: Feed) -> Job:
-    """Give a job all deliveries in order, with a restart before the last, and finish it."""
+def replay(job: Job, *feeds: Feed, after: Callable[[int], None] = lambda number: None) -> Job:
+    """Give a job all deliveries in order, with a restart before the last, and finish it.
+
+    `after` is called with the number of each delivery once the job has worked through it.
+    """
     numbers = sorted(set().union(*(feed.deliveries for feed in feeds)))
     # While more deliveries follow at once, extra batches that only advance the watermark are idle.
     busy = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
@@ -116,6 +119,7 @@ def replay(job: Job, *feeds: Feed) -> Job:
                     # The first wait can be ended by a look at the folder from before the delivery.
                     for query in 2 * queries:
                         query.processAllAvailable()
+                    after(number)
         job.finish()
     finally:
         for feed in feeds:

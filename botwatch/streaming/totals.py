@@ -42,30 +42,29 @@ class WindowTotalsJob(StreamJob):
     def writers(self) -> dict[str, DataStreamWriter]:
         # A stream may aggregate only once, so the requests pass by it and are summed per batch.
         requests = in_windows(self.stream, self.rule.windows).select(
-            "utime_start", "type", F.lit(True).alias("is_request")
+            "ip", "utime_start", "type", F.lit(True).alias("is_request")
         )
         news = self._changed_clients().unionByName(requests, allowMissingColumns=True)
         return {"totals": news.writeStream.outputMode("update").foreachBatch(self._handle)}
 
     def _changed_clients(self) -> DataFrame:
-        """Per changed ip and window: if it `is_new`, and a `verdict` once it has lasting signs."""
-        # In a stream this is the time of the batch, which stays the same if the batch runs again.
-        stamped = self.stream.withColumn("batch_time", F.current_timestamp())
-        batches = {"first_batch": (F.min, "batch_time"), "last_batch": (F.max, "batch_time")}
-        verdict = F.struct("ip", self.rule.matches().alias("suspect"))
-        return window_metrics(stamped, self.rule.windows, extremes=batches).select(
-            "utime_start",
-            (F.col("first_batch") == F.col("last_batch")).alias("is_new"),
-            F.when(self.rule.lasting_signs(), verdict).alias("verdict"),
-        )
+        """Per changed ip and window: its `cnt` so far, and a verdict once it has lasting signs."""
+        suspect = F.when(self.rule.lasting_signs(), self.rule.matches()).alias("suspect")
+        metrics = window_metrics(self.stream, self.rule.windows)
+        return metrics.select("ip", "utime_start", "cnt", suspect)
 
     def _handle(self, news: DataFrame, batch_id: int) -> None:
-        added = news.groupBy("utime_start", "verdict").agg(
+        # An ip is new to a window if the state holds no more of its requests than this batch.
+        clients = news.groupBy("ip", "utime_start").agg(
             F.count_if("is_request").alias("request_cnt"),
             F.count_if(is_click()).alias("clicks"),
             F.count_if(is_view()).alias("views"),
-            F.count_if("is_new").alias("ips"),
+            (F.count_if("is_request") == F.sum("cnt")).cast("long").alias("ips"),
+            F.max("suspect").alias("suspect"),
         )
+        verdict = F.when(F.isnotnull("suspect"), F.struct("ip", "suspect")).alias("verdict")
+        added = clients.groupBy("utime_start", verdict)
+        added = added.agg(*[F.sum(name).alias(name) for name in _SUMS])
         with cached(added):
             verdicts = added.dropna(subset="verdict").select("utime_start", "verdict.*")
             current = updated(self._suspects.read(), verdicts, ["ip", "utime_start"])

@@ -14,10 +14,9 @@ from botwatch.operators.detection import addressed, busiest_first, find_bots, ti
 from botwatch.operators.lateness import not_from_the_future
 from botwatch.operators.ordering import with_rank
 from botwatch.operators.windows import window_metrics
-from botwatch.rules import EVENT_TIME_RULE, WATERMARK_SECONDS, Rule, Windows
+from botwatch.rules import EVENT_TIME_RULE, TOLERANCE_SECONDS, WATERMARK_SECONDS, Rule, Windows
 from botwatch.storage.folders import cached
 from botwatch.storage.tables import SnapshotTable, UpsertTable
-from botwatch.streaming.combining import combine_in_tasks
 from botwatch.streaming.event_time import SuspectJob
 from botwatch.streaming.job import StreamJob
 
@@ -26,16 +25,23 @@ from botwatch.streaming.job import StreamJob
 class FinalVerdictJob(StreamJob):
     """Appends each suspect window to `verdicts` exactly once, when the watermark closes it.
 
-    Requests for closed windows are dropped, and closed windows have no state.
+    Requests for closed windows are dropped, and closed windows have no state. Requests from clocks
+    over `tolerance_seconds` ahead are ignored.
     """
 
     rule: Rule = EVENT_TIME_RULE
     watermark_seconds: int = WATERMARK_SECONDS
+    tolerance_seconds: int = TOLERANCE_SECONDS
 
     @cached_property
     def _closed(self) -> DataFrame:
-        plausible = not_from_the_future(self.stream, self.watermark_seconds)
-        return find_bots(plausible, self.rule, watermark_seconds=self.watermark_seconds)
+        plausible = not_from_the_future(self.stream, self.tolerance_seconds)
+        return find_bots(
+            plausible,
+            self.rule,
+            watermark_seconds=self.watermark_seconds,
+            tolerance_seconds=self.tolerance_seconds,
+        )
 
     def verdicts(self) -> DataFrame:
         """The closed suspect windows."""
@@ -52,6 +58,7 @@ class WindowUpdateJob(StreamJob):
 
     windows: Windows = Windows()
     watermark_seconds: int = WATERMARK_SECONDS
+    tolerance_seconds: int = TOLERANCE_SECONDS
 
     @cached_property
     def metrics(self) -> UpsertTable:
@@ -62,8 +69,13 @@ class WindowUpdateJob(StreamJob):
         return UpsertTable(self.spark, f"{self.output}/metrics", schema, ["ip", "utime_start"])
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        plausible = not_from_the_future(self.stream, self.watermark_seconds)
-        changed = window_metrics(plausible, self.windows, watermark_seconds=self.watermark_seconds)
+        plausible = not_from_the_future(self.stream, self.tolerance_seconds)
+        changed = window_metrics(
+            plausible,
+            self.windows,
+            watermark_seconds=self.watermark_seconds,
+            tolerance_seconds=self.tolerance_seconds,
+        )
         writer = changed.writeStream.outputMode("update")
         return {"metrics": writer.foreachBatch(self.metrics.upsert)}
 
@@ -132,8 +144,7 @@ class OffenderJob(StreamJob):
 class DeduplicatingSuspectJob(SuspectJob):
     """`SuspectJob` for senders that retry: equal requests count once, however far apart they come.
 
-    The state store remembers every distinct request. Copies that one task reads are merged before
-    the shuffle, so a flood of one request does not land on a single task.
+    The state store remembers every distinct request.
     """
 
     def _default_settings(self) -> dict[str, str]:
@@ -142,6 +153,4 @@ class DeduplicatingSuspectJob(SuspectJob):
         return super()._default_settings() | uncounted
 
     def _requests(self) -> DataFrame:
-        identity = ["ip", "unix_time", "type", "category_id"]
-        requests = timed(super()._requests()).select(identity)
-        return combine_in_tasks(requests, identity, [], requests.schema).dropDuplicates()
+        return timed(self.stream).dropDuplicates(["ip", "unix_time", "type", "category_id"])

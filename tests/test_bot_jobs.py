@@ -4,10 +4,13 @@ from datetime import timedelta
 
 import pytest
 
+from botwatch.plans.jobs import live_flagging_job
 from botwatch.schemas import TABLES
 from botwatch.sources.logs import decode_lines, read_log_folder
 from botwatch.sources.topics import decode_records
 from botwatch.streaming.arrival import ArrivalBotJob, ArrivalReportJob
+from botwatch.streaming.change_feed import FlagChangeFeedJob
+from botwatch.streaming.clock import with_heartbeat
 from botwatch.streaming.event_time import BotJob, LiveBotJob, SuspectJob
 from tests.support import T0, Inbox, as_records, at, burst, catch_up, lose_last_commit, rows, visit
 
@@ -69,6 +72,18 @@ def test_a_fast_clock_in_a_log_does_not_close_the_windows_of_others(spark, tmp_p
         (logs / f"{requests[0].ip}.json").write_text("\n".join(row.as_json() for row in requests))
         catch_up(job)
     assert rows(job.suspects(), "ip", "utime_start") == [("bot", 1_140), ("bot", 1_200)]
+    assert quarantined(spark, folders, "line") == [(visit("fast", 100 * T0, arrival=T0).as_json(),)]
+
+
+def test_one_reading_of_the_source_feeds_detection_and_quarantine(broker, folders):
+    job = LiveBotJob(decode_records(broker.stream), **folders)
+    for time in (T0 + 10_000, T0):
+        # Deliberately broken records, made up for the test. The later ones are behind the watermark.
+        broker.put([*as_records([visit("person", time)]), *[("hits", 1, 0, at(T0), b"broken")] * 2])
+        with job.running(None) as (query,):
+            query.awaitTermination()
+            assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+    assert rows(job.quarantine.read(), "msg_value") == [(b"broken",)] * 4
 
 
 def test_the_live_job_prints_suspects_and_lets_flags_lapse(broker, folders):
@@ -76,7 +91,7 @@ def test_the_live_job_prints_suspects_and_lets_flags_lapse(broker, folders):
     records = decode_records(broker.stream)
     job = LiveBotJob(records, clock=lambda: now, echo=printed.append, **folders)
     broker.put(as_records([*burst("first", T0), visit("fast clock", T0 + 10**6, arrival=T0)]))
-    job.run_one_trigger()
+    catch_up(job)
     assert printed == [f"{T0 - age}, {T0 - age + 120}, first, 60, 20, 3.000000" for age in (0, 60)]
     assert rows(job.flags.live(now + timedelta(seconds=89)), "ip") == [("first",)]
 
@@ -87,7 +102,12 @@ def test_the_live_job_prints_suspects_and_lets_flags_lapse(broker, folders):
     assert rows(catch_up(job).flags.read(), "ip") == [("second",)]
 
 
-def test_the_arrival_job_judges_a_window_once_it_is_complete(spark, broker, folders):
+def test_the_rehearsal_shows_the_first_triggers_flags_lapse(spark, sample_dir):
+    states = sorted(set(rows(live_flagging_job(spark, sample_dir), "created_at", "lapsed")))
+    assert [lapsed for _, lapsed in states] == [True, False, False]
+
+
+def test_the_arrival_job_needs_no_later_record_to_flag_a_bot(spark, broker, folders):
     printed = []
 
     def run():
@@ -95,33 +115,82 @@ def test_the_arrival_job_judges_a_window_once_it_is_complete(spark, broker, fold
         return catch_up(ArrivalBotJob(records, shown=1, echo=printed.append, **folders))
 
     busy, slow = burst("busy", 5_000, 80, arrival=T0), burst("slow", 0, 59, arrival=T0)
-    broker.put([*as_records(busy[:70] + slow[:50]), ("hits", 1, 0, at(T0), b'{"ip": "no time"}')])
-    assert rows(run().suspects.read()) == []
+    broker.put([*as_records(busy + slow[:50]), ("hits", 1, 0, at(T0), b'{"ip": "no time"}')])
+    assert rows(run().suspects(), "ip", "utime_end") == [("busy", T0 + 60), ("busy", T0 + 120)]
 
-    broker.put(as_records([*busy[70:], *slow[50:], visit("person", T0 + 120)]))
+    broker.put(as_records(slow[50:]))
     job = run()
-    assert rows(job.suspects.read(), "ip", "utime_end") == [("busy", T0 + 60), ("slow", T0 + 60)]
-    assert printed == ["5000,5059,busy,80,20,3.000000"]
+    assert job.suspects().count() == job.lines.read().count() == 4
+    assert printed == 4 * ["5000,5059,busy,80,20,3.000000"]
     assert rows(job.flags.read(), "ip", "utime_end") == [("busy", 5_059), ("slow", 58)]
-
-    job.finish()
-    assert job.suspects.read().count() == job.lines.read().count() == 4
     assert quarantined(spark, folders, "msg_value") == [(b'{"ip": "no time"}',)]
-    with pytest.raises(RuntimeError, match="finished"):
-        run()
+
+
+SPLIT_BOT = burst("split", T0)
+WEB = [*SPLIT_BOT[::2], visit("person", T0 + 3_600)]
+APP = [*SPLIT_BOT[1::2], *burst("app", T0, 64)]
+
+
+@pytest.mark.parametrize(
+    "batches",
+    [[WEB + APP], [WEB, APP], [WEB + APP[:20], APP[20:]]],
+    ids=["one batch", "one topic per batch", "a lagging partition"],
+)
+def test_arrival_results_do_not_depend_on_batching(broker, tmp_path, batches):
+    def run(job):
+        places = {name: str(tmp_path / job.__name__ / name) for name in ("output", "checkpoint")}
+        return catch_up(job(decode_records(broker.stream), **places))
+
+    for batch in batches:
+        broker.put(as_records(batch))
+        bots, report = run(ArrivalBotJob), run(ArrivalReportJob)
+    assert rows(bots.suspects(), "ip", "cnt") == 2 * [("app", 64)] + 2 * [("split", 60)]
+    assert rows(report.report(), "request_cnt", "suspect_ips") == (
+        2 * [(1, [])] + 2 * [(124, ["app", "split"])]
+    )
+
+
+def test_the_clock_alone_creates_and_expires_flags_across_restarts(spark, tmp_path, folders):
+    inbox = Inbox(spark, tmp_path / "in", f"{TABLES['topic_records']}, now timestamp")
+
+    def run(second, requests=()):
+        inbox.put([(*record, at(T0 + second)) for record in [*as_records(requests), [None] * 5]])
+        return catch_up(FlagChangeFeedJob(decode_records(inbox.stream), **folders))
+
+    changes = [
+        ("bot", T0 + 60, "created", T0 + 59),
+        ("bot", T0 + 120, "updated", T0 + 500),
+        ("bot", T0 + 150, "expired", T0 + 500),
+    ]
+    assert rows(run(59, burst("bot", T0)).changes.read()) == []
+    assert rows(run(60).changes.read()) == changes[:1]
+    lose_last_commit(folders)
+    job = run(149, [visit("bot", T0 + 500, "click", arrival=T0 + 30)])
+    assert rows(job.changes.read()) == changes[:2]
+    assert rows(job.quarantine.read(), "arrived_at") == [(at(T0 + 30),)]
+    assert rows(run(150).changes.read()) == changes
+
+
+def test_a_heartbeat_brings_the_present_to_a_quiet_topic(broker, folders):
+    broker.put(as_records(burst("bot", T0)))
+    job = catch_up(FlagChangeFeedJob(with_heartbeat(decode_records(broker.stream)), **folders))
+    assert rows(job.changes.read(), "change") == [("created",), ("expired",)]
 
 
 def test_a_repeated_batch_changes_neither_report_nor_flags(broker, folders):
     printed = []
     job = ArrivalReportJob(decode_records(broker.stream), echo=printed.append, **folders)
     bots = burst("b", T0) + burst("a", T0) + burst("c", T0, 64) + burst(None, T0)
-    broker.put(as_records([*bots, visit("person", T0 + 120)]))
-    job.run_one_trigger()
-    report, flags = rows(job.report.read()), rows(job.flags.read())
-    assert report == [(T0 + 60, "2025-10-26 00:01:00.000", 244, ["c", "a", "b"])]
-    assert printed == ["2025-10-26 00:01:00.000: 244 requests"]
+    broker.put(as_records(bots))
+    catch_up(job)
+    report, flags = rows(job.report()), rows(job.flags.read())
+    assert report == [
+        (T0 + 60, "2025-10-26 00:01:00.000", 244, ["c", "a", "b"]),
+        (T0 + 120, "2025-10-26 00:02:00.000", 244, ["c", "a", "b"]),
+    ]
+    assert printed == [f"{label}: 244 requests" for _, label, *_ in report]
     assert [flag[:2] for flag in flags] == [(ip, T0 + 59) for ip in "abc"]
 
     lose_last_commit(folders)
     catch_up(job)
-    assert (rows(job.report.read()), rows(job.flags.read())) == (report, flags)
+    assert (rows(job.report()), rows(job.flags.read())) == (report, flags)

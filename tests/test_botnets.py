@@ -80,14 +80,14 @@ def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(node, node + 1) for node in range(200)] + [(1_000, leaf) for leaf in range(500, 800)]
     labels = connected_components(frame(spark, edges + edges[:5], "a int, b int"))
     assert groups_of(labels) == {frozenset(range(201)), frozenset([1_000, *range(500, 800)])}
+    assert set(rows(labels, "component")) == {(0,), (500,)}
 
 
-@pytest.mark.parametrize("broadcast_categories", [10, 0], ids=["by broadcast", "by shuffle"])
-def test_suspicion_spreads_one_category_further_per_iteration(spark, broadcast_categories):
+def test_suspicion_spreads_one_category_further_per_iteration(spark):
     links = [("bot", 1), ("bot", 1), ("near", 1), ("near", 2), ("far", 2), ("apart", 3), (None, 1)]
     requests = frame(spark, [visit(ip, T0, category=category) for ip, category in links])
     known_bots = frame(spark, [("bot",)], "ip string")
-    scores = spread_suspicion(requests, known_bots, 2, broadcast_categories)
+    scores = spread_suspicion(requests, known_bots, iterations=2)
     assert rows(scores) == [
         ("apart", False, 0),
         ("bot", True, 23 / 32),

@@ -45,10 +45,11 @@ def test_a_log_folder_leads_to_a_listed_flag(spark, tmp_path, folders, places, c
     assert capsys.readouterr().out == ""
 
 
-def test_a_folder_of_suspect_lines_leads_to_a_listed_flag(spark, tmp_path, folders, places, capsys):
+@pytest.mark.parametrize("command", ["sink", "store"])
+def test_suspect_lines_lead_to_a_listed_flag(spark, tmp_path, folders, places, capsys, command):
     (tmp_path / "lines").mkdir()
     (tmp_path / "lines" / "part.txt").write_text("0, 120, 192.0.2.1, 60, 16, Infinity\n")
-    main(["sink", str(tmp_path / "lines"), *places, "--once", "--ttl-seconds", "3600"])
+    main([command, str(tmp_path / "lines"), *places, "--once", "--ttl-seconds", "3600"])
     main(["flags", f"{folders['output']}/flags"])
     assert capsys.readouterr().out == "192.0.2.1, 120\n"
 
@@ -56,9 +57,9 @@ def test_a_folder_of_suspect_lines_leads_to_a_listed_flag(spark, tmp_path, folde
 @pytest.mark.parametrize(
     ("command", "rule"),
     [
-        *[(name, EVENT_TIME_RULE) for name in ("topics", "live", "ranking", "verdicts")],
+        *[(name, EVENT_TIME_RULE) for name in ("topics", "live", "ranking", "verdicts", "visits")],
         *[(name, EVENT_TIME_RULE) for name in ("offenders", "deduplicated", "alerts", "totals")],
-        *[(name, ARRIVAL_TIME_RULE) for name in ("arrival", "arrival-report")],
+        *[(name, ARRIVAL_TIME_RULE) for name in ("arrival", "arrival-report", "changes")],
         *[(name, None) for name in ("metrics", "ingest-topics")],
     ],
 )
@@ -74,6 +75,13 @@ def test_options_reach_the_job(prepare):
     assert (job.windows, job.watermark_seconds, trigger) == (Windows(120, 30), 10, 5)
 
 
+def test_a_finished_job_cannot_be_resumed(prepare):
+    job, trigger = prepare("arrival", "--finish", "--purge-expired")
+    assert job.purge_expired and trigger is None
+    with pytest.raises(RuntimeError, match="finished"), job.running():
+        pass
+
+
 def test_a_plan_is_run_by_name(spark, odd_dir, tmp_path):
     main(["plan", "sql_list_unique_count", odd_dir, "--save", str(tmp_path / "result")])
     result = spark.read.parquet(str(tmp_path / "result"))

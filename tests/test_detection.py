@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from botwatch import Rule, Windows, find_bots, find_bots_by_arrival, window_metrics
-from botwatch.operators import bursts
+from botwatch.operators import bursts, joins
 from botwatch.operators.activity import minute_rollup, rollup_metrics
 from botwatch.operators.detection import busiest_first
 from botwatch.operators.rolling import find_bots_rolling
@@ -122,6 +122,17 @@ def test_no_event_time_overflows(spark):
     ]
 
 
+def test_windows_at_the_ends_of_time_keep_their_rows_and_their_other_bound(spark):
+    low, high = -(2**63), 2**63 - 1
+    metrics = window_metrics(frame(spark, [visit("a", time, arrival=T0) for time in (low, high)]))
+    assert rows(metrics, "utime_start", "utime_end", "cnt") == [
+        (None, low + 8, 1),
+        (None, low + 68, 1),
+        (high - 67, None, 1),
+        (high - 7, None, 1),
+    ]
+
+
 @pytest.mark.parametrize("windows", SHAPES, ids=str)
 def test_metrics_equal_brute_force(spark, windows):
     requests = random_traffic()
@@ -150,11 +161,10 @@ def test_the_counting_pass_keeps_a_burst_with_its_neighbours_only(spark):
     assert kept == sorted(burst("bot", T0, 30) + stragglers[1:3])
 
 
-@pytest.mark.parametrize("limit", ["BITMAP_WORDS", "WORTHWHILE_BYTES"])
-def test_a_crowded_or_skipped_bitmap_changes_no_verdict(spark, monkeypatch, limit):
+def test_a_crowded_bitmap_changes_no_verdict(spark, monkeypatch):
     requests, rule = frame(spark, random_traffic()), Rule(40, 5)
     expected = rows(find_bots(requests, rule))
-    monkeypatch.setattr(bursts, limit, 1)
+    monkeypatch.setattr(joins, "BITMAP_WORDS", 1)
     assert expected
     assert rows(find_bots(requests, rule)) == expected
 

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-from botwatch.operators.expiry import CROWDED_OVER, entries_from_creation, entries_from_last_put
+from botwatch.operators.expiry import entries_from_creation, entries_from_last_put
 from botwatch.operators.flag_journal import active_flags
 from botwatch.schemas import TABLES
 from tests.support import T0, at, frame, rows
@@ -29,11 +29,17 @@ def plain_entries(puts, extend):
     return [(ip, *entry) for ip, own in entries.items() for entry in own]
 
 
-@pytest.mark.parametrize("crowded_over", [CROWDED_OVER, 20], ids=["in arrays", "by doubling"])
-def test_expiry_from_creation_equals_a_sequential_replay(spark, crowded_over):
+def test_expiry_from_creation_equals_a_sequential_replay(spark):
     puts = random_puts()
-    entries = entries_from_creation(frame(spark, puts, PUTS), crowded_over=crowded_over)
-    assert rows(entries) == plain_entries(puts, extend=False)
+    assert rows(entries_from_creation(frame(spark, puts, PUTS))) == plain_entries(puts, extend=False)
+
+
+def test_dense_and_sparse_chains_are_stitched_across_many_blocks(spark):
+    chance = random.Random(7)
+    puts = [("flood", 0, at(number * 0.07)) for number in range(300_000)]
+    for count in (30, 300, 1_000, 3_000):
+        puts += [(f"one in {count}", 0, at(chance.randrange(-50_000, 50_000))) for _ in range(count)]
+    assert rows(entries_from_creation(frame(spark, puts, PUTS))) == plain_entries(puts, extend=False)
 
 
 def test_expiry_from_the_last_put_equals_a_sequential_replay(spark):

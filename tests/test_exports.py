@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from botwatch.functions.lines import COMPACT
@@ -9,37 +10,47 @@ from botwatch.operators import lateness
 from botwatch.operators.detection import suspect_windows
 from botwatch.plans import activity, detection, flags, traffic
 from botwatch.sources.tables import read_table
-from botwatch.storage.tables import SnapshotTable
+from botwatch.storage.tables import SnapshotTable, publish
 from tests import odd_tables
-from tests.support import REQUESTS, T0, at, rows
+from tests.support import T0, at, rows
 
 
-def current_folder(spark, path) -> str:
-    return SnapshotTable(spark, str(path), REQUESTS).location()
+@pytest.fixture
+def output(tmp_path):
+    return tmp_path / "table"
 
 
 @pytest.mark.parametrize("plan", [activity.ip_minute_rollup, flags.flag_journal_compaction])
-def test_a_second_run_replaces_the_rows(spark, odd_dir, tmp_path, plan):
-    first = rows(plan(spark, odd_dir, str(tmp_path)))
-    assert rows(plan(spark, odd_dir, str(tmp_path))) == first
-    assert rows(spark.read.parquet(current_folder(spark, tmp_path))) == first
+def test_a_second_run_replaces_the_rows(spark, odd_dir, output, plan):
+    first = rows(plan(spark, odd_dir, str(output)))
+    assert rows(plan(spark, odd_dir, str(output))) == first
+    assert rows(spark.read.parquet(str(output))) == first
 
 
-def test_clean_and_bot_traffic_add_up_to_the_log_after_two_runs(spark, odd_dir, tmp_path):
+def test_a_failed_or_misdirected_run_leaves_everything_as_it_was(spark, output):
+    publish(spark.range(3), str(output))
+    with pytest.raises(Exception, match="lost executor"):
+        publish(spark.range(8).where("id < 7 OR raise_error('lost executor')"), str(output))
+    with pytest.raises(FileExistsError, match="not a published table"):
+        publish(spark.range(1), str(output.parent))
+    assert sorted(pq.read_table(output)["id"].to_pylist()) == [0, 1, 2]
+
+
+def test_clean_and_bot_traffic_add_up_to_the_log_after_two_runs(spark, odd_dir, output):
     for _ in range(2):
-        traffic.clean_traffic_export(spark, odd_dir, str(tmp_path))
-    folder = current_folder(spark, tmp_path)
-    clean = rows(spark.read.parquet(f"{folder}/traffic=clean"))
-    bots = rows(spark.read.parquet(f"{folder}/traffic=bot"))
+        traffic.clean_traffic_export(spark, odd_dir, str(output))
+    clean = rows(spark.read.parquet(f"{output}/traffic=clean"))
+    bots = rows(spark.read.parquet(f"{output}/traffic=bot"))
     assert clean and bots
     assert Counter(clean + bots) == Counter(
         (*request, request.arrived_at.date()) for request in odd_tables.requests()
     )
 
 
-def test_suspect_lines_are_written_as_plain_text(spark, odd_dir, tmp_path):
-    lines = detection.export_suspect_lines(spark, odd_dir, str(tmp_path), COMPACT)
-    written = [line for part in tmp_path.glob("*/*.txt") for line in part.read_text().splitlines()]
+def test_suspect_lines_are_written_once_as_plain_text(spark, odd_dir, output):
+    for _ in range(2):
+        lines = detection.export_suspect_lines(spark, odd_dir, str(output), COMPACT)
+    written = [line for part in output.rglob("*.txt") for line in part.read_text().splitlines()]
     assert sorted(written) == [line for (line,) in rows(lines, "line")]
     assert f"{T0},{T0 + 120},null,60,20,3.000000" in written
 

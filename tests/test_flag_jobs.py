@@ -1,9 +1,10 @@
 """Filling the flag table from suspect lines, and enforcing flags on requests."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from botwatch.schemas import TABLES
-from botwatch.streaming.flagging import EnforcementJob, FlagSinkJob
+from botwatch.streaming.flagging import EnforcementJob, FlagSinkJob, SharedFlagStoreJob
 from tests.support import T0, Inbox, at, catch_up, lose_last_commit, rows, visit
 
 
@@ -52,7 +53,25 @@ def test_requests_wait_for_puts_that_lag_behind(requests, puts, folders):
     assert rows(job.refused.read()) == [visit("bot", T0 + second) for second in (30, 30, 70, 119)]
 
 
-def test_patience_limits_the_wait_for_puts(requests, puts, folders):
-    requests.put([visit("person", T0), visit("person", T0 + 70), visit("person", T0 + 140)])
-    job = catch_up(EnforcementJob(requests.stream, puts.stream, patience_seconds=30, **folders))
-    assert rows(job.minutes.read()) == [(T0, 1, 0, 0)]
+def test_enforcement_keeps_up_while_no_put_comes(requests, puts, folders):
+    job = EnforcementJob(requests.stream, puts.stream, **folders)
+    for minute in range(4):
+        requests.put([visit("person", T0 + 120 * minute), visit("person", T0 + 120 * minute + 60)])
+        catch_up(job)
+    assert rows(job.minutes.read()) == [(T0 + 60 * minute, 1, 0, 0) for minute in range(4)]
+    job.finish()
+    assert rows(job.minutes.read()) == [(T0 + 60 * minute, 1, 0, 0) for minute in range(8)]
+
+
+def test_another_program_finds_exactly_the_live_flags(spark, tmp_path, folders):
+    inbox = Inbox(spark, tmp_path / "puts", f"{TABLES['flag_puts']}, now timestamp")
+
+    def listed(second, *puts):
+        inbox.put([(*put, at(T0 + second)) for put in [*puts, (None, None, None)]])
+        store = pq.read_table(catch_up(SharedFlagStoreJob(inbox.stream, **folders)).flags.path)
+        return sorted(zip(store["ip"].to_pylist(), store["utime_end"].to_pylist()))
+
+    assert listed(30, ("a", 5, at(T0)), ("b", 5, at(T0 + 20))) == [("a", 5), ("b", 5)]
+    lose_last_commit(folders)
+    assert listed(90, ("a", 9, at(T0 + 80)), ("b", 7, at(T0 + 80))) == [("b", 7)]
+    assert listed(110) == []

@@ -57,6 +57,8 @@ STATEMENTS = {
     traffic.offender_profiles: traffic.OFFENDER_PROFILES_SQL,
     traffic.category_bot_impact: traffic.CATEGORY_BOT_IMPACT_SQL,
     traffic.hourly_bot_share: traffic.HOURLY_BOT_SHARE_SQL,
+    traffic.detection_delay: traffic.DETECTION_DELAY_SQL,
+    traffic.click_view_attribution: traffic.CLICK_ATTRIBUTION_SQL,
     learning.similar_bot_pairs: learning.SIMILAR_BOT_PAIRS_SQL,
     learning.bot_rings: learning.BOT_RINGS_SQL,
     learning.suspicion_spread: learning.SUSPICION_SPREAD_SQL,
@@ -66,6 +68,8 @@ STATEMENTS = {
     jobs.arrival_window_bot_job: jobs.ARRIVAL_SUSPECTS_SQL,
     jobs.arrival_batch_report_job: jobs.ARRIVAL_REPORT_SQL,
     jobs.flag_sink_job: jobs.FLAG_SINK_SQL,
+    jobs.flag_change_feed_job: jobs.FLAG_CHANGES_SQL,
+    jobs.shared_flag_store_job: jobs.SHARED_FLAG_STORE_SQL,
     ingest.ingest_log_files: ingest.INGEST_LOG_FILES_SQL,
     ingest.ingest_topic_records: ingest.INGEST_TOPIC_RECORDS_SQL,
     streams.stream_restart_flags: streams.OFFENDERS_SQL,
@@ -76,6 +80,7 @@ STATEMENTS = {
     streams.stream_deduplicated_suspects: streams.DEDUPLICATED_SUSPECTS_SQL,
     streams.stream_suspect_ranking: streams.SUSPECT_RANKING_SQL,
     streams.stream_flag_enforcement: streams.ENFORCEMENT_SQL,
+    streams.stream_visit_sessions: streams.VISITS_SQL,
 }
 
 

@@ -7,7 +7,6 @@ from contextlib import redirect_stdout
 import pytest
 
 from botwatch import find_bots
-from botwatch.operators import bursts
 from botwatch.operators.flag_journal import blocked_traffic
 from botwatch.operators.traffic import mark_bot_requests
 from botwatch.plans import activity, detection, estimates, ingest, tuning
@@ -81,16 +80,17 @@ def test_detection_reads_only_the_columns_and_rows_that_it_needs(spark, sample_d
     text = explained(detection.detect_bots(spark, sample_dir).where("ip = 'wanted'"))
     assert re.findall(r"ReadSchema: struct<(.*)>", text) == [
         "ip:string,unix_time:bigint,type:string,category_id:int",
-        "ip:string,unix_time:bigint",
+        *2 * ["ip:string,unix_time:bigint"],
     ]
     assert "EqualTo(ip,wanted)" in text
 
 
-def test_a_very_large_log_is_read_once_and_nothing_is_broadcast(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(bursts, "WORTHWHILE_BYTES", 1_000)
-    text = explained(find_bots(read_table(spark, sample_dir, "requests")))
-    assert text.count("FileScan") == 1
-    assert not re.search("Broadcast|Sort|ObjectHash", text)
+def test_panes_are_shuffled_once_and_meet_the_bursts_where_they_lie(spark, sample_dir):
+    suspects = find_bots(read_table(spark, sample_dir, "requests"))
+    above_the_log = explained(suspects).partition("FileScan")[0]
+    assert above_the_log.partition("ShuffledHashJoin")[2].count("Exchange hashpartitioning") == 1
+    suspects.collect()
+    assert explained(suspects).partition("\n+- == Initial Plan")[0].count("FileScan") == 2
 
 
 def test_the_busiest_ips_are_picked_in_every_task_first(spark, sample_dir):

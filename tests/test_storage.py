@@ -1,11 +1,13 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from botwatch.storage import tables
 from botwatch.storage.flags import FlagTable
-from botwatch.storage.folders import materialize, shared_folder
+from botwatch.storage.folders import Folder, materialize, scratch_tables, shared_folder
 from botwatch.storage.tables import AppendTable, SnapshotTable, UpsertTable
 from tests.support import T0, at, frame, rows
 
@@ -40,9 +42,10 @@ def test_a_snapshot_is_replaced_once_per_batch(spark, tmp_path, pairs):
 def test_only_snapshots_of_the_same_run_are_cleared_away(spark, tmp_path, pairs):
     SnapshotTable(spark, str(tmp_path), PAIRS).replace(pairs(("earlier run", 0)))
     table = SnapshotTable(spark, str(tmp_path), PAIRS)
-    for number in range(1, 13):
+    for number in range(1, 5):
         table.replace(pairs(("this run", number)))
-    assert rows(table.read()) == [("this run", 12)]
+    assert rows(table.read()) == [("this run", 4)]
+    assert rows(spark.read.parquet(str(tmp_path)), "ip", "utime_end") == [("this run", 4)]
     assert rows(table.read(before=2)) == [("earlier run", 0)]
 
 
@@ -61,6 +64,51 @@ def test_the_newest_upsert_of_a_key_wins(spark, tmp_path, pairs):
     assert rows(table.read()) == [(None, None, 2), ("a", 1, 2), ("b", 5, 1)]
 
 
+def test_old_commits_are_folded_without_changing_the_rows(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_COMMITS", 3)
+    appended = AppendTable(spark, str(tmp_path / "appended"), PAIRS, partition_by=["ip"])
+    upserted = UpsertTable(spark, str(tmp_path / "upserted"), PAIRS, ["ip"])
+    batches = [("ab"[number % 2], number) for number in range(11)]
+    for ip, number in batches:
+        appended.append(pairs((ip, number)), number)
+        upserted.upsert(pairs((ip, number)), number)
+    assert rows(appended.read()) == sorted(batches)
+    assert rows(upserted.read()) == [("a", 10, 6), ("b", 9, 5)]
+    names = {commit.name for commit in tmp_path.glob("*/commit=*")}
+    assert names == {"commit=8_0", "commit=9_9", "commit=10_10"}
+
+
+def test_a_put_rewrites_one_bucket_and_any_reader_finds_each_ip_once(spark, tmp_path, pairs):
+    def files():
+        return {(path.name, path.read_bytes()) for path in tmp_path.glob("*.parquet")}
+
+    FlagTable(spark, str(tmp_path)).flag(pairs(*[(str(ip), 1) for ip in range(200)]), at(T0), 0)
+    before, restarted = files(), FlagTable(spark, str(tmp_path))
+    for batch_id in (1, 2, 3):
+        restarted.flag(pairs(("7", batch_id), ("8", 1)), at(T0 + 1), batch_id)
+    assert len(before) == 17 and len(files() - before) == 1
+    assert sorted(pq.read_table(tmp_path)["utime_end"].to_pylist()) == [1] * 199 + [3]
+    assert len(list(tmp_path.glob("_earlier/*"))) == 1 and len(list(tmp_path.glob("_batch*"))) == 2
+    with pytest.raises(ValueError, match="4 buckets"):
+        FlagTable(spark, str(tmp_path), buckets=4).purge(at(T0))
+
+
+def test_a_swap_that_was_interrupted_is_completed_on_restart(spark, flags, pairs, monkeypatch):
+    with monkeypatch.context() as crash, pytest.raises(AttributeError):
+        crash.delattr(Folder, "move_file_over")
+        flags.flag(pairs(("c", 1)), at(T0), batch_id=0, purge=True)
+    restarted = FlagTable(spark, flags.path)
+    restarted.flag(pairs(("c", 2)), at(T0), batch_id=0, purge=True)
+    assert rows(restarted.read(), "ip", "utime_end") == [("a", 10), ("c", 1)]
+
+
+def test_scratch_tables_last_as_long_as_their_block(spark, pairs):
+    with scratch_tables(spark, "test") as stash:
+        stored = Path(stash(pairs(("a", 1))).inputFiles()[0].removeprefix("file:"))
+        assert stored.exists()
+    assert not stored.exists()
+
+
 def test_flagging_again_keeps_a_live_deadline_and_renews_an_expired_one(flags, pairs):
     flags.flag(pairs(("a", 20), ("a", 15), ("b", 40), (None, 1)), at(T0 + 30))
     assert rows(flags.live(at(T0 + 30)), "ip", "utime_end", "expires_at", "entries") == [

@@ -1,11 +1,15 @@
 """Streaming detection on typed requests: late rows, repeated rows, restarts and state."""
 
+import re
+
 import pytest
 
-from botwatch import window_metrics
+from botwatch import find_bots, window_metrics
+from botwatch.storage.folders import session_settings
 from botwatch.streaming import verdicts
 from botwatch.streaming.alerts import EarlyAlertJob
 from botwatch.streaming.totals import WindowTotalsJob
+from botwatch.streaming.visits import VisitJob
 from tests.support import T0, Inbox, at, burst, catch_up, lose_last_commit, rows, visit
 
 
@@ -19,6 +23,20 @@ def windows_in_state(spark, folders, query):
     return rows(state, "key.ip", "key.utime_start")
 
 
+def feed(inbox, result, mode, *batches):
+    """Run a stream through these batches, and return the table of all that it put out."""
+    query = result.writeStream.format("memory").queryName(mode).outputMode(mode).start()
+    try:
+        for batch in batches:
+            inbox.put(batch)
+            # The first wait can be ended by a look at the folder from before the put.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    return result.sparkSession.table(mode)
+
+
 @pytest.mark.parametrize(
     ("mode", "first_count", "newest_start"),
     [("complete", 3, T0 + 4_020), ("update", 2, T0 + 4_020), ("append", 2, T0 + 2_040)],
@@ -27,20 +45,54 @@ def test_the_output_mode_decides_on_late_requests_and_open_windows(
     spark, inbox, mode, first_count, newest_start
 ):
     metrics = window_metrics(inbox.stream, watermark_seconds=300)
-    query = metrics.writeStream.format("memory").queryName(mode).outputMode(mode).start()
-    try:
-        for offsets in ([0, 1, 2_040], [4_020], [2]):
-            inbox.put(visit("a", T0 + offset) for offset in offsets)
-            # The first wait can be ended by a look at the folder from before the put.
-            query.processAllAvailable()
-            query.processAllAvailable()
-    finally:
-        query.stop()
-    counts = dict(rows(spark.table(mode), "utime_start", "cnt"))
+    offsets = ([0, 1, 2_040], [4_020], [2])
+    batches = [[visit("a", T0 + offset) for offset in batch] for batch in offsets]
+    counts = dict(rows(feed(inbox, metrics, mode, *batches), "utime_start", "cnt"))
     assert counts[T0 - 60] == counts[T0] == first_count
     assert max(counts) == newest_start
 
 
+@pytest.mark.parametrize("dropped", [[], ["arrived_at"]], ids=["by arrival", "by batch time"])
+def test_a_millisecond_clock_is_judged_and_hides_no_later_bot(inbox, dropped):
+    batches = burst("wild", 1_000 * T0, arrival=T0), [visit("person", T0)], burst("bot", T0)
+    found = feed(inbox, find_bots(inbox.stream.drop(*dropped)), "update", *batches)
+    assert rows(found, "ip") == [("bot",), ("bot",), ("wild",), ("wild",)]
+
+
+@pytest.mark.parametrize("delay", [10, 90])
+@pytest.mark.parametrize(("early_by", "closed"), [(1, []), (0, [(T0 + 60,)])])
+def test_a_window_closes_just_when_the_delay_has_passed(inbox, delay, early_by, closed):
+    batch = [*burst("bot", T0), visit("person", T0 + 60 + delay - early_by)]
+    found = feed(inbox, find_bots(inbox.stream, watermark_seconds=delay), "append", batch)
+    assert rows(found, "utime_end") == closed
+
+
+@pytest.mark.parametrize("job", [EarlyAlertJob, verdicts.DeduplicatingSuspectJob])
+def test_no_request_passes_through_python(inbox, folders, capsys, job):
+    inbox.put([visit("person", T0)])
+    with job(inbox.stream, **folders).running(None) as (query,):
+        query.awaitTermination()
+        query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and not re.search("Python|InPandas|InArrow", plan)
+
+
+def test_a_late_request_merges_two_visits_and_late_views_clear_one(inbox, folders):
+    def run():
+        return rows(catch_up(VisitJob(inbox.stream, **folders)).visits())
+
+    inbox.put([*burst("a", T0), visit("a", T0 + 1_859, category=99), visit("b", -(2**63), arrival=0)])
+    untouched = ("b", -(2**63), -(2**63), 1, 1, 0, 1, False)
+    assert run() == [
+        ("a", T0, T0 + 59, 60, 20, 45, 15, True),
+        ("a", T0 + 1_859, T0 + 1_859, 1, 1, 0, 1, False),
+        untouched,
+    ]
+    lose_last_commit(folders)
+    inbox.put([visit("a", T0 - 1_799), *[visit("a", T0)] * 3, visit("a", T0 + 60, category=None)])
+    assert run() == [("a", T0 - 1_799, T0 + 1_859, 66, 21, 45, 21, False), untouched]
+
+
 def test_a_final_verdict_is_written_once_and_its_window_forgotten(spark, inbox, folders):
     def run():
         job = catch_up(verdicts.FinalVerdictJob(inbox.stream, **folders))
@@ -57,10 +109,15 @@ def test_a_final_verdict_is_written_once_and_its_window_forgotten(spark, inbox,
 
 def test_only_changed_open_windows_are_written_again(spark, inbox, folders):
     job = verdicts.WindowUpdateJob(inbox.stream, **folders)
-    inbox.put([visit("a", T0), visit("b", T0 + 360)])
-    catch_up(job)
-    inbox.put([visit("a", T0, "click", 2, arrival=T0 + 400)])
-    catch_up(job)
+    contrary = {
+        "spark.sql.streaming.statefulOperator.allowMultiple": "true",
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    with session_settings(spark, contrary):
+        inbox.put([visit("a", T0), visit("b", T0 + 360)])
+        catch_up(job)
+        inbox.put([visit("a", T0, "click", 2, arrival=T0 + 400)])
+        catch_up(job)
     lose_last_commit(folders)
     catch_up(job)
 
@@ -113,6 +170,10 @@ def test_requests_that_are_sent_again_after_a_restart_count_once(inbox, folders)
     job = catch_up(verdicts.DeduplicatingSuspectJob(inbox.stream, **folders))
     assert rows(job.suspects(), "ip", "cnt") == 2 * [(None, 60)]
 
+    elsewhere = {name: f"{path}-2" for name, path in folders.items()}
+    at_once = catch_up(verdicts.DeduplicatingSuspectJob(inbox.stream, **elsewhere))
+    assert rows(at_once.suspects()) == rows(job.suspects())
+
 
 def test_totals_are_current_after_each_batch(inbox, folders):
     def run():
@@ -130,9 +191,9 @@ def test_totals_are_current_after_each_batch(inbox, folders):
     ]
 
 
-def test_an_alert_waits_for_the_end_of_its_minute_and_is_never_withdrawn(inbox, folders):
+def test_an_alert_waits_for_the_end_of_its_minute_however_it_is_batched(inbox, folders):
     def run():
-        return catch_up(EarlyAlertJob(inbox.stream, buckets=3, **folders))
+        return catch_up(EarlyAlertJob(inbox.stream, **folders))
 
     def views(ip, arrival):
         return burst(ip, T0, 30, types=["view"], seconds=10, arrival=arrival)
@@ -147,3 +208,6 @@ def test_an_alert_waits_for_the_end_of_its_minute_and_is_never_withdrawn(inbox,
     assert rows(run().in_hindsight()) == [
         ("cleared late", start, T0 + 60, 61, 91, False) for start in (T0 - 60, T0)
     ]
+
+    at_once = EarlyAlertJob(inbox.stream, **{name: f"{path}-2" for name, path in folders.items()})
+    assert rows(catch_up(at_once).in_hindsight()) == rows(run().in_hindsight())
