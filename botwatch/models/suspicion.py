@@ -13,6 +13,7 @@ def spread_suspicion(requests: DataFrame, known_bots: DataFrame, iterations: int
     score of its ips, then an ip takes half its prior plus half the mean of its categories. Scores
     are stored between steps, so Spark knows their size and chooses the join.
     """
+    category_score = F.avg("score").alias("category_score")
     ip_score = ((F.col("prior") + F.avg("category_score")) / 2).alias("score")
     priors = known_bots.select("ip", F.lit(1.0).alias("prior")).distinct()
     links = requests.select("ip", "category_id").dropna().distinct()
@@ -21,7 +22,7 @@ def spread_suspicion(requests: DataFrame, known_bots: DataFrame, iterations: int
         scores = links.select("ip", "prior", F.col("prior").alias("score")).distinct()
         for _ in range(iterations):
             scored = links.drop("prior").join(stash(scores), "ip")
-            categories = stash(scored.groupBy("category_id").agg(F.avg("score").alias("category_score")))
+            categories = stash(scored.groupBy("category_id").agg(category_score))
             scores = links.join(categories, "category_id").groupBy("ip", "prior").agg(ip_score)
         known_bot = (F.col("prior") == 1).alias("known_bot")
         return materialize(scores.select("ip", known_bot, "score"), "scores")

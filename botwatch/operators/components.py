@@ -1,39 +1,54 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botwatch.operators.joins import join_spread
 from botwatch.storage.folders import materialize, scratch_tables
 
+_STEPS_PER_DRAW = 3
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, thin: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Each `node` of the undirected edges (`a`, `b`), with the smallest node of its `component`.
 
-    In every step each node merges into its lowest neighbour, itself included. Odd steps rank the
-    nodes by a fresh hash, which removes a constant share of them whatever the graph's shape, so a
-    long chain takes a logarithmic number of steps. Even steps rank them by value, which settles a
-    star around its smallest node at once. No step gathers a component or a node's neighbours in
-    one place. A node whose only edge leads to itself is left out.
+    In every step each node merges into its lowest neighbour, itself included. Most steps rank the
+    nodes by value, which settles a star around its smallest node at once. Every third ranks them by
+    a fresh hash, which removes a constant share of them whatever the graph's shape, so a long chain
+    takes a logarithmic number of steps. No step gathers a component or a node's neighbours in one
+    place. A node whose only edge leads to itself is left out.
+
+    `thin` may replace the edges that a step leaves by others that connect the same nodes.
     """
     with scratch_tables(edges.sparkSession, "components") as stash:
         merges = []
         remaining = stash(edges.select("a", "b").where(F.col("a") != F.col("b")))
-        while not merges or not remaining.isEmpty():
-            merges.append(stash(_lowest_neighbours(remaining, step=len(merges))))
+        while True:
+            merges.append(stash(_lowest_neighbours(remaining, step=len(merges) + 1)))
             remaining = stash(_contract(remaining, merges[-1]))
+            if remaining.isEmpty():
+                break
+            if thin:
+                remaining = stash(thin(remaining))
 
         labels = merges[-1].drop("degree")
         for merge in reversed(merges[:-1]):
             labels = relabel(merge.drop("degree"), "component", labels)
-        if len(merges) > 1:
+        if len(merges) >= _STEPS_PER_DRAW:
             labels = _named_by_smallest(stash(labels))
         return materialize(labels, "components")
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their components; nodes without a label stay."""
-    renamed = labels.withColumnsRenamed({"component": "new_label"}).withColumnRenamed("node", column)
+    """Replace the nodes in a column by their components; nodes without a label stay.
+
+    Labels that state each node's `degree` let the rows of hubs be shared among tasks.
+    """
+    renamed = labels.withColumnRenamed("component", "new_label").withColumnRenamed("node", column)
     if "degree" in labels.columns:
         matched = join_spread(rows, renamed, column, "degree", by=rows.columns, how="left")
     else:
@@ -43,7 +58,7 @@ def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
     def ranked(end: str) -> Column:
-        rank = F.xxhash64(F.lit(step), end) if step % 2 else F.lit(0)
+        rank = F.lit(0) if step % _STEPS_PER_DRAW else F.xxhash64(F.lit(step), end)
         return F.struct(rank.alias("rank"), F.col(end).alias("node"))
 
     offer = F.least(ranked("a"), ranked("b"))

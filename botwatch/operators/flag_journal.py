@@ -82,7 +82,8 @@ def flag_changes(puts: DataFrame, ttl_seconds: int = FLAG_TTL_SECONDS) -> DataFr
     `changed_at` says when, `utime_end` is the value then and `expires_at` the entry's deadline.
     """
     values = puts.groupBy("ip", "put_at").agg(F.max("utime_end").alias("utime_end"))
-    placed = with_live_entry(values, entries_from_creation(puts, ttl_seconds), "put_at", ttl_seconds)
+    entries = entries_from_creation(puts, ttl_seconds)
+    placed = with_live_entry(values, entries, "put_at", ttl_seconds)
     in_order = Window.partitionBy("ip", "created_at").orderBy("put_at")
     before = F.max("utime_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     placed = placed.withColumns({"before": before, "next_put": F.lead("put_at").over(in_order)})

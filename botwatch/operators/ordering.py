@@ -21,9 +21,8 @@ def latest_per_key(
     No two rows may share both key and version.
     """
     values = [name for name in rows.columns if name not in (*keys, version)]
-    return rows.groupBy(*keys).agg(
-        *[(F.sum(name) if name in summed else F.max_by(name, version)).alias(name) for name in values]
-    )
+    picks = {name: F.sum(name) if name in summed else F.max_by(name, version) for name in values}
+    return rows.groupBy(*keys).agg(*[pick.alias(name) for name, pick in picks.items()])
 
 
 def updated(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -55,11 +55,12 @@ def similar_groups(sets: DataFrame, length: int = SIGNATURE_ITEMS) -> DataFrame:
 
     A huge group need not be compared pair by pair to be connected. Of equal sets only one takes
     part, and it is first compared only with the leaders of its buckets. Only the sets that then
-    still are outside a leader's component meet the rest of its bucket, which keeps the result exact.
+    still are outside a leader's component meet the rest of its bucket, so the result is exact.
     """
     originals, copies = _originals(sets)
     buckets = _buckets(originals, length)
-    labels = connected_components(_verified(buckets.select("leader", "id").toDF("a", "b"), originals))
+    with_leaders = buckets.select("leader", "id").toDF("a", "b")
+    labels = connected_components(_verified(with_leaders, originals))
 
     placed = relabel(buckets.withColumn("component", F.col("id")), "component", labels)
     placed = materialize(relabel(placed, "leader", labels), "placed")
@@ -73,7 +74,9 @@ def similar_groups(sets: DataFrame, length: int = SIGNATURE_ITEMS) -> DataFrame:
 
 def _originals(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The distinct sets under their smallest ids, and each `id` with that of its `original`."""
-    distinct = sets.groupBy("items").agg(F.min("id").alias("original"), F.count("*").alias("copies"))
+    distinct = sets.groupBy("items").agg(
+        F.min("id").alias("original"), F.count("*").alias("copies")
+    )
     distinct = materialize(distinct, "distinct-sets")
     copies = join_spread(sets, distinct, "items", "copies", by=["id"]).select("id", "original")
     return distinct.select(F.col("original").alias("id"), "items"), materialize(copies, "copies")

@@ -56,7 +56,8 @@ def attack_delays(requests: DataFrame, rule: Rule = EVENT_TIME_RULE) -> DataFram
     step = rule.windows.pane
     windows = Windows(rule.windows.length // step, rule.windows.slide // step)
     placed = addressed(timed(requests)).withColumn("pane", floor_div("unix_time", step))
-    covered = bot_panes(placed.withColumn("unix_time", F.col("pane")), replace(rule, windows=windows))
+    in_panes = placed.withColumn("unix_time", F.col("pane"))
+    covered = bot_panes(in_panes, replace(rule, windows=windows))
     position = F.row_number().over(Window.partitionBy("ip").orderBy("pane"))
     covered = covered.withColumn("attack", F.col("pane") - position)
 

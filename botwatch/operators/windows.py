@@ -176,5 +176,6 @@ def _with_closing_time(rows: DataFrame, time: str, delay: int, tolerance: int) -
     marked = rows.withColumn("seen_at", F.coalesce(believed, F.timestamp_seconds(F.lit(0))))
     marked = marked.withWatermark("seen_at", f"{delay} seconds")
     end = F.greatest(F.least("utime_end", F.lit(LAST_CALENDAR_SECOND)), F.lit(1))
-    closes_at = F.timestamp_seconds(end).alias("closes_at", metadata=marked.schema["seen_at"].metadata)
+    watermark = marked.schema["seen_at"].metadata
+    closes_at = F.timestamp_seconds(end).alias("closes_at", metadata=watermark)
     return marked.select(*rows.columns, closes_at)

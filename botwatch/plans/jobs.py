@@ -149,7 +149,7 @@ FLAG_SINK_SQL = f"""
 
 
 def shared_flag_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a store of live flags from hourly deliveries, and list what a reader finds after each."""
+    """Keep a store of live flags from hourly deliveries, and list what a reader finds in it."""
     hour_end = period_start("put_at", HOUR) + HOUR
     feed = Feed(read_table(spark, data_dir, "flag_puts"), hour_end)
     puts = feed.stream().withColumn("now", F.timestamp_seconds(hour_end))

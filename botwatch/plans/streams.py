@@ -158,7 +158,8 @@ def stream_visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VISITS_SQL = f"""
     WITH paused AS (
-        SELECT *, unix_time::HUGEINT - lag(unix_time) OVER (PARTITION BY ip ORDER BY unix_time) AS gap
+        SELECT *,
+               unix_time::HUGEINT - lag(unix_time) OVER (PARTITION BY ip ORDER BY unix_time) AS gap
         FROM {sql.ADDRESSED}),
     numbered AS MATERIALIZED (
         SELECT *, count(*) FILTER (gap >= 1800) OVER (PARTITION BY ip ORDER BY unix_time) AS visit
@@ -167,7 +168,8 @@ VISITS_SQL = f"""
         SELECT ip, visit, bool_or({sql.IS_SUSPECT}) AS bot_visit
         FROM {sql.metrics("numbered", key="ip, visit")} GROUP BY ip, visit)
     SELECT * EXCLUDE (visit, ratio)
-    FROM (SELECT ip, visit, min(unix_time) AS first_time, max(unix_time) AS last_time, {sql.MEASURES}
+    FROM (SELECT ip, visit, min(unix_time) AS first_time, max(unix_time) AS last_time,
+                 {sql.MEASURES}
           FROM numbered GROUP BY ip, visit)
     JOIN verdicts USING (ip, visit)"""
 

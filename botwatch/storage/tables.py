@@ -231,7 +231,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def is_applied(table: Folder, newest: int, batch_id: int) -> bool:
     """Whether a table has seen this batch. Only the newest batch can rightly come again."""
     if batch_id < newest:
-        raise ValueError(f"{table.path} is at batch {newest}, ahead of the checkpoint at {batch_id}")
+        raise ValueError(
+            f"{table.path} is at batch {newest}, ahead of the checkpoint at {batch_id}"
+        )
     return batch_id == newest
 
 

@@ -66,7 +66,8 @@ class EarlyAlertJob(StreamJob):
             F.histogram_numeric(F.col("minute") + kind, F.lit(_BINS)).alias("bins"),
             F.collect_set(F.struct("minute", "category_id")).alias("sightings"),
         )
-        if_busy = {name: F.when(self.rule.rate_sign(), F.col(name)) for name in ("bins", "sightings")}
+        busy = self.rule.rate_sign()
+        if_busy = {name: F.when(busy, F.col(name)) for name in ("bins", "sightings")}
         writer = windows.withColumns(if_busy).writeStream.outputMode("update")
         return {"alerts": writer.foreachBatch(self._handle)}
 

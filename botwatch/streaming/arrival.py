@@ -83,13 +83,13 @@ class _ArrivalJob(FlaggingJob):
 
 @dataclass(kw_only=True)
 class ArrivalBotJob(_ArrivalJob):
-    """Keeps the suspects current, emits them as `lines` and prints each window's `shown` busiest."""
+    """Keeps suspects current, emits them as `lines` and prints each window's `shown` busiest."""
 
     shown: int = 10
 
     @cached_property
     def lines(self) -> AppendTable:
-        """A line, starting with the first and last event time, whenever a suspect window changes."""
+        """A line, led by the first and last event time, whenever a suspect window changes."""
         return AppendTable(self.spark, f"{self.output}/lines", "line string", file_format="text")
 
     def suspects(self) -> DataFrame:

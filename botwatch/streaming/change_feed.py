@@ -92,8 +92,8 @@ class FlagChangeFeedJob(StreamJob):
             live_puts = changes.where(live).withColumnRenamed("changed_at", "put_at")
             self._live_puts.replace(live_puts, batch_id)
 
-        windows = self.rule.windows
-        is_open = F.unix_seconds("arrived_at") >= self._last_end(until) + windows.slide - windows.length
+        next_end = self._last_end(until) + self.rule.windows.slide
+        is_open = F.unix_seconds("arrived_at") >= next_end - self.rule.windows.length
         self._open_requests.replace(requests.where(is_open), batch_id)
         self._marks.save(batch_id, clock=until)
 

@@ -35,8 +35,8 @@ class _PutJob(StreamJob):
 class SharedFlagStoreJob(_PutJob):
     """Keeps exactly the live flags in `flags`, where any program can read them without a filter.
 
-    The stream holds puts (`ip`, `utime_end`, `put_at`) in the order of `put_at`, and the clock `now`
-    (see `with_heartbeat`). Every batch deletes what has expired by then, even if it brings no put.
+    The stream holds puts (`ip`, `utime_end`, `put_at`) in time order, and the clock `now` (see
+    `with_heartbeat`). Every batch deletes what has expired by then, even if it brings no put.
     """
 
     def writers(self) -> dict[str, DataStreamWriter]:

@@ -66,7 +66,8 @@ class VisitJob(StreamJob):
         numbers = F.array_prepend(
             F.sequence(newest - older, newest), floor_div("unix_time", self.gap_seconds)
         )
-        placed = addressed(timed(self.stream)).select("*", F.posexplode(numbers).alias("at", "number"))
+        requests = addressed(timed(self.stream))
+        placed = requests.select("*", F.posexplode(numbers).alias("at", "number"))
         parts = placed.groupBy("ip", (F.col("at") == 0).alias("is_slot"), "number").agg(
             *request_counts(),
             F.collect_set("category_id").alias("categories"),
@@ -77,8 +78,9 @@ class VisitJob(StreamJob):
         return parts.where(F.col("is_slot") | self.rule.lasting_signs())
 
     def _handle(self, changed: DataFrame, batch_id: int) -> None:
-        changed = self._parts.upsert(changed.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
-        parts = self._parts.read().join(changed.select("ip"), "ip", "semi")
+        stamped = changed.withColumn("batch", F.lit(batch_id).cast("long"))
+        active = self._parts.upsert(stamped, batch_id).select("ip")
+        parts = self._parts.read().join(active, "ip", "semi")
         parts = parts.withColumn("slot", floor_div("first_time", self.gap_seconds))
 
         in_order = Window.partitionBy("ip").orderBy("first_time", F.desc("is_slot"), "number")

@@ -78,7 +78,7 @@ def test_a_fast_clock_in_a_log_does_not_close_the_windows_of_others(spark, tmp_p
 def test_one_reading_of_the_source_feeds_detection_and_quarantine(broker, folders):
     job = LiveBotJob(decode_records(broker.stream), **folders)
     for time in (T0 + 10_000, T0):
-        # Deliberately broken records, made up for the test. The later ones are behind the watermark.
+        # Broken records, made up for the test. The later ones are behind the watermark.
         broker.put([*as_records([visit("person", time)]), *[("hits", 1, 0, at(T0), b"broken")] * 2])
         with job.running(None) as (query,):
             query.awaitTermination()

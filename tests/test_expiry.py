@@ -31,15 +31,17 @@ def plain_entries(puts, extend):
 
 def test_expiry_from_creation_equals_a_sequential_replay(spark):
     puts = random_puts()
-    assert rows(entries_from_creation(frame(spark, puts, PUTS))) == plain_entries(puts, extend=False)
+    entries = entries_from_creation(frame(spark, puts, PUTS))
+    assert rows(entries) == plain_entries(puts, extend=False)
 
 
 def test_dense_and_sparse_chains_are_stitched_across_many_blocks(spark):
     chance = random.Random(7)
     puts = [("flood", 0, at(number * 0.07)) for number in range(300_000)]
     for count in (30, 300, 1_000, 3_000):
-        puts += [(f"one in {count}", 0, at(chance.randrange(-50_000, 50_000))) for _ in range(count)]
-    assert rows(entries_from_creation(frame(spark, puts, PUTS))) == plain_entries(puts, extend=False)
+        puts += [(f"only {count}", 0, at(chance.randrange(-50_000, 50_000))) for _ in range(count)]
+    entries = entries_from_creation(frame(spark, puts, PUTS))
+    assert rows(entries) == plain_entries(puts, extend=False)
 
 
 def test_expiry_from_the_last_put_equals_a_sequential_replay(spark):

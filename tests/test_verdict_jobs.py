@@ -81,7 +81,8 @@ def test_a_late_request_merges_two_visits_and_late_views_clear_one(inbox, folder
     def run():
         return rows(catch_up(VisitJob(inbox.stream, **folders)).visits())
 
-    inbox.put([*burst("a", T0), visit("a", T0 + 1_859, category=99), visit("b", -(2**63), arrival=0)])
+    inbox.put([*burst("a", T0), visit("a", T0 + 1_859, category=99)])
+    inbox.put([visit("b", -(2**63), arrival=0)])
     untouched = ("b", -(2**63), -(2**63), 1, 1, 0, 1, False)
     assert run() == [
         ("a", T0, T0 + 59, 60, 20, 45, 15, True),
