@@ -23,7 +23,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row with the smallest id of each group. Wordless texts all stay; rows without an id go."""
+    """One row with the smallest id of each group. Wordless texts stay; rows without an id go."""
     groups = jaccard_components(docs)
     firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     return _with_ids(docs, firsts, "left_semi").dropDuplicates(["doc_id"])
@@ -44,7 +44,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row with an id, repeats too, and list what the files hold and in which folder."""
+    """Encode every row with an id, repeats too, and list what the files hold and where."""
     return export_tokens(docs)
 
 
