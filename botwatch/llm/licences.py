@@ -155,4 +155,5 @@ def _prefix(parts: Column, depth: Column) -> Column:
 
 
 def _evidence() -> Column:
-    return F.struct("match.licence", "match.cosine", F.col("path").alias("found_in"), "match.line_no")
+    found_in = F.col("path").alias("found_in")
+    return F.struct("match.licence", "match.cosine", found_in, "match.line_no")

@@ -142,7 +142,8 @@ WITH words AS (
           UNION ALL SELECT true, item_id, text FROM benchmark)),
 windows AS (
     SELECT id AS item_id, least(len(w), 13) AS n,
-        unnest([array_to_string(w[i:i + 12], ' ') FOR i IN range(1, greatest(len(w) - 11, 2))]) AS run
+        unnest([array_to_string(w[i:i + 12], ' ')
+                FOR i IN range(1, greatest(len(w) - 11, 2))]) AS run
     FROM words WHERE is_item AND len(w) > 0),
 runs AS (
     SELECT id, n, unnest(range(1, len(w) - n + 2)) AS start,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botwatch.llm.batches import PerWorker, map_texts
-from botwatch.llm.supervision import Calibration, TextClassifier, labelled_sample
+from botwatch.llm.supervision import Calibration, TextClassifier, collect_figures, labelled_sample
 from botwatch.storage.folders import scratch_tables
 
 # Texts are compressed in short blocks. Further on, a text would serve as its own dictionary.
@@ -131,4 +131,4 @@ def _measure(sample: DataFrame, pair: Sequence[bytes]) -> pa.Table:
     margins = PerWorker(sample.sparkSession, CompressionMargins, [pair])
     saved = map_texts("text", lambda texts: margins.get().saved_bytes(texts), "double")
     size = F.coalesce(F.octet_length("text"), F.lit(0))
-    return sample.select(saved.alias("saved"), size.alias("size"), "label").toArrow()
+    return collect_figures(sample, saved=saved, size=size)

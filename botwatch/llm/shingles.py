@@ -45,7 +45,7 @@ def overlaps(left: Sets, right: Sets) -> tuple[np.ndarray, np.ndarray]:
     common = np.intersect1d(_distinct(left_values), _distinct(right_values), assume_unique=True)
 
     def indicators(values: np.ndarray, rows: np.ndarray, height: int, columns: np.ndarray):
-        part = slice(np.searchsorted(values, columns[0]), np.searchsorted(values, columns[-1], "right"))
+        part = slice(values.searchsorted(columns[0]), values.searchsorted(columns[-1], "right"))
         places = np.searchsorted(columns, values[part])
         present = columns[places] == values[part]
         matrix = np.zeros((height, len(columns)), np.float32)

@@ -14,7 +14,7 @@ from botwatch.storage.folders import materialize
 # Gives each text a number that is the higher the likelier label 1 is.
 Margins = Callable[[pa.Array], np.ndarray]
 
-# The share of a score that keeps texts on one step of the calibration in the order of their margins.
+# The share of a score that orders the texts on one step of the calibration by their margins.
 _TIE_BREAK = 0.001
 
 
@@ -33,6 +33,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_docs: int) -> DataFr
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
+def collect_figures(sample: DataFrame, **figures: Column) -> pa.Table:
+    """The `label` and these numbers for each document of a sample, however often it is repeated."""
+    measured = sample.withColumns(figures).groupBy("doc_id")
+    once = measured.agg(F.max(F.struct("label", *figures)).alias("figures"))
+    return once.select("figures.*").toArrow()
+
+
 @dataclass(frozen=True)
 class Calibration:
     """A rising, piecewise linear map from margins to the probability of label 1."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from botwatch.llm import kneser_ney
 from botwatch.llm.batches import PerWorker, WordCache, map_texts, owners_of, split_words
-from botwatch.llm.supervision import Calibration, TextClassifier, labelled_sample
+from botwatch.llm.supervision import Calibration, TextClassifier, collect_figures, labelled_sample
 from botwatch.storage.folders import scratch_tables
 
 _CLASSES = ("ordinary", "toxic")
@@ -41,8 +41,8 @@ def fit_toxicity_classifier(
     columns = [table[name].to_numpy() for name in ("order", "gram", *_CLASSES)]
     margins = PerWorker(spark, LikelihoodMargins, *columns)
 
-    margin = map_texts("text", lambda texts: margins.get()(texts), "double").alias("margin")
-    examples = labelled_sample(docs, labels, calibration_docs).select(margin, "label").toArrow()
+    margin = map_texts("text", lambda texts: margins.get()(texts), "double")
+    examples = collect_figures(labelled_sample(docs, labels, calibration_docs), margin=margin)
     calibration = Calibration.fit(examples["margin"].to_numpy(), examples["label"].to_numpy())
     return TextClassifier(margins, calibration)
 

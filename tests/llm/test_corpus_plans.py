@@ -20,8 +20,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 def stated(sql: str, data_dir: str, **given) -> tuple[list[str], list[tuple]]:
     connection = duckdb.connect(config={"threads": 2})
     for name in ("documents", "benchmark", "labels"):
-        rows_of = given[name].toArrow() if name in given else pq.read_table(f"{data_dir}/{name}.parquet")
-        connection.register(name, rows_of)
+        path = f"{data_dir}/{name}.parquet"
+        connection.register(name, given[name].toArrow() if name in given else pq.read_table(path))
     result = connection.sql(sql)
     return result.columns, sorted(result.fetchall())
 
@@ -78,7 +78,8 @@ def test_each_stage_applies_its_decision_to_all_that_the_last_kept(spark, sample
 
     for before, after in zip(outputs, outputs[1:-1]):
         assert after.dtypes == docs.dtypes and set(rows(after)) < set(rows(before))
-    quality, kept = dict(stated("SELECT doc_id, quality FROM labels", sample_dir)[1]), set(ids(good))
+    quality = dict(stated("SELECT doc_id, quality FROM labels", sample_dir)[1])
+    kept = set(ids(good))
     assert sum((doc_id in kept) == label for doc_id, label in quality.items()) > 0.95 * len(quality)
 
     identified = good.dropna(subset="doc_id").distinct()

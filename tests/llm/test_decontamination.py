@@ -39,7 +39,8 @@ def test_the_index_finds_what_scanning_every_text_finds(spark, no_python, many_t
     texts += [*ODD_TEXTS, "la " * 12, "la " * 3000, "École", "école", "No ID", "y " * 19 + "x"]
     texts += ["y " * 20 + "x", "y " * 60_000 + items[1][1]]
     docs = list(enumerate(texts))
-    report = find_contamination(table(spark, [*docs, docs[0], (None, "x")]), table(spark, items, ITEMS))
+    given = table(spark, [*docs, docs[0], (None, "x")])
+    report = find_contamination(given, table(spark, items, ITEMS))
     assert rows(report, "doc_id", "n_words", "n_hit", "items", "contaminated") == [
         (doc_id, *by_scanning(text, items)) for doc_id, text in docs
     ]

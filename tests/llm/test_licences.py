@@ -78,7 +78,8 @@ def test_files_inherit_from_the_nearest_directory_with_a_licence_file(spark, man
         (None, "app/notes", ""),
         *[(12, "app/crowded/file", "")] * 600,
     ]
-    found = rows(scan_licences(table(spark, files, FILES)), "doc_id", "origin", "licence", "found_in")
+    scanned = scan_licences(table(spark, files, FILES))
+    found = rows(scanned, "doc_id", "origin", "licence", "found_in")
     from_the_top = ("inherited", "MIT", "app/LICENSE")
     assert found == [
         (None, *from_the_top),
@@ -99,5 +100,6 @@ def test_files_inherit_from_the_nearest_directory_with_a_licence_file(spark, man
 
 def test_the_root_passes_on_and_the_first_path_breaks_ties(spark):
     files = [(1, "LICENSE.md", LONGEST["MIT"]), (2, "COPYING", LONGEST["MIT"]), (3, "a/b", "")]
-    assert rows(scan_licences(table(spark, files, FILES)), "doc_id", "found_in")[2] == (3, "COPYING")
+    scanned = scan_licences(table(spark, files, FILES))
+    assert rows(scanned, "doc_id", "found_in")[2] == (3, "COPYING")
     assert rows(scan_licences(table(spark, [], FILES))) == []

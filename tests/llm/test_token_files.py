@@ -53,7 +53,8 @@ def test_the_files_hold_the_tokenizers_ids_in_order(spark, tmp_path, name, by_wo
     shards, stored = sorted(folder.glob("*.tok")), []
     for path in shards:
         with path.open("rb") as shard:
-            stored += [no for frame in read_shard(shard, by_rank) for no in frame["doc_id"].tolist()]
+            for frame in read_shard(shard, by_rank):
+                stored += frame["doc_id"].tolist()
     assert len(shards) > 1 and stored == [doc_id for doc_id, _ in docs]
     assert sum(path.stat().st_size for path in shards) < 1.5 * start
 
