@@ -94,8 +94,18 @@ def _level(grams: np.ndarray, counts: np.ndarray, pooled: np.ndarray, lower: lis
     contexts, context_counts = sum_by(grams >> 8, counts)
     context_of = np.searchsorted(contexts, grams >> 8)
     overall = _normalized(counts.sum(axis=0) + 1)
-    shares = _shares(counts, _shares(context_counts, overall, overall)[context_of], overall)
+    inherited = _shares(context_counts, overall, overall)[context_of]
+    shares = own_shares = _shares(counts, inherited, overall)
+
+    # A marked n-gram adds to those that lead up to it. Otherwise it would take its probability
+    # from the harmless words that start alike, and they would count as evidence against the class.
+    _, expected = sum_by(context_of, pooled * inherited)
     _, totals = sum_by(context_of, pooled * shares)
+    for _ in lower:
+        log_gains, _ = _look_up(contexts, np.log(totals / expected), suffix(grams, len(lower)))
+        shares = own_shares * np.exp(log_gains)
+        _, totals = sum_by(context_of, pooled * shares)
+
     _, freed = sum_by(context_of, _DISCOUNT * shares)
     backed_off = freed[context_of] * np.exp(log_probabilities(lower, grams))
     probabilities = ((pooled - _DISCOUNT) * shares + backed_off) / totals[context_of]
