@@ -1,6 +1,20 @@
-"""Thinning the links that one task has found to as few as connect the same nodes."""
+"""Thinning links, within a task, to as few as connect the same nodes."""
+
+import math
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from botwatch.operators.components import connected_components
+
+_LINKS_PER_TASK = 1 << 20
+
+
+def linked_groups(links: DataFrame) -> DataFrame:
+    """`connected_components` of ids, in fewer steps because tasks thin what each step leaves."""
+    return connected_components(links, thin=_thin_in_tasks)
 
 
 def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -16,3 +30,11 @@ def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
         a, b = roots[a[apart]], roots[b[apart]]
     moved = roots != np.arange(len(nodes))
     return nodes[moved], nodes[roots[moved]]
+
+
+def _thin_in_tasks(links: DataFrame) -> DataFrame:
+    def thin(share: pa.Table) -> pa.Table:
+        return pa.table(spanning_links(share["a"].to_numpy(), share["b"].to_numpy()), ["a", "b"])
+
+    share = F.pmod(F.xxhash64("a", "b"), F.lit(math.ceil(links.count() / _LINKS_PER_TASK)))
+    return links.groupBy(share).applyInArrow(thin, "a long, b long")

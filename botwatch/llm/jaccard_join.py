@@ -24,14 +24,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from botwatch.llm.batches import as_lists, in_slices, offsets_of
+from botwatch.llm.forest import linked_groups
 from botwatch.llm.metric_join import metric_join
 from botwatch.llm.shingles import shingle_sets, sizes_of
 from botwatch.llm.voronoi import Geometry
-from botwatch.operators.components import connected_components
 from botwatch.operators.joins import join_spread
 from botwatch.storage.folders import Stash, materialize, scratch_tables
 
-_TEXT_BYTES_PER_BUCKET = 12 << 20
+_TEXT_BYTES_PER_BUCKET = 4 << 20
+_PACKED = {"once": np.uint32, "owners": np.int64, "again": np.uint32, "repeaters": np.int64}
 
 
 class JaccardPairs(NamedTuple):
@@ -62,7 +63,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75, **lim
     """
     with scratch_tables(docs.sparkSession, "jaccard") as stash:
         members, links = _join(docs, width, Geometry(percent, spanning=True), stash, limits)
-        components = connected_components(links.union(members.select("doc_id", "class_id")))
+        components = linked_groups(links.union(members.select("doc_id", "class_id")))
         sizes = members.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
         placed = sizes.join(components.toDF("doc_id", "component_id"), "doc_id", "left")
         result = placed.withColumn("component_id", F.coalesce("component_id", "doc_id"))
@@ -75,9 +76,9 @@ def _join(
     if not 0 < geometry.percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
     texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
-    private = stash(_private_counts(texts, width))
-    counted = texts.join(private.hint("shuffle_hash"), "doc_id", "left")
-    shingled = stash(_shingled(counted.fillna(0, ["private"]), width, geometry.percent))
+    common = stash(_common_counts(texts, width))
+    counted = texts.join(common.hint("shuffle_hash"), "doc_id", "left")
+    shingled = stash(_shingled(counted.fillna(0, ["common"]), width, geometry.percent))
 
     candidates = shingled.where(F.col("digest").isNotNull())
     sets = candidates.groupBy("digest").agg(
@@ -97,13 +98,12 @@ def _join(
     return members, metric_join(placed, geometry, **limits)
 
 
-def _private_counts(texts: DataFrame, width: int) -> DataFrame:
-    """A lower bound on how many of a document's shingles are `private`, that is in no other row.
+def _common_counts(texts: DataFrame, width: int) -> DataFrame:
+    """An upper bound on how many shingles a document has in `common` with other rows, if any.
 
-    Shingles travel as 32 bits within a hash bucket; a collision only lowers the bound. One that
+    Shingles travel as 32 bits within a hash bucket; a collision only raises the bound. One that
     recurs within a slice of texts is sent once, so a passage in every document makes no hot key.
     """
-    rows = texts.groupBy("doc_id").agg(F.count("*").alias("rows"))
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET), tasks)
@@ -114,19 +114,17 @@ def _private_counts(texts: DataFrame, width: int) -> DataFrame:
             owners = np.repeat(part["doc_id"].to_numpy(), sizes_of(sets))
             yield _by_bucket(np.concatenate(sets).view(np.uint64), owners, buckets)
 
-    def count(bucket: pa.Table) -> pa.Table:
-        once, owners, again = (
-            np.frombuffer(b"".join(bucket[name].to_pylist()), kind)
-            for name, kind in (("once", np.uint32), ("owners", np.int64), ("again", np.uint32))
+    def sharers(bucket: pa.Table) -> pa.Table:
+        once, owners, again, repeaters = (
+            np.frombuffer(b"".join(bucket[name].to_pylist()), _PACKED[name]) for name in _PACKED
         )
-        private = ~_recurs(np.concatenate([once, again]))[: len(once)]
-        doc_ids, counts = np.unique(owners[private], return_counts=True)
-        return pa.table({"doc_id": doc_ids, "private": counts})
+        common = _recurs(np.concatenate([once, again]))[: len(once)]
+        return pa.table({"doc_id": np.concatenate([owners[common], repeaters])})
 
-    dealt = texts.mapInArrow(deal, "bucket long, once binary, owners binary, again binary")
-    counts = dealt.groupBy("bucket").applyInArrow(count, "doc_id long, private long")
-    counts = counts.groupBy("doc_id").agg(F.sum("private").alias("private"))
-    return counts.join(rows.where(F.col("rows") > 1), "doc_id", "left_anti")
+    packed = ", ".join(f"{name} binary" for name in _PACKED)
+    dealt = texts.mapInArrow(deal, f"bucket long, {packed}")
+    sharing = dealt.groupBy("bucket").applyInArrow(sharers, "doc_id long")
+    return sharing.groupBy("doc_id").agg(F.count("*").alias("common"))
 
 
 def _recurs(values: np.ndarray) -> np.ndarray:
@@ -139,17 +137,21 @@ def _recurs(values: np.ndarray) -> np.ndarray:
 
 
 def _by_bucket(shingles: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row per bucket: the shingles seen `once` with their `owners`, and those seen `again`."""
+    """One row per bucket: the shingles seen `once` with their `owners`, and those seen `again`.
+
+    The owners of the latter are known to share them. These `repeaters` are dealt out evenly.
+    """
     bucket_of = ((shingles >> np.uint64(32)) % buckets).astype(np.min_scalar_type(buckets))
     recurs = _recurs(shingles)
     order = np.argsort(bucket_of, kind="stable")
     used, starts = np.unique(bucket_of[order], return_index=True)
-    columns = {"once": [], "owners": [], "again": []}
-    for places in np.split(order, starts)[1:]:
+    shares = np.array_split(owners[recurs], max(len(used), 1))
+    columns = {name: [] for name in _PACKED}
+    for places, repeaters in zip(np.split(order, starts)[1:], shares):
         once, again = places[~recurs[places]], places[recurs[places]]
-        columns["once"].append(shingles[once].astype(np.uint32).tobytes())
-        columns["owners"].append(owners[once].tobytes())
-        columns["again"].append(np.unique(shingles[again]).astype(np.uint32).tobytes())
+        parts = (shingles[once], owners[once], np.unique(shingles[again]), repeaters)
+        for (name, kind), part in zip(_PACKED.items(), parts):
+            columns[name].append(part.astype(kind).tobytes())
     packed = {name: pa.array(values, pa.binary()) for name, values in columns.items()}
     return pa.record_batch({"bucket": used.astype(np.int64), **packed})
 
@@ -164,7 +166,7 @@ def _shingled(counted: DataFrame, width: int, percent: int) -> DataFrame:
         for rows in in_slices(batches):
             sets = shingle_sets(rows["text"], width)
             sizes = sizes_of(sets)
-            could_link = (100 * (sizes - rows["private"].to_numpy()) >= percent * sizes) & (sizes > 0)
+            could_link = (100 * rows["common"].to_numpy() >= percent * sizes) & (sizes > 0)
             digests, firsts = [None] * len(sets), {}
             for number in np.flatnonzero(could_link):
                 digests[number] = xxhash.xxh3_128_digest(sets[number].tobytes())
@@ -204,4 +206,4 @@ def _starting_regions(sets: DataFrame, percent: int, stash: Stash) -> DataFrame:
     commonest_first = Window.partitionBy("id", "set").orderBy(F.desc("holders"), F.desc("first"))
     as_common = F.sum("count").over(commonest_first)
     rarest = ties.withColumn("rare", 100 * as_common >= percent * F.col("size")).where("rare")
-    return connected_components(rarest.select(F.col("id").alias("a"), F.col("first").alias("b")))
+    return linked_groups(rarest.select(F.col("id").alias("a"), F.col("first").alias("b")))

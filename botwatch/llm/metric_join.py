@@ -33,7 +33,7 @@ def metric_join(sets: DataFrame, geometry: Geometry, task_weight: int = 1 << 20)
         members = sets.withColumns(
             {"label": F.col("id"), "guest": F.lit(0).cast("long"), "before": F.lit(2**62)}
         )
-        links = []
+        links, stuck = [], []
         for depth in range(MAX_DEPTH + 1):
             members = _in_open_regions(members, stash)
             heavy = members.where(F.col("weight") > task_weight)
@@ -43,12 +43,15 @@ def metric_join(sets: DataFrame, geometry: Geometry, task_weight: int = 1 << 20)
             shrinking = (F.col("sets") <= SHRINK * F.col("before")) & F.lit(depth < MAX_DEPTH)
             kinds = {row[0] for row in heavy.select(shrinking).distinct().collect()}
             if False in kinds:
-                links.append(_join_in_tiles(heavy.where(~shrinking), geometry, task_weight, stash))
+                stuck.append(heavy.where(~shrinking))
             if True not in kinds:
                 break
             members = stash(_split(heavy.where(shrinking), geometry, depth, task_weight))
             relabelled = members.where(F.col("old_label") != F.col("label"))
             links.append(relabelled.select("old_label", "label").distinct())
+        if stuck:
+            unsplit = reduce(DataFrame.union, stuck)
+            links.append(_join_in_tiles(unsplit, geometry, task_weight, stash))
         return materialize(reduce(DataFrame.union, links), "links")
 
 
@@ -57,7 +60,7 @@ def _weight() -> Column:
 
 
 def _in_open_regions(members: DataFrame, stash: Stash) -> DataFrame:
-    """Drop the regions with nothing to compare; the others get their `weight` and count of `sets`."""
+    """Drop regions with nothing to compare; the others get their `weight` and number of `sets`."""
     is_open = (F.min("label") != F.max("label")) & (F.bit_and("guest") == 0)
     regions = members.groupBy("region").agg(
         F.count("*").alias("sets"), F.sum(_weight()).alias("weight"), is_open.alias("open")
@@ -111,7 +114,7 @@ def _join_in_tiles(
     partners = partners.where(F.coalesce(F.col("only") != F.col("its_only"), F.lit(True)))
     met = tiled.join(partners.select("region", "tile", "partner"), ["region", "tile"])
     tasks = met.groupBy("region", F.least("tile", "partner"), F.greatest("tile", "partner"))
-    return tasks.applyInPandas(compare, _LINKS)
+    return stash(tasks.applyInPandas(compare, _LINKS))
 
 
 def _detached(rows: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from botwatch.llm import forest
 from botwatch.llm.jaccard_join import jaccard_components, jaccard_pairs
 from botwatch.llm.shingles import shingle_sets
 from botwatch.llm.voronoi import Geometry
 from tests.llm.corpus import ODD_TEXTS, prose, smallest_reachable, table, words
-from tests.support import rows
+from tests.support import frame, rows
 
 
 def shingles(text: str | None) -> frozenset:
@@ -88,3 +89,11 @@ def test_rows_that_share_an_id_have_the_links_of_all_their_texts(spark):
 @pytest.mark.parametrize("docs", [[], [(1, None), (2, "")]])
 def test_corpora_without_words(spark, docs):
     assert rows(jaccard_components(table(spark, docs))) == [(no, 0, no) for no, _ in docs]
+
+
+def test_chains_that_span_many_tasks_are_still_one_group(spark, monkeypatch):
+    monkeypatch.setattr(forest, "_LINKS_PER_TASK", 30)
+    nodes = random.Random(3).sample(range(300), 300)
+    links = list(zip(nodes, nodes[2:]))
+    groups = forest.linked_groups(frame(spark, links, "a long, b long"))
+    assert dict(rows(groups)) == smallest_reachable(nodes, links)
