@@ -4,6 +4,7 @@ One dictionary is built from good text and one from bad. A text's margin is the
 that the good dictionary saves over the bad one, per byte of text.
 """
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 
@@ -21,6 +22,7 @@ from botwatch.storage.folders import scratch_tables
 _BLOCK = 2048
 _LEVEL = 3
 _FOLDS = 3
+_SENTENCE = re.compile(r"([^.\n]+)([.\s]*)")
 
 # Every text counts as followed by this many bytes of typical text. Sizes are whole bytes, so the
 # margin of a very short text is mostly rounding.
@@ -105,18 +107,27 @@ def _dictionaries(
 ) -> list[bytes]:
     """The bad and the good dictionary from all folds but one.
 
-    Lines that recur are boilerplate of either class. They are dropped, or the dictionary that
-    happens to hold one would win every text with it. Both dictionaries get the size that the
-    smaller class can fill, or the larger would win by size alone.
+    The dictionary that happened to hold a recurring sentence would win every text with it. So
+    neither is trained on those, and both end with the boilerplate that the two classes share most.
+    Both get the size that the smaller class can fill, or the larger would win by size alone.
     """
-    seen = Counter(line for blocks in classes for _, text in blocks for line in {*text.split("\n")})
+    in_bad, in_good = map(_sentence_counts, classes)
+    seen = in_bad + in_good
 
     def fresh(block: str) -> bytes:
-        return "\n".join(line for line in block.split("\n") if seen[line] == 1).encode()
+        parts = _SENTENCE.findall(block)
+        return "".join(sentence + end for sentence, end in parts if seen[sentence] == 1).encode()
 
     samples = [[fresh(text) for fold, text in blocks if fold != left_out] for blocks in classes]
     size = min(dictionary_bytes, *(sum(map(len, blocks)) or dictionary_bytes for blocks in samples))
-    return [_train(blocks, size) for blocks in samples]
+    common = [sentence for sentence, count in (in_bad & in_good).most_common() if count > 1]
+    boilerplate = ". ".join(common).encode()[: size // 16]
+    return [_train(blocks, size) + boilerplate for blocks in samples]
+
+
+def _sentence_counts(blocks: Sequence[tuple[int, str]]) -> Counter:
+    """In how many blocks each sentence occurs."""
+    return Counter(sentence for _, text in blocks for sentence in dict(_SENTENCE.findall(text)))
 
 
 def _train(blocks: list[bytes], size: int) -> bytes:
