@@ -22,15 +22,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botwatch.llm import vamana
-from botwatch.llm.batches import as_lists, list_offsets, owners_of
-from botwatch.llm.forest import spanning_links
-from botwatch.llm.vector_clusters import Clusters
-from botwatch.operators.components import connected_components
+from botwatch.llm.batches import as_lists
+from botwatch.llm.forest import linked_groups
+from botwatch.llm.shard_search import (
+    FINDS,
+    Shard,
+    lengths_of,
+    links_between,
+    neighbour_lists,
+    unit_rows,
+)
+from botwatch.llm.vector_clusters import Clusters, without_near_copies
 from botwatch.operators.joins import join_spread
 from botwatch.storage.folders import Stash, materialize, scratch_tables
 
-_FINDS = pa.schema({"id": pa.int64(), "links": pa.int64(), "linked_to": pa.int64()})
 _BLOCK = 1024
 
 log = logging.getLogger(__name__)
@@ -63,7 +68,7 @@ def dedup_embeddings(
 ) -> EmbeddingDuplicates:
     """Link the rows (`vec_id`, `embedding`) whose cosine is at least `min_cosine`.
 
-    `n_links` counts the other vectors that a vector's search has found. `component_id` is the
+    `n_links` counts the other vectors that it was found to link with. `component_id` is the
     smallest id that links reach, and that vector is the one `kept`. A vector that is null, empty or
     zero, or has a null or non-finite component, links with nothing, nor do vectors of different
     lengths link. Rows without an id are left out; of rows that share one, the greatest vector
@@ -75,12 +80,14 @@ def dedup_embeddings(
         rows = stash(_cleaned(embeddings))
         points = rows.where(F.col("vector").isNotNull()).groupBy("digest")
         points = points.agg(
-            F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
+            F.min("vec_id").alias("id"),
+            F.count("*").alias("copies"),
+            F.first("vector").alias("vector"),
         )
         points = stash(points)
         finds, recall = _audited_finds(points.drop("digest"), min_cosine, settings, stash)
 
-        linked = connected_components(finds.select("id", "linked_to").toDF("a", "b"))
+        linked = linked_groups(finds.select("id", "linked_to").toDF("a", "b"))
         verdicts = points.drop("vector").join(linked.toDF("id", "component"), "id", "left")
         verdicts = stash(verdicts.join(_link_counts(finds), "id", "left"))
         judged = join_spread(rows.drop("vector"), verdicts, "digest", "copies", ["vec_id"], "left")
@@ -100,8 +107,8 @@ def _cleaned(embeddings: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
     usable = F.when(finite & F.exists(vector, lambda x: x != 0), vector)
-    rows = embeddings.where(F.col("vec_id").isNotNull())
-    rows = rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max(usable).alias("vector"))
+    rows = embeddings.dropna(subset="vec_id").groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+    rows = rows.agg(F.max(usable).alias("vector"))
     own = F.when(F.col("vector").isNull(), F.col("vec_id")).alias("own")
     halves = (F.xxhash64(F.lit(half), "vector").alias(half) for half in "ab")
     return rows.withColumn("digest", F.struct(*halves, own))
@@ -112,8 +119,9 @@ def _audited_finds(
 ) -> tuple[DataFrame, float]:
     count, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not count:
-        return points.sparkSession.createDataFrame(_FINDS.empty_table()), 1.0
-    fitted = _unit(_sample(points, settings.fit_sample, count, seed=0)["vector"], width)
+        return points.sparkSession.createDataFrame(FINDS.empty_table()), 1.0
+    fitted = unit_rows(_sample(points, settings.fit_sample, count, seed=0)["vector"], width)
+    fitted = without_near_copies(fitted, min_cosine)
     audited = _sample(points, settings.audit_sample, count, seed=1)
     truth = stash(_true_link_counts(points, audited, width, min_cosine))
 
@@ -135,19 +143,6 @@ def _sample(points: DataFrame, size: int, count: int, seed: int) -> pa.Table:
     return points.where(draw < 2 * size).orderBy(draw, "id").limit(size).toArrow()
 
 
-def _unit(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """The vectors as rows of length 1 in double precision, padded with zeros."""
-    vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    matrix = np.zeros((len(vectors), width))
-    matrix[np.arange(width) < _lengths(vectors)[:, None]] = vectors.flatten().to_numpy()
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _lengths(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.diff(list_offsets(vectors))
-
-
 def _sharded(
     points: DataFrame, clusters: Clusters, settings: GraphSettings, stash: Stash
 ) -> DataFrame:
@@ -155,7 +150,7 @@ def _sharded(
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _in_blocks(batches):
-            units = _unit(block["vector"], clusters.coarse.shape[1])
+            units = unit_rows(block["vector"], clusters.coarse.shape[1])
             closest = clusters.closest(units, settings.overlap)
             offsets = np.arange(len(block) + 1) * closest.shape[1]
             yield block.append_column("clusters", as_lists(offsets, closest.ravel()))
@@ -171,14 +166,10 @@ def _sharded(
 
 def _united_graph(members: DataFrame, width: int, settings: GraphSettings) -> DataFrame:
     def build(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("draw")
-        units = _unit(shard["vector"], width).astype(np.float32)
-        graph, ids = vamana.build(units, settings.degree, settings.beam), shard["id"].to_numpy()
-        offsets = np.searchsorted(np.nonzero(graph >= 0)[0], np.arange(len(ids) + 1))
-        return pa.table({"id": ids, "neighbours": as_lists(offsets, ids[graph[graph >= 0]])})
-
-    shards = members.select("cluster", "shard", "id", "vector", F.xxhash64("id").alias("draw"))
-    lists = shards.groupBy("cluster", "shard").applyInArrow(build, "id long, neighbours array<long>")
+        return neighbour_lists(shard.sort_by("draw"), width, settings.degree, settings.beam)
+
+    drawn = members.select("cluster", "shard", "id", "vector", F.xxhash64("id").alias("draw"))
+    lists = drawn.groupBy("cluster", "shard").applyInArrow(build, "id long, neighbours array<long>")
     united = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
     return lists.groupBy("id").agg(united.alias("neighbours"))
 
@@ -187,59 +178,18 @@ def _search(members: DataFrame, width: int, min_cosine: float, beam: int) -> Dat
     """Each shard of a cluster asks each shard of it, so a task holds at most two shards."""
 
     def search(key: tuple, rows: pa.Table) -> pa.Table:
-        shards = [rows.filter(pc.field("shard") == number) for number in set(key[1:])]
-        pairs = zip(shards, reversed(shards))
-        return pa.concat_tables(_search_shard(*pair, width, min_cosine, beam) for pair in pairs)
+        cluster, *numbers = (part.as_py() for part in key)
+        parts = [rows.filter(pc.field("shard") == number) for number in sorted(set(numbers))]
+        if not all(map(len, parts)):
+            return FINDS.empty_table()
+        shards = [Shard(part, width) for part in parts]
+        return links_between(shards[0], shards[-1], cluster, min_cosine, beam)
 
     met = members.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     tasks = met.groupBy("cluster", F.least("shard", "partner"), F.greatest("shard", "partner"))
     return tasks.applyInArrow(search, "id long, links long, linked_to long")
 
 
-def _search_shard(
-    askers: pa.Table, shard: pa.Table, width: int, min_cosine: float, beam: int
-) -> pa.Table:
-    """Rows with an asker's number of `links` in this shard, and rows that connect their ends.
-
-    Two points may share several clusters. Their link is counted only in the first of those.
-    """
-    shard = shard.sort_by("id")
-    ids, asker_ids = shard["id"].to_numpy(), askers["id"].to_numpy()
-    points, queries = _unit(shard["vector"], width), _unit(askers["vector"], width)
-    lengths, asker_lengths = _lengths(shard["vector"]), _lengths(askers["vector"])
-    clusters, asker_clusters = (np.array(rows["clusters"].to_pylist()) for rows in (shard, askers))
-    earlier = np.where(asker_clusters < shard["cluster"][0].as_py(), asker_clusters, -1)
-
-    def node_of(wanted: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(ids, wanted) % len(ids)
-        return np.where(ids[places] == wanted, places, -1)
-
-    neighbours = shard["neighbours"].combine_chunks()
-    targets = node_of(neighbours.flatten().to_numpy())
-    sources = owners_of(list_offsets(neighbours))[targets >= 0]
-    degree = np.bincount(sources, minlength=1).max()
-    graph = vamana.as_graph(sources, targets[targets >= 0], len(ids), degree)
-
-    links, edges = np.zeros(len(askers), np.int64), []
-    # The walk is in single precision, so it reaches a little further than verification accepts.
-    walk = (points.astype(np.float32), graph, queries.astype(np.float32), node_of(asker_ids))
-    for block, found in vamana.range_search(*walk, 1.001 - min_cosine, beam):
-        rows, nodes = np.nonzero(found)
-        reached, column = np.unique(nodes, return_inverse=True)
-        cosines = (queries[block] @ points[reached].T)[rows, column]
-        rows += block.start
-        linked = (cosines >= min_cosine) & (asker_lengths[rows] == lengths[nodes])
-        linked &= asker_ids[rows] != ids[nodes]
-        rows, nodes = rows[linked], nodes[linked]
-        first = ~(earlier[rows, :, None] == clusters[nodes, None, :]).any(axis=(1, 2))
-        np.add.at(links, rows[first], shard["copies"].to_numpy()[nodes[first]])
-        edges.append(spanning_links(asker_ids[rows], ids[nodes]))
-
-    a, b = spanning_links(*map(np.concatenate, zip(*edges)))
-    counted = [asker_ids[links > 0], links[links > 0], asker_ids[links > 0]]
-    return pa.concat_tables(pa.table(part, schema=_FINDS) for part in (counted, [a, 0 * a, b]))
-
-
 def _link_counts(finds: DataFrame) -> DataFrame:
     return finds.groupBy("id").agg(F.sum("links").alias("links"))
 
@@ -248,18 +198,19 @@ def _true_link_counts(
     points: DataFrame, audited: pa.Table, width: int, min_cosine: float
 ) -> DataFrame:
     """By brute force, how many links each audited point has with vectors that differ from it."""
-    sample = (audited["id"].to_numpy(), _unit(audited["vector"], width), _lengths(audited["vector"]))
+    vectors = audited["vector"]
+    sample = (audited["id"].to_numpy(), unit_rows(vectors, width), lengths_of(vectors))
     shared = points.sparkSession.sparkContext.broadcast(sample)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, units, lengths = shared.value
         for block in _in_blocks(batches):
-            linked = units @ _unit(block["vector"], width).T >= min_cosine
+            linked = units @ unit_rows(block["vector"], width).T >= min_cosine
             linked &= ids[:, None] != block["id"].to_numpy()
-            linked &= lengths[:, None] == _lengths(block["vector"])
+            linked &= lengths[:, None] == lengths_of(block["vector"])
             rows, columns = np.nonzero(linked)
-            links = np.bincount(rows, block["copies"].to_numpy()[columns], len(ids)).astype(np.int64)
-            yield pa.record_batch({"id": ids[links > 0], "links": links[links > 0]})
+            links = np.bincount(rows, block["copies"].to_numpy()[columns], len(ids))
+            yield pa.record_batch({"id": ids[links > 0], "links": links[links > 0].astype(int)})
 
     return _link_counts(points.mapInArrow(compare, "id long, links long"))
 
@@ -268,7 +219,8 @@ def _recall(truth: DataFrame, found: DataFrame) -> float:
     """The share of links found: overall or averaged over the audited points, whichever is lower."""
     both = truth.toDF("id", "true_links").join(found, "id", "left").fillna(0)
     overall = F.try_divide(F.sum("links"), F.sum("true_links"))
-    return both.agg(F.least(overall, F.avg(F.col("links") / F.col("true_links")), F.lit(1.0))).first()[0]
+    averaged = F.avg(F.col("links") / F.col("true_links"))
+    return both.agg(F.least(overall, averaged, F.lit(1.0))).first()[0]
 
 
 def _in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ROUNDS = 8
-_BLOCK = 1024
+_ITERATIONS = 8
+_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -32,9 +32,21 @@ class Clusters:
         return np.sort(np.take_along_axis(coarse, choice, axis=1) * len(self.fine) + fine, axis=1)
 
 
+def without_near_copies(sample: np.ndarray, min_cosine: float) -> np.ndarray:
+    """The vectors that link with no earlier one.
+
+    A crowd of near copies would attract centres of its own, whose borders would run through it.
+    """
+    rough, kept = sample.astype(np.float32), []
+    for at in range(0, len(sample), _BLOCK):
+        linked = rough[at : at + _BLOCK] @ rough[: at + _BLOCK].T >= min_cosine
+        kept.append(~np.tril(linked, at - 1).any(axis=1))
+    return sample[np.concatenate(kept)]
+
+
 def _k_means(points: np.ndarray, count: int) -> np.ndarray:
     centres = points[:count].copy()
-    for _ in range(_ROUNDS):
+    for _ in range(_ITERATIONS):
         nearest = _nearest(points, centres)
         sums, sizes = np.zeros_like(centres), np.bincount(nearest, minlength=len(centres))
         np.add.at(sums, nearest, points)

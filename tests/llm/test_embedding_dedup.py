@@ -56,6 +56,8 @@ def test_links_are_true_and_nearly_complete_across_shards(spark, many_tasks):
     assert (n_links <= degrees).all() and (truth[components] == truth).all()
     recall = (n_links[degrees > 0] / degrees[degrees > 0]).mean()
     assert recall > 0.97 and found.recall == pytest.approx(recall, abs=0.01)
+    assert n_links.sum() % 2 == 0
+    assert ((n_links == 0) == (np.bincount(components)[components] == 1)).all()
     assert (components == truth).mean() > 0.99 and (kept == (ids == components)).all()
 
 
