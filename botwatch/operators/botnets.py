@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botwatch.operators.detection import addressed, suspect_windows, timed
+from botwatch.operators.joins import join_spread
 from botwatch.operators.similarity import rarest_first, similar_groups, similar_pairs
 from botwatch.rules import EVENT_TIME_RULE, Rule
 from botwatch.storage.folders import materialize
@@ -20,7 +21,8 @@ def rings(requests: DataFrame, rule: Rule = EVENT_TIME_RULE) -> DataFrame:
     totals = members.groupBy("component").agg(
         F.min("id").alias("ring_ip"), F.count("*").alias("ring_size")
     )
-    return members.join(totals, "component").select(F.col("id").alias("ip"), "ring_ip", "ring_size")
+    placed = join_spread(members, totals, "component", "ring_size", by=["id"])
+    return placed.select(F.col("id").alias("ip"), "ring_ip", "ring_size")
 
 
 def _targets(requests: DataFrame, rule: Rule) -> DataFrame:

@@ -4,11 +4,12 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botwatch.functions.epoch import MICROS, ceil_to, floor_to, period_start
 from botwatch.operators.bursts import near_bursts
+from botwatch.operators.joins import screen
 from botwatch.operators.settings import with_each, with_zero_rows
 from botwatch.operators.windows import in_windows, is_plausible, measure
 from botwatch.rules import (
@@ -74,43 +75,39 @@ def watermark_losses(
     return with_zero_rows(totals, delay_seconds=delays)
 
 
-def rejudge(
-    requests: DataFrame, rule: Rule = EVENT_TIME_RULE, late_after: int = WATERMARK_SECONDS
-) -> DataFrame:
-    """Judge every window without late requests (`old_...`) and with them (`new_...`), in one pass.
-
-    Only the windows that are suspect either way are returned.
-    """
+def is_punctual(late_after: int = WATERMARK_SECONDS) -> Column:
+    """Whether a request arrived at most `late_after` seconds after its event time."""
     arrival = F.unix_seconds(F.timestamp_micros(ceil_to(F.unix_micros("arrived_at"), MICROS)))
-    on_time = F.col("unix_time") >= arrival - late_after
-    metrics = measure(
-        in_windows(near_bursts(requests, rule), rule.windows),
-        ["ip", "utime_start"],
-        subsets={"old_": on_time, "new_": F.lit(True)},
-    )
-    verdicts = {"old_suspect": rule.matches("old_"), "new_suspect": rule.matches("new_")}
-    return metrics.withColumns(verdicts).where(F.col("old_suspect") | F.col("new_suspect"))
-
-
-def suspects_of(verdicts: DataFrame, side: str) -> DataFrame:
-    """The `"old"` or the `"new"` suspects of `rejudge`, as rows of a suspect table."""
-    metrics = [F.col(f"{side}_{name}").alias(name) for name in _METRICS]
-    return verdicts.where(F.col(f"{side}_suspect")).select("ip", "utime_start", *metrics)
+    return F.col("unix_time") >= arrival - late_after
 
 
-def corrections(verdicts: DataFrame) -> DataFrame:
-    """The rows of `rejudge` that late requests changed, each named as a `correction`."""
-    kind = (
-        F.when(~F.col("old_suspect"), "added")
-        .when(~F.col("new_suspect"), "withdrawn")
-        .otherwise("updated")
-    )
-    return verdicts.where(F.col("old_cnt") != F.col("new_cnt")).withColumn("correction", kind)
-
+def backfill(
+    table: SnapshotTable,
+    requests: DataFrame,
+    rule: Rule = EVENT_TIME_RULE,
+    late_after: int = WATERMARK_SECONDS,
+) -> DataFrame:
+    """Fold the late requests into a table of verdicts on the punctual ones.
 
-def apply_corrections(table: SnapshotTable, changes: DataFrame) -> None:
-    """Insert, update and delete rows of a suspect table. Applying them again changes nothing."""
+    Only windows with a late request are judged again. Returns those whose row was "added",
+    "updated" or "withdrawn" as their `correction`. Doing it again changes nothing.
+    """
+    changes = materialize(_corrections(requests, rule, is_punctual(late_after)), "corrections")
+    metrics = [F.col(f"new_{name}").alias(name) for name in _METRICS]
+    upheld = changes.where(rule.matches("new_")).select("ip", "utime_start", *metrics)
     stored = table.read()
     same_window = stored.ip.eqNullSafe(changes.ip) & (stored.utime_start == changes.utime_start)
-    untouched = stored.join(changes, same_window, "anti")
-    table.replace(untouched.unionByName(suspects_of(changes, "new")))
+    table.replace(stored.join(changes, same_window, "anti").unionByName(upheld))
+    return changes
+
+
+def _corrections(requests: DataFrame, rule: Rule, punctual: Column) -> DataFrame:
+    """Measure windows without their late requests (`old_...`) and with them (`new_...`)."""
+    keys = ["ip", "utime_start"]
+    busy = in_windows(near_bursts(requests, rule), rule.windows).withColumn("key", F.struct(keys))
+    touched = screen(busy, busy.where(~punctual), "key")
+    metrics = measure(touched, keys, subsets={"old_": punctual, "new_": F.lit(True)})
+    was, is_now = rule.matches("old_"), rule.matches("new_")
+    kind = F.when(~was, "added").when(~is_now, "withdrawn").otherwise("updated")
+    changed = metrics.where((was | is_now) & (F.col("old_cnt") != F.col("new_cnt")))
+    return changed.withColumn("correction", kind)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from botwatch.functions.epoch import HOUR, floor_to, utc_date
 from botwatch.functions.metrics import request_counts
 from botwatch.operators.detection import addressed, suspect_windows, timed
+from botwatch.operators.joins import screen
 from botwatch.operators.ordering import top_per_group
 from botwatch.rules import EVENT_TIME_RULE, Rule
 from botwatch.storage.folders import materialize
@@ -86,9 +87,10 @@ def profile_offenders(
         F.min("pane").alias("first_start"),
         F.try_add(F.max("pane"), F.lit(rule.windows.pane)).alias("last_end"),
     )
-    totals = counted.groupBy("ip").agg(F.count("*").alias("request_cnt"))
+    activity = materialize(_offender_activity(counted, bots, rule), "offender-activity")
+    totals = activity.groupBy("ip").agg(F.sum("cnt").alias("request_cnt"))
 
-    hits = _bot_visits(counted, bots, rule)
+    hits = _bot_visits(activity, bots)
     bot_totals = hits.groupBy("ip").agg(F.sum("cnt").alias("bot_requests"))
     order = [F.isnull("category_id"), F.desc("cnt"), F.asc("category_id")]
     places = F.sort_array(F.collect_list(F.struct("rank_no", "category_id")))
@@ -100,7 +102,8 @@ def profile_offenders(
 def category_impact(requests: DataFrame, rule: Rule = EVENT_TIME_RULE) -> DataFrame:
     """Per category: clicks and views, the bots' part in them, and the ratio without that part."""
     everyone = timed(requests).groupBy("category_id").agg(*request_counts())
-    bots = _bot_visits(requests, bot_panes(requests, rule), rule)
+    panes = bot_panes(requests, rule)
+    bots = _bot_visits(_offender_activity(requests, panes, rule), panes)
     bots = bots.withColumnsRenamed({"clicks": "bot_clicks", "views": "bot_views"})
     sums = ("clicks", "views", "bot_clicks", "bot_views")
     totals = (
@@ -141,10 +144,15 @@ def _with_pane(requests: DataFrame, rule: Rule) -> DataFrame:
     return requests.withColumn("pane", floor_to("unix_time", rule.windows.pane))
 
 
-def _bot_visits(requests: DataFrame, bots: DataFrame, rule: Rule) -> DataFrame:
-    """`cnt`, `clicks` and `views` of the bot requests per ip and category."""
-    by_pane = _with_pane(requests, rule).groupBy("ip", "pane", "category_id")
-    visits = _join_panes(by_pane.agg(*request_counts()), bots, "semi")
+def _offender_activity(requests: DataFrame, bots: DataFrame, rule: Rule) -> DataFrame:
+    """`cnt`, `clicks` and `views` per ip, pane and category, for the bots' ips and a few others."""
+    own = _with_pane(screen(requests, bots, "ip"), rule)
+    return own.groupBy("ip", "pane", "category_id").agg(*request_counts())
+
+
+def _bot_visits(activity: DataFrame, bots: DataFrame) -> DataFrame:
+    """The same of the bot requests alone, per ip and category."""
+    visits = _join_panes(activity, bots, "semi")
     sums = [F.sum(name).alias(name) for name in ("cnt", "clicks", "views")]
     return visits.groupBy("ip", "category_id").agg(*sums)
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from botwatch.operators import attribution, lateness, timeliness, traffic
+from botwatch.operators.detection import suspect_windows
 from botwatch.plans import sql_parts as sql
 from botwatch.sources.tables import read_table
-from botwatch.storage.folders import materialize, new_folder
+from botwatch.storage.folders import new_folder
 from botwatch.storage.tables import SnapshotTable
 
 
@@ -26,11 +27,10 @@ def late_backfill_corrections(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the verdicts on punctual requests, fold late ones in, and report the corrections."""
-    verdicts = materialize(lateness.rejudge(read_table(spark, data_dir, "requests")), "verdicts")
+    requests = read_table(spark, data_dir, "requests")
     table = SnapshotTable(spark, output or new_folder(spark, "suspects"), lateness.SUSPECT_TABLE)
-    table.replace(lateness.suspects_of(verdicts, "old"))
-    changes = lateness.corrections(verdicts)
-    lateness.apply_corrections(table, changes)
+    table.replace(suspect_windows(requests.where(lateness.is_punctual())))
+    changes = lateness.backfill(table, requests)
     return changes.select("ip", "utime_start", "correction", "old_cnt", "new_cnt")
 
 

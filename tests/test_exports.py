@@ -63,7 +63,7 @@ def test_corrections_turn_punctual_verdicts_into_a_full_detection(spark, odd_dir
     table = SnapshotTable(spark, str(tmp_path), lateness.SUSPECT_TABLE)
     complete = rows(suspect_windows(requests), *table.schema.names)
     assert rows(table.read()) == complete
-    lateness.apply_corrections(table, lateness.corrections(lateness.rejudge(requests)))
+    lateness.backfill(table, requests)
     assert rows(table.read()) == complete
 
 
