@@ -8,9 +8,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Nothing reads a write's shuffle files once its table exists, so they need not wait for the
-# garbage collector.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_WRITING = {
+    # Nothing reads a write's shuffle files once its table exists, so they need not wait for the
+    # garbage collector.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Arrow batches live outside the heap, once in the JVM and once in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+}
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -47,7 +51,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a path that does not exist yet and read them back."""
     spark = rows.sparkSession
-    with session_settings(spark, _FREE_SHUFFLE_FILES):
+    with session_settings(spark, _WHILE_WRITING):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
