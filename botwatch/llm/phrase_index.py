@@ -82,7 +82,7 @@ class PhraseIndex:
             F.posexplode("terms").alias("offset", "term"),
         )
         vocabulary = broadcast_if_small(stash(terms.select("term").distinct()))
-        counts = self._lists(vocabulary).groupBy("term").count()
+        counts = broadcast_if_small(stash(self._lists(vocabulary).groupBy("term").count()))
         rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
         counted = terms.join(counts, "term", "left")
         return counted.withColumn("rarity", F.row_number().over(rarest_first)).drop("count")
