@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from botwatch.operators.joins import join_spread
 from botwatch.operators.ordering import count_neighbours
 from botwatch.storage.tables import publish
 
@@ -22,9 +23,11 @@ def score_paths(requests: DataFrame, model_path: str) -> DataFrame:
     categories = visits.select("category_id").distinct().count()
     departures = model.groupBy("before").agg(F.sum("moves").alias("departures"))
     surprise = F.log((F.col("departures") + categories) / (F.col("moves") + 1)).alias("surprise")
-    surprises = model.join(departures, "before").select("before", "after", surprise)
-    scored = moves.join(surprises, ["before", "after"]).groupBy("ip")
-    return scored.agg(
+    move = F.struct("before", "after").alias("move")
+    surprises = join_spread(model, departures, "before", "departures", by=["after"])
+    surprises = surprises.select(move, "moves", surprise)
+    scored = join_spread(moves.select("ip", move, "times"), surprises, "move", "moves", by=["ip"])
+    return scored.groupBy("ip").agg(
         F.sum("times").alias("moves"),
         (F.sum(F.col("times") * F.col("surprise")) / F.sum("times")).alias("surprise"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from botwatch.operators.ordering import updated
+from botwatch.operators.ordering import latest_per_key
 from botwatch.storage.folders import Folder, OwnFolder, cached
 from botwatch.storage.tables import is_applied, no_rows
 
@@ -70,12 +70,16 @@ class KeyedTable:
     def _stage(self, changes: DataFrame, staged: Folder) -> None:
         bucket = F.pmod(F.xxhash64(self._key), F.lit(self._buckets))
         file = F.format_string("bucket-%05d.parquet", bucket)
-        with cached(changes):
-            touched = {name for (name,) in changes.select(file).distinct().collect()}
-            stored = self.read().where(F.col("_metadata.file_name").isin(touched))
-            rows = updated(stored.withColumn("deleted", F.lit(False)), changes, [self._key])
-            rows = rows.where(~F.col("deleted")).select(*self._schema.names, file.alias("file"))
-            rows.repartition(max(len(touched), 1), "file").write.parquet(staged.path, None, "file")
+        columns = [*self._schema.names, file.alias("file")]
+        with cached(changes.select(*columns, "deleted", F.lit(True).alias("is_new"))) as news:
+            touched = {name for (name,) in news.select("file").distinct().collect()}
+            if touched:
+                stored = self.read().where(F.col("_metadata.file_name").isin(touched))
+                both = news.union(stored.select(*columns, F.lit(False), F.lit(False)))
+                by_file = both.repartition(len(touched), "file")
+                rows = latest_per_key(by_file, ["file", self._key], "is_new").where("NOT deleted")
+                writer = rows.select(*self._schema.names, "file").write
+                writer.partitionBy("file").parquet(staged.path)
         filled = {name.removeprefix("file=") for (name,) in staged.find("file=*")}
         for name in touched - filled:
             staged.child(f"emptied={name}").make()
