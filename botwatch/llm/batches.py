@@ -42,17 +42,17 @@ def map_texts(text: Column | str, function: Callable[[pa.Array], np.ndarray], ki
     return apply(text)
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
+def text_slices(texts: pa.Array, finer: int = 1) -> Iterator[slice]:
     """Runs of whole texts with a few megabytes each, which bounds a task's temporary arrays."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    run_numbers = offsets_of(sizes)[:-1] // _SLICE_BYTES
+    run_numbers = offsets_of(sizes)[:-1] * finer // _SLICE_BYTES
     starts = np.flatnonzero(np.diff(run_numbers, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
-def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with a few megabytes of `text` each."""
-    return (batch[part] for batch in batches for part in text_slices(batch["text"]))
+def in_slices(batches: Iterable[pa.RecordBatch], finer: int = 1) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with a few megabytes of `text` each, or `finer` times less."""
+    return (batch[part] for batch in batches for part in text_slices(batch["text"], finer))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

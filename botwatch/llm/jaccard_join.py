@@ -32,6 +32,8 @@ from botwatch.operators.joins import join_spread
 from botwatch.storage.folders import Stash, materialize, scratch_tables
 
 _TEXT_BYTES_PER_BUCKET = 4 << 20
+# Shingling takes some twenty times the memory of its texts.
+_FINER = 3
 _PACKED = {"once": np.uint32, "owners": np.int64, "again": np.uint32, "repeaters": np.int64}
 
 
@@ -109,7 +111,7 @@ def _common_counts(texts: DataFrame, width: int) -> DataFrame:
     buckets = max(math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET), tasks)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in in_slices(batches):
+        for part in in_slices(batches, _FINER):
             sets = shingle_sets(part["text"], width)
             owners = np.repeat(part["doc_id"].to_numpy(), sizes_of(sets))
             yield _by_bucket(np.concatenate(sets).view(np.uint64), owners, buckets)
@@ -122,7 +124,9 @@ def _common_counts(texts: DataFrame, width: int) -> DataFrame:
         return pa.table({"doc_id": np.concatenate([owners[common], repeaters])})
 
     packed = ", ".join(f"{name} binary" for name in _PACKED)
-    dealt = texts.mapInArrow(deal, f"bucket long, {packed}")
+    # In a fixed order, a task that is run again after a lost executor cuts the same slices.
+    ordered = texts.sortWithinPartitions("doc_id", "text")
+    dealt = ordered.mapInArrow(deal, f"bucket int, {packed}").repartitionById(tasks, "bucket")
     sharing = dealt.groupBy("bucket").applyInArrow(sharers, "doc_id long")
     return sharing.groupBy("doc_id").agg(F.count("*").alias("common"))
 
@@ -153,7 +157,7 @@ def _by_bucket(shingles: np.ndarray, owners: np.ndarray, buckets: int) -> pa.Rec
         for (name, kind), part in zip(_PACKED.items(), parts):
             columns[name].append(part.astype(kind).tobytes())
     packed = {name: pa.array(values, pa.binary()) for name, values in columns.items()}
-    return pa.record_batch({"bucket": used.astype(np.int64), **packed})
+    return pa.record_batch({"bucket": used.astype(np.int32), **packed})
 
 
 def _shingled(counted: DataFrame, width: int, percent: int) -> DataFrame:
@@ -163,7 +167,7 @@ def _shingled(counted: DataFrame, width: int, percent: int) -> DataFrame:
     """
 
     def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in in_slices(batches):
+        for rows in in_slices(batches, _FINER):
             sets = shingle_sets(rows["text"], width)
             sizes = sizes_of(sets)
             could_link = (100 * rows["common"].to_numpy() >= percent * sizes) & (sizes > 0)

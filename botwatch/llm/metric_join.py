@@ -33,12 +33,12 @@ def metric_join(sets: DataFrame, geometry: Geometry, task_weight: int = 1 << 20)
         members = sets.withColumns(
             {"label": F.col("id"), "guest": F.lit(0).cast("long"), "before": F.lit(2**62)}
         )
-        links, stuck = [], []
+        light, stuck, links = [], [], []
         for depth in range(MAX_DEPTH + 1):
             members = _in_open_regions(members, stash)
             heavy = members.where(F.col("weight") > task_weight)
-            light = members.where(F.col("weight") <= task_weight)
-            links.append(_join_in_tasks(light, geometry, depth))
+            fitting = members.where(F.col("weight") <= task_weight)
+            light.append(fitting.withColumn("depth", F.lit(depth)))
 
             shrinking = (F.col("sets") <= SHRINK * F.col("before")) & F.lit(depth < MAX_DEPTH)
             kinds = {row[0] for row in heavy.select(shrinking).distinct().collect()}
@@ -48,11 +48,12 @@ def metric_join(sets: DataFrame, geometry: Geometry, task_weight: int = 1 << 20)
                 break
             members = stash(_split(heavy.where(shrinking), geometry, depth, task_weight))
             relabelled = members.where(F.col("old_label") != F.col("label"))
-            links.append(relabelled.select("old_label", "label").distinct())
+            links.append(relabelled.select("old_label", "label"))
+        links.append(_join_in_tasks(reduce(DataFrame.union, light), geometry))
         if stuck:
             unsplit = reduce(DataFrame.union, stuck)
             links.append(_join_in_tiles(unsplit, geometry, task_weight, stash))
-        return materialize(reduce(DataFrame.union, links), "links")
+        return materialize(reduce(DataFrame.union, links).toDF("a", "b"), "links")
 
 
 def _weight() -> Column:
@@ -70,11 +71,12 @@ def _in_open_regions(members: DataFrame, stash: Stash) -> DataFrame:
     return stash(join_spread(members, regions, "region", "sets", by=["id"]))
 
 
-def _join_in_tasks(members: DataFrame, geometry: Geometry, depth: int) -> DataFrame:
+def _join_in_tasks(members: DataFrame, geometry: Geometry) -> DataFrame:
     def join(region: pd.DataFrame) -> pd.DataFrame:
-        return _as_frame(tuple(map(np.concatenate, zip(*geometry.join(region, depth)))))
+        found = geometry.join(region, int(region["depth"].iloc[0]))
+        return _as_frame(tuple(map(np.concatenate, zip(*found))))
 
-    return members.select("region", *_SET).groupBy("region").applyInPandas(join, _LINKS)
+    return members.select("region", "depth", *_SET).groupBy("region").applyInPandas(join, _LINKS)
 
 
 def _split(members: DataFrame, geometry: Geometry, depth: int, task_weight: int) -> DataFrame:
