@@ -14,7 +14,7 @@ A token folder holds, with all numbers little-endian:
 
 import struct
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from pathlib import Path
 from typing import BinaryIO
@@ -25,18 +25,10 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from botwatch.llm import varbyte
-from botwatch.llm.batches import (
-    PerWorker,
-    WordCache,
-    as_lists,
-    in_slices,
-    list_offsets,
-    offsets_of,
-    split_words,
-)
+from botwatch.llm.batches import PerWorker, as_lists, in_slices, offsets_of
+from botwatch.llm.encoding import Encoder
 from botwatch.storage.folders import Folder, scratch_tables
 
 # Magic, tokens before the frame, documents, tokens and data bytes in the frame.
@@ -61,19 +53,17 @@ def write_tokens(
     Returns the manifest. A null text is an empty one. Rows without an id are left out. Every other
     row is written, so a repeated document is there twice; equal ids are ordered by a hash of their
     texts. No shard spans two tasks, and none runs more than a frame past `shard_tokens`.
-
-    `by_word` encodes each different word once, which is several times faster. It gives the same
-    ids only if the tokenizer drops white space, and is refused for one that is seen to keep it.
+    `by_word` is the shortcut that `Encoder` describes.
     """
     spark = docs.sparkSession
     target = Folder(spark, folder)
     if target.find("*"):
         raise FileExistsError(f"{folder} is not empty")
     settings = (Path(tokenizer_file).read_text(encoding="utf-8"), end_id, by_word)
-    id_type = _Encoder(*settings).id_type
+    id_type = Encoder(*settings).id_type
 
     with scratch_tables(spark, "tokens") as stash:
-        frames = stash(_frames(docs, PerWorker(spark, _Encoder, *settings)))
+        frames = stash(_frames(docs, PerWorker(spark, Encoder, *settings)))
         by_rank = _by_frequency(frames, id_type)
         target.make()
         with _open(target.uri, "ranks.bin", write=True) as file:
@@ -88,7 +78,12 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return map_tokens(spark, folder, lambda documents: documents, _DOCUMENTS)
 
 
-def map_tokens(spark: SparkSession, folder: str, function, schema: str) -> DataFrame:
+def map_tokens(
+    spark: SparkSession,
+    folder: str,
+    function: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
     """Apply a function to Arrow batches of `read_tokens` within the tasks that decode them."""
     uri = Folder(spark, folder).uri
 
@@ -119,39 +114,7 @@ def read_shard(shard: BinaryIO, by_rank: np.ndarray) -> Iterator[pa.RecordBatch]
         )
 
 
-class _Encoder:
-    """Turns texts into one flat array of ids."""
-
-    def __init__(self, definition: str, end_id: int, by_word: bool):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._end_id = end_id
-        self._cache = WordCache(self._encode_each) if by_word else None
-        self.id_type = np.min_scalar_type(max(end_id, *self._tokenizer.get_vocab().values()))
-        together, *apart = self._encode_each(pa.array([" a  b,\n", "a", "b,"])).to_pylist()
-        if by_word and together != sum(apart, []):
-            raise ValueError("by_word needs a tokenizer that drops white space")
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, and how many of them each text has."""
-        if self._cache:
-            words = split_words(texts)
-            pieces = self._cache(words.distinct).take(words.codes)
-            offsets = list_offsets(pieces)[words.offsets]
-        else:
-            pieces = self._encode_each(texts.fill_null(""))
-            offsets = list_offsets(pieces)
-        ids = pieces.flatten().to_numpy().astype(self.id_type)
-        return np.insert(ids, offsets[1:], self._end_id), np.diff(offsets) + 1
-
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        encode = self._tokenizer.encode
-        ids = [encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        return pa.array(ids, pa.list_(pa.int32()))
-
-
-def _frames(docs: DataFrame, encoder: PerWorker[_Encoder]) -> DataFrame:
+def _frames(docs: DataFrame, encoder: PerWorker[Encoder]) -> DataFrame:
     """Runs of encoded documents, each with the number of tokens before it in its range."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,7 @@
 import random
+import string
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from botwatch.llm import batches, varbyte
+from botwatch.llm.encoding import Encoder
 from botwatch.llm.plans import tokenizer_path
 from botwatch.llm.token_files import read_shard, read_tokens, write_tokens
 from tests.llm.corpus import ODD_TEXTS, prose, table
@@ -59,6 +62,16 @@ def test_the_files_hold_the_tokenizers_ids_in_order(spark, tmp_path, name, by_wo
     assert sum(path.stat().st_size for path in shards) < 1.5 * start
 
 
+def test_going_word_by_word_changes_no_id_of_tangled_texts():
+    marks = "\u0301\u0338\u00a0\u2028\x1c\x85\x00\u212aİΣéß"
+    parts = [*string.printable, *marks, "<|endoftext|>", "<|ENDOFTEXT|>", "'ll", "'S", "The", "of"]
+    rng = random.Random(2)
+    texts = pa.array("".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(20_000))
+    definition = Path(tokenizer_path(WORD_BPE)).read_text(encoding="utf-8")
+    quick, plain = (Encoder(definition, 1, by_word)(texts) for by_word in (True, False))
+    assert all(map(np.array_equal, quick, plain))
+
+
 def test_full_shards_are_closed_and_files_of_lost_attempts_ignored(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batches, "_SLICE_BYTES", 100)
     docs = table(spark, [(no, "one two three four") for no in range(100)])
