@@ -36,7 +36,7 @@ def map_texts(text: Column | str, function: Callable[[pa.Array], np.ndarray], ki
 
     @F.arrow_udf(kind)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in _then_release_memory(batches):
             yield pa.array(np.concatenate([function(texts[part]) for part in text_slices(texts)]))
 
     return apply(text)
@@ -52,7 +52,14 @@ def text_slices(texts: pa.Array, finer: int = 1) -> Iterator[slice]:
 
 def in_slices(batches: Iterable[pa.RecordBatch], finer: int = 1) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with a few megabytes of `text` each, or `finer` times less."""
-    return (batch[part] for batch in batches for part in text_slices(batch["text"], finer))
+    for batch in _then_release_memory(batches):
+        yield from (batch[part] for part in text_slices(batch["text"], finer))
+
+
+def _then_release_memory(batches: Iterable[T]) -> Iterator[T]:
+    """A worker outlives its task, and Arrow's pool would hold on to the most that it ever used."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
