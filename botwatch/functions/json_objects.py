@@ -19,10 +19,7 @@ def json_object(text: Column, schema: str) -> Column:
     A field whose value does not fit its type is null, and the other fields are kept.
     """
     seal = F.md5(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(wrapped, f"array<struct<{schema}, _seal string>>", _STANDARD_JSON)
-
-    def opened(both: Column) -> Column:
-        return F.when(F.get(both, 1)["_seal"] == seal, both[0].dropFields("_seal"))
-
-    return F.when(F.json_array_length(wrapped) == 2, F.transform(F.array(parsed), opened)[0])
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    sealed = (F.json_array_length(wrapped) == 2) & (F.get_json_object(wrapped, "$[1].seal") == seal)
+    parsed = F.from_json(wrapped, f"array<struct<{schema}>>", _STANDARD_JSON)
+    return F.when(sealed, F.get(parsed, 0))

@@ -23,7 +23,7 @@ ODD_LINES = [
     '{"ip": "10.0.0.1"}, {"ip": "10.0.0.2"}',
     '{"ip":"a","unix_time":1},{"ip":"b"}] junk',
     '{"ip":"a","unix_time":1},{"ip":"b"}][{"ip":"c"}',
-    '{"ip":"a","unix_time":1},{"_seal":"forged"}] junk',
+    '{"ip":"a","unix_time":1},{"seal":"forged"}] junk',
     "{'ip': '10.0.0.1'}",
     '{"ip": "10.0.0.1", "unix_time": 1.5, "type": "view", "category_id": 3}',
     '{"ip": "10.0.0.1", "unix_time": "17", "type": "view", "category_id": "garden"}',
