@@ -104,7 +104,7 @@ def test_the_stored_filter_is_small_and_misses_no_flagged_ip(spark, data_dir, tm
     assert accepted.items() <= counts.items()
     assert counts.keys() & flagged <= accepted.keys()
     assert len(accepted.keys() - flagged) <= 0.01 * len(counts.keys() - flagged) + 3
-    stored_bytes = sum(part.stat().st_size for part in tmp_path.glob("*/part-*"))
+    stored_bytes = sum(part.stat().st_size for part in tmp_path.rglob("part-*"))
     assert 0 < stored_bytes <= 3 * len(flagged) + 1_024
 
 
