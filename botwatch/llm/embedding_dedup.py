@@ -103,8 +103,12 @@ def dedup_embeddings(
 
 
 def _cleaned(embeddings: DataFrame) -> DataFrame:
-    """One row per id. An unusable vector is null and has a `digest` of its own."""
-    vector = F.col("embedding").cast("array<double>")
+    """One row per id. An unusable vector is null and has a `digest` of its own.
+
+    Vectors in single precision are stored and shuffled that way. Tasks widen them without loss.
+    """
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
     usable = F.when(finite & F.exists(vector, lambda x: x != 0), vector)
     rows = embeddings.dropna(subset="vec_id").groupBy(F.col("vec_id").cast("long").alias("vec_id"))
@@ -127,8 +131,8 @@ def _audited_finds(
 
     for _ in range(settings.attempts):
         clusters = Clusters.fit(fitted, math.ceil(count * settings.overlap / settings.cluster_rows))
-        members = stash(_sharded(points, clusters, settings, stash))
-        graph = _united_graph(members, width, settings)
+        members = stash(points.join(_places(points, clusters, settings, stash), "id"))
+        graph = stash(_united_graph(members, width, settings))
         finds = stash(_search(members.join(graph, "id"), width, min_cosine, settings.beam))
         recall = _recall(truth, _link_counts(finds))
         log.info("recall %.4f with overlap %d, beam %d", recall, settings.overlap, settings.beam)
@@ -143,32 +147,31 @@ def _sample(points: DataFrame, size: int, count: int, seed: int) -> pa.Table:
     return points.where(draw < 2 * size).orderBy(draw, "id").limit(size).toArrow()
 
 
-def _sharded(
+def _places(
     points: DataFrame, clusters: Clusters, settings: GraphSettings, stash: Stash
 ) -> DataFrame:
-    """A row for each of a point's `clusters`, with its `shard` among the cluster's `shards`."""
+    """Each `id` with its `places`: a `cluster`, and its `shard` among that cluster's `shards`."""
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _in_blocks(batches):
             units = unit_rows(block["vector"], clusters.coarse.shape[1])
             closest = clusters.closest(units, settings.overlap)
-            offsets = np.arange(len(block) + 1) * closest.shape[1]
-            yield block.append_column("clusters", as_lists(offsets, closest.ravel()))
+            ids = np.repeat(block["id"].to_numpy(), closest.shape[1])
+            yield pa.record_batch({"id": ids, "cluster": closest.ravel()})
 
-    schema = "id long, copies long, vector array<double>, clusters array<long>"
-    members = stash(points.mapInArrow(assign, schema)).withColumn("cluster", F.explode("clusters"))
-    sizes = members.groupBy("cluster").count()
-    sized = join_spread(members, sizes, "cluster", "count", by=["id"])
+    members = stash(points.select("id", "vector").mapInArrow(assign, "id long, cluster long"))
+    sized = join_spread(members, members.groupBy("cluster").count(), "cluster", "count", by=["id"])
     shards = F.ceil(F.col("count") / settings.shard_rows)
     shard = F.pmod(F.xxhash64("id", "cluster"), shards)
-    return sized.withColumns({"shards": shards, "shard": shard}).drop("count")
+    place = F.struct("cluster", shard.alias("shard"), shards.alias("shards"))
+    return sized.groupBy("id").agg(F.sort_array(F.collect_list(place)).alias("places"))
 
 
 def _united_graph(members: DataFrame, width: int, settings: GraphSettings) -> DataFrame:
     def build(shard: pa.Table) -> pa.Table:
         return neighbour_lists(shard.sort_by("draw"), width, settings.degree, settings.beam)
 
-    drawn = members.select("cluster", "shard", "id", "vector", F.xxhash64("id").alias("draw"))
+    drawn = members.select(F.inline("places"), "id", "vector", F.xxhash64("id").alias("draw"))
     lists = drawn.groupBy("cluster", "shard").applyInArrow(build, "id long, neighbours array<long>")
     united = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
     return lists.groupBy("id").agg(united.alias("neighbours"))
@@ -185,7 +188,9 @@ def _search(members: DataFrame, width: int, min_cosine: float, beam: int) -> Dat
         shards = [Shard(part, width) for part in parts]
         return links_between(shards[0], shards[-1], cluster, min_cosine, beam)
 
-    met = members.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    clusters = F.col("places.cluster").alias("clusters")
+    placed = members.select("id", "copies", "vector", "neighbours", clusters, F.inline("places"))
+    met = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     tasks = met.groupBy("cluster", F.least("shard", "partner"), F.greatest("shard", "partner"))
     return tasks.applyInArrow(search, "id long, links long, linked_to long")
 

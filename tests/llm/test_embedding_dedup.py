@@ -70,6 +70,14 @@ def test_the_audit_rejects_a_poor_index_and_a_retry_mends_it(spark):
     assert dedup_embeddings(given, 0.9, GraphSettings(cluster_rows=30, overlap=1)).recall >= 0.95
 
 
+def test_single_precision_vectors_are_judged_in_double_precision(spark):
+    pair = np.array([[1, 0], [0.9, math.sqrt(0.19)]], np.float32)
+    cosine = unit(pair.astype(float))[1, 0].item()
+    given = table(spark, enumerate(pair.tolist()), "vec_id long, embedding array<float>")
+    for threshold, n_links in ((cosine - 1e-12, 1), (cosine + 1e-12, 0)):
+        assert rows(dedup_embeddings(given, threshold).vectors, "n_links") == [(n_links,)] * 2
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     usable = [[1.0, 1.0], [1.0, 1.0], [1e200, 1e200], [1.0, 1.0, 0.0], [-1.0, -1.0]]
