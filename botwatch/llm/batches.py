@@ -78,6 +78,13 @@ def as_lists(offsets: np.ndarray, values: np.ndarray, nulls: np.ndarray | None =
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=mask)
 
 
+def as_bytes(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """An Arrow array with the raw bytes of each run, which lasts until the next one starts."""
+    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int64)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).cast(pa.binary())
+
+
 def list_offsets(lists: pa.Array) -> np.ndarray:
     """Where each list begins in `lists.flatten()`, then their total length. Null is empty."""
     return offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())

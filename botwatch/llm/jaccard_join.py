@@ -23,10 +23,10 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from botwatch.llm.batches import as_lists, in_slices, offsets_of
+from botwatch.llm.batches import as_bytes, as_lists, in_slices, offsets_of
 from botwatch.llm.forest import linked_groups
 from botwatch.llm.metric_join import metric_join
-from botwatch.llm.shingles import shingle_sets, sizes_of
+from botwatch.llm.shingles import distinct, shingle_sets, sizes_of
 from botwatch.llm.voronoi import Geometry
 from botwatch.operators.joins import join_spread
 from botwatch.storage.folders import Stash, materialize, scratch_tables
@@ -121,14 +121,15 @@ def _common_counts(texts: DataFrame, width: int) -> DataFrame:
             np.frombuffer(b"".join(bucket[name].to_pylist()), _PACKED[name]) for name in _PACKED
         )
         common = _recurs(np.concatenate([once, again]))[: len(once)]
-        return pa.table({"doc_id": np.concatenate([owners[common], repeaters])})
+        ids, counts = np.unique(np.concatenate([owners[common], repeaters]), return_counts=True)
+        return pa.table({"doc_id": ids, "common": counts})
 
     packed = ", ".join(f"{name} binary" for name in _PACKED)
     # In a fixed order, a task that is run again after a lost executor cuts the same slices.
     ordered = texts.sortWithinPartitions("doc_id", "text")
     dealt = ordered.mapInArrow(deal, f"bucket int, {packed}").repartitionById(tasks, "bucket")
-    sharing = dealt.groupBy("bucket").applyInArrow(sharers, "doc_id long")
-    return sharing.groupBy("doc_id").agg(F.count("*").alias("common"))
+    sharing = dealt.groupBy("bucket").applyInArrow(sharers, "doc_id long, common long")
+    return sharing.groupBy("doc_id").agg(F.sum("common").alias("common"))
 
 
 def _recurs(values: np.ndarray) -> np.ndarray:
@@ -143,21 +144,28 @@ def _recurs(values: np.ndarray) -> np.ndarray:
 def _by_bucket(shingles: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
     """One row per bucket: the shingles seen `once` with their `owners`, and those seen `again`.
 
-    The owners of the latter are known to share them. These `repeaters` are dealt out evenly.
+    The owners of the latter are known to share them. These `repeaters` are dealt out evenly. A
+    large corpus has more buckets than a slice has shingles, so nothing here is done per bucket.
     """
-    bucket_of = ((shingles >> np.uint64(32)) % buckets).astype(np.min_scalar_type(buckets))
+
+    def in_bucket_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        numbers = ((values >> np.uint64(32)) % buckets).astype(np.min_scalar_type(buckets))
+        order = np.argsort(numbers, kind="stable")
+        return order, numbers[order]
+
     recurs = _recurs(shingles)
-    order = np.argsort(bucket_of, kind="stable")
-    used, starts = np.unique(bucket_of[order], return_index=True)
-    shares = np.array_split(owners[recurs], max(len(used), 1))
-    columns = {name: [] for name in _PACKED}
-    for places, repeaters in zip(np.split(order, starts)[1:], shares):
-        once, again = places[~recurs[places]], places[recurs[places]]
-        parts = (shingles[once], owners[once], np.unique(shingles[again]), repeaters)
-        for (name, kind), part in zip(_PACKED.items(), parts):
-            columns[name].append(part.astype(kind).tobytes())
-    packed = {name: pa.array(values, pa.binary()) for name, values in columns.items()}
-    return pa.record_batch({"bucket": used.astype(np.int32), **packed})
+    once, again, repeaters = shingles[~recurs], distinct(shingles[recurs]), owners[recurs]
+    (once_order, once_buckets), (again_order, again_buckets) = map(in_bucket_order, (once, again))
+    used = distinct(np.concatenate([once_buckets, again_buckets]).astype(np.int32))
+    once_starts = np.searchsorted(once_buckets, used)
+    runs = {
+        "once": (once[once_order], once_starts),
+        "owners": (owners[~recurs][once_order], once_starts),
+        "again": (again[again_order], np.searchsorted(again_buckets, used)),
+        "repeaters": (repeaters, np.arange(len(used)) * len(repeaters) // max(len(used), 1)),
+    }
+    packed = {name: as_bytes(run.astype(_PACKED[name]), at) for name, (run, at) in runs.items()}
+    return pa.record_batch({"bucket": used, **packed})
 
 
 def _shingled(counted: DataFrame, width: int, percent: int) -> DataFrame:

@@ -35,14 +35,14 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
         runs ^= runs >> np.uint64(29)
     starts = words.offsets[:-1] + (width - 1) * np.arange(len(texts))
     counts = np.where(lengths > 0, np.maximum(lengths - width + 1, 1), 0)
-    return [_distinct(runs[at : at + count].view(np.int64)) for at, count in zip(starts, counts)]
+    return [distinct(runs[at : at + count].view(np.int64)) for at, count in zip(starts, counts)]
 
 
 def overlaps(left: Sets, right: Sets) -> tuple[np.ndarray, np.ndarray]:
     """The sizes of the intersection and of the union of each left set with each right set."""
     left_values, left_rows = _postings(left)
     right_values, right_rows = _postings(right)
-    common = np.intersect1d(_distinct(left_values), _distinct(right_values), assume_unique=True)
+    common = np.intersect1d(distinct(left_values), distinct(right_values), assume_unique=True)
 
     def indicators(values: np.ndarray, rows: np.ndarray, height: int, columns: np.ndarray):
         part = slice(values.searchsorted(columns[0]), values.searchsorted(columns[-1], "right"))
@@ -66,7 +66,8 @@ def sizes_of(sets: Sets) -> np.ndarray:
     return np.fromiter(map(len, sets), np.int64, len(sets))
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order."""
     values = np.sort(values)
     return np.delete(values, np.flatnonzero(values[1:] == values[:-1]))
 

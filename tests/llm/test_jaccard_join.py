@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -6,7 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from botwatch.llm import forest
+from botwatch.llm import forest, jaccard_join
 from botwatch.llm.jaccard_join import jaccard_components, jaccard_pairs
 from botwatch.llm.shingles import shingle_sets
 from botwatch.llm.voronoi import Geometry
@@ -70,6 +71,16 @@ def test_components_equal_those_of_all_pairs(spark, task_weight, many_tasks):
     ]
 
 
+@pytest.mark.parametrize("bucket_bytes", [40, 4 << 20])
+def test_shared_shingles_are_counted_alike_in_few_buckets_or_many(spark, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(jaccard_join, "_TEXT_BYTES_PER_BUCKET", bucket_bytes)
+    texts = [*families(3)[:40], *ODD_TEXTS]
+    holders = Counter(shingle for text in texts for shingle in shingles(text))
+    shared = [sum(holders[shingle] > 1 for shingle in shingles(text)) for text in texts]
+    counted = jaccard_join._common_counts(table(spark, enumerate(texts)), width=5)
+    assert rows(counted) == [(no, count) for no, count in enumerate(shared) if count]
+
+
 def test_pairs_of_classes_stand_for_all_links(spark):
     texts = families(5)
     found = jaccard_pairs(table(spark, enumerate(texts)), task_weight=80_000)
