@@ -161,3 +161,12 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(named) == "hdfs:/scratch"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_flags_are_replaced_on_a_file_system_that_is_not_the_local_one(spark, tmp_path):
+    mount = "fs.viewfs.mounttable.flag-tests.link./tables"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    table = FlagTable(spark, "viewfs://flag-tests/tables/flags", buckets=1)
+    for batch_id, puts in enumerate([[("a", 1), ("b", 1)], [("a", 2)]]):
+        table.flag(frame(spark, puts, "ip string, utime_end bigint"), at(T0), batch_id)
+    assert rows(spark.read.parquet(table.path), "ip", "utime_end") == [("a", 2), ("b", 1)]

@@ -16,6 +16,13 @@ TWO_ATTACKS = [
     visit("bot", T0 + 3_600),
     visit("person", T0, "click", 1),
 ]
+ONE_SIGN_SHORT = [
+    *burst("bot", T0),
+    *burst("slow", T0, 59),
+    *burst("narrow", T0, categories=range(15)),
+    *burst("reader", T0, types=("click", "view")),
+    visit("person", T0),
+]
 JOURNAL = [("a", value, at(T0 + second)) for value, second in ((5, 0), (7, 60), (6, 120))]
 
 
@@ -124,3 +131,117 @@ def test_requests_before_during_and_between_flags(run):
     requests = [visit("a", T0 + second) for second in (-1, 0, 89, 90, 120)]
     found = run(flags.requests_blocked_by_flags, flag_puts=JOURNAL, requests=requests)
     assert found == [("a", 5, 3, 1, 1)]
+
+
+def test_each_missing_sign_is_counted_apart(run):
+    assert run(tuning.rule_sign_overlap, requests=ONE_SIGN_SHORT) == [
+        (False, False, False, 2, 1, 2),
+        (False, False, True, 0, 0, 0),
+        (False, True, False, 0, 0, 0),
+        (False, True, True, 2, 1, 118),
+        (True, False, False, 0, 0, 0),
+        (True, False, True, 2, 1, 120),
+        (True, True, False, 2, 1, 120),
+        (True, True, True, 2, 1, 120),
+    ]
+    assert run(tuning.near_miss_ips) == [
+        ("narrow", 0, 2, 0, 60, T0 + 120),
+        ("reader", 0, 0, 2, 60, T0 + 120),
+        ("slow", 2, 0, 0, 59, T0 + 120),
+    ]
+
+
+def test_accuracy_counts_silent_bots_but_not_undecided_ips(run):
+    verdicts = dict(bot=True, slow=True, silent=True, gateway=False, person=False, reader=None)
+    labels = [(ip, is_bot, ip == "slow") for ip, is_bot in verdicts.items()]
+    requests = ONE_SIGN_SHORT + burst("gateway", T0)
+    found = run(tuning.rule_accuracy, requests=requests, ip_labels=labels)
+    assert found == [(1, 1, 2, 1, 1 / 2, 1 / 3)]
+
+
+def test_a_longer_delay_saves_late_requests_window_by_window(run):
+    requests = [visit("fast clock", T0 + 9_000, arrival=T0), visit("a", T0 + 400)]
+    requests += [visit("a", time, arrival=T0 + 420) for time in (T0, T0 + 300)]
+    assert run(tuning.watermark_delay_sweep, requests=requests) == [
+        (0, 1, 1, 1),
+        (60, 2, 0, 1),
+        (300, 2, 1, 0),
+        (900, 3, 0, 0),
+        (3_600, 3, 0, 0),
+    ]
+
+
+def test_of_two_last_requests_the_later_arrival_wins(run):
+    requests = [visit("a", T0), visit("a", T0 + 5, "view", 9), visit(None, T0)]
+    requests += [visit("a", T0 + 5, "Click", 2, T0 + 6), visit("a", None, arrival=T0 + 9)]
+    assert run(activity.ip_activity_span, requests=requests) == [
+        (None, 1, T0, T0, "view", 1),
+        ("a", 3, T0, T0 + 5, "Click", 2),
+    ]
+
+
+def test_the_top_ten_stand_beside_the_total_of_all_ips(run):
+    requests = [visit(ip, T0) for ip in [*"abcdefghijkk", None]]
+    assert run(activity.top_ips_per_window, requests=requests) == [
+        (end, rank_no, ip, 2 if ip == "k" else 1, 13)
+        for end in (T0 + 60, T0 + 120)
+        for rank_no, ip in enumerate(["k", None, *"abcdefgh"], 1)
+    ]
+
+
+def test_suspects_are_ranked_busiest_first_then_newest(run):
+    windows = [(300, 80), (240, 80), (120, 61), (1_320, 60), (1_260, 60), (60, 60)]
+    assert run(detection.ranked_suspects, requests=TWO_ATTACKS) == [
+        (rank_no, "bot", T0 + end, cnt) for rank_no, (end, cnt) in enumerate(windows, 1)
+    ]
+
+
+def test_a_burst_astride_the_minutes_escapes_only_the_grid(run):
+    requests = burst("aligned", T0) + burst("astride", T0 + 30, seconds=120)
+    assert run(detection.rolling_window_suspects, requests=requests) == [
+        ("aligned", 1, T0 + 59, T0 + 59, 60, False),
+        ("astride", 1, T0 + 148, T0 + 148, 60, True),
+    ]
+
+
+def test_a_late_burst_is_suspect_in_other_windows_by_arrival(run):
+    requests = burst("bot", T0) + burst("late", T0, arrival=T0 + 600) + burst("slow", T0, 59)
+    assert run(detection.event_vs_arrival_verdicts, requests=requests) == [
+        *[("bot", start, "both", 60, 60) for start in (T0 - 60, T0)],
+        *[("late", start, "event_only", 60, 0) for start in (T0 - 60, T0)],
+        *[("late", start, "arrival_only", 0, 60) for start in (T0 + 540, T0 + 600)],
+        *[("slow", start, "arrival_only", 59, 59) for start in (T0 - 60, T0)],
+    ]
+
+
+def test_expiry_from_the_last_put_closes_the_lapse(run):
+    assert run(flags.flag_expiry_comparison, flag_puts=JOURNAL) == [
+        ("created", 60, 3, 180.0, 0),
+        ("created", 90, 2, 180.0, 1),
+        ("created", 180, 1, 180.0, 0),
+        ("created", 600, 1, 600.0, 0),
+        ("modified", 60, 3, 180.0, 0),
+        ("modified", 90, 1, 210.0, 0),
+        ("modified", 180, 1, 300.0, 0),
+        ("modified", 600, 1, 720.0, 0),
+    ]
+
+
+def test_a_purge_takes_an_entry_at_its_very_deadline(run):
+    store = [("a", 1, at(T0)), (" a", 2, at(T0 + 0.5)), ("b", 3, at(T0 + 90))]
+    assert run(flags.flag_store_purge, flag_store=store) == [
+        (" a", 2, at(T0 + 90.5), 0.5),
+        ("b", 3, at(T0 + 180), 90.0),
+    ]
+
+
+def test_a_merge_unites_padded_keys_and_moves_no_flag_back(run):
+    values = {" old": 5, "old": 7, "ahead": T0 + 999, "idle": 3}
+    store = [(ip, value, at(T0)) for ip, value in values.items()]
+    requests = burst("new", T0) + burst("old ", T0) + burst("ahead", T0)
+    assert run(flags.flag_store_merge, requests=requests, flag_store=store) == [
+        ("ahead", T0 + 999, T0 + 999, "kept"),
+        ("idle", 3, 3, "kept"),
+        ("new", None, T0 + 120, "inserted"),
+        ("old", 7, T0 + 120, "updated"),
+    ]
