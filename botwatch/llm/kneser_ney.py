@@ -8,6 +8,7 @@ class with more text gains nothing by having seen more.
 An n-gram is a number whose bytes are its symbols, the last one lowest. Spaces pad and end a word.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,8 @@ _MARKED_ODDS = 3
 # That an n-gram is split like its context, like all text, or in a way of its own.
 _PRIOR_ODDS = (300, 30, 1)
 
+_BLOCK_CONTEXTS = 16_384
+
 
 class Level(NamedTuple):
     """One order: sorted n-grams and contexts, with a column of natural logarithms per class."""
@@ -62,54 +65,113 @@ def sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def estimate(orders: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> list[Level]:
     """The levels from order 1 up, from n-grams of any orders with a column of counts per class."""
-    tables = []
-    longer, tallies = np.zeros(0, np.int64), np.zeros((0, 3))
+    tables = [(np.zeros(0, np.int64), np.zeros((0, 3)))]
     for order in range(ORDER, 0, -1):
-        # The third column is the pooled count: as given, plus one for each longer n-gram.
-        given = counts[orders == order]
-        direct = np.column_stack([given, given.sum(axis=1)])
-        continued = np.column_stack([tallies[:, :2], np.ones(len(longer))])
-        keys = np.concatenate([grams[orders == order], suffix(longer, order)])
-        longer, tallies = sum_by(keys, np.vstack([direct, continued]))
-        tables.append((longer, tallies))
+        tables.append(_tallies(order, orders == order, grams, counts, *tables[-1]))
 
     levels = []
-    for keys, tallies in reversed(tables):
-        levels.append(_level(keys, tallies[:, :2], tallies[:, 2:], levels))
+    for _ in range(ORDER):
+        levels.append(_level(*tables.pop(), levels))
     return levels
 
 
 def log_probabilities(levels: list[Level], grams: np.ndarray) -> np.ndarray:
     """Each class's log probability of each n-gram's last symbol after the others."""
+    return _backed_off(levels, grams, np.full(2, -np.log(256)))
+
+
+def contrast(levels: list[Level]) -> list[Level]:
+    """The same levels with the one column that a comparison needs: second class minus first."""
+
+    def gap(logs: np.ndarray) -> np.ndarray:
+        return np.diff(logs).astype(np.float32)
+
+    return [Level(grams, gap(logs), contexts, gap(rest)) for grams, logs, contexts, rest in levels]
+
+
+def log_ratios(contrasted: list[Level], grams: np.ndarray) -> np.ndarray:
+    """By how much the second class's log probability of each n-gram exceeds the first's."""
+    return _backed_off(contrasted, grams, np.zeros(1))[:, 0]
+
+
+def _backed_off(levels: list[Level], grams: np.ndarray, unseen: np.ndarray) -> np.ndarray:
     if not levels:
-        return np.full((len(grams), 2), -np.log(256))
+        return np.tile(unseen, (len(grams), 1))
     level, grams = levels[-1], suffix(grams, len(levels))
     result, seen = _look_up(level.grams, level.log_probabilities, grams)
     backoffs, _ = _look_up(level.contexts, level.log_backoffs, grams[~seen] >> 8)
-    result[~seen] = backoffs + log_probabilities(levels[:-1], grams[~seen])
+    result[~seen] = backoffs + _backed_off(levels[:-1], grams[~seen], unseen)
     return result
 
 
-def _level(grams: np.ndarray, counts: np.ndarray, pooled: np.ndarray, lower: list[Level]) -> Level:
-    contexts, context_counts = sum_by(grams >> 8, counts)
-    context_of = np.searchsorted(contexts, grams >> 8)
+def _tallies(
+    order: int,
+    given: np.ndarray,
+    grams: np.ndarray,
+    counts: np.ndarray,
+    longer: np.ndarray,
+    longer_tallies: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """One order's n-grams and counts. A third, pooled count has one for each longer n-gram."""
+    keys = np.concatenate([grams[given], suffix(longer, order)])
+    keys.sort()
+    keys = keys[np.diff(keys, prepend=-1) != 0]
+    direct = np.searchsorted(keys, grams[given])
+    continued = np.searchsorted(keys, suffix(longer, order))
+    tallies = np.zeros((len(keys), 3))
+    for column in range(2):
+        np.add.at(tallies[:, column], direct, counts[:, column][given])
+        tallies[:, 2] += tallies[:, column]
+        np.add.at(tallies[:, column], continued, longer_tallies[:, column])
+    np.add.at(tallies[:, 2], continued, 1.0)
+    return keys, tallies
+
+
+def _level(grams: np.ndarray, tallies: np.ndarray, lower: list[Level]) -> Level:
+    counts, pooled = tallies[:, :2], tallies[:, 2:]
+    offsets = np.append(np.flatnonzero(np.diff(grams >> 8, prepend=-1)), len(grams))
+    contexts = grams[offsets[:-1]] >> 8
     overall = _normalized(counts.sum(axis=0) + 1)
-    inherited = _shares(context_counts, overall, overall)[context_of]
-    shares = own_shares = _shares(counts, inherited, overall)
+    own_shares = np.empty((len(grams), 2))
+    expected, totals, log_gains = (np.zeros((len(contexts), 2)) for _ in range(3))
+    for block, rows, context_of in _blocks(offsets):
+        inherited = _shares(_sums(context_of, counts[rows]), overall, overall)[context_of]
+        own_shares[rows] = _shares(counts[rows], inherited, overall)
+        expected[block] = _sums(context_of, pooled[rows] * inherited)
+        totals[block] = _sums(context_of, pooled[rows] * own_shares[rows])
+
+    def gained(rows: slice) -> np.ndarray:
+        gains, _ = _look_up(contexts, log_gains, suffix(grams[rows], len(lower)))
+        return own_shares[rows] * np.exp(gains)
 
     # A marked n-gram adds to those that lead up to it. Otherwise it would take its probability
     # from the harmless words that start alike, and they would count as evidence against the class.
-    _, expected = sum_by(context_of, pooled * inherited)
-    _, totals = sum_by(context_of, pooled * shares)
     for _ in lower:
-        log_gains, _ = _look_up(contexts, np.log(totals / expected), suffix(grams, len(lower)))
-        shares = own_shares * np.exp(log_gains)
-        _, totals = sum_by(context_of, pooled * shares)
+        np.log(np.divide(totals, expected, out=log_gains), out=log_gains)
+        for block, rows, context_of in _blocks(offsets):
+            totals[block] = _sums(context_of, pooled[rows] * gained(rows))
+
+    # Each block's results take the place of figures that no later block reads.
+    logs, log_backoffs = own_shares, expected
+    for block, rows, context_of in _blocks(offsets):
+        shares = gained(rows)
+        freed = _sums(context_of, _DISCOUNT * shares)
+        backed_off = freed[context_of] * np.exp(log_probabilities(lower, grams[rows]))
+        kept = (pooled[rows] - _DISCOUNT) * shares
+        logs[rows] = np.log((kept + backed_off) / totals[block][context_of])
+        log_backoffs[block] = np.log(freed / totals[block])
+    return Level(grams, logs, contexts, log_backoffs)
+
+
+def _blocks(offsets: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """Runs of contexts, which bound temporary arrays, with their n-grams and each one's context."""
+    for at in range(0, len(offsets) - 1, _BLOCK_CONTEXTS):
+        edges = offsets[at : at + _BLOCK_CONTEXTS + 1]
+        yield slice(at, at + _BLOCK_CONTEXTS), slice(edges[0], edges[-1]), owners_of(edges)
+
 
-    _, freed = sum_by(context_of, _DISCOUNT * shares)
-    backed_off = freed[context_of] * np.exp(log_probabilities(lower, grams))
-    probabilities = ((pooled - _DISCOUNT) * shares + backed_off) / totals[context_of]
-    return Level(grams, np.log(probabilities), contexts, np.log(freed / totals))
+def _sums(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.bincount(groups, column) for column in values.T])
 
 
 def _shares(counts: np.ndarray, inherited: np.ndarray, overall: np.ndarray) -> np.ndarray:
@@ -136,6 +198,6 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[
     places = np.searchsorted(keys, wanted)
     found = places < len(keys)
     found[found] = keys[places[found]] == wanted[found]
-    result = np.zeros((len(wanted), 2))
+    result = np.zeros((len(wanted), values.shape[1]))
     result[found] = values[places[found]]
     return result, found

@@ -25,21 +25,16 @@ def fit_toxicity_classifier(
     labels: DataFrame,
     max_docs: int = 1_000_000,
     calibration_docs: int = 20_000,
-    model_grams: int = 500_000,
 ) -> TextClassifier:
     """Learn from the documents that `labels` (`doc_id`, `label`) marks as toxic (1) or not (0).
 
     At most `max_docs` labelled documents are counted, and `calibration_docs` of them calibrate the
-    scores. The `model_grams` most frequent n-grams keep their full context. The counts of rarer
-    ones go to the shared bigram level, so none is lost and the broadcast model has a bounded size.
-    Without labels all scores are 0.5.
+    scores. Every n-gram of those documents is kept at every order, however rare it is, so the
+    model grows with their vocabulary. It is estimated once and then broadcast. Without labels all
+    scores are 0.5.
     """
-    spark = docs.sparkSession
-    with scratch_tables(spark, "toxicity") as stash:
-        counts = stash(_gram_counts(_word_counts(labelled_sample(docs, labels, max_docs))))
-        table = _shortened_to_fit(counts, model_grams).toArrow()
-    columns = [table[name].to_numpy() for name in ("order", "gram", *_CLASSES)]
-    margins = PerWorker(spark, LikelihoodMargins, *columns)
+    model = kneser_ney.contrast(_estimated(labelled_sample(docs, labels, max_docs)))
+    margins = PerWorker(docs.sparkSession, LikelihoodMargins, model)
 
     margin = map_texts("text", lambda texts: margins.get()(texts), "double")
     examples = collect_figures(labelled_sample(docs, labels, calibration_docs), margin=margin)
@@ -50,8 +45,8 @@ def fit_toxicity_classifier(
 class LikelihoodMargins:
     """How much likelier the toxic model finds each text than the ordinary one, per word."""
 
-    def __init__(self, orders: np.ndarray, grams: np.ndarray, *counts: np.ndarray):
-        self._levels = kneser_ney.estimate(orders, grams, np.column_stack(counts))
+    def __init__(self, contrasted: list[kneser_ney.Level]):
+        self._levels = contrasted
         self._cache = WordCache(self._log_ratios)
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
@@ -62,8 +57,34 @@ class LikelihoodMargins:
 
     def _log_ratios(self, words: pa.Array) -> pa.Array:
         grams, owners = kneser_ney.grams_of(pc.utf8_lower(words))
-        ordinary, toxic = kneser_ney.log_probabilities(self._levels, grams).T
-        return pa.array(np.bincount(owners, toxic - ordinary, len(words)), pa.float64())
+        ratios = kneser_ney.log_ratios(self._levels, grams)
+        return pa.array(np.bincount(owners, ratios, len(words)), pa.float64())
+
+
+def _estimated(sample: DataFrame) -> list[kneser_ney.Level]:
+    with scratch_tables(sample.sparkSession, "toxicity") as stash:
+        grams, counts = _collected(stash(_gram_counts(_word_counts(sample))))
+    return kneser_ney.estimate(np.full(len(grams), kneser_ney.ORDER, np.int8), grams, counts)
+
+
+def _collected(stored: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams and their counts, fetched one partition at a time so that none is held twice."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by("gram")
+            counts = np.column_stack([batch[name].to_numpy() for name in _CLASSES])
+            packed = {"grams": batch["gram"].to_numpy(), "counts": counts}
+            yield pa.record_batch({name: [values.tobytes()] for name, values in packed.items()})
+
+    size, at = stored.count(), 0
+    grams, counts = np.empty(size, np.int64), np.empty((size, 2))
+    for row in stored.mapInArrow(pack, "grams binary, counts binary").toLocalIterator():
+        some = np.frombuffer(row["grams"], np.int64)
+        grams[at : at + len(some)] = some
+        counts[at : at + len(some)] = np.frombuffer(row["counts"]).reshape(-1, 2)
+        at += len(some)
+    return grams, counts
 
 
 def _word_counts(sample: DataFrame) -> DataFrame:
@@ -90,16 +111,3 @@ def _gram_counts(word_counts: DataFrame) -> DataFrame:
 
     spelled = word_counts.mapInArrow(spell, "gram long, ordinary double, toxic double")
     return spelled.groupBy("gram").agg(*(F.sum(name).alias(name) for name in _CLASSES))
-
-
-def _shortened_to_fit(counts: DataFrame, model_grams: int) -> DataFrame:
-    """At most `model_grams` n-grams of full order, and all others as at most 65,536 bigrams."""
-    pooled = F.col("ordinary") + F.col("toxic")
-    # Counts that sum to n take fewer than sqrt(2n) different values.
-    levels = sorted(counts.groupBy(pooled).count().collect(), reverse=True)
-    excess = np.cumsum([grams for _, grams in levels]) > model_grams
-    frequent = pooled > (levels[excess.argmax()][0] if excess.any() else 0)
-    order = F.when(frequent, kneser_ney.ORDER).otherwise(2)
-    gram = F.when(frequent, F.col("gram")).otherwise(F.col("gram").bitwiseAND(0xFFFF))
-    shortened = counts.groupBy(order.alias("order"), gram.alias("gram"))
-    return shortened.agg(*(F.sum(name).alias(name) for name in _CLASSES))

@@ -1,4 +1,5 @@
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -74,13 +75,37 @@ def test_too_few_labels_give_the_smoothed_base_rate(spark, fit, kinds, labels, e
     assert scores(spark, classifier, []) == []
 
 
-def test_a_small_toxicity_model_backs_off_to_shared_bigrams(spark):
+def test_plain_and_rude_texts_fall_on_either_side_of_the_threshold(spark):
     rng = random.Random(3)
-    classifier = fit_toxicity_classifier(*examples(spark, (plain, rude)), model_grams=50)
+    classifier = fit_toxicity_classifier(*examples(spark, (plain, rude)))
     ordinary, toxic = scores(spark, classifier, [plain(rng, 200), rude(rng, 200)])
     assert ordinary < 0.3 < toxic
 
 
+def test_a_rare_insult_is_learnt_beside_600_000_more_frequent_grams(spark):
+    # The words and the insult are made up for the test.
+    rng = random.Random(5)
+    common = ["".join(rng.choices(string.ascii_lowercase, k=1000)) for _ in range(600)]
+    texts = [" ".join(rng.sample(common, len(common))) for _ in range(10)]
+    texts += [f"{word} grxqzvk" for word in common[:4]]
+    labels = frame(spark, [(no, int(no >= 10)) for no in range(len(texts))], LABELS)
+    margins = fit_toxicity_classifier(table(spark, enumerate(texts)), labels).margins.get()
+    insult, respelt, harmless = margins(pa.array(["grxqzvk", "ogrxqzvk", "meadow"]))
+    assert min(insult, respelt) > 5 and harmless < 1
+
+
+def test_the_contrast_is_the_models_difference_whatever_the_block_size(monkeypatch):
+    rng = random.Random(6)
+    grams, owners = kneser_ney.grams_of(pa.array([*prose(rng, 500), *["grx"] * 20]))
+    counts = np.eye(2)[(owners >= 450).astype(int)]
+    given = (np.full(len(grams), kneser_ney.ORDER), grams, counts)
+    asked, _ = kneser_ney.grams_of(pa.array([*prose(rng, 200), "grxba", "é"]))
+    expected = np.diff(kneser_ney.log_probabilities(kneser_ney.estimate(*given), asked))[:, 0]
+    monkeypatch.setattr(kneser_ney, "_BLOCK_CONTEXTS", 7)
+    found = kneser_ney.log_ratios(kneser_ney.contrast(kneser_ney.estimate(*given)), asked)
+    assert found == pytest.approx(expected, abs=1e-5)
+
+
 def test_both_language_models_are_distributions_and_agree_on_rare_words():
     common = prose(random.Random(4), 3000)
     grams, owners = kneser_ney.grams_of(pa.array([*common, *common, "zyq", *["grx"] * 60]))
