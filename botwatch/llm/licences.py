@@ -49,7 +49,7 @@ def scan_licences(
 
 
 class TemplateMatcher:
-    """Compares every line, every paragraph or comment block, and the whole of a text.
+    """Compares every line, paragraph, comment block and run of paragraphs, and the whole text.
 
     Terms are weighted by their inverse frequency among the licences, so the result for one text
     does not depend on the corpus. A term of no template weighs as little as one that all share:
@@ -73,6 +73,7 @@ class TemplateMatcher:
         self._norms = np.linalg.norm(vectors, axis=0)
         self._vectors = vectors / self._norms
         self._least_terms = _MIN_COVERAGE * np.count_nonzero(vectors, axis=0)
+        self._longest = max(terms.total() for terms in counts)
 
         # A template's lightest terms cannot reach the cosine together, so one other must occur.
         lightest_first = np.argsort(self._vectors, axis=0)
@@ -106,10 +107,32 @@ class TemplateMatcher:
         for _, block in groupby(range(len(lines)), kinds.__getitem__):
             numbers = list(block)
             spans.add((numbers[0], numbers[-1] + 1))
+        spans.update(self._runs(terms, kinds))
         for start, end in sorted(spans):
             if any(telling[start:end]):
                 yield start, [term for line in terms[start:end] for term in line]
 
+    def _runs(self, terms: list[list[str]], kinds: list[tuple]) -> Iterator[tuple[int, int]]:
+        """The spans of consecutive paragraphs that the longest template could reach across.
+
+        Any line without terms ends a paragraph, such as the one that closes a docstring. A run's
+        first and last paragraph do not count towards its length: they may hold other text too.
+        """
+        paragraphs = []
+        for _, block in groupby(range(len(terms)), lambda no: (bool(terms[no]), kinds[no])):
+            numbers = list(block)
+            if size := sum(len(terms[no]) for no in numbers):
+                paragraphs.append((numbers[0], numbers[-1] + 1, size))
+        for first, (start, end, _) in enumerate(paragraphs):
+            yield start, end
+            between = 0
+            for last in range(first + 1, len(paragraphs)):
+                _, end, size = paragraphs[last]
+                yield start, end
+                between += size
+                if between > self._longest:
+                    break
+
     def _vector(self, counts: Counter) -> tuple[list[int], np.ndarray, float]:
         """The rows and weights of the template terms among these, and the norm of all of them."""
         known = sorted(self._row_of.keys() & counts.keys())

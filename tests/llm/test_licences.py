@@ -1,5 +1,6 @@
 import math
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -48,6 +49,15 @@ def test_wordings_that_are_no_template(text, licence):
     assert (MATCHER(text) or {}).get("licence") == licence
 
 
+@pytest.mark.parametrize("licence", ["MIT", "BSD-2-Clause", "BSD-3-Clause"])
+@pytest.mark.parametrize("header", ['"""\n{}\n"""\n', "/*\n{}\n*/\n", "\n{}\n\n"])
+def test_a_header_with_blank_lines_is_found_above_a_long_file(licence, header):
+    paragraphs = "\n\n".join(map(textwrap.fill, textwrap.wrap(LONGEST[licence], 350)))
+    code = "".join(f"value_{no} = compute_{no}()\n" for no in range(2000))
+    found = MATCHER(header.format(paragraphs) + code)
+    assert found == {"licence": licence, "cosine": pytest.approx(1), "line_no": 1}
+
+
 def test_the_cosine_is_that_of_the_tf_idf_vectors():
     templates = [("A", "red green green blue"), ("B", "red black")]
     idf = dict.fromkeys(["green", "blue", "black"], 1 + math.log(2))
