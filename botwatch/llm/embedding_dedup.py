@@ -4,8 +4,8 @@
 2. Each vector joins its few closest clusters. A crowded cluster is cut into several shards.
 3. Each shard builds a graph, and a vector's neighbours from all its shards are united.
 4. Each vector searches the shards of its clusters, and every find is verified in double precision.
-5. A sample of vectors is compared with all others. If too many of their links were missed, all of
-   this is done again with more overlap and a wider beam.
+5. Blocks of vectors are compared with all others until enough have links or none is left. If too
+   many of their links were missed, all of this is done again with more overlap and a wider beam.
 
 Links are counted where they are found, and only enough to connect their ends leave the task.
 """
@@ -43,7 +43,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """The shape of the index. Only the two samples, of at most these sizes, are ever collected."""
+    """The shape of the index. Only samples of about these two sizes are ever collected.
+
+    The audit takes one sample after another until `audit_linked` of their vectors have links.
+    """
 
     cluster_rows: int = 1000
     shard_rows: int = 2000
@@ -54,13 +57,17 @@ class GraphSettings:
     audit_sample: int = 2_000
     min_recall: float = 0.95
     attempts: int = 3
+    audit_linked: int = 100
 
 
 class EmbeddingDuplicates(NamedTuple):
-    """`vectors` has `vec_id`, `n_links`, `component_id` and `kept`; `recall` is the audit's."""
+    """`vectors` has `vec_id`, `n_links`, `component_id` and `kept`; `recall` is the audit's.
+
+    It is None if no two different vectors link, so that there was nothing to measure.
+    """
 
     vectors: DataFrame
-    recall: float
+    recall: float | None
 
 
 def dedup_embeddings(
@@ -120,14 +127,13 @@ def _cleaned(embeddings: DataFrame) -> DataFrame:
 
 def _audited_finds(
     points: DataFrame, min_cosine: float, settings: GraphSettings, stash: Stash
-) -> tuple[DataFrame, float]:
+) -> tuple[DataFrame, float | None]:
     count, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not count:
-        return points.sparkSession.createDataFrame(FINDS.empty_table()), 1.0
+        return points.sparkSession.createDataFrame(FINDS.empty_table()), None
     fitted = unit_rows(_sample(points, settings.fit_sample, count, seed=0)["vector"], width)
     fitted = without_near_copies(fitted, min_cosine)
-    audited = _sample(points, settings.audit_sample, count, seed=1)
-    truth = stash(_true_link_counts(points, audited, width, min_cosine))
+    truth = _audit(points, count, width, min_cosine, settings)
 
     for _ in range(settings.attempts):
         clusters = Clusters.fit(fitted, math.ceil(count * settings.overlap / settings.cluster_rows))
@@ -135,6 +141,8 @@ def _audited_finds(
         graph = stash(_united_graph(members, width, settings))
         finds = stash(_search(members.join(graph, "id"), width, min_cosine, settings.beam))
         recall = _recall(truth, _link_counts(finds))
+        if recall is None:
+            return finds, None
         log.info("recall %.4f with overlap %d, beam %d", recall, settings.overlap, settings.beam)
         if recall >= settings.min_recall:
             return finds, recall
@@ -199,9 +207,26 @@ def _link_counts(finds: DataFrame) -> DataFrame:
     return finds.groupBy("id").agg(F.sum("links").alias("links"))
 
 
+def _audit(
+    points: DataFrame, count: int, width: int, min_cosine: float, settings: GraphSettings
+) -> DataFrame:
+    """The true `links` of at least `audit_linked` linked points, or of all that there are."""
+    blocks = math.ceil(count / settings.audit_sample)
+    draw = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks))
+    truths, linked = [], 0
+    for block in range(blocks):
+        audited = points.where(draw == block).toArrow()
+        if len(audited):
+            truths.append(_true_link_counts(points, audited, width, min_cosine))
+            linked += len(truths[-1])
+            if linked >= settings.audit_linked:
+                break
+    return points.sparkSession.createDataFrame(pa.concat_tables(truths).combine_chunks())
+
+
 def _true_link_counts(
     points: DataFrame, audited: pa.Table, width: int, min_cosine: float
-) -> DataFrame:
+) -> pa.Table:
     """By brute force, how many links each audited point has with vectors that differ from it."""
     vectors = audited["vector"]
     sample = (audited["id"].to_numpy(), unit_rows(vectors, width), lengths_of(vectors))
@@ -217,15 +242,18 @@ def _true_link_counts(
             links = np.bincount(rows, block["copies"].to_numpy()[columns], len(ids))
             yield pa.record_batch({"id": ids[links > 0], "links": links[links > 0].astype(int)})
 
-    return _link_counts(points.mapInArrow(compare, "id long, links long"))
+    try:
+        return _link_counts(points.mapInArrow(compare, "id long, links long")).toArrow()
+    finally:
+        shared.unpersist()
 
 
-def _recall(truth: DataFrame, found: DataFrame) -> float:
+def _recall(truth: DataFrame, found: DataFrame) -> float | None:
     """The share of links found: overall or averaged over the audited points, whichever is lower."""
     both = truth.toDF("id", "true_links").join(found, "id", "left").fillna(0)
     overall = F.try_divide(F.sum("links"), F.sum("true_links"))
     averaged = F.avg(F.col("links") / F.col("true_links"))
-    return both.agg(F.least(overall, averaged, F.lit(1.0))).first()[0]
+    return both.agg(F.when(F.count("*") > 0, F.least(overall, averaged, F.lit(1.0)))).first()[0]
 
 
 def _in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -106,7 +106,7 @@ FROM reach LEFT JOIN sizes USING (doc_id) GROUP BY ALL
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links at a cosine of 0.9 and its group, beside the recall of the search."""
     found = dedup_embeddings(read_table(spark, data_dir, "embeddings"), min_cosine=0.9)
-    return found.vectors.withColumn("audited_recall", F.lit(found.recall))
+    return found.vectors.withColumn("audited_recall", F.lit(found.recall).cast("double"))
 
 
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

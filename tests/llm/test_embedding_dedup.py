@@ -3,8 +3,9 @@ import math
 import numpy as np
 import pytest
 
-from botwatch.llm import vamana
+from botwatch.llm import embedding_dedup, vamana
 from botwatch.llm.embedding_dedup import GraphSettings, dedup_embeddings
+from botwatch.llm.plans import near_duplicate_embeddings
 from tests.llm.corpus import smallest_reachable, table
 from tests.support import rows
 
@@ -70,6 +71,23 @@ def test_the_audit_rejects_a_poor_index_and_a_retry_mends_it(spark):
     assert dedup_embeddings(given, 0.9, GraphSettings(cluster_rows=30, overlap=1)).recall >= 0.95
 
 
+def test_the_audit_goes_on_until_it_meets_a_rare_link(spark, monkeypatch):
+    vectors = np.random.default_rng(4).normal(size=(40, 48))
+    vectors[39] = vectors[38] + 0.01
+    given = table(spark, enumerate(vectors.tolist()), VECTORS)
+    nothing = spark.createDataFrame([], "id long, links long, linked_to long")
+    monkeypatch.setattr(embedding_dedup, "_search", lambda *_: nothing)
+    with pytest.raises(RuntimeError, match="recall of only 0.000"):
+        dedup_embeddings(given, 0.9, GraphSettings(audit_sample=8, attempts=1))
+
+
+def test_no_recall_is_reported_without_a_link_to_measure(spark, tmp_path):
+    given = table(spark, enumerate(np.eye(3).tolist()), VECTORS)
+    given.write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = near_duplicate_embeddings(spark, str(tmp_path)).select("audited_recall")
+    assert found.dtypes == [("audited_recall", "double")] and rows(found) == [(None,)] * 3
+
+
 def test_single_precision_vectors_are_judged_in_double_precision(spark):
     pair = np.array([[1, 0], [0.9, math.sqrt(0.19)]], np.float32)
     cosine = unit(pair.astype(float))[1, 0].item()
