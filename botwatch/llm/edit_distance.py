@@ -32,11 +32,16 @@ def bigram_parity(text: Column) -> Column:
     return F.aggregate(_let(F.split(text, ""), flips), _long(0), lambda a, b: a.bitwiseXOR(b))
 
 
-def sketches_allow(a: Column, b: Column, max_edits: int) -> Column:
+def sketches_allow(a: Column, b: Column, max_edits: Column | int) -> Column:
     """False only for strings too far apart: an edit removes at most two bigrams and adds two."""
     return F.bit_count(a.bitwiseXOR(b)) <= 4 * max_edits
 
 
+def words_allow(a: Column, b: Column, max_edits: Column | int) -> Column:
+    """False only for strings too far apart: an edit spoils at most two words."""
+    return F.size(F.array_except(F.split(a, " "), F.split(b, " "))) <= 2 * max_edits
+
+
 def _sweep_band(a: Column, b: Column, max_edits: int) -> Column:
     """Hyyrö's diagonal-band form of Myers's bit-vector algorithm (Nordic J. Computing, 2003).
 

@@ -1,28 +1,47 @@
 """Removing repeated lines with a segment-partition edit join (Pass-Join; Li et al., VLDB 2011).
 
-A line is cut into `max_edits + 1` segments, so any line within `max_edits` edits holds one of them
-unchanged and nearly in place. The segments are the index, and each line probes it with the few
-substrings that could be such a segment. Only built-in functions run.
+A line is cut into k + 1 segments, so any line within k edits holds one of them unchanged and nearly
+in place. The segments are the index, and each line probes it with the substrings that could be such
+a segment. Only built-in functions run.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from botwatch.llm.edit_distance import banded_distance, bigram_parity, sketches_allow
-from botwatch.operators.joins import join_spread
+from botwatch.llm.edit_distance import banded_distance, bigram_parity, sketches_allow, words_allow
+from botwatch.operators.joins import join_spread, screen
 from botwatch.storage.folders import Stash, materialize, scratch_tables
 
 _PLACE = ["doc_id", "line_no"]
+_SHORT_LINE_EDITS = 2
+
+
+class _Threshold(NamedTuple):
+    """How many edits a line may be from an earlier one."""
+
+    max_edits: int
+    percent: int | None
 
+    def at(self, length: Column) -> Column:
+        if self.percent is None:
+            return F.lit(self.max_edits)
+        share = F.floor(length.cast("long") * self.percent / 100)
+        grown = F.greatest(share, F.lit(_SHORT_LINE_EDITS))
+        return F.least(grown, F.lit(self.max_edits)).cast("int")
 
-def dedup_lines(docs: DataFrame, max_edits: int = 2, tile_lines: int = 256) -> DataFrame:
+
+def dedup_lines(
+    docs: DataFrame, max_edits: int = 2, tile_lines: int = 256, percent: int | None = None
+) -> DataFrame:
     """Each row's `doc_id` and its `text` without the lines that `repeated_lines` finds.
 
     `n_lines` counts the lines that the text had, `n_exact` and `n_near` those that went. A null
     text stays null and has no lines. A row without an id is returned as it is. Rows that share an
     id are one document, so they lose the same line numbers.
     """
-    repeats = repeated_lines(docs, max_edits, tile_lines)
+    repeats = repeated_lines(docs, max_edits, tile_lines, percent)
     losses = repeats.groupBy("doc_id").agg(
         F.collect_set("line_no").alias("dropped"),
         F.size(F.collect_set(F.when(F.col("exact"), F.col("line_no")))).alias("n_exact"),
@@ -44,26 +63,31 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, tile_lines: int = 256) -> D
     )
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = 2, tile_lines: int = 256) -> DataFrame:
+def repeated_lines(
+    docs: DataFrame, max_edits: int = 2, tile_lines: int = 256, percent: int | None = None
+) -> DataFrame:
     """Every line (`doc_id`, `line_no` from 0) with an earlier line at most `max_edits` edits away.
 
     Lines end at line feeds and are ordered by document, then by number. `exact` says that an equal
-    line came earlier. Empty lines and rows without an id take no part.
+    line came earlier. Empty lines and rows without an id take no part. With `percent`, a line's
+    threshold is that share of its own length, rounded down, from two edits up to `max_edits`.
 
     Equal lines are reduced to their first by a 128-bit fingerprint before anything is compared.
     An index entry that more than `tile_lines` different lines share is dealt out to several tasks.
     """
+    threshold = _Threshold(max_edits, percent)
     with scratch_tables(docs.sparkSession, "lines") as stash:
-        lines = _lines(docs)
-        keyed = stash(_with_keys(lines, max_edits))
-        distinct = keyed.groupBy("fingerprint").agg(
-            F.min(F.struct(*_PLACE, "keys")).alias("first"), F.count("*").alias("copies")
+        fingerprint = F.struct(*(F.xxhash64(F.lit(half), "line").alias(half) for half in "ab"))
+        lines = _lines(docs).withColumn("fingerprint", fingerprint)
+        distinct = lines.groupBy("fingerprint").agg(
+            F.min(F.struct(*_PLACE, "line")).alias("first"), F.count("*").alias("copies")
         )
-        distinct = stash(distinct.select("fingerprint", "copies", "first.*"))
+        distinct = distinct.select("fingerprint", "copies", "first.*")
+        distinct = stash(distinct.withColumn("length", F.length("line")))
 
-        exact = _later_copies(keyed, distinct).withColumn("exact", F.lit(True))
-        entries = _shared_entries(distinct, lines, max_edits, tile_lines, stash)
-        near = _with_earlier_match(entries, max_edits).withColumn("exact", F.lit(False))
+        exact = _later_copies(lines.drop("line"), distinct).withColumn("exact", F.lit(True))
+        entries = _shared_entries(distinct, threshold, tile_lines, stash)
+        near = _with_earlier_match(entries, threshold).withColumn("exact", F.lit(False))
         return materialize(exact.union(near).distinct(), "repeated-lines")
 
 
@@ -72,73 +96,89 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("doc_id").isNotNull() & (F.col("line") != ""))
 
 
-def _with_keys(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Each line's fingerprint and `keys`: first those of its segments, then its other probes."""
-    length = F.col("length")
-    own = _segment_width(length, max_edits)
-    nearby = [_segment_width(length + more, max_edits) for more in range(-max_edits, max_edits + 1)]
-    widths = F.array_distinct(F.array(own, *nearby))
-    keys = F.flatten(F.transform("widths", lambda width: _substring_keys(width, max_edits)))
-    fingerprint = F.struct(*(F.xxhash64(F.lit(half), "line").alias(half) for half in "ab"))
-    measured = lines.withColumn("length", F.length("line")).withColumn("widths", widths)
-    return measured.select(*_PLACE, fingerprint.alias("fingerprint"), keys.alias("keys"))
-
+def _layout(length: Column, threshold: _Threshold) -> Column:
+    """How a line of this length is cut: for the most `edits` that any partner is allowed.
 
-def _segment_width(length: Column, max_edits: int) -> Column:
-    """Wide segments come in steps of 8, so that most partners of a line share its index."""
-    even = F.floor(F.greatest(length, F.lit(0)) / (max_edits + 1)).cast("int")
-    return F.when(even < 16, even).otherwise(even - even % 8)
+    Wide segments come in steps of 8, so that most partners of a line share its index.
+    """
+    edits = threshold.at(length + threshold.at(length + threshold.max_edits))
+    even = F.floor(length / (edits + 1)).cast("int")
+    width = F.when(even < 16, even).otherwise(even - even % 8)
+    return F.struct(edits.alias("edits"), width.alias("width"))
 
 
-def _substring_keys(width: Column, max_edits: int) -> Column:
-    """The index keys of the substrings that could be a partner's segments of this width.
+def _entries(lines: DataFrame, threshold: _Threshold, probes: bool = True) -> DataFrame:
+    """Each line's `key`s: of its segments (`indexed`) and of what could be a partner's segments.
 
-    Some unchanged segment i has at most i edits before it and `max_edits - i` after it. So the
-    first segments are laid out from the start of the line and the others from its end, and each is
+    Some unchanged segment i has at most i edits before it and `edits - i` after it. So the first
+    segments are laid out from the start of the line and the others from its end, and each is
     looked for only as far away as its distance from that end allows.
     """
-    places = [(number, 0) for number in range(max_edits + 1)]
-    for number in range(max_edits + 1):
-        reach = min(number, max_edits - number)
-        places += [(number, shift) for shift in range(-reach, reach + 1) if shift]
-
-    def key(number: int, shift: int) -> Column:
-        from_end = F.col("length") - (max_edits + 1 - number) * width
-        start = number * width if 2 * number <= max_edits else from_end
-        return F.xxhash64(width, F.lit(number), F.substr("line", start + shift + 1, width))
-
-    return F.array(*(key(*place) for place in places))
-
-
-def _later_copies(keyed: DataFrame, distinct: DataFrame) -> DataFrame:
+    length, edits, width = F.col("length"), F.col("edits"), F.col("width")
+    number, shift = F.col("number"), F.col("shift")
+    slack = threshold.at(length) if probes else F.lit(0)
+    nearby = F.sequence(F.greatest(length - slack, F.lit(1)), length + slack)
+    lengths = F.array_prepend(nearby, length)
+    cuts = F.array_distinct(F.transform(lengths, lambda other: _layout(other, threshold)))
+    layouts = lines.select(*_PLACE, "line", "length", F.posexplode(cuts).alias("cut_no", "cut"))
+    layouts = layouts.select("*", "cut.*")
+    segments = layouts.withColumn("number", F.explode(F.sequence(F.lit(0), edits)))
+
+    reach = F.least(number, edits - number) if probes else F.lit(0)
+    from_end = length - (edits + 1 - number) * width
+    start = F.when(2 * number <= edits, number * width).otherwise(from_end)
+    # Finding a character takes a scan from the start, so all shifts share one short window.
+    first = F.greatest(start - reach, F.lit(0))
+    window = F.substr("line", first + 1, width + 2 * reach).alias("window")
+    windows = segments.select("*", _once(F.struct(window, (start - first).alias("offset"))))
+    shifted = windows.withColumn("shift", F.explode(F.sequence(-reach, reach)))
+    key = F.xxhash64(edits, width, number, F.substr("window", F.col("offset") + shift + 1, width))
+    indexed = (F.col("cut_no") == 0) & (shift == 0)
+    return shifted.select(*_PLACE, _once(F.struct(key.alias("key"), indexed.alias("indexed"))))
+
+
+def _once(fields: Column) -> Column:
+    """A struct's fields as columns that the optimizer does not compute anew for each use."""
+    return F.inline(F.array(fields))
+
+
+def _later_copies(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     repeated = distinct.where(F.col("copies") > 1)
     firsts = repeated.select("fingerprint", "copies", F.struct(*_PLACE).alias("first"))
-    copies = join_spread(keyed.drop("keys"), firsts, "fingerprint", "copies", by=_PLACE)
+    copies = join_spread(lines, firsts, "fingerprint", "copies", by=_PLACE)
     return copies.where(F.struct(*_PLACE) > F.col("first")).select(*_PLACE)
 
 
 def _shared_entries(
-    distinct: DataFrame, lines: DataFrame, max_edits: int, tile_lines: int, stash: Stash
+    distinct: DataFrame, threshold: _Threshold, tile_lines: int, stash: Stash
 ) -> DataFrame:
     """The segments and probes that meet another under their key. Only their lines fetch text."""
-    entries = distinct.select(*_PLACE, F.posexplode("keys").alias("number", "key"))
-    entries = entries.select(*_PLACE, "key", (F.col("number") <= max_edits).alias("indexed"))
-    buckets = entries.groupBy("key").agg(
+    entries = _entries(distinct, threshold)
+    hopeful = screen(entries, _entries(distinct, threshold, probes=False), "key")
+    buckets = hopeful.groupBy("key").agg(
         F.count("*").alias("entries"), F.ceil(F.count_if("indexed") / tile_lines).alias("tiles")
     )
     buckets = stash(buckets.where((F.col("entries") > 1) & (F.col("tiles") > 0)))
-    shared = join_spread(entries, buckets, "key", "entries", by=_PLACE)
+    shared = join_spread(screen(entries, buckets, "key"), buckets, "key", "entries", by=_PLACE)
     shared = shared.groupBy(*_PLACE).agg(
-        F.collect_set(F.struct("key", "indexed", "tiles")).alias("entries")
-    )
-    texts = lines.join(shared.hint("shuffle_hash"), _PLACE).select(
-        "*", F.length("line").alias("length"), bigram_parity(F.col("line")).alias("sketch")
+        F.collect_set(F.struct("key", "indexed", "tiles")).alias("entries"),
+        F.collect_set(F.when(F.col("indexed"), F.col("key"))).alias("segments"),
     )
-    return stash(texts).select(*_PLACE, "line", "length", "sketch", F.inline("entries"))
+    place = F.xxhash64(*_PLACE)
+    shared = stash(shared)
+    lines = screen(distinct.withColumn("place", place), shared.withColumn("place", place), "place")
+    columns = [*_PLACE, "line", "length", "segments"]
+    texts = lines.join(shared.hint("shuffle_hash"), _PLACE)
+    texts = stash(texts.select(*columns, "entries", bigram_parity(F.col("line")).alias("sketch")))
+    keyed = texts.withColumn("keys", F.col("entries.key"))
+    return keyed.select(*columns, "sketch", "keys", F.inline("entries"))
 
 
-def _with_earlier_match(entries: DataFrame, max_edits: int) -> DataFrame:
-    """A semi-join, so a probe stops at its first match and no pair is ever written out."""
+def _with_earlier_match(entries: DataFrame, threshold: _Threshold) -> DataFrame:
+    """A semi-join, so a probe stops at its first match and no pair is ever written out.
+
+    Close lines meet under many keys, and are compared only under the smallest of them.
+    """
     tile = F.pmod(F.xxhash64(*_PLACE), F.col("tiles"))
     index = entries.where("indexed").withColumn("tile", tile).alias("old")
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
@@ -147,11 +187,15 @@ def _with_earlier_match(entries: DataFrame, max_edits: int) -> DataFrame:
     def both(name: str) -> tuple[Column, Column]:
         return F.col(f"old.{name}"), F.col(f"new.{name}")
 
+    edits = threshold.at(F.col("new.length"))
+    common = F.array_intersect("old.segments", "new.keys")
     plausible = (
-        (F.abs(F.col("old.length") - F.col("new.length")) <= max_edits)
-        & sketches_allow(*both("sketch"), max_edits)
+        (F.abs(F.col("old.length") - F.col("new.length")) <= edits)
+        & sketches_allow(*both("sketch"), edits)
         & (F.struct("old.doc_id", "old.line_no") < F.struct("new.doc_id", "new.line_no"))
+        & (F.col("new.key") <= F.array_min(common))
+        & words_allow(*both("line"), edits)
     )
-    close = F.when(plausible, banded_distance(*both("line"), max_edits) <= max_edits)
+    close = F.when(plausible, banded_distance(*both("line"), threshold.max_edits) <= edits)
     same_tile = (F.col("old.key") == F.col("new.key")) & (F.col("old.tile") == F.col("new.tile"))
     return probes.join(index, same_tile & close, "left_semi").select(*_PLACE)

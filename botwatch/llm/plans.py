@@ -38,8 +38,11 @@ def tokenizer_path(name: str) -> str:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that are within two edits of an earlier line."""
-    return dedup_lines(read_table(spark, data_dir, "documents"), max_edits=2)
+    """Every document without the lines that are close to an earlier line.
+
+    Close is within 5% of the line's length, from 2 edits up to 10, which covers a changed word.
+    """
+    return dedup_lines(read_table(spark, data_dir, "documents"), max_edits=10, percent=5)
 
 
 def held_out() -> Column:

@@ -3,8 +3,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from botwatch.llm.edit_distance import banded_distance, bigram_parity, sketches_allow
+from botwatch.llm.edit_distance import banded_distance, bigram_parity, sketches_allow, words_allow
 from botwatch.llm.line_dedup import dedup_lines, repeated_lines
+from botwatch.llm.plans import deduplicated_lines
 from tests.llm.corpus import table
 from tests.support import frame, rows
 
@@ -55,6 +56,31 @@ def test_the_join_finds_what_comparing_all_lines_finds(spark, max_edits, no_pyth
     assert {exact for *_, exact in found} == {False, True}
 
 
+def test_a_growing_threshold_finds_what_comparing_all_lines_finds(spark, no_python):
+    rng = random.Random(7)
+    bases = [random_line(rng, length) for length in (2, 57, 60, 79, 100, 139, 178, 192, 200, 264)]
+    lines = [edited(rng, rng.choice(bases), rng.randint(0, 12)) for _ in range(250)]
+    lines = [*bases, *lines, *(base + "x" * more for base in bases for more in (10, 3))]
+
+    old = frame(spark, enumerate(lines), "old_no long, old string").where("old != ''")
+    allowed = F.greatest(F.floor(F.length("new") / 20), F.lit(2))
+    distance = F.levenshtein("old", "new", 10)
+    close = (F.col("old_no") < F.col("no")) & distance.between(0, allowed)
+    pairs = old.join(old.toDF("no", "new"), close)
+    expected = rows(pairs.groupBy("no").agg(F.min(words_allow("old", "new", distance))))
+
+    found = repeated_lines(table(spark, enumerate(lines)), 10, tile_lines=4, percent=5)
+    assert [(no, True) for (no,) in rows(found, "doc_id")] == expected
+
+
+def test_a_long_line_with_a_changed_word_goes_and_a_short_one_stays(spark, tmp_path):
+    long_line = " ".join(f"word{number}" for number in range(30))
+    texts = [long_line, long_line.replace("word17", "another"), "the first story", "the last story"]
+    table(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = rows(deduplicated_lines(spark, str(tmp_path)), "doc_id", "n_near")
+    assert found == [(0, 0), (1, 1), (2, 0), (3, 0)]
+
+
 def test_texts_lose_later_lines_and_odd_rows_are_defined(spark, no_python, many_tasks):
     long_line = "".join(f"{number} " for number in range(40_000))
     docs = [
