@@ -15,18 +15,21 @@ Rows that share an id are one document, which has the links of all their texts.
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from botwatch.llm.batches import as_bytes, as_lists, in_slices, offsets_of
 from botwatch.llm.forest import linked_groups
 from botwatch.llm.metric_join import metric_join
-from botwatch.llm.shingles import distinct, shingle_sets, sizes_of
+from botwatch.llm.shingles import Sets, distinct, shingle_sets, sizes_of
 from botwatch.llm.voronoi import Geometry
 from botwatch.operators.joins import join_spread
 from botwatch.storage.folders import Stash, materialize, scratch_tables
@@ -34,7 +37,9 @@ from botwatch.storage.folders import Stash, materialize, scratch_tables
 _TEXT_BYTES_PER_BUCKET = 4 << 20
 # Shingling takes some twenty times the memory of its texts.
 _FINER = 3
-_PACKED = {"once": np.uint32, "owners": np.int64, "again": np.uint32, "repeaters": np.int64}
+_BLOCK_SHINGLES = 1 << 20
+_BLOCK_ROWS = 1 << 16
+_PACKED = {"once": np.uint32, "owners": np.uint16, "again": np.uint32, "roster": np.int64}
 
 
 class JaccardPairs(NamedTuple):
@@ -103,69 +108,107 @@ def _join(
 def _common_counts(texts: DataFrame, width: int) -> DataFrame:
     """An upper bound on how many shingles a document has in `common` with other rows, if any.
 
-    Shingles travel as 32 bits within a hash bucket; a collision only raises the bound. One that
-    recurs within a slice of texts is sent once, so a passage in every document makes no hot key.
+    Blocks of texts send their shingles to hash buckets, which answer each block with those that
+    recur. A shingle travels as 32 bits, where a collision only raises the bound, and its owner as a
+    16-bit place in the block. So it takes six bytes however thinly the buckets spread a document.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET), tasks)
+    in_blocks = partial(_in_blocks, width=width, rows=_BLOCK_ROWS, shingles=_BLOCK_SHINGLES)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in in_slices(batches, _FINER):
-            sets = shingle_sets(part["text"], width)
-            owners = np.repeat(part["doc_id"].to_numpy(), sizes_of(sets))
-            yield _by_bucket(np.concatenate(sets).view(np.uint64), owners, buckets)
+        first = TaskContext.get().partitionId() << 32
+        for block, (ids, sets) in enumerate(in_blocks(batches), first):
+            yield _by_bucket(block, ids, sets, buckets)
 
     def sharers(bucket: pa.Table) -> pa.Table:
-        once, owners, again, repeaters = (
-            np.frombuffer(b"".join(bucket[name].to_pylist()), _PACKED[name]) for name in _PACKED
-        )
-        common = _recurs(np.concatenate([once, again]))[: len(once)]
-        ids, counts = np.unique(np.concatenate([owners[common], repeaters]), return_counts=True)
-        return pa.table({"doc_id": ids, "common": counts})
+        once, owners, again = (_unpacked(bucket, name) for name in ("once", "owners", "again"))
+        common = np.flatnonzero(_recurs(np.concatenate([once, again]))[: len(once)])
+        starts = offsets_of(pc.binary_length(bucket["once"]).to_numpy())[:-1] // once.itemsize
+        answers = as_bytes(owners[common], np.searchsorted(common, starts))
+        return bucket.select(["block", "roster"]).append_column("owners", answers)
+
+    def tally(block: pa.Table) -> pa.Table:
+        ids, within = _unpacked(block, "roster").reshape(2, -1)
+        common = within + np.bincount(_unpacked(block, "owners"), minlength=len(ids))
+        return pa.table({"doc_id": ids[common > 0], "common": common[common > 0]})
 
     packed = ", ".join(f"{name} binary" for name in _PACKED)
-    # In a fixed order, a task that is run again after a lost executor cuts the same slices.
+    # In a fixed order, a task that is run again after a lost executor cuts the same blocks.
     ordered = texts.sortWithinPartitions("doc_id", "text")
-    dealt = ordered.mapInArrow(deal, f"bucket int, {packed}").repartitionById(tasks, "bucket")
-    sharing = dealt.groupBy("bucket").applyInArrow(sharers, "doc_id long, common long")
-    return sharing.groupBy("doc_id").agg(F.sum("common").alias("common"))
+    dealt = ordered.mapInArrow(deal, f"bucket int, block long, {packed}")
+    dealt = dealt.repartitionById(tasks, "bucket").groupBy("bucket")
+    answered = dealt.applyInArrow(sharers, "block long, roster binary, owners binary")
+    counted = answered.groupBy("block").applyInArrow(tally, "doc_id long, common long")
+    return counted.groupBy("doc_id").agg(F.sum("common").alias("common"))
+
+
+def _in_blocks(
+    batches: Iterable[pa.RecordBatch], width: int, rows: int, shingles: int
+) -> Iterator[tuple[list[int], Sets]]:
+    """The ids and sets of texts with words, in blocks that end at so many `rows` or `shingles`."""
+    ids, sets, size = [], [], 0
+    for part in in_slices(batches, _FINER):
+        for doc_id, own in zip(part["doc_id"].to_pylist(), shingle_sets(part["text"], width)):
+            if len(own):
+                ids.append(doc_id)
+                sets.append(own)
+                size += len(own)
+            if size >= shingles or len(ids) == rows:
+                yield ids, sets
+                ids, sets, size = [], [], 0
+    if ids:
+        yield ids, sets
 
 
 def _recurs(values: np.ndarray) -> np.ndarray:
     """Which values occur more than once."""
     order = np.argsort(values)
-    same = np.flatnonzero(np.diff(values[order]) == 0)
     recurs = np.zeros(len(values), bool)
-    recurs[order[same]] = recurs[order[same + 1]] = True
+    recurs[order[_equals_a_neighbour(values[order])]] = True
     return recurs
 
 
-def _by_bucket(shingles: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _equals_a_neighbour(values: np.ndarray) -> np.ndarray:
+    same = values[1:] == values[:-1]
+    return np.append(same, False) | np.append(False, same)
+
+
+def _by_bucket(block: int, ids: list[int], sets: Sets, buckets: int) -> pa.RecordBatch:
     """One row per bucket: the shingles seen `once` with their `owners`, and those seen `again`.
 
-    The owners of the latter are known to share them. These `repeaters` are dealt out evenly. A
-    large corpus has more buckets than a slice has shingles, so nothing here is done per bucket.
+    The latter are sent once, so a passage in every document makes no hot key. One of the rows has
+    the block's `roster`: its ids, then how many of those shingles each has. A large corpus has more
+    buckets than a block has shingles, so nothing here is done per bucket.
     """
 
-    def in_bucket_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        numbers = ((values >> np.uint64(32)) % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(numbers, kind="stable")
-        return order, numbers[order]
+    def bucket_of(values: np.ndarray) -> np.ndarray:
+        """Buckets are ranges of hashes, so sorted shingles are in the order of their buckets."""
+        return ((values >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
 
-    recurs = _recurs(shingles)
-    once, again, repeaters = shingles[~recurs], distinct(shingles[recurs]), owners[recurs]
-    (once_order, once_buckets), (again_order, again_buckets) = map(in_bucket_order, (once, again))
-    used = distinct(np.concatenate([once_buckets, again_buckets]).astype(np.int32))
-    once_starts = np.searchsorted(once_buckets, used)
+    shingles = np.concatenate(sets).view(np.uint64)
+    owners = np.repeat(np.arange(len(sets), dtype=np.uint16), sizes_of(sets))[np.argsort(shingles)]
+    shingles.sort()
+    recurs = _equals_a_neighbour(shingles)
+    once, again = shingles[~recurs], distinct(shingles[recurs])
+    roster = np.concatenate([ids, np.bincount(owners[recurs], minlength=len(ids))])
+
+    used = distinct(bucket_of(shingles))
+    once_starts = np.searchsorted(bucket_of(once), used)
+    carrier = xxhash.xxh3_64_intdigest(roster.tobytes()) % len(used)
     runs = {
-        "once": (once[once_order], once_starts),
-        "owners": (owners[~recurs][once_order], once_starts),
-        "again": (again[again_order], np.searchsorted(again_buckets, used)),
-        "repeaters": (repeaters, np.arange(len(used)) * len(repeaters) // max(len(used), 1)),
+        "once": (once, once_starts),
+        "owners": (owners[~recurs], once_starts),
+        "again": (again, np.searchsorted(bucket_of(again), used)),
+        "roster": (roster, (np.arange(len(used)) > carrier) * len(roster)),
     }
     packed = {name: as_bytes(run.astype(_PACKED[name]), at) for name, (run, at) in runs.items()}
-    return pa.record_batch({"bucket": used, **packed})
+    return pa.record_batch({"bucket": used, "block": np.full(len(used), block), **packed})
+
+
+def _unpacked(rows: pa.Table, name: str) -> np.ndarray:
+    return np.frombuffer(b"".join(rows[name].to_pylist()), _PACKED[name])
 
 
 def _shingled(counted: DataFrame, width: int, percent: int) -> DataFrame:

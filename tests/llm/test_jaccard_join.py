@@ -108,3 +108,23 @@ def test_chains_that_span_many_tasks_are_still_one_group(spark, monkeypatch):
     links = list(zip(nodes, nodes[2:]))
     groups = forest.linked_groups(frame(spark, links, "a long, b long"))
     assert dict(rows(groups)) == smallest_reachable(nodes, links)
+
+
+@pytest.mark.parametrize("buckets", [1, 5000])
+def test_a_shingle_travels_in_six_bytes_whatever_its_id_and_bucket(buckets):
+    rng = random.Random(buckets)
+    sets = shingle_sets(pa.array([" ".join(prose(rng, 400)) for _ in range(50)]), 5)
+    ids = [rng.getrandbits(63) for _ in sets]
+    dealt = jaccard_join._by_bucket(0, ids, sets, buckets)
+    sent = sum(len(part) for name in jaccard_join._PACKED for part in dealt[name].to_pylist())
+    assert sent <= 6 * sum(map(len, sets)) + 16 * len(ids)
+
+
+@pytest.mark.parametrize("limit", [("_BLOCK_ROWS", 3), ("_BLOCK_SHINGLES", 100)])
+def test_shared_shingles_are_counted_across_blocks(spark, monkeypatch, limit):
+    monkeypatch.setattr(jaccard_join, *limit)
+    docs = [((no - 9) << 58, text) for no, text in enumerate([*families(4)[:20], None, "x", "X"])]
+    holders = Counter(shingle for _, text in docs for shingle in shingles(text))
+    shared = [(no, sum(holders[shingle] > 1 for shingle in shingles(text))) for no, text in docs]
+    counted = jaccard_join._common_counts(table(spark, docs).repartition(2), width=5)
+    assert rows(counted) == [(no, count) for no, count in shared if count]
