@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 # The band has 2 * max_edits + 1 diagonals, and adding two such bit vectors must fit a bigint.
 MAX_EDITS = 30
+# Spark's own distance is compiled, but takes time in the square of the length.
+_SHORT_ENOUGH = 2048
+_TALLY_WORDS = 4
 
 
 def banded_distance(a: Column, b: Column, max_edits: int) -> Column:
@@ -20,6 +23,52 @@ def banded_distance(a: Column, b: Column, max_edits: int) -> Column:
     return F.when(F.abs(F.length(a) - F.length(b)) > max_edits, max_edits + 1).otherwise(distance)
 
 
+def is_within(a: Column, b: Column, edits: Column, max_edits: int) -> Column:
+    """Whether `banded_distance` is at most `edits`, which may vary by row up to `max_edits`.
+
+    Strings that differ too much within a short stretch are spared the sweep.
+    """
+
+    def judge(both: Column) -> Column:
+        short = F.length(both[0]) <= _SHORT_ENOUGH
+        hopeless = short & (F.levenshtein(both[0], both[1], max_edits) < 0)
+        close = banded_distance(both[0], both[1], max_edits) <= edits
+        return F.when(hopeless, False).otherwise(close)
+
+    return _let(_let(_without_common_start(a, b), _without_common_end), judge)
+
+
+def character_tally(text: Column) -> Column:
+    """How often each of 32 classes of characters occurs, modulo 16, in one byte per class.
+
+    The bytes are a Johnson code, in which each step of a count flips one bit.
+    """
+
+    def letter(number: Column) -> Column:
+        return F.char(number % (8 * _TALLY_WORDS) + 64)
+
+    def words(classes: Column) -> Column:
+        def push(word: Column, number: Column) -> Column:
+            count = F.octet_length(classes) - F.octet_length(F.replace(classes, letter(number)))
+            code = F.call_function("shiftright", _long(0xFF00), count % 16).bitwiseAND(0xFF)
+            return F.shiftleft(word, 8).bitwiseOR(code)
+
+        firsts = F.lit(list(range(0, 8 * _TALLY_WORDS, 8)))
+        return F.transform(firsts, lambda at: F.aggregate(F.sequence(at, at + 7), _long(0), push))
+
+    classes = F.transform(F.split(text, ""), lambda character: letter(F.ascii(character)))
+    return _let(F.left(F.array_join(classes, ""), F.length(text)), words)
+
+
+def tallies_allow(a: Column, b: Column, surplus: Column, max_edits: Column | int) -> Column:
+    """False only for strings too far apart: an edit removes at most one character and adds one.
+
+    `surplus` is how much longer the longer string is.
+    """
+    changed = sum(F.bit_count(a[word].bitwiseXOR(b[word])) for word in range(_TALLY_WORDS))
+    return changed + surplus <= 2 * max_edits
+
+
 def bigram_parity(text: Column) -> Column:
     """A 64-bit sketch in which each pair of neighbouring characters flips one bit."""
 

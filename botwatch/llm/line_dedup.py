@@ -1,21 +1,36 @@
 """Removing repeated lines with a segment-partition edit join (Pass-Join; Li et al., VLDB 2011).
 
 A line is cut into k + 1 segments, so any line within k edits holds one of them unchanged and nearly
-in place. The segments are the index, and each line probes it with the substrings that could be such
-a segment. Only built-in functions run.
+in place. Each segment is indexed under a few of its substrings, chosen so that two such lines have
+one in common however the segment is shifted. Only built-in functions run.
 """
 
+import math
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from botwatch.llm.edit_distance import banded_distance, bigram_parity, sketches_allow, words_allow
+from botwatch.llm.edit_distance import (
+    bigram_parity,
+    character_tally,
+    is_within,
+    sketches_allow,
+    tallies_allow,
+    words_allow,
+)
 from botwatch.operators.joins import join_spread, screen
 from botwatch.storage.folders import Stash, materialize, scratch_tables
 
 _PLACE = ["doc_id", "line_no"]
 _SHORT_LINE_EDITS = 2
+# The index is shuffled in this many parts, one after the other, which bounds its disk.
+_WAVES = 2
+# A line's sketches cost more than comparing it with this many others.
+_CROWD = 16
+# From this threshold on, even unrelated lines often have bigram sketches that are close enough.
+_BIGRAM_EDITS = 8
 
 
 class _Threshold(NamedTuple):
@@ -86,7 +101,8 @@ def repeated_lines(
         distinct = stash(distinct.withColumn("length", F.length("line")))
 
         exact = _later_copies(lines.drop("line"), distinct).withColumn("exact", F.lit(True))
-        entries = _shared_entries(distinct, threshold, tile_lines, stash)
+        named = distinct.withColumn("id", F.col("fingerprint.a"))
+        entries = _shared_entries(named, threshold, tile_lines, stash)
         near = _with_earlier_match(entries, threshold).withColumn("exact", F.lit(False))
         return materialize(exact.union(near).distinct(), "repeated-lines")
 
@@ -97,49 +113,53 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _layout(length: Column, threshold: _Threshold) -> Column:
-    """How a line of this length is cut: for the most `edits` that any partner is allowed.
+    """How a line of this length and its longer partners are cut: for the most `edits` of any.
 
-    Wide segments come in steps of 8, so that most partners of a line share its index.
+    The `width` of long keys comes in steps, so that a line meets most partners in its own layout.
     """
     edits = threshold.at(length + threshold.at(length + threshold.max_edits))
-    even = F.floor(length / (edits + 1)).cast("int")
-    width = F.when(even < 16, even).otherwise(even - even % 8)
-    return F.struct(edits.alias("edits"), width.alias("width"))
+    room = F.greatest(length - F.shiftright(edits * edits, 2), F.lit(0))
+    even = F.floor(room / (edits + 1)).cast("int")
+    step = F.when(even < 15, 1).when(even < 30, 5).otherwise(15)
+    return F.struct(edits.alias("edits"), (even - even % step).alias("width"))
 
 
-def _entries(lines: DataFrame, threshold: _Threshold, probes: bool = True) -> DataFrame:
-    """Each line's `key`s: of its segments (`indexed`) and of what could be a partner's segments.
+def _marks(reach: int) -> list[int]:
+    """A sparse ruler: a few offsets up to `reach`, between which every such distance occurs."""
+    step = max(math.ceil(math.sqrt(reach)), 1)
+    return sorted({*range(step), *range(reach, 0, -step)})
+
+
+def _entries(lines: DataFrame, threshold: _Threshold) -> DataFrame:
+    """The `key`s of each line (`id`), with the `number` of their segment. Close lines share one.
 
     Some unchanged segment i has at most i edits before it and `edits - i` after it. So the first
-    segments are laid out from the start of the line and the others from its end, and each is
-    looked for only as far away as its distance from that end allows.
+    segments are laid out from the start of the line and the others from its end, and the `reach`
+    of each one's shift is its distance from that end. A segment is that much wider than a key, and
+    a key starts at each of its marks. Whatever the shift, it moves some mark onto another.
     """
-    length, edits, width = F.col("length"), F.col("edits"), F.col("width")
-    number, shift = F.col("number"), F.col("shift")
-    slack = threshold.at(length) if probes else F.lit(0)
-    nearby = F.sequence(F.greatest(length - slack, F.lit(1)), length + slack)
-    lengths = F.array_prepend(nearby, length)
-    cuts = F.array_distinct(F.transform(lengths, lambda other: _layout(other, threshold)))
-    layouts = lines.select(*_PLACE, "line", "length", F.posexplode(cuts).alias("cut_no", "cut"))
-    layouts = layouts.select("*", "cut.*")
-    segments = layouts.withColumn("number", F.explode(F.sequence(F.lit(0), edits)))
-
-    reach = F.least(number, edits - number) if probes else F.lit(0)
-    from_end = length - (edits + 1 - number) * width
-    start = F.when(2 * number <= edits, number * width).otherwise(from_end)
-    # Finding a character takes a scan from the start, so all shifts share one short window.
-    first = F.greatest(start - reach, F.lit(0))
-    window = F.substr("line", first + 1, width + 2 * reach).alias("window")
-    windows = segments.select("*", _once(F.struct(window, (start - first).alias("offset"))))
-    shifted = windows.withColumn("shift", F.explode(F.sequence(-reach, reach)))
-    key = F.xxhash64(edits, width, number, F.substr("window", F.col("offset") + shift + 1, width))
-    indexed = (F.col("cut_no") == 0) & (shift == 0)
-    return shifted.select(*_PLACE, _once(F.struct(key.alias("key"), indexed.alias("indexed"))))
-
-
-def _once(fields: Column) -> Column:
-    """A struct's fields as columns that the optimizer does not compute anew for each use."""
-    return F.inline(F.array(fields))
+    length, edits, width, number = map(F.col, ("length", "edits", "width", "number"))
+    shorter = F.sequence(F.greatest(length - threshold.at(length), F.lit(1)), length)
+    cuts = F.array_distinct(F.transform(shorter, lambda other: _layout(other, threshold)))
+    # There are no more different lengths than the root of twice the number of characters.
+    layouts = lines.select("length").distinct().select("length", F.inline(cuts))
+    segments = lines.join(F.broadcast(layouts), "length")
+    segments = segments.withColumn("number", F.explode(F.sequence(F.lit(0), edits)))
+
+    reach = F.least(number, edits - number)
+    inset = reach * width + F.shiftright(reach * (reach - 1), 1)
+    start = F.when(2 * number <= edits, inset).otherwise(length - inset - width - reach)
+    segment = F.substr("line", start + 1, width + reach)
+    segments = segments.withColumns({"segment": segment, "slot": F.xxhash64(edits, width, number)})
+    rulers = F.lit([_marks(most) for most in range(threshold.max_edits // 2 + 1)])
+    marked = segments.withColumn("mark", F.explode(rulers[reach]))
+    key = F.xxhash64("slot", F.substr("segment", F.col("mark") + 1, width))
+    return marked.select("id", "number", _once(key).alias("key"))
+
+
+def _once(value: Column) -> Column:
+    """A value that the optimizer does not compute anew for each use."""
+    return F.explode(F.array(value))
 
 
 def _later_copies(lines: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -149,53 +169,72 @@ def _later_copies(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     return copies.where(F.struct(*_PLACE) > F.col("first")).select(*_PLACE)
 
 
+def _members(entries: DataFrame, stash: Stash) -> DataFrame:
+    """The `id` of each line that shares a key, with a `group` that holds all lines of that key.
+
+    A group is named after the least of those lines, so the many keys of near copies make few.
+    """
+    least = F.min(F.hash("id")).alias("group")
+    keys = entries.groupBy("key").agg(least, F.count("*").alias("entries"))
+    keys = stash(keys.where(F.col("entries") > 1))
+    shared = join_spread(screen(entries, keys, "key"), keys, "key", "entries", by=["id"])
+    return shared.select("id", "group")
+
+
 def _shared_entries(
     distinct: DataFrame, threshold: _Threshold, tile_lines: int, stash: Stash
 ) -> DataFrame:
-    """The segments and probes that meet another under their key. Only their lines fetch text."""
+    """A row for each line and `group` in which it meets another. Only these lines fetch text."""
     entries = _entries(distinct, threshold)
-    hopeful = screen(entries, _entries(distinct, threshold, probes=False), "key")
-    buckets = hopeful.groupBy("key").agg(
-        F.count("*").alias("entries"), F.ceil(F.count_if("indexed") / tile_lines).alias("tiles")
-    )
-    buckets = stash(buckets.where((F.col("entries") > 1) & (F.col("tiles") > 0)))
-    shared = join_spread(screen(entries, buckets, "key"), buckets, "key", "entries", by=_PLACE)
-    shared = shared.groupBy(*_PLACE).agg(
-        F.collect_set(F.struct("key", "indexed", "tiles")).alias("entries"),
-        F.collect_set(F.when(F.col("indexed"), F.col("key"))).alias("segments"),
+    waves = (entries.where(F.col("number") % _WAVES == wave) for wave in range(_WAVES))
+    members = stash(reduce(DataFrame.union, (_members(wave, stash) for wave in waves)).distinct())
+    groups = stash(members.groupBy("group").count().where(F.col("count") > 1))
+    tiles = F.ceil(F.col("count") / tile_lines).alias("tiles")
+    shared = join_spread(members, groups, "group", "count", by=["id"])
+    shared = shared.groupBy("id").agg(
+        F.collect_list(F.struct("group", tiles)).alias("entries"),
+        (F.max("count") > _CROWD).alias("crowded"),
     )
-    place = F.xxhash64(*_PLACE)
     shared = stash(shared)
-    lines = screen(distinct.withColumn("place", place), shared.withColumn("place", place), "place")
-    columns = [*_PLACE, "line", "length", "segments"]
-    texts = lines.join(shared.hint("shuffle_hash"), _PLACE)
-    texts = stash(texts.select(*columns, "entries", bigram_parity(F.col("line")).alias("sketch")))
-    keyed = texts.withColumn("keys", F.col("entries.key"))
-    return keyed.select(*columns, "sketch", "keys", F.inline("entries"))
+
+    texts = screen(distinct, shared, "id").join(shared.hint("shuffle_hash"), "id")
+    line, crowded = F.col("line"), F.col("crowded")
+    strict = threshold.at(F.col("length")) < _BIGRAM_EDITS
+    tally = F.when(crowded, character_tally(line)).alias("tally")
+    sketch = F.when(crowded & strict, bigram_parity(line)).alias("sketch")
+    texts = stash(texts.select(*_PLACE, "line", "length", "entries", tally, sketch))
+    grouped = texts.withColumn("groups", F.col("entries.group"))
+    return grouped.select("*", F.inline("entries")).drop("entries")
 
 
 def _with_earlier_match(entries: DataFrame, threshold: _Threshold) -> DataFrame:
     """A semi-join, so a probe stops at its first match and no pair is ever written out.
 
-    Close lines meet under many keys, and are compared only under the smallest of them.
+    Close lines may meet in several groups, and are compared only in the smallest of them.
     """
-    tile = F.pmod(F.xxhash64(*_PLACE), F.col("tiles"))
-    index = entries.where("indexed").withColumn("tile", tile).alias("old")
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    probes = entries.withColumn("tile", every_tile).alias("new")
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(tile: Column) -> DataFrame:
+        return entries.withColumn("tile", tile).repartition(tasks, "group", "tile")
+
+    index = dealt(F.pmod(F.xxhash64(*_PLACE), F.col("tiles"))).alias("old")
+    probes = dealt(F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).alias("new")
 
     def both(name: str) -> tuple[Column, Column]:
         return F.col(f"old.{name}"), F.col(f"new.{name}")
 
     edits = threshold.at(F.col("new.length"))
-    common = F.array_intersect("old.segments", "new.keys")
-    plausible = (
-        (F.abs(F.col("old.length") - F.col("new.length")) <= edits)
-        & sketches_allow(*both("sketch"), edits)
+    surplus = F.abs(F.col("old.length") - F.col("new.length"))
+    tallied = tallies_allow(*both("tally"), surplus, edits)
+    due = (
+        (surplus <= edits)
+        & (F.col("old.doc_id") <= F.col("new.doc_id"))
+        & F.coalesce(tallied, F.lit(True))
+        & F.coalesce(sketches_allow(*both("sketch"), edits), F.lit(True))
         & (F.struct("old.doc_id", "old.line_no") < F.struct("new.doc_id", "new.line_no"))
-        & (F.col("new.key") <= F.array_min(common))
-        & words_allow(*both("line"), edits)
+        & (F.col("new.group") <= F.array_min(F.array_intersect(*both("groups"))))
     )
-    close = F.when(plausible, banded_distance(*both("line"), threshold.max_edits) <= edits)
-    same_tile = (F.col("old.key") == F.col("new.key")) & (F.col("old.tile") == F.col("new.tile"))
-    return probes.join(index, same_tile & close, "left_semi").select(*_PLACE)
+    plausible = due & (F.isnotnull("new.tally") | words_allow(*both("line"), edits))
+    close = F.when(plausible, is_within(*both("line"), edits, threshold.max_edits))
+    same_tile = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in ("group", "tile")]
+    return probes.join(index, [*same_tile, close], "left_semi").select(*_PLACE)

@@ -1,9 +1,19 @@
 import random
+import string
 
 import pytest
 from pyspark.sql import functions as F
 
-from botwatch.llm.edit_distance import banded_distance, bigram_parity, sketches_allow, words_allow
+from botwatch.llm import line_dedup
+from botwatch.llm.edit_distance import (
+    banded_distance,
+    bigram_parity,
+    character_tally,
+    is_within,
+    sketches_allow,
+    tallies_allow,
+    words_allow,
+)
 from botwatch.llm.line_dedup import dedup_lines, repeated_lines
 from botwatch.llm.plans import deduplicated_lines
 from tests.llm.corpus import table
@@ -111,3 +121,41 @@ def test_texts_lose_later_lines_and_odd_rows_are_defined(spark, no_python, many_
 
 def test_no_documents_give_no_rows(spark):
     assert rows(dedup_lines(table(spark, []))) == []
+
+
+def test_thirty_keys_find_the_one_unchanged_segment_at_any_shift(spark):
+    base = "".join(random.Random(1).choices(string.ascii_lowercase, k=375))
+    middles = [15, 45, 77, 109, 143, 177, 232, 265, 298, 329, 360]
+    lines = [base]
+    for spared in range(len(middles)):
+        for longer in range(len(middles)):
+            line = list(base)
+            for turn, place in enumerate(middles[:spared] + middles[spared + 1 :]):
+                line[place] = "##" if turn < longer else "#" if turn == longer else ""
+            lines.append("".join(line))
+    values = [(no, no, 0, line, len(line)) for no, line in enumerate(lines)]
+    given = frame(spark, values, "id long, doc_id long, line_no int, line string, length int")
+    keys = [set() for _ in lines]
+    for entry in line_dedup._entries(given, line_dedup._Threshold(10, 5)).collect():
+        keys[entry[0]].add(entry.key)
+    assert all(own & keys[0] for own in keys)
+    assert max(map(len, keys)) == 30
+
+
+def test_the_shortcuts_reject_only_lines_that_are_too_far_apart(spark):
+    rng = random.Random(2)
+    letters = string.ascii_lowercase + ALPHABET
+    bases = ["".join(rng.choices(letters, k=length)) for length in [1, 9, 70, 600] * 40 + [2500]]
+    pairs = [(base, edited(rng, base, rng.randint(0, 25))) for base in bases]
+    pairs.append((bases[-1], f"!{bases[-1]}?"))
+    a, b = F.col("a"), F.col("b")
+    exact, surplus = F.levenshtein(a, b), F.abs(F.length(a) - F.length(b))
+    measured = frame(spark, pairs, "a string, b string").select(
+        exact,
+        is_within(a, b, F.lit(7), 10).alias("within"),
+        tallies_allow(character_tally(a), character_tally(b), surplus, exact).alias("at_distance"),
+        tallies_allow(character_tally(a), character_tally(b), surplus, 7).alias("at_seven"),
+    )
+    found = rows(measured)
+    assert all(within == (distance <= 7) and allowed for distance, within, allowed, _ in found)
+    assert not all(at_seven for *_, at_seven in found)
