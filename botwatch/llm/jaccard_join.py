@@ -15,7 +15,7 @@ Rows that share an id are one document, which has the links of all their texts.
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +39,8 @@ _TEXT_BYTES_PER_BUCKET = 4 << 20
 _FINER = 3
 _BLOCK_SHINGLES = 1 << 20
 _BLOCK_ROWS = 1 << 16
+_SETS_PER_WAVE = 1 << 16
+_MOST_WAVES = 8
 _PACKED = {"once": np.uint32, "owners": np.uint16, "again": np.uint32, "roster": np.int64}
 
 
@@ -83,26 +85,34 @@ def _join(
     if not 0 < geometry.percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
     texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
-    common = stash(_common_counts(texts, width))
-    counted = texts.join(common.hint("shuffle_hash"), "doc_id", "left")
-    shingled = stash(_shingled(counted.fillna(0, ["common"]), width, geometry.percent))
+    with scratch_tables(docs.sparkSession, "sets") as interim:
+        common = interim(_common_counts(texts, width))
+        counted = texts.join(common.hint("shuffle_hash"), "doc_id", "left").fillna(0, ["common"])
+        with scratch_tables(docs.sparkSession, "shingled") as briefly:
+            shingled = briefly(_shingled(counted, width, geometry.percent))
+            sets = interim(_different_sets(shingled))
+            members = stash(_members(shingled, sets))
+        regions = _starting_regions(sets, geometry.percent, interim).toDF("id", "region")
+        placed = stash(sets.select("id", "shingles").join(regions, "id"))
+    return members, metric_join(placed, geometry, **limits)
+
 
+def _different_sets(shingled: DataFrame) -> DataFrame:
     candidates = shingled.where(F.col("digest").isNotNull())
-    sets = candidates.groupBy("digest").agg(
+    return candidates.groupBy("digest").agg(
         F.min("doc_id").alias("id"),
         F.count("*").alias("copies"),
         F.first("shingles", ignorenulls=True).alias("shingles"),
     )
-    sets = stash(sets)
+
+
+def _members(shingled: DataFrame, sets: DataFrame) -> DataFrame:
+    candidates = shingled.where(F.col("digest").isNotNull())
     classes = sets.select("digest", "copies", F.col("id").alias("class_id"))
     copies = join_spread(candidates.drop("shingles"), classes, "digest", "copies", by=["doc_id"])
     alone = shingled.where(F.col("digest").isNull()).withColumn("class_id", F.col("doc_id"))
     columns = ["doc_id", "n_shingles", "class_id"]
-    members = stash(copies.select(columns).union(alone.select(columns)))
-
-    regions = _starting_regions(sets, geometry.percent, stash).toDF("id", "region")
-    placed = stash(sets.select("id", "shingles").join(regions, "id"))
-    return members, metric_join(placed, geometry, **limits)
+    return copies.select(columns).union(alone.select(columns))
 
 
 def _common_counts(texts: DataFrame, width: int) -> DataFrame:
@@ -253,12 +263,21 @@ def _starting_regions(sets: DataFrame, percent: int, stash: Stash) -> DataFrame:
         F.size("shingles").cast("long").alias("size"),
         F.explode("shingles").alias("shingle"),
     )
-    shared = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("id").alias("first"))
-    shared = stash(shared.where(F.col("holders") > 1))
-    ties = join_spread(held, shared, "shingle", "holders", by=["set"])
-    ties = ties.groupBy("id", "set", "size", "holders", "first").count()
+    # A row per shingle is several times the size of the text, so many sets take turns by hash.
+    waves = min(sets.count() // _SETS_PER_WAVE + 1, _MOST_WAVES)
+    shares = (held.where(F.pmod("shingle", F.lit(waves)) == wave) for wave in range(waves))
+    ties = reduce(DataFrame.union, (_ties(share, stash) for share in shares))
 
     commonest_first = Window.partitionBy("id", "set").orderBy(F.desc("holders"), F.desc("first"))
     as_common = F.sum("count").over(commonest_first)
     rarest = ties.withColumn("rare", 100 * as_common >= percent * F.col("size")).where("rare")
     return linked_groups(rarest.select(F.col("id").alias("a"), F.col("first").alias("b")))
+
+
+def _ties(held: DataFrame, stash: Stash) -> DataFrame:
+    """The `count` of each set's shared shingles by their number of `holders` and the `first`."""
+    shared = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("id").alias("first"))
+    with scratch_tables(held.sparkSession, "holders") as briefly:
+        shared = briefly(shared.where(F.col("holders") > 1))
+        ties = join_spread(held, shared, "shingle", "holders", by=["set"])
+        return stash(ties.groupBy("id", "set", "size", "holders", "first").count())

@@ -20,6 +20,7 @@ _LINKS = "a long, b long"
 
 # What a set weighs besides its shingles, which bounds the number of sets in a task as well.
 _SET_WEIGHT = 4096
+_TILES_PER_WAVE = 1024
 
 
 def metric_join(sets: DataFrame, geometry: Geometry, task_weight: int = 1 << 20) -> DataFrame:
@@ -101,7 +102,11 @@ def _split(members: DataFrame, geometry: Geometry, depth: int, task_weight: int)
 def _join_in_tiles(
     members: DataFrame, geometry: Geometry, task_weight: int, stash: Stash
 ) -> DataFrame:
-    """Compare every two tiles of a region, unless all their sets are known to be connected."""
+    """Compare every two tiles of a region, unless all their sets are known to be connected.
+
+    A tile is copied for each partner. That happens in waves, whose copies are gone before the next
+    are made, so the disk that it takes grows with the sets and not with their pairs.
+    """
 
     def compare(sets: pd.DataFrame) -> pd.DataFrame:
         return _as_frame(geometry.compare(*(tile for _, tile in sets.groupby("tile"))))
@@ -114,9 +119,16 @@ def _join_in_tiles(
     tiles = tiled.groupBy("region", "tile").agg(only_label.alias("only"))
     partners = tiles.join(tiles.toDF("region", "partner", "its_only"), "region")
     partners = partners.where(F.coalesce(F.col("only") != F.col("its_only"), F.lit(True)))
-    met = tiled.join(partners.select("region", "tile", "partner"), ["region", "tile"])
-    tasks = met.groupBy("region", F.least("tile", "partner"), F.greatest("tile", "partner"))
-    return stash(tasks.applyInPandas(compare, _LINKS))
+    partners = stash(partners.select("region", "tile", "partner"))
+
+    pair = ["region", F.least("tile", "partner"), F.greatest("tile", "partner")]
+    waves = partners.count() // max(tiles.count(), _TILES_PER_WAVE) + 1
+    links = []
+    for wave in range(waves):
+        due = partners.where(F.pmod(F.xxhash64(*pair), F.lit(waves)) == wave)
+        met = tiled.join(due, ["region", "tile"])
+        links.append(stash(met.groupBy(*pair).applyInPandas(compare, _LINKS)))
+    return reduce(DataFrame.union, links)
 
 
 def _detached(rows: DataFrame) -> DataFrame:

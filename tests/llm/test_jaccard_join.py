@@ -7,10 +7,11 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from botwatch.llm import forest, jaccard_join
+from botwatch.llm import forest, jaccard_join, metric_join
 from botwatch.llm.jaccard_join import jaccard_components, jaccard_pairs
 from botwatch.llm.shingles import shingle_sets
 from botwatch.llm.voronoi import Geometry
+from botwatch.storage.folders import scratch_tables
 from tests.llm.corpus import ODD_TEXTS, prose, smallest_reachable, table, words
 from tests.support import frame, rows
 
@@ -128,3 +129,32 @@ def test_shared_shingles_are_counted_across_blocks(spark, monkeypatch, limit):
     shared = [(no, sum(holders[shingle] > 1 for shingle in shingles(text))) for no, text in docs]
     counted = jaccard_join._common_counts(table(spark, docs).repartition(2), width=5)
     assert rows(counted) == [(no, count) for no, count in shared if count]
+
+
+def test_sets_that_take_turns_keep_their_components(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_SETS_PER_WAVE", 5)
+    bases = [prose(random.Random(seed), 45) for seed in range(4)]
+    texts = [" ".join(base[start : start + 39]) for base in bases for start in (0, 5, 6)]
+    component = smallest_reachable(range(len(texts)), all_links(texts))
+    found = jaccard_components(table(spark, enumerate(texts)))
+    assert dict(rows(found, "doc_id", "component_id")) == component
+
+
+def test_tiles_are_copied_in_waves_and_every_pair_meets_once(spark, monkeypatch):
+    monkeypatch.setattr(metric_join, "_TILES_PER_WAVE", 20, raising=False)
+    scroll = prose(random.Random(1), 100)
+    texts = [" ".join(scroll[start : start + 60]) for start in range(30)]
+    sets = shingle_sets(pa.array(texts), 5)
+    members = [(0, no, own.tolist(), no, 0) for no, own in enumerate(sets)]
+    schema = "region long, id long, shingles array<long>, label long, guest long"
+    with scratch_tables(spark, "tiles") as stash:
+        written = []
+
+        def watched(part):
+            written.append(part.columns)
+            return stash(part)
+
+        geometry = Geometry(75, spanning=False)
+        links = metric_join._join_in_tiles(frame(spark, members, schema), geometry, 20_000, watched)
+        assert rows(links) == sorted(all_links(texts))
+    assert written.count(["a", "b"]) == 3
