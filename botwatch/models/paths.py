@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from botwatch.operators.joins import join_spread
 from botwatch.operators.ordering import count_neighbours
+from botwatch.storage.folders import bounded_tasks, materialize
 from botwatch.storage.tables import publish
 
 
@@ -16,6 +17,11 @@ def score_paths(requests: DataFrame, model_path: str) -> DataFrame:
     score low, while a bot that works through a list of targets scores high.
     """
     visits = requests.dropna(subset=["ip", "unix_time", "category_id"])
+    with bounded_tasks(requests.sparkSession, requests.count()):
+        return materialize(_scores(visits, model_path), "path-scores")
+
+
+def _scores(visits: DataFrame, model_path: str) -> DataFrame:
     order = ["unix_time", "arrived_at", "category_id"]
     moves = count_neighbours(visits.select("ip", *order), "ip", order, "category_id")
     model = publish(moves.groupBy("before", "after").agg(F.sum("times").alias("moves")), model_path)

@@ -16,6 +16,13 @@ _WHILE_WRITING = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
 }
 
+_ROWS_PER_TASK = 250_000
+# About what so many narrow rows take in a Parquet file and in a shuffle.
+_SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "4m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in one process on one machine."""
@@ -85,6 +92,18 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def bounded_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Let a block that works on this many narrow rows take more tasks rather than larger ones.
+
+    Spark sizes tasks by compressed bytes, which such rows exceed many times in a sort or hash map.
+    """
+    key = "spark.sql.shuffle.partitions"
+    tasks = max(int(spark.conf.get(key)), rows // _ROWS_PER_TASK)
+    with session_settings(spark, _SMALL_TASKS | {key: str(tasks)}):
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a block uses them. Lost parts are computed again."""

@@ -7,12 +7,14 @@ from contextlib import redirect_stdout
 import pytest
 
 from botwatch import find_bots
+from botwatch.models import paths
 from botwatch.operators.flag_journal import blocked_traffic
+from botwatch.operators.ordering import count_neighbours
 from botwatch.operators.traffic import mark_bot_requests
 from botwatch.plans import activity, detection, estimates, ingest, tuning
 from botwatch.schemas import TABLES
 from botwatch.sources.tables import read_table
-from tests.support import T0, at, burst, frame, visit
+from tests.support import T0, at, burst, frame, rows, visit
 
 LAZY_PLANS = [
     detection.detect_bots,
@@ -109,3 +111,18 @@ def test_a_flood_is_split_among_tasks_when_requests_meet_flags(spark, flooded_lo
     blocked = blocked_traffic(puts, flooded_log)
     assert blocked.collect() == [("flood", 40_000, 20_000, 20_000, 0)]
     assert "skew=true" in explained(blocked)
+
+
+def test_a_longer_log_gives_path_scores_more_tasks(spark, tmp_path, monkeypatch):
+    setting, tasks = "spark.sql.shuffle.partitions", []
+
+    def watched(*arguments):
+        tasks.append(int(spark.conf.get(setting)))
+        return count_neighbours(*arguments)
+
+    monkeypatch.setattr(paths, "count_neighbours", watched)
+    walk = frame(spark, [visit("walker", T0 + step, category=1) for step in range(3)])
+    nameless = spark.range(5_000_000).toDF("unix_time")
+    log, before = walk.unionByName(nameless, allowMissingColumns=True), spark.conf.get(setting)
+    assert rows(paths.score_paths(log, str(tmp_path / "moves"))) == [("walker", 2, 0.0)]
+    assert (tasks, spark.conf.get(setting)) == ([20], before)
