@@ -12,7 +12,7 @@ from botwatch.functions.metrics import is_click, is_view
 from botwatch.operators.timeliness import first_judged, judge_every_minute
 from botwatch.operators.windows import in_windows
 from botwatch.rules import EVENT_TIME_RULE, Rule
-from botwatch.storage.folders import cached
+from botwatch.storage.folders import scratch_tables
 from botwatch.storage.tables import AppendTable, UpsertTable
 from botwatch.streaming.hold_back import HoldBack
 from botwatch.streaming.job import FINAL_BATCH, StreamJob
@@ -58,12 +58,13 @@ class EarlyAlertJob(StreamJob):
         return both.select(alerts["*"], "final_cnt", "upheld")
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        requests = in_windows(self.stream, self.rule.windows).withColumn("minute", first_judged())
         kind = F.when(is_click(), _CLICK).when(is_view(), _VIEW).otherwise(_OTHER)
+        requests = self.stream.withColumns({"minute": first_judged(), "bin": first_judged() + kind})
+        requests = in_windows(requests, self.rule.windows)
         windows = requests.groupBy(_WINDOW_KEY).agg(
             F.count("*").alias("cnt"),
             F.max("minute").alias("last_minute"),
-            F.histogram_numeric(F.col("minute") + kind, F.lit(_BINS)).alias("bins"),
+            F.histogram_numeric("bin", F.lit(_BINS)).alias("bins"),
             F.collect_set(F.struct("minute", "category_id")).alias("sightings"),
         )
         busy = self.rule.rate_sign()
@@ -75,7 +76,9 @@ class EarlyAlertJob(StreamJob):
         self.alerts.append(self._pending.held(), FINAL_BATCH)
 
     def _handle(self, changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
+        # Stored rather than cached: branches of a union miss the cache and redo the whole batch.
+        with scratch_tables(changed.sparkSession, "alerts") as stash:
+            changed = stash(changed)
             current_minute = changed.agg(F.max("last_minute") - MINUTE).first()[0]
             if current_minute is None:
                 return

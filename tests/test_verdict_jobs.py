@@ -212,3 +212,10 @@ def test_an_alert_waits_for_the_end_of_its_minute_however_it_is_batched(inbox, f
 
     at_once = EarlyAlertJob(inbox.stream, **{name: f"{path}-2" for name, path in folders.items()})
     assert rows(catch_up(at_once).in_hindsight()) == rows(run().in_hindsight())
+
+
+def test_alerts_update_each_window_once_per_batch(inbox, folders):
+    inbox.put(burst("bot", T0))
+    with EarlyAlertJob(inbox.stream, **folders).running(trigger_seconds=None) as (query,):
+        query.awaitTermination()
+        assert [done.stateOperators[0].numRowsUpdated for done in query.recentProgress] == [2]
