@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botwatch.sources.logs import parts_folder, read_log_folder
-from botwatch.storage.folders import Folder, new_folder
+from botwatch.storage.folders import Folder, new_folder, session_settings
 from botwatch.streaming.job import StreamJob
 
 Job = TypeVar("Job", bound=StreamJob)
@@ -22,6 +22,11 @@ Job = TypeVar("Job", bound=StreamJob)
 _FILES_PER_CORE = 6
 _LEAST_ROWS_PER_FILE = 15_000
 
+# A task writes to its deliveries side by side, instead of sorting all its rows by delivery first.
+# Each open file holds one row group in memory. Only what is left beyond so many files is sorted.
+_WHILE_STAGING = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+_ROW_GROUP_BYTES = 4 << 20
+
 
 class Feed:
     """A table's rows, unchanged, as deliveries of Parquet files numbered by `delivery`."""
@@ -60,7 +65,9 @@ class Feed:
         files = _FILES_PER_CORE * self._spark.sparkContext.defaultParallelism
         rows_per_file = max(rows.count() // files, _LEAST_ROWS_PER_FILE)
         writer = rows.write.option("maxRecordsPerFile", rows_per_file)
-        writer.partitionBy("delivery").parquet(self._staged.path)
+        writer = writer.option("parquet.block.size", _ROW_GROUP_BYTES)
+        with session_settings(self._spark, _WHILE_STAGING):
+            writer.partitionBy("delivery").parquet(self._staged.path)
 
 
 class LogFeed(Feed):
