@@ -21,11 +21,13 @@ def staged(spark, tmp_path, monkeypatch):
 
 
 def test_a_task_writes_deliveries_without_first_holding_all_its_rows(spark, tmp_path, staged):
-    @F.arrow_udf("boolean")
+    @F.arrow_udf("string")
     def writing_has_begun(ids: pa.Array) -> pa.Array:
-        return pa.repeat(any(tmp_path.rglob("*.parquet")), len(ids))
+        """Padded, so that the socket's buffer cannot let this run far ahead of the writer."""
+        return pa.repeat(str(any(tmp_path.rglob("*.parquet"))).ljust(100), len(ids))
 
-    archive = spark.range(0, 600_000, 1, 1).withColumn("begun", writing_has_begun("id"))
+    begun = writing_has_begun("id").cast("boolean")
+    archive = spark.range(0, 600_000, 1, 1).withColumn("begun", begun)
     assert rows(staged(archive, F.col("id") % 3).agg(F.count("*"), F.max("begun"))) == [
         (600_000, True)
     ]
