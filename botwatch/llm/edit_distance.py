@@ -9,33 +9,58 @@ from pyspark.sql import functions as F
 # The band has 2 * max_edits + 1 diagonals, and adding two such bit vectors must fit a bigint.
 MAX_EDITS = 30
 # Spark's own distance is compiled, but takes time in the square of the length.
-_SHORT_ENOUGH = 2048
-_TALLY_WORDS = 4
+_SHORT_ENOUGH = 256
+# `ends_allow` looks at this many characters of each end, and at two more for each edit.
+_END_CHARACTERS = 10
+TALLY_WORDS = 4
 
 
 def banded_distance(a: Column, b: Column, max_edits: int) -> Column:
     """The Levenshtein distance of two strings, or `max_edits + 1` if it is greater than that."""
-    if not 0 <= max_edits <= MAX_EDITS:
-        raise ValueError(f"max_edits must be between 0 and {MAX_EDITS}")
     middles = _let(_without_common_start(a, b), _without_common_end)
-    characters = F.transform(middles, lambda text: F.array_remove(F.split(text, ""), ""))
-    distance = _let(characters, lambda both: _sweep_band(both[0], both[1], max_edits))
+    distance = _swept(middles, max_edits)
     return F.when(F.abs(F.length(a) - F.length(b)) > max_edits, max_edits + 1).otherwise(distance)
 
 
 def is_within(a: Column, b: Column, edits: Column, max_edits: int) -> Column:
     """Whether `banded_distance` is at most `edits`, which may vary by row up to `max_edits`.
 
-    Strings that differ too much within a short stretch are spared the sweep.
+    Strings that differ too much at their first and last differences, or within a short stretch,
+    are spared the sweep.
     """
 
-    def judge(both: Column) -> Column:
+    def judge(rests: Column, both: Column) -> Column:
         short = F.length(both[0]) <= _SHORT_ENOUGH
-        hopeless = short & (F.levenshtein(both[0], both[1], max_edits) < 0)
-        close = banded_distance(both[0], both[1], max_edits) <= edits
-        return F.when(hopeless, False).otherwise(close)
+        hopeless = short & (F.call_function("levenshtein", both[0], both[1], edits) < 0)
+        close = F.when(hopeless, False).otherwise(_swept(both, max_edits) <= edits)
+        return F.when(ends_allow(rests, both, edits), close).otherwise(False)
+
+    def trim(rests: Column) -> Column:
+        return _let(_without_common_end(rests), lambda both: judge(rests, both))
+
+    return _let(_without_common_start(a, b), trim)
+
+
+def ends_allow(starts: Column, backwards: Column, max_edits: Column) -> Column:
+    """False only for two strings too far apart: the edits at their two ends add up.
+
+    `backwards` holds both strings reversed, and `starts` any two that begin as they do. At each
+    end, the first string is cut short by the greatest `lag` that an alignment can have. That adds
+    to the two distances at most the number of diagonals by which an alignment can stray.
+    """
+    size = _END_CHARACTERS + 2 * max_edits
+
+    def allow(lengths: Column) -> Column:
+        surplus = lengths[0] - lengths[1]
+        lag = F.shiftright(max_edits - surplus, 1)
+        first, last = (
+            F.levenshtein(F.left(both[0], size - lag), F.left(both[1], size))
+            for both in (starts, backwards)
+        )
+        few = first + last - (surplus + 2 * lag) <= max_edits
+        return (F.abs(surplus) <= max_edits) & ((lengths[1] < 2 * size) | few)
 
-    return _let(_let(_without_common_start(a, b), _without_common_end), judge)
+    return _let(F.transform(backwards, lambda text: F.length(text)), allow)
 
 
 def character_tally(text: Column) -> Column:
@@ -45,7 +70,7 @@ def character_tally(text: Column) -> Column:
     """
 
     def letter(number: Column) -> Column:
-        return F.char(number % (8 * _TALLY_WORDS) + 64)
+        return F.char(number % (8 * TALLY_WORDS) + 64)
 
     def words(classes: Column) -> Column:
         def push(word: Column, number: Column) -> Column:
@@ -53,11 +78,15 @@ def character_tally(text: Column) -> Column:
             code = F.call_function("shiftright", _long(0xFF00), count % 16).bitwiseAND(0xFF)
             return F.shiftleft(word, 8).bitwiseOR(code)
 
-        firsts = F.lit(list(range(0, 8 * _TALLY_WORDS, 8)))
+        firsts = F.lit(list(range(0, 8 * TALLY_WORDS, 8)))
         return F.transform(firsts, lambda at: F.aggregate(F.sequence(at, at + 7), _long(0), push))
 
     classes = F.transform(F.split(text, ""), lambda character: letter(F.ascii(character)))
-    return _let(F.left(F.array_join(classes, ""), F.length(text)), words)
+    classes = F.left(F.array_join(classes, ""), F.length(text))
+    plain = "".join(map(chr, range(128)))
+    letters = "".join(chr(number % (8 * TALLY_WORDS) + 64) for number in range(128))
+    at_once = F.when(F.length(text) == F.octet_length(text), F.translate(text, plain, letters))
+    return _let(at_once.otherwise(classes), words)
 
 
 def tallies_allow(a: Column, b: Column, surplus: Column, max_edits: Column | int) -> Column:
@@ -65,7 +94,7 @@ def tallies_allow(a: Column, b: Column, surplus: Column, max_edits: Column | int
 
     `surplus` is how much longer the longer string is.
     """
-    changed = sum(F.bit_count(a[word].bitwiseXOR(b[word])) for word in range(_TALLY_WORDS))
+    changed = sum(F.bit_count(a[word].bitwiseXOR(b[word])) for word in range(TALLY_WORDS))
     return changed + surplus <= 2 * max_edits
 
 
@@ -91,16 +120,28 @@ def words_allow(a: Column, b: Column, max_edits: Column | int) -> Column:
     return F.size(F.array_except(F.split(a, " "), F.split(b, " "))) <= 2 * max_edits
 
 
+def _swept(both: Column, max_edits: int) -> Column:
+    """`_sweep_band` for an array of two strings whose lengths differ by at most `max_edits`."""
+    if not 0 <= max_edits <= MAX_EDITS:
+        raise ValueError(f"max_edits must be between 0 and {MAX_EDITS}")
+    characters = F.transform(both, lambda text: F.array_remove(F.split(text, ""), ""))
+    return _let(characters, lambda texts: _sweep_band(texts[0], texts[1], max_edits))
+
+
 def _sweep_band(a: Column, b: Column, max_edits: int) -> Column:
     """Hyyrö's diagonal-band form of Myers's bit-vector algorithm (Nordic J. Computing, 2003).
 
     One step handles a whole column of the band. Bit k stands for the row `max_edits - k` above the
     main diagonal; `rises` and `falls` mark where the distance differs from the row above. The
     score follows the diagonal that ends in the last cell, along which it can only grow.
+
+    Characters are compared only on the diagonals from which that cell is still within reach. Where
+    the distance falls to one diagonal and rises beyond it, a match on that one changes nothing.
     """
     band = (1 << 2 * max_edits + 1) - 1
     above = (1 << max_edits) - 1
     surplus = F.size(a) - F.size(b)
+    lag = F.shiftright(max_edits - surplus, 1)
 
     def advance(state: Column, free: Column) -> Column:
         rises, falls = state["rises"], state["falls"]
@@ -113,19 +154,30 @@ def _sweep_band(a: Column, b: Column, max_edits: int) -> Column:
             (state["score"] + 1 - F.getbit(free, surplus + max_edits)).alias("score"),
         )
 
-    def step(state: Column, column: Column) -> Column:
-        matches = [
-            F.when(F.get(a, column + k - max_edits) == b[column], _long(1 << k)).otherwise(0)
-            for k in range(2 * max_edits + 1)
-        ]
+    def matches(column: Column) -> Column:
+        def compare(first_row: Column, character: Column) -> Column:
+            bits = (
+                F.when(F.get(a, first_row + k) == character, _long(1 << k)).otherwise(0)
+                for k in range(max_edits + 1)
+            )
+            return reduce(lambda x, y: x.bitwiseOR(y), bits)
+
+        found = F.zip_with(F.array(column - lag), F.array(b[column]), compare)[0]
+        return F.call_function("shiftleft", found, max_edits - lag)
 
+    def is_settled(state: Column, column: Column) -> Column:
+        falls = state["falls"]
+        valley = (state["rises"].bitwiseXOR(falls) == band) & (falls.bitwiseAND(falls + 1) == 0)
+        return valley & (F.get(a, column + F.bit_count(falls) - max_edits) == b[column])
+
+    def step(state: Column, column: Column) -> Column:
         def free_diagonals(equal: Column) -> Column:
             carried = (equal.bitwiseAND(state["rises"]) + state["rises"]).bitwiseXOR(state["rises"])
             return carried.bitwiseOR(equal).bitwiseOR(state["falls"]).bitwiseAND(band)
 
-        free = _let(reduce(lambda x, y: x.bitwiseOR(y), matches), free_diagonals)
-        over = (state["score"] > max_edits) | (column == F.size(b))
-        return F.when(over, state).otherwise(_let(free, lambda bits: advance(state, bits)))
+        free = _let(matches(column), free_diagonals)
+        idle = (state["score"] > max_edits) | (column == F.size(b)) | is_settled(state, column)
+        return F.when(idle, state).otherwise(_let(free, lambda bits: advance(state, bits)))
 
     start = F.struct(
         _long(band & ~above).alias("rises"),

@@ -9,10 +9,11 @@ import math
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botwatch.llm.edit_distance import (
+    TALLY_WORDS,
     bigram_parity,
     character_tally,
     is_within,
@@ -21,12 +22,19 @@ from botwatch.llm.edit_distance import (
     words_allow,
 )
 from botwatch.operators.joins import join_spread, screen
-from botwatch.storage.folders import Stash, materialize, scratch_tables
+from botwatch.storage.folders import Stash, materialize, scratch_tables, session_settings
 
 _PLACE = ["doc_id", "line_no"]
+_FINGERPRINT = ["id", "check"]
+_TALLY = [f"tally{word}" for word in range(TALLY_WORDS)]
 _SHORT_LINE_EDITS = 2
-# The index is shuffled in this many parts, one after the other, which bounds its disk.
-_WAVES = 2
+# A task holds about this many keys in a hash table.
+_KEYS_PER_TASK = 500_000
+# One line or document in this many shows which keys are hot. That decides only where rows are sent.
+_SAMPLE = 256
+_HOT_KEYS = 1024
+# The table of lines is read only a few times, which does not repay tighter packing.
+_QUICK_PACKING = {"parquet.compression.codec.zstd.level": "-1"}
 # A line's sketches cost more than comparing it with this many others.
 _CROWD = 16
 # From this threshold on, even unrelated lines often have bigram sketches that are close enough.
@@ -92,24 +100,48 @@ def repeated_lines(
     """
     threshold = _Threshold(max_edits, percent)
     with scratch_tables(docs.sparkSession, "lines") as stash:
-        fingerprint = F.struct(*(F.xxhash64(F.lit(half), "line").alias(half) for half in "ab"))
-        lines = _lines(docs).withColumn("fingerprint", fingerprint)
-        distinct = lines.groupBy("fingerprint").agg(
-            F.min(F.struct(*_PLACE, "line")).alias("first"), F.count("*").alias("copies")
-        )
-        distinct = distinct.select("fingerprint", "copies", "first.*")
-        distinct = stash(distinct.withColumn("length", F.length("line")))
-
-        exact = _later_copies(lines.drop("line"), distinct).withColumn("exact", F.lit(True))
-        named = distinct.withColumn("id", F.col("fingerprint.a"))
-        entries = _shared_entries(named, threshold, tile_lines, stash)
+        lines = _ranked_lines(docs, stash)
+        exact = lines.where("later").select(*_PLACE, F.lit(True).alias("exact"))
+        distinct = lines.where(~F.col("later") & F.isnotnull("length"))
+        entries = _shared_entries(distinct, threshold, tile_lines, stash)
         near = _with_earlier_match(entries, threshold).withColumn("exact", F.lit(False))
         return materialize(exact.union(near).distinct(), "repeated-lines")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.col("doc_id").isNotNull() & (F.col("line") != ""))
+    lines = lines.where(F.col("doc_id").isNotNull() & (F.col("line") != ""))
+    return lines.withColumns({half: F.xxhash64(F.lit(half), "line") for half in _FINGERPRINT})
+
+
+def _hottest(counted: DataFrame, key: str) -> DataFrame:
+    """The keys with the greatest `count` in a sample, and the `slices` to cut their rows into."""
+    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hottest = counted.where(F.col("count") > 1).orderBy(F.desc("count"), key).limit(_HOT_KEYS)
+    return hottest.withColumn("slices", F.least("count", F.lit(tasks))).drop("count")
+
+
+def _ranked_lines(docs: DataFrame, stash: Stash) -> DataFrame:
+    """Every line's place and whether it is a `later` copy. One copy keeps `line` and `length`.
+
+    The copies of a common line are ranked in slices, and then the firsts of those.
+    """
+    sample = _lines(docs.where(F.pmod(F.xxhash64("doc_id"), _SAMPLE) == 0))
+    hot = _hottest(sample.groupBy("id").count(), "id")
+    lines = _lines(docs).join(F.broadcast(hot), "id", "left")
+    lines = lines.withColumn("slice", F.pmod(F.xxhash64(*_PLACE), "slices")).drop("slices")
+    copies = Window.partitionBy(*_FINGERPRINT, "slice").orderBy(*_PLACE)
+    kept = F.when(F.row_number().over(copies) == 1, F.col("line"))
+    lines = lines.withColumns({"later": F.rank().over(copies) > 1, "line": kept})
+    with session_settings(docs.sparkSession, _QUICK_PACKING):
+        lines = stash(lines.withColumn("length", F.length("line")))
+
+    place = F.struct(*_PLACE)
+    leaders = lines.where(F.isnotnull("slice") & ~F.col("later"))
+    firsts = stash(leaders.groupBy(*_FINGERPRINT).agg(F.min(place).alias("first")))
+    later = F.when(F.isnull("first"), F.col("later")).otherwise(place > F.col("first"))
+    lines = lines.join(F.broadcast(firsts), _FINGERPRINT, "left")
+    return lines.select("id", *_PLACE, "line", "length", later.alias("later"))
 
 
 def _layout(length: Column, threshold: _Threshold) -> Column:
@@ -130,7 +162,23 @@ def _marks(reach: int) -> list[int]:
     return sorted({*range(step), *range(reach, 0, -step)})
 
 
-def _entries(lines: DataFrame, threshold: _Threshold) -> DataFrame:
+def _layouts(lines: DataFrame, threshold: _Threshold) -> DataFrame:
+    """The layouts in which lines of each `length` meet partners, and how many `keys` that makes."""
+    length = F.col("length")
+    shorter = F.sequence(F.greatest(length - threshold.at(length), F.lit(1)), length)
+    cuts = F.array_distinct(F.transform(shorter, lambda other: _layout(other, threshold)))
+    line_keys = [
+        sum(len(_marks(min(number, edits - number))) for number in range(edits + 1))
+        for edits in range(threshold.max_edits + 1)
+    ]
+    layouts = lines.groupBy(length).count().select("*", F.inline(cuts))
+    keys = F.col("count") * F.lit(line_keys)[F.col("edits")]
+    return layouts.select(length, "edits", "width", keys.alias("keys"))
+
+
+def _entries(
+    lines: DataFrame, threshold: _Threshold, layouts: DataFrame | None = None
+) -> DataFrame:
     """The `key`s of each line (`id`), with the `number` of their segment. Close lines share one.
 
     Some unchanged segment i has at most i edits before it and `edits - i` after it. So the first
@@ -139,22 +187,22 @@ def _entries(lines: DataFrame, threshold: _Threshold) -> DataFrame:
     a key starts at each of its marks. Whatever the shift, it moves some mark onto another.
     """
     length, edits, width, number = map(F.col, ("length", "edits", "width", "number"))
-    shorter = F.sequence(F.greatest(length - threshold.at(length), F.lit(1)), length)
-    cuts = F.array_distinct(F.transform(shorter, lambda other: _layout(other, threshold)))
+    layouts = _layouts(lines, threshold) if layouts is None else layouts
     # There are no more different lengths than the root of twice the number of characters.
-    layouts = lines.select("length").distinct().select("length", F.inline(cuts))
     segments = lines.join(F.broadcast(layouts), "length")
+    # With four bytes to each character, a position is found without walking there.
+    segments = segments.withColumn("wide", _once(F.encode("line", "UTF-32")))
     segments = segments.withColumn("number", F.explode(F.sequence(F.lit(0), edits)))
 
     reach = F.least(number, edits - number)
     inset = reach * width + F.shiftright(reach * (reach - 1), 1)
     start = F.when(2 * number <= edits, inset).otherwise(length - inset - width - reach)
-    segment = F.substr("line", start + 1, width + reach)
-    segments = segments.withColumns({"segment": segment, "slot": F.xxhash64(edits, width, number)})
+    segments = segments.withColumns({"start": start, "slot": F.xxhash64(edits, width, number)})
     rulers = F.lit([_marks(most) for most in range(threshold.max_edits // 2 + 1)])
     marked = segments.withColumn("mark", F.explode(rulers[reach]))
-    key = F.xxhash64("slot", F.substr("segment", F.col("mark") + 1, width))
-    return marked.select("id", "number", _once(key).alias("key"))
+    offset = 4 * (F.col("start") + F.col("mark"))
+    key = F.xxhash64("slot", F.substr("wide", offset + 1, 4 * width))
+    return marked.select("id", "width", "number", _once(key).alias("key"))
 
 
 def _once(value: Column) -> Column:
@@ -162,32 +210,61 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _later_copies(lines: DataFrame, distinct: DataFrame) -> DataFrame:
-    repeated = distinct.where(F.col("copies") > 1)
-    firsts = repeated.select("fingerprint", "copies", F.struct(*_PLACE).alias("first"))
-    copies = join_spread(lines, firsts, "fingerprint", "copies", by=_PLACE)
-    return copies.where(F.struct(*_PLACE) > F.col("first")).select(*_PLACE)
+def _sliced(entries: DataFrame, hot: DataFrame) -> DataFrame:
+    """The entries with a `key` of its own for each slice of a hot one. Its least line is in all."""
+    sliced = entries.join(F.broadcast(hot.select("key", "slices")), "key", "left")
+    sliced = sliced.select("id", "key", F.zeroifnull(F.pmod("id", "slices")).alias("slice"))
+    least = hot.select("id", "key", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    key = F.col("key").bitwiseXOR(F.col("slice"))
+    return sliced.union(least).select("id", _once(key).alias("key"))
+
+
+def _sharers(entries: DataFrame) -> DataFrame:
+    """Both sides of the join read one shuffle, so each key is computed and sent only once."""
+    own, others = entries.alias("own"), entries.alias("other").hint("shuffle_hash")
+    met = (F.col("own.key") == F.col("other.key")) & (F.col("own.id") != F.col("other.id"))
+    least = F.min("id").over(Window.partitionBy("key"))
+    return own.join(others, met, "left_semi").select("id", F.hash(least).alias("group"))
 
 
-def _members(entries: DataFrame, stash: Stash) -> DataFrame:
+def _waves(layouts: DataFrame) -> list[Column]:
+    """Two halves of the index, to be shuffled one after the other, which bounds its disk.
+
+    They part at the median width, so that few lines are cut for both.
+    """
+    width, even = F.col("width"), F.col("number") % 2 == 0
+    median = int(layouts.agg(F.percentile(width, 0.5, F.col("keys"))).first()[0] or 0)
+    return [
+        (width <= median) & ((width < median) | even),
+        (width >= median) & ((width > median) | ~even),
+    ]
+
+
+def _members(distinct: DataFrame, threshold: _Threshold, stash: Stash) -> DataFrame:
     """The `id` of each line that shares a key, with a `group` that holds all lines of that key.
 
     A group is named after the least of those lines, so the many keys of near copies make few.
     """
-    least = F.min(F.hash("id")).alias("group")
-    keys = entries.groupBy("key").agg(least, F.count("*").alias("entries"))
-    keys = stash(keys.where(F.col("entries") > 1))
-    shared = join_spread(screen(entries, keys, "key"), keys, "key", "entries", by=["id"])
-    return shared.select("id", "group")
+    spark, layouts = distinct.sparkSession, stash(_layouts(distinct, threshold))
+    entries = _entries(distinct, threshold, layouts)
+    # Ids are hashes, so the least of them are a sample, and it has each hot key's least line.
+    sample = entries.where(F.col("id") < 2**64 // _SAMPLE - 2**63).groupBy("width", "number", "key")
+    hot = stash(_hottest(sample.agg(F.min("id").alias("id"), F.count("*").alias("count")), "key"))
+
+    waves = [_sliced(entries.where(due), hot.where(due)) for due in _waves(layouts)]
+    keys = (layouts.agg(F.sum("keys")).first()[0] or 0) // len(waves)
+    setting = "spark.sql.shuffle.partitions"
+    tasks = max(int(spark.conf.get(setting)), keys // _KEYS_PER_TASK)
+    with session_settings(spark, {setting: str(tasks)}):
+        found = [stash(_sharers(wave)) for wave in waves]
+    return reduce(DataFrame.union, found).distinct()
 
 
 def _shared_entries(
     distinct: DataFrame, threshold: _Threshold, tile_lines: int, stash: Stash
 ) -> DataFrame:
     """A row for each line and `group` in which it meets another. Only these lines fetch text."""
-    entries = _entries(distinct, threshold)
-    waves = (entries.where(F.col("number") % _WAVES == wave) for wave in range(_WAVES))
-    members = stash(reduce(DataFrame.union, (_members(wave, stash) for wave in waves)).distinct())
+    members = stash(_members(distinct, threshold, stash))
     groups = stash(members.groupBy("group").count().where(F.col("count") > 1))
     tiles = F.ceil(F.col("count") / tile_lines).alias("tiles")
     shared = join_spread(members, groups, "group", "count", by=["id"])
@@ -203,8 +280,11 @@ def _shared_entries(
     tally = F.when(crowded, character_tally(line)).alias("tally")
     sketch = F.when(crowded & strict, bigram_parity(line)).alias("sketch")
     texts = stash(texts.select(*_PLACE, "line", "length", "entries", tally, sketch))
-    grouped = texts.withColumn("groups", F.col("entries.group"))
-    return grouped.select("*", F.inline("entries")).drop("entries")
+    # Plain columns, because they are read for every pair.
+    words = {name: F.col("tally")[word] for word, name in enumerate(_TALLY)}
+    edits = threshold.at(F.col("length"))
+    grouped = texts.withColumns({**words, "edits": edits, "groups": F.col("entries.group")})
+    return grouped.select("*", F.inline("entries")).drop("entries", "tally")
 
 
 def _with_earlier_match(entries: DataFrame, threshold: _Threshold) -> DataFrame:
@@ -223,9 +303,9 @@ def _with_earlier_match(entries: DataFrame, threshold: _Threshold) -> DataFrame:
     def both(name: str) -> tuple[Column, Column]:
         return F.col(f"old.{name}"), F.col(f"new.{name}")
 
-    edits = threshold.at(F.col("new.length"))
+    edits = F.col("new.edits")
     surplus = F.abs(F.col("old.length") - F.col("new.length"))
-    tallied = tallies_allow(*both("tally"), surplus, edits)
+    tallied = tallies_allow(*zip(*map(both, _TALLY)), surplus, edits)
     due = (
         (surplus <= edits)
         & (F.col("old.doc_id") <= F.col("new.doc_id"))
@@ -234,7 +314,7 @@ def _with_earlier_match(entries: DataFrame, threshold: _Threshold) -> DataFrame:
         & (F.struct("old.doc_id", "old.line_no") < F.struct("new.doc_id", "new.line_no"))
         & (F.col("new.group") <= F.array_min(F.array_intersect(*both("groups"))))
     )
-    plausible = due & (F.isnotnull("new.tally") | words_allow(*both("line"), edits))
+    plausible = due & (F.isnotnull("new.tally0") | words_allow(*both("line"), edits))
     close = F.when(plausible, is_within(*both("line"), edits, threshold.max_edits))
     same_tile = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in ("group", "tile")]
     return probes.join(index, [*same_tile, close], "left_semi").select(*_PLACE)

@@ -1,4 +1,5 @@
 import random
+import re
 import string
 
 import pytest
@@ -9,6 +10,7 @@ from botwatch.llm.edit_distance import (
     banded_distance,
     bigram_parity,
     character_tally,
+    ends_allow,
     is_within,
     sketches_allow,
     tallies_allow,
@@ -159,3 +161,43 @@ def test_the_shortcuts_reject_only_lines_that_are_too_far_apart(spark):
     found = rows(measured)
     assert all(within == (distance <= 7) and allowed for distance, within, allowed, _ in found)
     assert not all(at_seven for *_, at_seven in found)
+
+
+@pytest.mark.parametrize("letters", ["ab", string.ascii_lowercase + ALPHABET])
+def test_edits_at_both_ends_add_up_but_never_to_more_than_the_distance(spark, letters):
+    rng = random.Random(3)
+    pairs = []
+    for _ in range(600):
+        start, end = ("".join(rng.choices(letters, k=20)) for _ in range(2))
+        middle = rng.choice([start, "ab", "abc" * 5]) * rng.randint(0, 6)
+        changed = [edited(rng, part, rng.randint(0, 12)) for part in (start, end)]
+        pairs.append((start + middle + end, middle.join(changed), rng.randint(0, 10)))
+    a, b, edits = map(F.col, ("a", "b", "edits"))
+    measured = frame(spark, pairs, "a string, b string, edits int").select(
+        (F.levenshtein(a, b) <= edits).alias("close"),
+        is_within(a, b, edits, 10).alias("within"),
+        ends_allow(F.array(a, b), F.array(F.reverse(a), F.reverse(b)), edits).alias("allowed"),
+        (F.abs(F.length(a) - F.length(b)) <= edits).alias("as_long"),
+    )
+    found = rows(measured)
+    assert all(close == within and allowed >= close for close, within, allowed, _ in found)
+    assert any(as_long and not allowed for *_, allowed, as_long in found)
+
+
+def test_each_key_is_computed_and_shuffled_once(spark, many_tasks, capsys):
+    values = [(1, 64), (2, 64), (3, 64), (4, 128), (5, 8), (6, 8)]
+    entries = frame(spark, values, "id long, key long")
+    hot = frame(spark, [(1, 64, 3)], "id long, key long, slices long")
+    sharers = line_dedup._sharers(line_dedup._sliced(entries, hot))
+    groups = dict(sharers.collect())
+    assert groups == {**dict.fromkeys([1, 2, 3], groups[1]), **dict.fromkeys([5, 6], groups[5])}
+    sharers.explain()
+    assert re.search("ReusedExchange.*Exchange hashpartitioning", capsys.readouterr().out)
+
+
+def test_common_lines_and_keys_lose_nothing_by_being_sliced(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_SAMPLE", 2)
+    docs = [(no, f"the same footer everywhere\nyou are visitor number {no:02}") for no in range(40)]
+    assert rows(repeated_lines(table(spark, [docs[0], *docs]))) == [
+        (no, line_no, line_no == 0) for no in range(1, 40) for line_no in (0, 1)
+    ]
