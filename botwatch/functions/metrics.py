@@ -13,14 +13,14 @@ NO_LIST_RATIO = -1.0
 _EMPTY_VALUE = "the values to compare must not be empty"
 
 
-def is_click() -> Column:
+def is_click(kind: Column | str = "type") -> Column:
     """Whether the request's type is a click, in any case but without padding."""
-    return F.lower("type") == CLICK
+    return F.lower(kind) == CLICK
 
 
-def is_view() -> Column:
+def is_view(kind: Column | str = "type") -> Column:
     """Whether the request's type is a view, in any case but without padding."""
-    return F.lower("type") == VIEW
+    return F.lower(kind) == VIEW
 
 
 def request_counts() -> list[Column]:

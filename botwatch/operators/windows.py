@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from botwatch.functions.bits import bit_of, word_of
 from botwatch.functions.epoch import LAST_CALENDAR_SECOND, calendar_instant, floor_to
-from botwatch.functions.metrics import count_ratio, is_click, is_view, request_counts
+from botwatch.functions.metrics import CLICK, VIEW, count_ratio, is_click, is_view, request_counts
 from botwatch.rules import TOLERANCE_SECONDS, Windows
 
 # Output name -> (`F.min` or `F.max`, input column).
@@ -119,6 +119,43 @@ def window_metrics(
     return with_ratio(measure(rows, groups, extremes=extremes).drop("closes_at"))
 
 
+def distinct_window_metrics(
+    requests: DataFrame, windows: Windows = Windows(), keys: Sequence[str] = ("ip",)
+) -> DataFrame:
+    """`window_metrics` in which a client's requests of equal time, type and category count once.
+
+    A window collects the set of its requests, so a stream looks up its state once per changed
+    window instead of once per request. A plain click or view takes one number there, of which a
+    window has at most two per second and category. Any other request is kept as it is.
+    """
+    kind, category = F.col("type"), F.col("category_id")
+    second = F.pmod("unix_time", windows.length)
+    action = F.when(kind == CLICK, 1).when(kind == VIEW, 0)
+    high, low = (part.try_cast("int").cast("long") for part in (category, second))
+    code = F.shiftleft(high, 32) + 2 * low + action
+    other = F.when(code.isNull(), F.struct(second.alias("second"), kind, category))
+
+    # Sets are collected by sorting, which a leading hash spares the comparison of whole keys.
+    groups = [*keys, "utime_start", "utime_end"]
+    rows = in_windows(requests, windows, end="utime_end").groupBy(F.xxhash64(*groups), *groups)
+    sets = rows.agg(F.collect_set(code).alias("codes"), F.collect_set(other).alias("others"))
+
+    def count(bit: int, is_kind: Callable[[Column], Column]) -> Column:
+        plain = F.filter("codes", lambda code: code.bitwiseAND(1) == bit)
+        spelt = F.filter("others.type", lambda spelling: is_kind(spelling))
+        return F.size(plain).cast("long") + F.size(spelt)
+
+    coded = F.transform("codes", lambda code: F.shiftright(code, 32))
+    measured = sets.select(
+        *groups,
+        (F.size("codes").cast("long") + F.size("others")).alias("cnt"),
+        count(1, is_click).alias("clicks"),
+        count(0, is_view).alias("views"),
+        F.size(F.array_union(coded, F.array_compact("others.category_id"))).alias("uniq_cnt"),
+    )
+    return with_ratio(measured)
+
+
 def with_ratio(measured: DataFrame) -> DataFrame:
     """Add the click-to-view `ratio` to measured windows."""
     return measured.withColumn("ratio", count_ratio(F.col("clicks"), F.col("views")))

@@ -1,6 +1,6 @@
 """Bot detection on raw feeds by event time: from log lines or broker records to a flag table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -58,19 +58,23 @@ class SuspectJob(StreamJob):
         accepted = F.col("decoded") if "decoded" in requests.columns else F.lit(True)
         if self.watermark_seconds is not None:
             accepted &= F.isnull("unix_time") | is_plausible(requests, "unix_time", tolerance)
-        metrics = window_metrics(
-            pack_rejects(requests, accepted, self.quarantine, "unix_time", tolerance),
-            self.rule.windows,
-            keys=("ip", "rejected"),
-            watermark_seconds=self.watermark_seconds,
-            tolerance_seconds=tolerance,
-        )
+        packed = pack_rejects(requests, accepted, self.quarantine, "unix_time", tolerance)
+        metrics = self._measured(packed, keys=("ip", "rejected"))
         relevant = metrics.where(self.rule.lasting_signs() | is_reject())
         return {"detection": relevant.writeStream.outputMode("update").foreachBatch(self._handle)}
 
     def _requests(self) -> DataFrame:
         return self.stream
 
+    def _measured(self, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return window_metrics(
+            requests,
+            self.rule.windows,
+            keys,
+            watermark_seconds=self.watermark_seconds,
+            tolerance_seconds=self.tolerance_seconds,
+        )
+
     def _handle(self, groups: DataFrame, batch_id: int) -> None:
         with cached(groups):
             self.quarantine.append(unpack_rejects(groups, self.rule.windows), batch_id)

@@ -1,6 +1,6 @@
 """Detectors for typed requests, which differ in their output and in how they treat late rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,7 +13,7 @@ from botwatch.functions.lines import suspect_line
 from botwatch.operators.detection import addressed, busiest_first, find_bots, timed
 from botwatch.operators.lateness import not_from_the_future
 from botwatch.operators.ordering import with_rank
-from botwatch.operators.windows import window_metrics
+from botwatch.operators.windows import distinct_window_metrics, window_metrics
 from botwatch.rules import EVENT_TIME_RULE, TOLERANCE_SECONDS, WATERMARK_SECONDS, Rule, Windows
 from botwatch.storage.folders import cached
 from botwatch.storage.tables import SnapshotTable, UpsertTable
@@ -144,13 +144,21 @@ class OffenderJob(StreamJob):
 class DeduplicatingSuspectJob(SuspectJob):
     """`SuspectJob` for senders that retry: equal requests count once, however far apart they come.
 
-    The state store remembers every distinct request.
+    Each window remembers its distinct requests. Under a watermark every request has state of its
+    own instead, because one that goes to `quarantine` is in no window and must not go there again.
     """
 
     def _default_settings(self) -> dict[str, str]:
-        """Do without a count of the state's rows, which would cost a lookup per request."""
+        """Do without a count of the state's rows, which would cost a lookup per write."""
         uncounted = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
         return super()._default_settings() | uncounted
 
     def _requests(self) -> DataFrame:
+        if self.watermark_seconds is None:
+            return timed(self.stream)
         return timed(self.stream).dropDuplicates(["ip", "unix_time", "type", "category_id"])
+
+    def _measured(self, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
+        if self.watermark_seconds is None:
+            return distinct_window_metrics(requests, self.rule.windows, keys)
+        return super()._measured(requests, keys)

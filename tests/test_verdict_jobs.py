@@ -176,6 +176,26 @@ def test_requests_that_are_sent_again_after_a_restart_count_once(inbox, folders)
     assert rows(at_once.suspects()) == rows(job.suspects())
 
 
+def test_repeats_are_told_apart_without_state_for_each_request(spark, inbox, folders):
+    requests = [
+        visit("a", T0 + second, kind, category)
+        for second in (0, 59, 60)
+        for kind in ("click", "Click", "CLICK", "view", " view", None)
+        for category in (None, -(2**31), -1, 2**31 - 1, *range(13))
+    ]
+    for part in (requests[::2], 2 * requests):
+        inbox.put(part)
+        job = catch_up(verdicts.DeduplicatingSuspectJob(inbox.stream, **folders))
+    assert rows(job.suspects(), "utime_start", "cnt", "clicks", "views", "uniq_cnt") == [
+        (T0 - 60, 204, 102, 34, 16),
+        (T0, 306, 153, 51, 16),
+        (T0 + 60, 102, 51, 17, 16),
+    ]
+    stores = spark.read.format("state-metadata").load(f"{folders['checkpoint']}/detection")
+    assert rows(stores, "operatorName") == [("stateStoreSave",)]
+    assert len(windows_in_state(spark, folders, "detection")) == 3
+
+
 def test_totals_are_current_after_each_batch(inbox, folders):
     def run():
         return rows(catch_up(WindowTotalsJob(inbox.stream, **folders)).totals.read())
