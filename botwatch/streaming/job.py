@@ -41,6 +41,12 @@ _MOUNTED_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+# How many rows of a large batch one task reads, and how many go to one partition of the state.
+_ROWS_PER_READ = 500_000
+_ROWS_PER_PARTITION = 1_500_000
+# Every partition of the state buffers writes outside the heap, so added ones get smaller buffers.
+_MANY_PARTITIONS = {"spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16"}
+
 _starting = threading.Lock()
 
 
@@ -73,10 +79,13 @@ class StreamJob(ABC):
         self,
         trigger_seconds: float | None = TRIGGER_SECONDS,
         settings: Mapping[str, str] | None = None,
+        batch_rows: int = 0,
     ) -> Iterator[list[StreamingQuery]]:
         """Start or resume the job's queries, and stop them on leaving the block.
 
         With `trigger_seconds=None` they work through the input that is there and then end.
+        `batch_rows` is the size of the largest batch, if that is known. A large one then takes more
+        tasks rather than larger ones. State keeps the partitions of the job's first start.
         """
         if Folder(self.spark, self.checkpoint).find("finished"):
             raise RuntimeError(f"the job of {self.checkpoint} was finished and cannot be resumed")
@@ -85,8 +94,12 @@ class StreamJob(ABC):
         else:
             trigger = {"processingTime": f"{trigger_seconds} seconds"}
         with ExitStack() as cleanup:
+            # A file source plans each batch in the session that defined it, not in a copy.
+            reads = _enough_reads(self.spark, batch_rows)
+            cleanup.enter_context(session_settings(self.spark, reads))
             queries = []
-            with _defaults(self.spark, {**self._default_settings(), **(settings or {})}):
+            settings = {**self._default_settings(), **(settings or {})}
+            with _defaults(self.spark, settings, batch_rows):
                 for name, writer in self.writers().items():
                     location = f"{self.checkpoint}/{name}"
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=location))
@@ -143,9 +156,30 @@ class FlaggingJob(StreamJob):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _defaults(spark: SparkSession, settings: Mapping[str, str], batch_rows: int) -> Iterator[None]:
     """Fill in unset settings for a moment. A stream copies the session's settings as it starts."""
-    with _starting:
-        missing = {key: settings[key] for key in settings if spark.conf.get(key, None) is None}
-        with session_settings(spark, missing | _STREAM_NEEDS):
-            yield
+    with (
+        _starting,
+        session_settings(spark, _unset(spark, settings) | _STREAM_NEEDS),
+        session_settings(spark, _enough_partitions(spark, batch_rows)),
+    ):
+        yield
+
+
+def _unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key: settings[key] for key in settings if spark.conf.get(key, None) is None}
+
+
+def _enough_reads(spark: SparkSession, batch_rows: int) -> dict[str, str]:
+    """More reading tasks, if the session's would each get too many of a batch's rows."""
+    key, needed = "spark.sql.files.minPartitionNum", batch_rows // _ROWS_PER_READ
+    usual = int(spark.conf.get(key, None) or spark.sparkContext.defaultParallelism)
+    return {key: str(needed)} if needed > usual else {}
+
+
+def _enough_partitions(spark: SparkSession, batch_rows: int) -> dict[str, str]:
+    """More partitions, if the session's would each get too many of a batch's rows."""
+    key, needed = "spark.sql.shuffle.partitions", batch_rows // _ROWS_PER_PARTITION
+    if needed <= int(spark.conf.get(key)):
+        return {}
+    return {key: str(needed), **_unset(spark, _MANY_PARTITIONS)}

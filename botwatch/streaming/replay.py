@@ -29,7 +29,10 @@ _ROW_GROUP_BYTES = 4 << 20
 
 
 class Feed:
-    """A table's rows, unchanged, as deliveries of Parquet files numbered by `delivery`."""
+    """A table's rows, unchanged, as deliveries of Parquet files numbered by `delivery`.
+
+    `total_rows` counts the rows, and `batch_rows` those of the largest delivery.
+    """
 
     def __init__(self, rows: DataFrame, delivery: Column):
         self._spark = rows.sparkSession
@@ -37,7 +40,10 @@ class Feed:
         self._scratch = Folder(self._spark, new_folder(self._spark, "feed")).claim("files-")
         self._staged = Folder(self._spark, f"{self._scratch.path}/staged")
         self._inbox = Folder(self._spark, f"{self._scratch.path}/inbox")
-        self._stage(rows.withColumn("delivery", delivery))
+        numbered = rows.withColumn("delivery", delivery)
+        sizes = numbered.groupBy("delivery").count().agg(F.sum("count"), F.max("count"))
+        self.total_rows, self.batch_rows = sizes.fillna(0).first()
+        self._stage(numbered)
         self._inbox.make()
         folders = self._staged.find("delivery=*")
         self.deliveries = {int(name.removeprefix("delivery=")) for (name,) in folders}
@@ -63,7 +69,7 @@ class Feed:
 
     def _stage(self, rows: DataFrame) -> None:
         files = _FILES_PER_CORE * self._spark.sparkContext.defaultParallelism
-        rows_per_file = max(rows.count() // files, _LEAST_ROWS_PER_FILE)
+        rows_per_file = max(self.total_rows // files, _LEAST_ROWS_PER_FILE)
         writer = rows.write.option("maxRecordsPerFile", rows_per_file)
         writer = writer.option("parquet.block.size", _ROW_GROUP_BYTES)
         with session_settings(self._spark, _WHILE_STAGING):
@@ -117,9 +123,10 @@ def replay(job: Job, *feeds: Feed, after: Callable[[int], None] = lambda number:
     busy = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     runs = [(numbers[:-1], busy)] if len(numbers) > 1 else []
     runs.append((numbers[-1:], {}))
+    batch_rows = sum(feed.batch_rows for feed in feeds)
     try:
         for part, settings in runs:
-            with job.running(trigger_seconds=0, settings=settings) as queries:
+            with job.running(0, settings, batch_rows) as queries:
                 for number in part:
                     for feed in feeds:
                         feed.deliver(number)
