@@ -35,3 +35,16 @@ def test_enforcement_reads_a_large_delivery_in_small_tasks(spark, feed, folders)
     job = replay(Watched(feed.stream(), puts.stream(), **folders), puts, feed)
     assert rows(job.minutes.read()) == [(T0, 20, 40, 1)]
     assert max(tasks.values()) <= 4
+
+
+def state_partitions(job, query):
+    stores = job.spark.read.format("state-metadata").load(f"{job.checkpoint}/{query}")
+    return stores.first().numPartitions
+
+
+def test_offenders_keep_their_added_partitions_over_a_restart(spark, feed, folders):
+    requests = frame(spark, [*burst("bot", T0), *burst("bot", T0, 5, arrival=T0 + 100)])
+    feed = Feed(requests, (F.unix_seconds("arrived_at") >= T0 + 100).cast("int"))
+    job = replay(verdicts.OffenderJob(feed.stream(), **folders), feed)
+    assert rows(job.offenders.read(), "ip", "peak_cnt") == [("bot", 65)]
+    assert state_partitions(job, "offenders") == 10
