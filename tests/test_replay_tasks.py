@@ -48,3 +48,10 @@ def test_offenders_keep_their_added_partitions_over_a_restart(spark, feed, folde
     job = replay(verdicts.OffenderJob(feed.stream(), **folders), feed)
     assert rows(job.offenders.read(), "ip", "peak_cnt") == [("bot", 65)]
     assert state_partitions(job, "offenders") == 10
+
+
+def test_a_ranking_takes_more_partitions_and_leaves_the_session_alone(spark, feed, folders):
+    job = replay(verdicts.RankingJob(feed.stream(), **folders), feed)
+    assert rows(job.ranking.read(), "rank_no", "utime_start") == [(1, T0), (2, T0 - 60)]
+    assert state_partitions(job, "ranking") == 10
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
