@@ -55,3 +55,9 @@ def test_a_ranking_takes_more_partitions_and_leaves_the_session_alone(spark, fee
     assert rows(job.ranking.read(), "rank_no", "utime_start") == [(1, T0), (2, T0 - 60)]
     assert state_partitions(job, "ranking") == 10
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_totals_take_more_partitions(feed, folders):
+    job = replay(WindowTotalsJob(feed.stream(), **folders), feed)
+    assert rows(job.totals.read()) == [(T0 - 60, 60, 45, 15, 1, 1), (T0, 60, 45, 15, 1, 1)]
+    assert state_partitions(job, "totals") == 10
