@@ -14,6 +14,8 @@ from botwatch.streaming.visits import VisitJob
 
 # Jobs whose result does not depend on the batches get the archive in this many deliveries.
 _DELIVERIES = 3
+# The table of all windows grows with the archive. One task merges about this many of its rows.
+_WINDOWS_PER_TASK = 500_000
 
 
 def stream_restart_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,7 @@ def stream_window_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of all window metrics after hourly deliveries under a 300-second watermark."""
     feed = _hourly_feed(spark, data_dir)
     job = verdicts.WindowUpdateJob(feed.stream(), **job_folders(spark, "window-updates"))
-    return replay(job, feed).metrics.read()
+    return replay(job, feed).metrics.read(task_rows=_WINDOWS_PER_TASK)
 
 
 WINDOW_UPDATES_SQL = f"""

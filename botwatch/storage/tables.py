@@ -188,13 +188,19 @@ class UpsertTable(_Log):
         counted = changes.withColumn("versions", F.lit(1).cast("long"))
         return self._add_batch(counted, batch_id).drop("versions")
 
-    def read(self) -> DataFrame:
-        """The newest row of each key, and in `versions` the number of batches that wrote it."""
-        return self._combined(self._commits(self._folder))
+    def read(self, task_rows: int | None = None) -> DataFrame:
+        """The newest row of each key, and in `versions` the number of batches that wrote it.
 
-    def _combined(self, commits: Sequence[_Commit]) -> DataFrame:
+        With `task_rows` the stored rows are counted, so that a task merges at most about so many.
+        """
+        return self._combined(self._commits(self._folder), task_rows)
+
+    def _combined(self, commits: Sequence[_Commit], task_rows: int | None = None) -> DataFrame:
         number = F.substring_index("commit", "_", 1).cast("long")
         numbered = self._read(commits).withColumn("commit", number)
+        if task_rows:
+            usual = self._spark.sparkContext.defaultParallelism
+            numbered = numbered.repartition(max(numbered.count() // task_rows, usual), *self._keys)
         return latest_per_key(numbered, self._keys, "commit", summed=["versions"])
 
 

@@ -61,3 +61,19 @@ def test_totals_take_more_partitions(feed, folders):
     job = replay(WindowTotalsJob(feed.stream(), **folders), feed)
     assert rows(job.totals.read()) == [(T0 - 60, 60, 45, 15, 1, 1), (T0, 60, 45, 15, 1, 1)]
     assert state_partitions(job, "totals") == 10
+
+
+def test_window_updates_take_more_partitions(feed, folders):
+    job = replay(verdicts.WindowUpdateJob(feed.stream(), **folders), feed)
+    assert rows(job.metrics.read(), "utime_start", "cnt") == [(T0 - 60, 60), (T0, 60)]
+    assert state_partitions(job, "metrics") == 10
+
+
+def test_a_larger_keyed_table_is_merged_in_more_tasks(spark, tmp_path):
+    keys = 4 * spark.sparkContext.defaultParallelism
+    table = UpsertTable(spark, str(tmp_path), "id bigint, value int", ["id"])
+    for batch_id in range(2):
+        table.upsert(spark.range(keys).withColumn("value", F.lit(batch_id)), batch_id)
+    merged = table.read(task_rows=4)
+    assert rows(merged) == [(key, 1, 2) for key in range(keys)]
+    assert merged.rdd.getNumPartitions() == keys // 2
