@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from botwatch.llm.phrase_index import PhraseIndex, postings_of, term_of, words_of
+from botwatch.llm.phrase_index import PhraseIndex, term_of, words_of
 from botwatch.operators.joins import join_spread
 from botwatch.storage.folders import materialize, scratch_tables
 
@@ -11,7 +11,7 @@ from botwatch.storage.folders import materialize, scratch_tables
 def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """`contamination` through an index that is built for this one benchmark and then removed."""
     with scratch_tables(docs.sparkSession, "postings") as stash:
-        index = PhraseIndex(stash(postings_of(docs)))
+        index = PhraseIndex.stashed(docs, stash)
         return materialize(contamination(index, benchmark, **options), "contamination")
 
 

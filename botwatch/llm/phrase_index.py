@@ -6,10 +6,25 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from botwatch.operators.joins import broadcast_if_small, screen
-from botwatch.storage.folders import Stash, materialize, scratch_tables, write_table
-
-# A word is a run of ASCII letters, digits and characters outside ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+from botwatch.storage.folders import (
+    Stash,
+    materialize,
+    scratch_tables,
+    session_settings,
+    write_table,
+)
+
+# A word is a run of ASCII letters, digits and characters outside ASCII. The others are listed one
+# by one, because a pattern looks those up in a table, whereas it tries ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
+
+# Sorted postings are stored as the gaps between them, which takes no dictionary lookup per value.
+_AS_GAPS = {
+    "parquet.enable.dictionary": "false",
+    "parquet.writer.version": "v2",
+    "parquet.compression.codec.zstd.level": "1",
+}
 
 
 def words_of(text: Column) -> Column:
@@ -46,7 +61,13 @@ class PhraseIndex:
     @classmethod
     def build(cls, docs: DataFrame, path: str) -> "PhraseIndex":
         """Index documents into a new folder. Rows that share an id pool their postings."""
-        return cls(write_table(postings_of(docs), path))
+        return cls.stashed(docs, lambda postings: write_table(postings, path))
+
+    @classmethod
+    def stashed(cls, docs: DataFrame, stash: Stash) -> "PhraseIndex":
+        """Index documents into the table that `stash` writes."""
+        with session_settings(docs.sparkSession, _AS_GAPS):
+            return cls(stash(postings_of(docs)))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "PhraseIndex":

@@ -1,5 +1,6 @@
 import random
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from botwatch.llm.decontamination import find_contamination
@@ -85,3 +86,23 @@ def test_empty_tables(spark):
     assert rows(find_contamination(table(spark, none), frame(spark, some, ITEMS))) == []
     clean = find_contamination(table(spark, some), frame(spark, none, ITEMS))
     assert rows(clean) == [(1, 2, 0, [], [], [], False)]
+
+
+def test_only_ascii_characters_other_than_letters_and_digits_part_words(spark):
+    characters = [*map(chr, range(300)), "\u2003", "\U0001f600"]
+    texts = table(spark, [(ord(character), f"a{character}b") for character in characters])
+    assert rows(texts.select("doc_id", words_of(F.col("text")))) == [
+        (ord(mark), ["a", "b"] if mark.isascii() and not mark.isalnum() else [f"a{mark}b"])
+        for mark in characters
+    ]
+
+
+def test_postings_are_stored_in_order_of_their_terms_as_gaps(spark, tmp_path):
+    docs = table(spark, [(number, "to be or not to be") for number in range(50)])
+    PhraseIndex.build(docs.coalesce(1), str(tmp_path / "index"))
+    segment = pq.ParquetFile(next((tmp_path / "index").glob("*.parquet")))
+    terms = segment.read()["term"].to_pylist()
+    assert len(terms) == 300 and terms == sorted(terms)
+    columns = map(segment.metadata.row_group(0).column, range(3))
+    assert all("DELTA_BINARY_PACKED" in column.encodings for column in columns)
+    assert spark.conf.get("parquet.writer.version", None) is None
