@@ -12,6 +12,10 @@ MAX_EDITS = 30
 _SHORT_ENOUGH = 256
 # `ends_allow` looks at this many characters of each end, and at two more for each edit.
 _END_CHARACTERS = 10
+# `pieces_allow` looks at this many characters at a time. It walks to each piece from the start,
+# so beyond some number of them the sweep is quicker.
+_PIECE_CHARACTERS = 32
+_MOST_PIECES = 64
 TALLY_WORDS = 4
 
 
@@ -25,20 +29,61 @@ def banded_distance(a: Column, b: Column, max_edits: int) -> Column:
 def is_within(a: Column, b: Column, edits: Column, max_edits: int) -> Column:
     """Whether `banded_distance` is at most `edits`, which may vary by row up to `max_edits`.
 
-    Strings that differ too much at their first and last differences, or within a short stretch,
-    are spared the sweep.
+    Strings that differ too much at their first and last differences, piece by piece, or within a
+    short stretch, are spared the sweep. So is an equal stretch between two small differences.
     """
 
-    def judge(rests: Column, both: Column) -> Column:
-        short = F.length(both[0]) <= _SHORT_ENOUGH
-        hopeless = short & (F.call_function("levenshtein", both[0], both[1], edits) < 0)
-        close = F.when(hopeless, False).otherwise(_swept(both, max_edits) <= edits)
-        return F.when(ends_allow(rests, both, edits), close).otherwise(False)
+    def plausible(rests: Column, both: Column) -> Column:
+        length = F.length(both[0])
+        few = F.call_function("levenshtein", both[0], both[1], edits) >= 0
+        return (
+            F.when(length <= _PIECE_CHARACTERS, few)
+            .when(~ends_allow(rests, both, edits), False)
+            .when(length <= 2 * _PIECE_CHARACTERS, few)
+            .when(length > _MOST_PIECES * _PIECE_CHARACTERS, True)
+            .when(~pieces_allow(both[0], both[1], edits), False)
+            .otherwise((length > _SHORT_ENOUGH) | few)
+        )
+
+    def to_sweep(rests: Column, both: Column) -> Column:
+        whole = F.when(plausible(rests, both), F.array(both))
+        return F.coalesce(_close_ends(both[0], both[1], edits), whole)
 
     def trim(rests: Column) -> Column:
-        return _let(_without_common_end(rests), lambda both: judge(rests, both))
+        return _let(_without_common_end(rests), lambda both: to_sweep(rests, both))
+
+    parts = _let(_without_common_start(a, b), trim)
+    distance = F.aggregate(parts, F.lit(0), lambda total, part: total + _swept(part, max_edits))
+    return F.coalesce(distance <= edits, F.lit(False))
+
+
+def pieces_allow(a: Column, b: Column, max_edits: Column) -> Column:
+    """False only for strings too far apart: the edits in the pieces of `a` add up.
+
+    Each piece is compared with all of `b` that an alignment can give it, whose spare characters
+    are free. That counts an insertion not at all and a deletion twice, which adds the surplus of
+    `a` to the distance. A piece that occurs there unchanged needs no comparison.
+    """
+    size = F.lit(_PIECE_CHARACTERS)
+
+    def excess(both: Column) -> Column:
+        piece, reach = both[0], both[1]
+        spare = F.length(reach) - F.length(piece)
+        return F.when(F.contains(reach, piece), 0).otherwise(F.levenshtein(piece, reach) - spare)
+
+    def allow(surplus: Column) -> Column:
+        lag, most = F.shiftright(max_edits - surplus, 1), max_edits + surplus
+
+        def add(total: Column, start: Column) -> Column:
+            first = F.greatest(start - lag - surplus, F.lit(0))
+            reach = F.substr(b, first + 1, start + size + lag - first)
+            more = _let(F.array(F.substr(a, start + 1, size), reach), excess)
+            return F.when(total > most, total).otherwise(total + more)
 
-    return _let(_without_common_start(a, b), trim)
+        total = F.aggregate(F.sequence(F.lit(0), F.length(a), size), F.lit(0), add)
+        return (F.abs(surplus) <= max_edits) & (total <= most)
+
+    return _let(F.length(a) - F.length(b), allow)
 
 
 def ends_allow(starts: Column, backwards: Column, max_edits: Column) -> Column:
@@ -70,11 +115,12 @@ def character_tally(text: Column) -> Column:
     """
 
     def letter(number: Column) -> Column:
-        return F.char(number % (8 * TALLY_WORDS) + 64)
+        """A character for each class that means only itself in a pattern."""
+        return F.char(number % (8 * TALLY_WORDS) + 1)
 
     def words(classes: Column) -> Column:
         def push(word: Column, number: Column) -> Column:
-            count = F.octet_length(classes) - F.octet_length(F.replace(classes, letter(number)))
+            count = F.size(F.split(classes, letter(number))) - 1
             code = F.call_function("shiftright", _long(0xFF00), count % 16).bitwiseAND(0xFF)
             return F.shiftleft(word, 8).bitwiseOR(code)
 
@@ -84,7 +130,7 @@ def character_tally(text: Column) -> Column:
     classes = F.transform(F.split(text, ""), lambda character: letter(F.ascii(character)))
     classes = F.left(F.array_join(classes, ""), F.length(text))
     plain = "".join(map(chr, range(128)))
-    letters = "".join(chr(number % (8 * TALLY_WORDS) + 64) for number in range(128))
+    letters = "".join(chr(number % (8 * TALLY_WORDS) + 1) for number in range(128))
     at_once = F.when(F.length(text) == F.octet_length(text), F.translate(text, plain, letters))
     return _let(at_once.otherwise(classes), words)
 
@@ -187,19 +233,47 @@ def _sweep_band(a: Column, b: Column, max_edits: int) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.size(b)), start, step)["score"]
 
 
+def _close_ends(a: Column, b: Column, edits: Column) -> Column:
+    """What differs before and after a common middle, if that takes at most `edits`; else null."""
+
+    def around(found: Column) -> Column:
+        heads = F.array(F.reverse(F.left(a, edits)), F.reverse(F.left(b, found - 1)))
+        tails = F.array(F.right(a, edits), F.substr(b, found + inner))
+        ends = F.when((found > 0) & (F.length(b) <= inner + 3 * edits), F.array(heads, tails))
+        return F.transform(ends, lambda both: _without_common_start(both[0], both[1]))
+
+    def if_close(ends: Column) -> Column:
+        first, last = (F.levenshtein(ends[end][0], ends[end][1]) for end in (0, 1))
+        return F.when(first + last <= edits, ends)
+
+    inner = F.length(a) - 2 * edits
+    ends = _let(F.position(F.substr(a, edits + 1, inner), b), around)
+    return F.when(inner > 0, _let(ends, if_close))
+
+
 def _without_common_start(a: Column, b: Column) -> Column:
-    """Both strings from their first difference on, which a binary search finds."""
-    shorter = F.least(F.length(a), F.length(b))
-    powers = F.sequence(F.log2(shorter + 1).cast("int"), F.lit(0))
+    """Both strings from their first difference on, which a binary search finds in their bytes."""
+
+    def cut(utf8: Column) -> Column:
+        shorter = F.least(F.octet_length(utf8[0]), F.octet_length(utf8[1]))
+        powers = F.sequence(F.log2(shorter + 1).cast("int"), F.lit(0))
+
+        def extend(place: Column, power: Column) -> Column:
+            step = F.call_function("shiftleft", F.lit(1), power)
+            same = F.substr(utf8[0], place, step) == F.substr(utf8[1], place, step)
+            return F.when(same, place + step).otherwise(place)
+
+        def back(place: Column, _: Column) -> Column:
+            byte = F.substr(utf8[0], place, F.lit(1))
+            inside_character = (byte >= F.lit(b"\x80")) & (byte < F.lit(b"\xc0")) & (place > 1)
+            return F.when(inside_character, place - 1).otherwise(place)
 
-    def extend(common: Column, power: Column) -> Column:
-        longer = (common + _bit(power)).cast("int")
-        return F.when(F.startswith(b, F.left(a, longer)), longer).otherwise(common)
+        def rests(place: Column) -> Column:
+            return F.transform(utf8, lambda text: F.substr(text, place).cast("string"))
 
-    def rests(common: Column) -> Column:
-        return F.array(*(F.substr(text, F.least(common, shorter) + 1) for text in (a, b)))
+        return F.aggregate(F.lit([1, 2, 3]), F.aggregate(powers, F.lit(1), extend), back, rests)
 
-    return F.aggregate(powers, F.lit(0), extend, rests)
+    return _let(F.array(a.cast("binary"), b.cast("binary")), cut)
 
 
 def _without_common_end(both: Column) -> Column:

@@ -39,6 +39,8 @@ _QUICK_PACKING = {"parquet.compression.codec.zstd.level": "-1"}
 _CROWD = 16
 # From this threshold on, even unrelated lines often have bigram sketches that are close enough.
 _BIGRAM_EDITS = 8
+# Splitting lines of more characters into words costs more than comparing them.
+_FEW_WORDS_LENGTH = 80
 
 
 class _Threshold(NamedTuple):
@@ -314,7 +316,8 @@ def _with_earlier_match(entries: DataFrame, threshold: _Threshold) -> DataFrame:
         & (F.struct("old.doc_id", "old.line_no") < F.struct("new.doc_id", "new.line_no"))
         & (F.col("new.group") <= F.array_min(F.array_intersect(*both("groups"))))
     )
-    plausible = due & (F.isnotnull("new.tally0") | words_allow(*both("line"), edits))
+    unsplit = F.isnotnull("new.tally0") | (F.col("new.length") > _FEW_WORDS_LENGTH)
+    plausible = due & (unsplit | words_allow(*both("line"), edits))
     close = F.when(plausible, is_within(*both("line"), edits, threshold.max_edits))
     same_tile = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in ("group", "tile")]
     return probes.join(index, [*same_tile, close], "left_semi").select(*_PLACE)

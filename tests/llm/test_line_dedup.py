@@ -5,13 +5,14 @@ import string
 import pytest
 from pyspark.sql import functions as F
 
-from botwatch.llm import line_dedup
+from botwatch.llm import edit_distance, line_dedup
 from botwatch.llm.edit_distance import (
     banded_distance,
     bigram_parity,
     character_tally,
     ends_allow,
     is_within,
+    pieces_allow,
     sketches_allow,
     tallies_allow,
     words_allow,
@@ -201,3 +202,40 @@ def test_common_lines_and_keys_lose_nothing_by_being_sliced(spark, many_tasks, m
     assert rows(repeated_lines(table(spark, [docs[0], *docs]))) == [
         (no, line_no, line_no == 0) for no in range(1, 40) for line_no in (0, 1)
     ]
+
+
+@pytest.mark.parametrize("letters", ["ab", "éè\U0001f600\U0001f601", string.ascii_lowercase])
+def test_edits_in_pieces_add_up_but_never_to_more_than_the_distance(spark, letters):
+    rng = random.Random(4)
+    bases = ["".join(rng.choices(letters, k=rng.randint(0, 330))) for _ in range(600)]
+    pairs = [(base, edited(rng, base, rng.choice([2, 3, 8, 14, 25]))) for base in bases]
+    pairs += [(b + letters[0], a + letters[1]) for a, b in pairs]
+    a, b = F.col("a"), F.col("b")
+    measured = frame(spark, pairs, "a string, b string").withColumn("exact", F.levenshtein(a, b))
+    measured = measured.select(
+        "exact",
+        is_within(a, b, F.lit(10), 10).alias("within"),
+        pieces_allow(a, b, F.col("exact")).alias("allowed"),
+    )
+    assert all(within == (exact <= 10) and allowed for exact, within, allowed in rows(measured))
+
+
+def test_long_lines_with_a_few_changed_words_are_not_swept_from_end_to_end(spark, monkeypatch):
+    swept = edit_distance._swept
+
+    def only_short(both, max_edits):
+        long_sweep = F.when(F.length(both[0]) > 20, F.raise_error("a long stretch was swept"))
+        return long_sweep.otherwise(swept(both, max_edits))
+
+    monkeypatch.setattr(edit_distance, "_swept", only_short)
+    base = "".join(random.Random(5).choices(string.ascii_lowercase, k=400))
+    pairs = [(base, f"!{base}?"), (base, f"!{base[:200]}{'#' * 12}{base[212:]}?")]
+    within = is_within(F.col("a"), F.col("b"), F.lit(10), 10).alias("within")
+    measured = frame(spark, pairs, "a string, b string").select(F.levenshtein("a", "b"), within)
+    assert rows(measured) == [(2, True), (14, False)]
+
+
+def test_ascii_lines_meet_close_lines_with_wider_characters(spark):
+    plain = "the cafe on the corner serves creme and little else"
+    texts = [plain, plain.replace("cafe", "café").replace("creme", "crème"), f"\U0001f600{plain}."]
+    assert rows(repeated_lines(table(spark, enumerate(texts)))) == [(1, 0, False), (2, 0, False)]
