@@ -7,6 +7,7 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import KW_ONLY, dataclass
 from datetime import UTC, datetime
 from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -62,6 +63,9 @@ class StreamJob(ABC):
     output: str
     checkpoint: str
 
+    # Whether partitions are counted from all input, for state that every batch adds to for good.
+    _partitions_follow_total: ClassVar[bool] = False
+
     @property
     def spark(self) -> SparkSession:
         """The session that the job runs in."""
@@ -80,12 +84,14 @@ class StreamJob(ABC):
         trigger_seconds: float | None = TRIGGER_SECONDS,
         settings: Mapping[str, str] | None = None,
         batch_rows: int = 0,
+        total_rows: int = 0,
     ) -> Iterator[list[StreamingQuery]]:
         """Start or resume the job's queries, and stop them on leaving the block.
 
         With `trigger_seconds=None` they work through the input that is there and then end.
         `batch_rows` is the size of the largest batch, if that is known. A large one then takes more
-        tasks rather than larger ones. State keeps the partitions of the job's first start.
+        tasks rather than larger ones. State keeps the partitions of the job's first start, so a job
+        may count them from `total_rows`, the size of all batches together.
         """
         if Folder(self.spark, self.checkpoint).find("finished"):
             raise RuntimeError(f"the job of {self.checkpoint} was finished and cannot be resumed")
@@ -99,7 +105,8 @@ class StreamJob(ABC):
             cleanup.enter_context(session_settings(self.spark, reads))
             queries = []
             settings = {**self._default_settings(), **(settings or {})}
-            with _defaults(self.spark, settings, batch_rows):
+            state_rows = max(batch_rows, total_rows if self._partitions_follow_total else 0)
+            with _defaults(self.spark, settings, state_rows):
                 for name, writer in self.writers().items():
                     location = f"{self.checkpoint}/{name}"
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=location))
@@ -156,12 +163,12 @@ class FlaggingJob(StreamJob):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str], batch_rows: int) -> Iterator[None]:
+def _defaults(spark: SparkSession, settings: Mapping[str, str], state_rows: int) -> Iterator[None]:
     """Fill in unset settings for a moment. A stream copies the session's settings as it starts."""
     with (
         _starting,
         session_settings(spark, _unset(spark, settings) | _STREAM_NEEDS),
-        session_settings(spark, _enough_partitions(spark, batch_rows)),
+        session_settings(spark, _enough_partitions(spark, state_rows)),
     ):
         yield
 
@@ -177,9 +184,9 @@ def _enough_reads(spark: SparkSession, batch_rows: int) -> dict[str, str]:
     return {key: str(needed)} if needed > usual else {}
 
 
-def _enough_partitions(spark: SparkSession, batch_rows: int) -> dict[str, str]:
-    """More partitions, if the session's would each get too many of a batch's rows."""
-    key, needed = "spark.sql.shuffle.partitions", batch_rows // _ROWS_PER_PARTITION
+def _enough_partitions(spark: SparkSession, state_rows: int) -> dict[str, str]:
+    """More partitions, if the session's would each hold the state of too many rows."""
+    key, needed = "spark.sql.shuffle.partitions", state_rows // _ROWS_PER_PARTITION
     if needed <= int(spark.conf.get(key)):
         return {}
     return {key: str(needed), **_unset(spark, _MANY_PARTITIONS)}

@@ -124,9 +124,10 @@ def replay(job: Job, *feeds: Feed, after: Callable[[int], None] = lambda number:
     runs = [(numbers[:-1], busy)] if len(numbers) > 1 else []
     runs.append((numbers[-1:], {}))
     batch_rows = sum(feed.batch_rows for feed in feeds)
+    total_rows = sum(feed.total_rows for feed in feeds)
     try:
         for part, settings in runs:
-            with job.running(0, settings, batch_rows) as queries:
+            with job.running(0, settings, batch_rows, total_rows) as queries:
                 for number in part:
                     for feed in feeds:
                         feed.deliver(number)

@@ -118,6 +118,9 @@ class OffenderJob(StreamJob):
 
     rule: Rule = EVENT_TIME_RULE
 
+    # After a restart, a task loads its share of all windows so far.
+    _partitions_follow_total = True
+
     @cached_property
     def offenders(self) -> SnapshotTable:
         """Per ip: its newest suspect window, its peak, and the arrival hour that gave it away."""

@@ -77,3 +77,16 @@ def test_a_larger_keyed_table_is_merged_in_more_tasks(spark, tmp_path):
     merged = table.read(task_rows=4)
     assert rows(merged) == [(key, 1, 2) for key in range(keys)]
     assert merged.rdd.getNumPartitions() == keys // 2
+
+
+@pytest.fixture
+def long_feed(spark, monkeypatch):
+    """Three deliveries of 20 requests, which count as large only together."""
+    monkeypatch.setattr("botwatch.streaming.job._ROWS_PER_PARTITION", 6)
+    return Feed(frame(spark, burst("bot", T0)), F.col("unix_time") % 3)
+
+
+def test_offenders_spread_the_state_of_many_small_deliveries(long_feed, folders):
+    job = replay(verdicts.OffenderJob(long_feed.stream(), **folders), long_feed)
+    assert rows(job.offenders.read(), "ip", "peak_cnt") == [("bot", 60)]
+    assert (long_feed.batch_rows, state_partitions(job, "offenders")) == (20, 10)
