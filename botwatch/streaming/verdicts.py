@@ -92,6 +92,9 @@ class RankingJob(StreamJob):
     shown: int = 20
     echo: Callable[[str], None] = print
 
+    # In every batch, a task sorts its share of all windows so far.
+    _partitions_follow_total = True
+
     @cached_property
     def ranking(self) -> SnapshotTable:
         """The suspect windows, numbered in `rank_no` busiest first and then newest first."""

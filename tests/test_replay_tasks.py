@@ -90,3 +90,9 @@ def test_offenders_spread_the_state_of_many_small_deliveries(long_feed, folders)
     job = replay(verdicts.OffenderJob(long_feed.stream(), **folders), long_feed)
     assert rows(job.offenders.read(), "ip", "peak_cnt") == [("bot", 60)]
     assert (long_feed.batch_rows, state_partitions(job, "offenders")) == (20, 10)
+
+
+def test_a_ranking_spreads_the_state_of_many_small_deliveries(long_feed, folders):
+    job = replay(verdicts.RankingJob(long_feed.stream(), **folders), long_feed)
+    assert rows(job.ranking.read(), "rank_no", "utime_start") == [(1, T0), (2, T0 - 60)]
+    assert state_partitions(job, "ranking") == 10
