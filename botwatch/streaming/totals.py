@@ -28,6 +28,9 @@ class WindowTotalsJob(StreamJob):
 
     rule: Rule = EVENT_TIME_RULE
 
+    # No window is ever closed, so a task's store holds its share of all of them.
+    _partitions_follow_total = True
+
     @cached_property
     def totals(self) -> SnapshotTable:
         """One row per window that holds a request."""

@@ -96,3 +96,9 @@ def test_a_ranking_spreads_the_state_of_many_small_deliveries(long_feed, folders
     job = replay(verdicts.RankingJob(long_feed.stream(), **folders), long_feed)
     assert rows(job.ranking.read(), "rank_no", "utime_start") == [(1, T0), (2, T0 - 60)]
     assert state_partitions(job, "ranking") == 10
+
+
+def test_totals_spread_the_state_of_many_small_deliveries(long_feed, folders):
+    job = replay(WindowTotalsJob(long_feed.stream(), **folders), long_feed)
+    assert rows(job.totals.read()) == [(T0 - 60, 60, 45, 15, 1, 1), (T0, 60, 45, 15, 1, 1)]
+    assert state_partitions(job, "totals") == 10
