@@ -6,6 +6,7 @@ one in common however the segment is shifted. Only built-in functions run.
 """
 
 import math
+import operator
 from functools import reduce
 from typing import NamedTuple
 
@@ -28,19 +29,27 @@ _PLACE = ["doc_id", "line_no"]
 _FINGERPRINT = ["id", "check"]
 _TALLY = [f"tally{word}" for word in range(TALLY_WORDS)]
 _SHORT_LINE_EDITS = 2
-# A task holds about this many keys in a hash table.
-_KEYS_PER_TASK = 500_000
+# A task holds about this many keys in lists. Buckets are dealt out by hash, so it gets several.
+_KEYS_PER_TASK = 1_000_000
+_BUCKETS_PER_TASK = 4
 # One line or document in this many shows which keys are hot. That decides only where rows are sent.
 _SAMPLE = 256
 _HOT_KEYS = 1024
 # The table of lines is read only a few times, which does not repay tighter packing.
-_QUICK_PACKING = {"parquet.compression.codec.zstd.level": "-1"}
+_QUICK_PACKING = {
+    "parquet.compression.codec.zstd.level": "-1",
+    "parquet.enable.dictionary": "false",
+}
+# A task reads whole row groups, and holds the keys of all their lines.
+_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "10000"}
 # A line's sketches cost more than comparing it with this many others.
 _CROWD = 16
 # From this threshold on, even unrelated lines often have bigram sketches that are close enough.
 _BIGRAM_EDITS = 8
 # Splitting lines of more characters into words costs more than comparing them.
 _FEW_WORDS_LENGTH = 80
+# Near copies share most of their groups, so one of this many is usually in common.
+_FIRST_TRIES = 4
 
 
 class _Threshold(NamedTuple):
@@ -126,7 +135,8 @@ def _hottest(counted: DataFrame, key: str) -> DataFrame:
 def _ranked_lines(docs: DataFrame, stash: Stash) -> DataFrame:
     """Every line's place and whether it is a `later` copy. One copy keeps `line` and `length`.
 
-    The copies of a common line are ranked in slices, and then the firsts of those.
+    The copies of a common line are ranked in slices, and then the firsts of those. Those with text
+    are numbered by `row` within each `part` of the table, in the order of their fingerprints.
     """
     sample = _lines(docs.where(F.pmod(F.xxhash64("doc_id"), _SAMPLE) == 0))
     hot = _hottest(sample.groupBy("id").count(), "id")
@@ -135,7 +145,9 @@ def _ranked_lines(docs: DataFrame, stash: Stash) -> DataFrame:
     copies = Window.partitionBy(*_FINGERPRINT, "slice").orderBy(*_PLACE)
     kept = F.when(F.row_number().over(copies) == 1, F.col("line"))
     lines = lines.withColumns({"later": F.rank().over(copies) > 1, "line": kept})
-    with session_settings(docs.sparkSession, _QUICK_PACKING):
+    row = F.when(F.isnotnull("line"), F.monotonically_increasing_id() % 2**33)
+    lines = lines.withColumns({"part": F.spark_partition_id(), "row": row})
+    with session_settings(docs.sparkSession, _QUICK_PACKING | _SMALL_ROW_GROUPS):
         lines = stash(lines.withColumn("length", F.length("line")))
 
     place = F.struct(*_PLACE)
@@ -143,7 +155,7 @@ def _ranked_lines(docs: DataFrame, stash: Stash) -> DataFrame:
     firsts = stash(leaders.groupBy(*_FINGERPRINT).agg(F.min(place).alias("first")))
     later = F.when(F.isnull("first"), F.col("later")).otherwise(place > F.col("first"))
     lines = lines.join(F.broadcast(firsts), _FINGERPRINT, "left")
-    return lines.select("id", *_PLACE, "line", "length", later.alias("later"))
+    return lines.select("part", "row", *_PLACE, "line", "length", later.alias("later"))
 
 
 def _layout(length: Column, threshold: _Threshold) -> Column:
@@ -181,7 +193,7 @@ def _layouts(lines: DataFrame, threshold: _Threshold) -> DataFrame:
 def _entries(
     lines: DataFrame, threshold: _Threshold, layouts: DataFrame | None = None
 ) -> DataFrame:
-    """The `key`s of each line (`id`), with the `number` of their segment. Close lines share one.
+    """The `key`s of each line (`id`). Close lines share one.
 
     Some unchanged segment i has at most i edits before it and `edits - i` after it. So the first
     segments are laid out from the start of the line and the others from its end, and the `reach`
@@ -204,7 +216,7 @@ def _entries(
     marked = segments.withColumn("mark", F.explode(rulers[reach]))
     offset = 4 * (F.col("start") + F.col("mark"))
     key = F.xxhash64("slot", F.substr("wide", offset + 1, 4 * width))
-    return marked.select("id", "width", "number", _once(key).alias("key"))
+    return marked.select("id", _once(key).alias("key"))
 
 
 def _once(value: Column) -> Column:
@@ -229,49 +241,79 @@ def _sharers(entries: DataFrame) -> DataFrame:
     return own.join(others, met, "left_semi").select("id", F.hash(least).alias("group"))
 
 
-def _waves(layouts: DataFrame) -> list[Column]:
-    """Two halves of the index, to be shuffled one after the other, which bounds its disk.
+def _packed(entries: DataFrame, hot: DataFrame, id_mask: int, buckets: int) -> DataFrame:
+    """A row of sorted `codes` per `bucket` of keys. A code is a key with an id in its low bits.
 
-    They part at the median width, so that few lines are cut for both.
+    A task sends one row to each bucket, not one per key. Hot keys are dealt over negative buckets.
     """
-    width, even = F.col("width"), F.col("number") % 2 == 0
-    median = int(layouts.agg(F.percentile(width, 0.5, F.col("keys"))).first()[0] or 0)
-    return [
-        (width <= median) & ((width < median) | even),
-        (width >= median) & ((width > median) | ~even),
-    ]
+    marked = entries.join(F.broadcast(hot.select("key", "slices")), "key", "left")
+    by_key, by_line = F.pmod("key", buckets), -1 - F.pmod("id", buckets)
+    bucket = F.when(F.isnull("slices"), by_key).otherwise(by_line)
+    code = F.col("key").bitwiseAND(~id_mask).bitwiseOR(F.col("id"))
+    coded = marked.select(bucket.alias("bucket"), code.alias("code"))
+    return coded.groupBy("bucket").agg(F.sort_array(F.collect_list("code")).alias("codes"))
+
+
+def _repeated(packed: DataFrame, id_mask: int) -> DataFrame:
+    """The entries whose key is hot or occurs again. A hot `key` has lost its low bits.
+
+    Keys that differ only in those bits may become one, which adds candidates and loses none.
+    """
+    codes = packed.select("*", F.posexplode_outer("codes").alias("at", "code"))
+    key, hot = F.col("code").bitwiseAND(~id_mask), F.col("bucket") < 0
+    before, after = (F.get("codes", F.col("at") + step).bitwiseAND(~id_mask) for step in (-1, 1))
+    return codes.where(hot | (key == before) | (key == after)).select(
+        F.col("code").bitwiseAND(id_mask).alias("id"),
+        F.when(hot, key).otherwise(F.xxhash64("bucket", key)).alias("key"),
+    )
 
 
-def _members(distinct: DataFrame, threshold: _Threshold, stash: Stash) -> DataFrame:
+def _members(
+    distinct: DataFrame, sample: DataFrame, id_mask: int, threshold: _Threshold, stash: Stash
+) -> DataFrame:
     """The `id` of each line that shares a key, with a `group` that holds all lines of that key.
 
     A group is named after the least of those lines, so the many keys of near copies make few.
+    The `sample` holds the lines with the least ids, so it has each hot key's least line.
     """
     spark, layouts = distinct.sparkSession, stash(_layouts(distinct, threshold))
-    entries = _entries(distinct, threshold, layouts)
-    # Ids are hashes, so the least of them are a sample, and it has each hot key's least line.
-    sample = entries.where(F.col("id") < 2**64 // _SAMPLE - 2**63).groupBy("width", "number", "key")
-    hot = stash(_hottest(sample.agg(F.min("id").alias("id"), F.count("*").alias("count")), "key"))
-
-    waves = [_sliced(entries.where(due), hot.where(due)) for due in _waves(layouts)]
-    keys = (layouts.agg(F.sum("keys")).first()[0] or 0) // len(waves)
-    setting = "spark.sql.shuffle.partitions"
-    tasks = max(int(spark.conf.get(setting)), keys // _KEYS_PER_TASK)
-    with session_settings(spark, {setting: str(tasks)}):
-        found = [stash(_sharers(wave)) for wave in waves]
-    return reduce(DataFrame.union, found).distinct()
+    least = F.min("id").alias("id")
+    counted = _entries(sample, threshold, layouts).groupBy("key")
+    hot = stash(_hottest(counted.agg(least, F.count("*").alias("count")), "key"))
+
+    keys = layouts.agg(F.sum("keys")).first()[0] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), keys // _KEYS_PER_TASK)
+    buckets = _BUCKETS_PER_TASK * tasks
+    settings = {
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(8 * _KEYS_PER_TASK),
+        # With more lists than this, a task would sort its keys to group them.
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(2 * buckets + 1),
+        # Only generated code looks at a code's neighbours without copying their whole list.
+        "spark.sql.codegen.wholeStage": "true",
+    }
+    with session_settings(spark, settings):
+        packed = _packed(_entries(distinct, threshold, layouts), hot, id_mask, buckets)
+        repeated = stash(_repeated(packed, id_mask))
+    hot = hot.coalesce(1).groupBy(F.col("key").bitwiseAND(~id_mask).alias("key"))
+    return _sharers(_sliced(repeated, hot.agg(least, F.max("slices").alias("slices")))).distinct()
 
 
 def _shared_entries(
     distinct: DataFrame, threshold: _Threshold, tile_lines: int, stash: Stash
 ) -> DataFrame:
     """A row for each line and `group` in which it meets another. Only these lines fetch text."""
-    members = stash(_members(distinct, threshold, stash))
+    rows, parts = ((last or 0) + 1 for last in distinct.agg(F.max("row"), F.max("part")).first())
+    distinct = distinct.withColumn("id", F.col("row") * parts + F.col("part"))
+    sample = distinct.where(F.col("row") <= rows // _SAMPLE)
+    id_mask = 2 ** (rows * parts).bit_length() - 1
+    members = stash(_members(distinct, sample, id_mask, threshold, stash))
     groups = stash(members.groupBy("group").count().where(F.col("count") > 1))
     tiles = F.ceil(F.col("count") / tile_lines).alias("tiles")
     shared = join_spread(members, groups, "group", "count", by=["id"])
     shared = shared.groupBy("id").agg(
-        F.collect_list(F.struct("group", tiles)).alias("entries"),
+        F.sort_array(F.collect_list(F.struct("group", tiles))).alias("entries"),
         (F.max("count") > _CROWD).alias("crowded"),
     )
     shared = stash(shared)
@@ -286,7 +328,15 @@ def _shared_entries(
     words = {name: F.col("tally")[word] for word, name in enumerate(_TALLY)}
     edits = threshold.at(F.col("length"))
     grouped = texts.withColumns({**words, "edits": edits, "groups": F.col("entries.group")})
-    return grouped.select("*", F.inline("entries")).drop("entries", "tally")
+    grouped = grouped.select("*", F.inline("entries"))
+    smaller = F.slice("groups", 1, F.array_position("groups", F.col("group")).cast("int") - 1)
+    return grouped.withColumn("smaller", smaller).drop("entries", "tally", "groups")
+
+
+def _overlap(a: Column, b: Column) -> Column:
+    """Whether two arrays share a value. Trying a few first mostly spares building a hash set."""
+    tries = [F.array_contains(a, F.get(b, nth)) for nth in range(_FIRST_TRIES)]
+    return (reduce(operator.or_, tries) | F.arrays_overlap(a, b)).eqNullSafe(True)
 
 
 def _with_earlier_match(entries: DataFrame, threshold: _Threshold) -> DataFrame:
@@ -313,8 +363,8 @@ def _with_earlier_match(entries: DataFrame, threshold: _Threshold) -> DataFrame:
         & (F.col("old.doc_id") <= F.col("new.doc_id"))
         & F.coalesce(tallied, F.lit(True))
         & F.coalesce(sketches_allow(*both("sketch"), edits), F.lit(True))
-        & (F.struct("old.doc_id", "old.line_no") < F.struct("new.doc_id", "new.line_no"))
-        & (F.col("new.group") <= F.array_min(F.array_intersect(*both("groups"))))
+        & (operator.lt(*both("doc_id")) | operator.lt(*both("line_no")))
+        & ~_overlap(*both("smaller"))
     )
     unsplit = F.isnotnull("new.tally0") | (F.col("new.length") > _FEW_WORDS_LENGTH)
     plausible = due & (unsplit | words_allow(*both("line"), edits))

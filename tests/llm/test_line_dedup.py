@@ -239,3 +239,38 @@ def test_ascii_lines_meet_close_lines_with_wider_characters(spark):
     plain = "the cafe on the corner serves creme and little else"
     texts = [plain, plain.replace("cafe", "café").replace("creme", "crème"), f"\U0001f600{plain}."]
     assert rows(repeated_lines(table(spark, enumerate(texts)))) == [(1, 0, False), (2, 0, False)]
+
+
+def test_keys_of_unrelated_lines_do_not_reach_the_join(spark, monkeypatch):
+    sharers, joined = line_dedup._sharers, []
+
+    def counting(entries):
+        joined.append(entries.count())
+        return sharers(entries)
+
+    monkeypatch.setattr(line_dedup, "_sharers", counting)
+    rng = random.Random(6)
+    texts = ["".join(rng.choices(string.ascii_lowercase, k=400)) for _ in range(200)]
+    docs = table(spark, enumerate([*texts, f"{texts[0][:-1]}!"]))
+    assert rows(repeated_lines(docs, 10, percent=5)) == [(200, 0, False)]
+    assert sum(joined) == 2 * 29
+
+
+def test_packed_keys_keep_every_repeat_and_spread_hot_keys(spark):
+    repeats = {2**63 - 1: [0, 15], -(2**63): [1, 2, 3], -32: [4, 5], 0: [6, 7]}
+    hot_ids = [8, 9, 10, 11]
+    # The two lone keys differ only in the bits that an id replaces.
+    holders = {**repeats, 640: hot_ids, 320: [12], 321: [13]}
+    values = [(no, key) for key, ids in holders.items() for no in ids]
+    hot = frame(spark, [(640, 2)], "key long, slices long")
+    packed = line_dedup._packed(frame(spark, values, "id long, key long"), hot, 15, 4)
+    assert rows(packed, "bucket") == [(-4,), (-3,), (-2,), (-1,), (0,), (1,), (3,)]
+    kept = line_dedup._repeated(packed, 15).groupBy("key").agg(F.collect_list("id").alias("ids"))
+    assert sorted(sorted(row.ids) for row in kept.collect()) == [*repeats.values(), hot_ids]
+
+
+def test_a_common_group_is_found_wherever_it_stands(spark):
+    lists = [[], [1], [2, 9], [3, 4, 5, 6, 7, 8, 9]]
+    pairs = frame(spark, [(a, b) for a in lists for b in lists], "a array<int>, b array<int>")
+    found = pairs.withColumn("met", line_dedup._overlap(F.col("a"), F.col("b"))).collect()
+    assert all(met is bool({*a} & {*b}) for a, b, met in found)
